@@ -13,7 +13,9 @@ from pacetally.operators.game_log import parse_events
 from pacetally.operators.members import DAY_KEY, PROFILE, READINGS, dated, member_days
 from pacetally.operators.scores import events_and_score, total_scores
 from pacetally.sources.archive import body_lines, without_file_marks
+from pacetally.sources.dataset import GAME_EVENTS, holds_no_null
 from pacetally.sources.snapshots import DEFAULT_BUCKETS, SnapshotTable, hash_buckets
+from pacetally.sources.text_files import read_lines
 
 # A coded reading is a line of coded values whose last field is a real date.
 CODED_READINGS = CsvLayout(CODED_VALUES.header, "id string, code string, code_value string, value_date date")
@@ -147,3 +149,24 @@ class DailyTeamScores:
     def _add(rows: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in ("cutoff_score", "total_score", "restatements"))
         return rows.groupBy("event_date", "team").agg(*sums)
+
+
+def merge_fitness_uploads(spark: SparkSession, uploads: str, path: str) -> None:
+    """Merge a Parquet table of uploaded fitness files into the stored member-days."""
+    MemberDays(spark, path).merge_uploads(spark.read.parquet(uploads))
+
+
+def merge_coded_values(spark: SparkSession, lines: str, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge a Parquet table of the lines of coded-value files into the stored current values."""
+    LatestCodedValues(spark, path, buckets).merge_files(spark.read.parquet(lines))
+
+
+def merge_game_logs(spark: SparkSession, pattern: str, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Add the game log files that haven't been added before to the stored user totals."""
+    UserTotals(spark, path, buckets).merge_files(read_lines(spark, pattern).withColumnRenamed("source_file", "file_name"))
+
+
+def restate_team_scores(spark: SparkSession, deliveries: str, path: str) -> None:
+    """Apply a Parquet table of whole daily deliveries of game events to the stored daily team totals."""
+    events = spark.read.schema(GAME_EVENTS.schema).parquet(deliveries)
+    DailyTeamScores(spark, path).apply_deliveries(events.where(holds_no_null(events)))

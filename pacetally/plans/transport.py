@@ -20,11 +20,12 @@ from pacetally.sources.dataset import (
     TEXT_LINES,
     complete_events,
 )
+from pacetally.sources.messages import read_published
 from pacetally.sources.scratch import scratch_folder, scratch_path, scratch_table
 from pacetally.sources.warehouse import append_table, overwrite_table, read_table, typed_fields
 from pacetally.streaming.messages import decode_messages
 from pacetally.streaming.replay import replay, replay_uploads
-from pacetally.streaming.text import land_lines, publish_lines
+from pacetally.streaming.text import LINE_MESSAGE, land_lines, publish_lines
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +51,10 @@ def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward every line of each upload, unparsed, as a message on a topic."""
     topic = scratch_path(spark, "raw_lines")
     replay_uploads(spark, data_dir, lambda runner, pattern: publish_lines(runner, pattern, topic))
-    return spark.read.text(topic).toDF("message")
+    return read_published(spark, topic, LINE_MESSAGE).select(restored_id().alias("file_id"), "line")
 
 
-PUBLISH_MESSAGES_SQL = f"SELECT line AS message FROM {sql.UPLOAD_LINES}"
+PUBLISH_MESSAGES_SQL = READ_LINES_SQL
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:

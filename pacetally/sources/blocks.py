@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -46,7 +47,8 @@ def read_blocks(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (row for batch in batches for row in batch.to_pylist()):
-            storage, path = pyarrow.fs.FileSystem.from_uri(block["source_file"].replace("s3a://", "s3://", 1))
+            uri = quote(block["source_file"], safe="%/:@").replace("s3a://", "s3://", 1)
+            storage, path = pyarrow.fs.FileSystem.from_uri(uri)
             with storage.open_input_file(path) as file:
                 start, end = (cut_after(file, (block["block_no"] + edge) * block_bytes) for edge in (0, 1))
                 text = file.read_at(end - start, start).decode(errors="replace")

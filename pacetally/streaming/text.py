@@ -8,10 +8,13 @@ from pacetally.functions.text import format_count
 from pacetally.functions.times import interval
 from pacetally.operators.words import WORD_WINDOW, count_words
 from pacetally.sources.dataset import TEXT_LINES
+from pacetally.sources.messages import to_messages
 from pacetally.sources.text_files import shard_by_window
 from pacetally.streaming.feeds import topic_feed
 from pacetally.streaming.runner import StreamRunner
 
+LINE_MESSAGE = "source_file string, line string"
+
 
 def land_lines(runner: StreamRunner, pattern: str, table: str) -> None:
     """Watch for text files and append their lines, unparsed and with the file's path, to a table."""
@@ -19,8 +22,8 @@ def land_lines(runner: StreamRunner, pattern: str, table: str) -> None:
 
 
 def publish_lines(runner: StreamRunner, pattern: str, output_topic: str) -> None:
-    """Watch for text files and publish each of their lines as a message."""
-    runner.publish("lines", runner.watch(pattern).select("line"), output_topic)
+    """Watch for text files and publish each of their lines, unparsed and with the file's path, as a message."""
+    runner.publish("lines", to_messages(runner.watch(pattern), LINE_MESSAGE), output_topic)
 
 
 def count_words_per_window(

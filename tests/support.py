@@ -82,3 +82,13 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     expected = run_sql(data_dir, statement)
     assert result.columns == expected.column_names
     assert_rows(result, tuples(expected))
+
+
+def written_lines(folder: Path) -> list[str]:
+    """The sorted lines of all files that Spark wrote under a folder."""
+    return sorted(line for file in folder.rglob("part-*") for line in file.read_text().split("\n")[:-1])
+
+
+def numbered(plays: Iterable[tuple], first_id: int = 1) -> list[tuple]:
+    """Game events from ``(user, team, score, event_time)``, received at once unless a fifth value says when."""
+    return [(event_id, *play[:4], play[-1]) for event_id, play in enumerate(plays, first_id)]
