@@ -14,6 +14,7 @@ from pacetally.jobs import loaders, merges, scores, words
 from pacetally.operators.csv_rows import CALORIE_NEEDS, CODED_VALUES, FITNESS, SLEEP_NEEDS, CsvLayout
 from pacetally.plans.catalog import named_queries
 from pacetally.session import build_session
+from pacetally.sources.text_files import many_files
 from pacetally.streaming import alerts, events, fitness, game_stats, leaderboard, messages, text, totals
 from pacetally.streaming.runner import POLL_INTERVAL, StreamRunner
 
@@ -88,6 +89,7 @@ def layout(name: str) -> CsvLayout:
     return LAYOUTS[name]
 
 
+_AS_WRITTEN = argparse.RawDescriptionHelpFormatter
 _ARGUMENT_KINDS = {
     str: {},
     int: {"type": int},
@@ -103,7 +105,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pacetally", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in (BATCH_JOBS | STREAMING_JOBS).items():
-        command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
+        command = commands.add_parser(
+            name, help=_summary(job).replace("%", "%%"), description=inspect.getdoc(job), formatter_class=_AS_WRITTEN
+        )
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_argument(command, parameter)
         if name in STREAMING_JOBS:
@@ -112,9 +116,15 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--poll", type=seconds, default=POLL_INTERVAL, metavar="SECONDS")
             command.add_argument("--max-batch-bytes", type=int)
             command.add_argument("--topic-format", default="parquet")
+    queries = (f"  {name}\n      {_summary(query)}" for name, query in named_queries().items())
+    commands.choices["query"].epilog = "\n".join(["queries:", *queries])
     return parser
 
 
+def _summary(function: Callable) -> str:
+    return inspect.getdoc(function).splitlines()[0]
+
+
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = _ARGUMENT_KINDS[next(iter(typing.get_args(parameter.annotation)), parameter.annotation)]
     if parameter.default is parameter.empty:
@@ -133,7 +143,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     if name in BATCH_JOBS:
         BATCH_JOBS[name](spark, **options)
         return
-    runner_options = list(inspect.signature(StreamRunner).parameters)[1:]
+    runner_options = ("checkpoint", "drain", "poll", "max_batch_bytes", "topic_format")
     runner = StreamRunner(spark, **{option: options.pop(option) for option in runner_options})
-    STREAMING_JOBS[name](runner, **options)
-    runner.wait()
+    with many_files(spark):
+        STREAMING_JOBS[name](runner, **options)
+        runner.wait()

@@ -24,7 +24,9 @@ def matches_whole(text: Column, pattern: str) -> Column:
 
 def trim_padding(text: Column) -> Column:
     """Strip spaces and control characters from both ends. No-break spaces stay."""
-    return F.btrim(text, F.lit(PADDING))
+    # Trimming by a set of characters is slow, and most fields have nothing to trim.
+    is_bare = F.least(text, F.substring(text, -1, 1)) >= "!"
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(PADDING)))
 
 
 def is_blank(text: Column) -> Column:

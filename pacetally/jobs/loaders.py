@@ -7,7 +7,8 @@ from pacetally.jobs.counters import Counters
 from pacetally.operators.csv_rows import CsvLayout, accepted, check_lines, rejected
 from pacetally.operators.quoted_csv import block_records, file_records, to_json_lines
 from pacetally.sources.blocks import BLOCK_BYTES, list_files, read_blocks, read_whole
-from pacetally.sources.text_files import read_lines, write_lines
+from pacetally.sources.scratch import cut_lineage
+from pacetally.sources.text_files import many_files, read_lines, write_lines
 from pacetally.sources.warehouse import overwrite_table
 
 
@@ -18,7 +19,7 @@ def load_csv(spark: SparkSession, pattern: str, table: str, layout: CsvLayout) -
     is cheaper at scale than keeping all parsed lines in between.
     """
     checked = check_lines(read_lines(spark, pattern), layout)
-    with Counters(spark) as counters:
+    with many_files(spark), Counters(spark) as counters:
         rejects = counters.watch(rejected(checked, "source_file"), F.count("*").alias("rejected_lines"))
         overwrite_table(rejects.hint("rebalance"), f"{table}_rejects")
         rows = counters.watch(accepted(checked).select(*layout.columns), F.count("*").alias("loaded_lines"))
@@ -44,7 +45,8 @@ def write_ndjson(spark: SparkSession, pattern: str, output: str, overwrite: bool
 
     Returns the lines that were written, each with its ``source_file``.
     """
-    converted = convert_csv(spark, pattern)
+    with many_files(spark):
+        converted = cut_lineage(convert_csv(spark, pattern))
     is_good = F.col("reason").isNull()
     lines = converted.where(is_good).select("source_file", F.col("json_line").alias("line"))
     rejects = converted.where(~is_good).select(F.to_json(F.struct("source_file", "reason", "record")).alias("line"))

@@ -8,7 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacetally.functions.times import utc_date
-from pacetally.operators.csv_rows import CODED_VALUES, FITNESS, CsvLayout, accepted, check_lines, complete_rows, rejected
+from pacetally.operators.csv_rows import (
+    CODED_VALUES,
+    FITNESS,
+    CsvLayout,
+    accepted,
+    check_lines,
+    complete_rows,
+    rejected,
+)
 from pacetally.operators.game_log import parse_events
 from pacetally.operators.members import DAY_KEY, PROFILE, READINGS, dated, member_days
 from pacetally.operators.scores import events_and_score, total_scores
@@ -163,7 +171,8 @@ def merge_coded_values(spark: SparkSession, lines: str, path: str, buckets: int
 
 def merge_game_logs(spark: SparkSession, pattern: str, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
     """Add the game log files that haven't been added before to the stored user totals."""
-    UserTotals(spark, path, buckets).merge_files(read_lines(spark, pattern).withColumnRenamed("source_file", "file_name"))
+    lines = read_lines(spark, pattern).withColumnRenamed("source_file", "file_name")
+    UserTotals(spark, path, buckets).merge_files(lines)
 
 
 def restate_team_scores(spark: SparkSession, deliveries: str, path: str) -> None:

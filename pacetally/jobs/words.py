@@ -59,5 +59,6 @@ def write_windowed_word_counts(
     draws the same times and replaces the same folders.
     """
     start = start or datetime.now(UTC)
-    counts = count_words_at_random_times(read_lines(spark, pattern), start, stop or start.astimezone(UTC) + HOUR, window)
+    stop = stop or start.astimezone(UTC) + HOUR
+    counts = count_words_at_random_times(read_lines(spark, pattern), start, stop, window)
     write_per_window(with_count_lines(counts), output, window, shards)

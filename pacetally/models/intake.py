@@ -1,9 +1,11 @@
 """Least-squares regression on integer columns, solved exactly."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
-from itertools import combinations_with_replacement
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,24 +28,30 @@ def least_squares(rows: DataFrame, target: str, predictors: Sequence[str]) -> Da
         residual = squares - sum(weight * row[-1] for weight, row in zip(solution, sums[:-1], strict=True))
         r_squared = float(1 - residual / variation)
     coefficients = [None] * len(terms) if solution is None else [float(weight) for weight in solution]
-    return rows.sparkSession.createDataFrame(
-        [(term, weight, int(count), r_squared) for term, weight in zip(terms, coefficients, strict=True)],
-        "term string, coefficient double, rows bigint, r_squared double",
-    )
+    fit = rows.sparkSession.createDataFrame(pa.table({"term": terms, "coefficient": pa.array(coefficients, "double")}))
+    return fit.withColumns({"rows": F.lit(int(count)).cast("bigint"), "r_squared": F.lit(r_squared).cast("double")})
 
 
 def _product_sums(rows: DataFrame, names: Sequence[str]) -> Matrix:
-    """The sum of every product of two columns, with a column of ones first. Only sums past 38 digits are rounded."""
-    columns = [F.lit(1), *map(F.col, names)]
-    pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    aggregates = []
-    for left, right in ((columns[i], columns[j]) for i, j in pairs):
-        exact = F.try_sum(left.cast("decimal(19,0)") * right.cast("decimal(19,0)"))
-        aggregates.append(F.struct(exact, F.sum(left.cast("double") * right)))
-    sums = [[Fraction(0)] * len(columns) for _ in columns]
-    for (i, j), (exact, rounded) in zip(pairs, rows.agg(*aggregates).first(), strict=True):
-        sums[i][j] = sums[j][i] = Fraction(exact if exact is not None else rounded or 0)
-    return sums
+    """The exact sum of every product of two columns, with a column of ones first. Each task returns one matrix.
+
+    Such sums outgrow 64 bits, and Spark's decimal arithmetic is many times slower than a matrix product per batch.
+    """
+    width = len(names) + 1
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((width, width), dtype=object)
+        for batch in batches:
+            values = np.column_stack([np.ones(len(batch), dtype=np.int64), *batch.columns])
+            if len(batch) * max(int(values.max()), -int(values.min())) ** 2 >= 2**63:
+                values = values.astype(object)
+            sums += (values.T @ values).astype(object)
+        yield pa.record_batch({"sums": [json.dumps(sums.tolist())]})
+
+    total = np.full((width, width), Fraction(0))
+    for (sums,) in rows.select(*names).mapInArrow(add_up, "sums string").collect():
+        total += np.array(json.loads(sums), dtype=object)
+    return total.tolist()
 
 
 def _solve(equations: Matrix) -> list[Fraction] | None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacetally.operators.ranking import top_per_group
-from pacetally.operators.skew import with_group_aggregates
+from pacetally.operators.skew import join_salted, salted, salts_in_use, with_group_aggregates
 from pacetally.operators.stints import find_transfers
 from pacetally.sources.scratch import cut_lineage
 
@@ -23,30 +23,19 @@ def recommend_teams(events: DataFrame, places: int = 3) -> DataFrame:
     listed per route, and neither users nor teams are ever compared in all pairs.
     """
     played = events.groupBy("user_name", "team").agg(F.count_distinct("event_id").alias("events"))
-    totals = (F.sum("events").alias("all_events"), F.count("*").alias("teams"))
+    totals = (F.sum("events").alias("all_events"), F.count("*").cast("int").alias("teams"))
     played = cut_lineage(with_group_aggregates(played, ["user_name"], *totals, spread_by="team"))
-    longest_list = places + (played.agg(F.max("teams")).first()[0] or 0)
+    length = places + (played.agg(F.max("teams")).first()[0] or 0)
 
-    sizes = played.groupBy(F.col("team").alias("target")).agg(F.count("*").alias("players"))
-    options = team_affinity(events).unionByName(sizes.withColumn("affinity", F.lit(0.0)), allowMissingColumns=True)
-    ranked = top_per_group(options, ["source"], [F.desc("affinity"), F.desc("players"), "target"], longest_list)
-    shortlists = cut_lineage(
-        ranked.groupBy("source").agg(F.sort_array(F.collect_list(F.struct("place", "target", "affinity"))).alias("best"))
-    )
-
-    share = (F.col("events") / F.col("all_events")).alias("share")
-    routes = played.select("user_name", "teams", F.col("team").alias("via_team"), share).union(
-        played.select("user_name", "teams", F.lit(None), F.lit(0.0)).distinct()
+    routes = salted(_routes(played), "user_name")
+    shortlists = _shortlists(events, played, length).join(routes.groupBy("via").agg(salts_in_use()), "via")
+    candidates = join_salted(routes, shortlists, ["via"]).select(
+        "user_name", "via", "share", F.inline(F.slice("shortlist", 1, F.col("teams") + places))
     )
-    candidates = (
-        routes.join(shortlists, F.col("via_team").eqNullSafe(F.col("source")))
-        .select("user_name", "via_team", "share", F.inline(F.slice("best", 1, (F.col("teams") + places).cast("int"))))
-        .withColumnRenamed("target", "team")
-    )
-    route = F.struct((F.col("share") * F.col("affinity")).alias("score"), (-F.col("place")).alias("standing"), "via_team")
+    score = (F.col("share") * F.col("affinity")).alias("score")
     new_teams = (
-        candidates.groupBy("user_name", "team")
-        .agg(F.max(route).alias("route"))
+        candidates.groupBy("user_name", F.col("target").alias("team"))
+        .agg(F.max(F.struct(score, (-F.col("place")).alias("standing"), "via.via_team")).alias("route"))
         .join(played, ["user_name", "team"], "left_anti")
         .select("user_name", "team", "route.*")
     )
@@ -59,16 +48,29 @@ def team_affinity(events: DataFrame) -> DataFrame:
 
     Each user has one vote, split over their distinct moves, so a team-hopping robot counts no more than a person.
     """
-    moves = with_group_aggregates(
-        find_transfers(events).distinct(), ["user_name"], (1 / F.count("*")).alias("vote"), spread_by="target"
-    )
-    both_ways = F.array(
-        F.struct("source", "target", "vote"),
-        F.struct(F.col("target").alias("source"), F.col("source").alias("target"), (ARRIVAL_WEIGHT * F.col("vote")).alias("vote")),
-    )
+    vote = (1 / F.count("*")).alias("vote")
+    moves = with_group_aggregates(find_transfers(events).distinct(), ["user_name"], vote, spread_by="target")
+    departures = moves.select("source", "target", "vote")
+    both_ways = departures.union(moves.select("target", "source", ARRIVAL_WEIGHT * F.col("vote")))
     # Summed as decimals, so that equal votes tie whatever the order of the rows.
-    votes = F.sum(F.col("vote").cast("decimal(10,9)")).alias("votes")
-    links = moves.select(F.inline(both_ways)).groupBy("source", "target").agg(votes)
-    links = with_group_aggregates(links, ["source"], F.sum("votes").alias("all_votes"), spread_by="target")
-    affinity = F.col("votes").cast("double") / (F.col("all_votes").cast("double") + 1)
+    links = both_ways.groupBy("source", "target").agg(F.sum(F.col("vote").cast("decimal(10,9)")).alias("votes"))
+    links = with_group_aggregates(cut_lineage(links), ["source"], F.sum("votes").alias("total"), spread_by="target")
+    affinity = F.col("votes").cast("double") / (F.col("total").cast("double") + 1)
     return links.select("source", "target", affinity.alias("affinity"))
+
+
+def _routes(played: DataFrame) -> DataFrame:
+    """Each user's own teams with their ``share``, and one route through no team. ``via`` wraps that null for joins."""
+    own = played.select("user_name", "teams", "team", (F.col("events") / F.col("all_events")).alias("share"))
+    routes = own.union(played.select("user_name", "teams", F.lit(None), F.lit(0.0)).distinct())
+    return routes.withColumn("via", F.struct(F.col("team").alias("via_team")))
+
+
+def _shortlists(events: DataFrame, played: DataFrame, length: int) -> DataFrame:
+    """Per route, the first ``length`` teams that it leads to. The route through no team leads to the largest."""
+    sizes = played.groupBy(F.col("team").alias("target")).agg(F.count("*").alias("players"))
+    options = team_affinity(events).unionByName(sizes.withColumn("affinity", F.lit(0.0)), allowMissingColumns=True)
+    ranked = top_per_group(options, ["source"], [F.desc("affinity"), F.desc("players"), "target"], length)
+    shortlist = F.sort_array(F.collect_list(F.struct("place", "target", "affinity"))).alias("shortlist")
+    lists = ranked.groupBy("source").agg(shortlist)
+    return lists.select(F.struct(F.col("source").alias("via_team")).alias("via"), "shortlist")

@@ -20,8 +20,10 @@ def fit_probability(examples: DataFrame, features: Sequence[str], label: str) ->
     """
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
     with cached(assembled.select("features", F.col(label).cast("double").alias("label"))) as training:
-        if min(training.agg(*(F.count_if(F.col("label") == value) for value in (0, 1))).first()) < MIN_EXAMPLES_PER_CLASS:
+        class_sizes = training.agg(*(F.count_if(F.col("label") == value) for value in (0, 1))).first()
+        if min(class_sizes) < MIN_EXAMPLES_PER_CLASS:
             return None
         model = LogisticRegression(regParam=PENALTY, tol=1e-4).fit(training)
-    margin = sum((F.col(name) * float(weight) for name, weight in zip(features, model.coefficients, strict=True)), F.lit(model.intercept))
+    weights = zip(features, model.coefficients.toArray().tolist(), strict=True)
+    margin = sum((F.col(name) * weight for name, weight in weights), F.lit(model.intercept))
     return 1 / (1 + F.exp(-margin))

@@ -96,7 +96,8 @@ def distance_to_robots(events: DataFrame, robots: DataFrame) -> DataFrame:
             layers = [cut_lineage(reduce(DataFrame.union, layers))]
 
     route = F.when(F.col("hops").isNotNull(), F.struct("hops", "robot"))
-    nearest = members.join(reduce(DataFrame.union, layers), "team", "left").groupBy("user_name").agg(F.min(route).alias("route"))
+    routes = members.join(reduce(DataFrame.union, layers), "team", "left")
+    nearest = routes.groupBy("user_name").agg(F.min(route).alias("route"))
     is_robot = F.col("is_robot")
     return nearest.join(robots.withColumn("is_robot", F.lit(True)), "user_name", "left").select(
         "user_name",

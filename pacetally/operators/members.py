@@ -29,7 +29,8 @@ def member_days(records: DataFrame) -> DataFrame:
 
     Each column is an aggregate of its own, so those that a query doesn't use are never read.
     """
-    current = dated(records).groupBy(*DAY_KEY).agg(*(F.max_by(name, "record_id").alias(name) for name in PROFILE + READINGS))
+    columns = (F.max_by(name, "record_id").alias(name) for name in PROFILE + READINGS)
+    current = dated(records).groupBy(*DAY_KEY).agg(*columns)
     return current.withColumn("age", age_on("record_date", "birth_date"))
 
 
@@ -68,7 +69,8 @@ def cohort_rollup(days: DataFrame) -> DataFrame:
         "mean_burned": F.col("exercise_calories_burned"),
         "mean_bmi": F.when((height > 0) & (weight > 0), BMI_FACTOR * weight / (height * height)),
     }
-    members = days.groupBy(F.trunc("record_date", "month").alias("month_start"), "gender", age_decade(), "member_id").agg(
+    month = F.trunc("record_date", "month").alias("month_start")
+    members = days.groupBy(month, "gender", age_decade(), "member_id").agg(
         F.count("*").alias("days"),
         *(F.sum(value.cast("double")).alias(f"{name}_sum") for name, value in measures.items()),
         *(F.count(value).alias(f"{name}_count") for name, value in measures.items()),
@@ -142,10 +144,8 @@ def weight_trends(days: DataFrame) -> DataFrame:
 
 def unusual_readings(days: DataFrame, min_readings: int = 14, spreads: float = 5.0) -> DataFrame:
     """Readings more than ``spreads`` median absolute deviations, taken as at least 1, from the member's median."""
-    readings = days.repartition("member_id").select(
-        *DAY_KEY,
-        F.explode(F.create_map(*(part for name in READINGS for part in (F.lit(name), name)))).alias("measure", "reading"),
-    )
+    by_measure = F.map_from_arrays(F.lit(READINGS), F.array(*READINGS))
+    readings = days.repartition("member_id").select(*DAY_KEY, F.explode(by_measure).alias("measure", "reading"))
     series = Window.partitionBy("member_id", "measure")
     distance = F.abs(F.col("reading") - F.col("member_median"))
     return (

@@ -16,10 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pacetally.functions.numbers import floor_quotient
 from pacetally.functions.times import HOUR, MINUTE, micros, shifted, window_start
 from pacetally.operators.lateness import ALLOWED_LATENESS, is_expired
+from pacetally.session import cores
 
 USER_UPDATE_DELAY = 10 * MINUTE
+# A user with more events than this in one batch has their timeline cut into blocks of so many delays.
+BUSY_EVENTS = 100_000
+DELAYS_PER_BLOCK = 24
 
 
 @dataclass(frozen=True)
@@ -83,6 +88,59 @@ def gather_panes(events: DataFrame, keys: Sequence[str], delay: Column) -> DataF
     return panes.select(*keys, F.timestamp_micros("at").alias("received_at"), "score")
 
 
+def gather_user_panes(events: DataFrame, delay: timedelta) -> DataFrame:
+    """``gather_panes`` per user. No window bounds a user's timeline, so those of the busiest are split over tasks.
+
+    All that a block of a timeline needs from the blocks before is when the last pane opened there. An event without
+    points at that instant tells it so, and the two parts of a pane that straddles blocks are added up afterwards.
+    """
+    events, length = events.select("user_name", "received_at", "score"), micros(delay)
+    # Whoever has more than one core's share of the events is among this many of the busiest.
+    busiest = events.groupBy("user_name").count().where(F.col("count") > BUSY_EVENTS).orderBy(F.desc("count"))
+    busy_users = [row.user_name for row in busiest.take(cores(events.sparkSession))]
+    if not busy_users:
+        return gather_panes(events, ["user_name"], F.lit(length))
+
+    is_busy = F.col("user_name").isin(busy_users)
+    block = floor_quotient(F.unix_micros("received_at"), DELAYS_PER_BLOCK * length)
+    events = events.withColumn("block", F.when(is_busy, block).otherwise(0))
+    handovers = _last_openings(events.where(is_busy), length).withColumns({"score": F.lit(0), "block": block + 1})
+    parts = gather_panes(events.unionByName(handovers), ["user_name", "block"], F.lit(length))
+    return parts.groupBy("user_name", "received_at").agg(F.sum("score").alias("score"))
+
+
+def _last_openings(events: DataFrame, delay: int) -> DataFrame:
+    """``(user_name, received_at)`` of the last pane that opens in each ``block``.
+
+    A block's first pane opens within one delay of its first event. Each block follows all those possible starts to
+    their last opening, in parallel with the others. Then one pass over these routes, not the events, links them up.
+    """
+
+    def find_routes(block: pa.Table) -> pa.Table:
+        at = np.sort(block["at"].to_numpy())
+        successor = np.searchsorted(at, at + delay)
+        last = np.arange(min(successor[0] + 1, at.size))
+        while (goes_on := successor[last] < at.size).any():
+            last = np.where(goes_on, successor[last], last)
+        # Of neighbouring starts that lead to the same opening, the latest stands for all.
+        starts = np.flatnonzero(np.append(np.diff(last) != 0, True))
+        return pa.table({"user_name": block["user_name"][: starts.size], "start": at[starts], "at": at[last[starts]]})
+
+    def follow_routes(routes: pa.Table) -> pa.Table:
+        routes = routes.sort_by("start")
+        starts, ends = routes["start"].to_numpy(), routes["at"].to_numpy()
+        taken = [0]
+        while (route := np.searchsorted(starts, ends[taken[-1]] + delay)) < starts.size:
+            taken.append(route)
+        return routes.take(taken)
+
+    schema = "user_name string, start bigint, at bigint"
+    instants = events.select("user_name", "block", F.unix_micros("received_at").alias("at")).distinct()
+    routes = instants.groupBy("user_name", "block").applyInArrow(find_routes, schema)
+    taken = routes.groupBy("user_name").applyInArrow(follow_routes, schema)
+    return taken.select("user_name", F.timestamp_micros("at").alias("received_at"))
+
+
 def team_arrivals(events: DataFrame, rules: PaneRules) -> DataFrame:
     """``(window_start, team, received_at, score)`` of the events whose window hadn't expired when they arrived."""
     kept = events.where(~is_expired(rules.window, rules.lateness))

@@ -67,7 +67,7 @@ def block_records(blocks: DataFrame) -> DataFrame:
 
 
 def to_json_lines(records: DataFrame) -> DataFrame:
-    """``(source_file, record, reason, json_line)``, with either a reason for rejection or the JSON object.
+    """Each record's ``source_file``, with either its ``json_line`` or the rejected ``record`` and the ``reason``.
 
     A short record omits the missing keys. A repeated key keeps its first place and its last value.
     """
@@ -81,10 +81,13 @@ def to_json_lines(records: DataFrame) -> DataFrame:
 
     named = F.slice(keys, 1, F.size(values))
     distinct = F.array_distinct(named)
-    last_values = F.transform(distinct, lambda key: F.element_at(values, -F.array_position(F.reverse(named), key).cast("int")))
+    last_values = F.transform(
+        distinct, lambda key: F.element_at(values, -F.array_position(F.reverse(named), key).cast("int"))
+    )
     entries = F.map_from_arrays(distinct, F.when(F.size(distinct) == F.size(values), values).otherwise(last_values))
-    json_line = F.when(F.col("reason").isNull(), F.to_json(entries))
-    return checked.select("source_file", "record", "reason", json_line.alias("json_line"))
+    is_good = F.col("reason").isNull()
+    json_line, bad_record = F.when(is_good, F.to_json(entries)), F.when(~is_good, record)
+    return checked.select("source_file", json_line.alias("json_line"), bad_record.alias("record"), "reason")
 
 
 def _records(text: Column) -> Column:

@@ -1,11 +1,12 @@
 """Building blocks for keeping a hot key, one that holds a large share of all rows, out of any single task."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pacetally.functions.fields import computed_once
 from pacetally.session import cores
 
 SALTS = 64
@@ -54,42 +55,50 @@ def numbered_copies(rows: DataFrame, count: Column, name: str) -> DataFrame:
     return starts.withColumn(name, F.explode(F.sequence(F.col(name), F.least(F.col(name) + EXPANSION_STEP - 1, count))))
 
 
-def order_slices(rows: DataFrame, time: str, tie_break: str) -> Column:
-    """An expression that cuts the order ``(time, tie_break)`` into numbered slices of about equal size.
+def in_slices(rows: DataFrame, time: str, row_id: str) -> DataFrame:
+    """Cut the order ``(time, row_id)`` into slices of about equal size, numbered in the new column ``slice``.
 
     Work that follows a key's rows in order can then run per key and slice, and be stitched together from one summary
     row per slice. The cuts are quantiles of ``rows``, found now, so they fit a minute of traffic as well as a year.
-    An instant that alone fills a slice is cut further by the integer ``tie_break``.
+
+    An instant that alone fills a slice is cut further by the integer ``row_id``, and its equal rows are collapsed.
+    So each row stands for as many rows as the new column ``copies`` says.
     """
     count = min(cores(rows.sparkSession) * SLICES_PER_CORE, MAX_SLICES)
     instant = F.unix_micros(time)
     cuts = Counter(_quantiles(rows, instant, count))
-    number = _cuts_passed(instant, sorted(cuts))
-    if crowded := [cut for cut, repeats in cuts.items() if repeats > 1]:
-        in_crowd = instant.isin(crowded)
-        within_instant = quantile_bucket(rows.where(in_crowd), F.col(tie_break), count)
-        number = number * (count + 1) + F.when(in_crowd, within_instant).otherwise(count)
-    return F.coalesce(number, F.lit(0)).alias("slice")
+    crowded = [cut for cut, repeats in cuts.items() if repeats > 1]
+    if not crowded:
+        return _bucketed(rows, "slice", instant, cuts).withColumn("copies", F.lit(1).cast("bigint"))
+
+    crowd = rows.where(instant.isin(crowded))
+    crowd = _bucketed(collapse_copies(crowd), "part", F.col(row_id), _quantiles(crowd, F.col(row_id), count))
+    others = rows.where(~instant.isin(crowded)).withColumns({"copies": F.lit(1), "part": F.lit(count)})
+    sliced = _bucketed(crowd.unionByName(others), "slice", instant, cuts)
+    return sliced.withColumn("slice", F.col("slice") * (count + 1) + F.col("part")).drop("part")
 
 
-def quantile_bucket(rows: DataFrame, value: Column, parts: int) -> Column:
-    """An expression that numbers ``parts`` ranges of an integer, from 0, that hold about equally many of ``rows``."""
-    return _cuts_passed(value, _quantiles(rows, value, parts))
+def in_quantile_buckets(rows: DataFrame, name: str, value: Column, parts: int) -> DataFrame:
+    """Add the column ``name``, which numbers ``parts`` ranges of an integer that hold about equally many rows."""
+    return _bucketed(rows, name, value, _quantiles(rows, value, parts))
 
 
 def _quantiles(rows: DataFrame, value: Column, parts: int) -> list[int]:
-    if parts < 2:
-        return []
-    fractions = F.expr(f"array({', '.join(f'{part / parts}D' for part in range(1, parts))})")
-    return rows.agg(F.percentile_approx(value, fractions, 4 * parts)).first()[0] or []
-
-
-def _cuts_passed(value: Column, cuts: Sequence[int]) -> Column:
-    """How many of the sorted ``cuts`` are at most ``value``, by binary search."""
-    if not cuts:
-        return F.lit(0)
-    table = F.expr(f"array({', '.join(f'{cut}L' for cut in cuts)})")
-    steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
-    return F.aggregate(
-        steps, F.lit(0), lambda low, step: F.when(F.get(table, low + step - 1) <= value, low + step).otherwise(low)
-    )
+    """Approximate cuts. The tasks' summaries are merged in a tree, so no single task has to take them all."""
+    fractions = [part / parts for part in range(1, parts)]
+    cuts = rows.select(value.alias("value")).approxQuantile("value", fractions, min(0.25 / parts, 0.01))
+    return [min(int(cut), 2**63 - 1) for cut in cuts]
+
+
+def _bucketed(rows: DataFrame, name: str, value: Column, cuts: Iterable[int]) -> DataFrame:
+    """Add the column ``name``: how many of ``cuts`` are at most ``value``.
+
+    This is a binary search with one projection per step, which unlike a higher-order function is compiled.
+    """
+    cuts = sorted(set(cuts))
+    table, passed = F.expr(f"array({', '.join(f'{cut}L' for cut in cuts)})"), F.col(name)
+    rows = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(len(cuts).bit_length())):
+        further = passed + (1 << bit)
+        rows = rows.withColumn(name, F.when(F.get(table, further - 1) <= value, further).otherwise(passed))
+    return rows.withColumn(name, computed_once(passed))

@@ -28,7 +28,7 @@ def find_spammers(events: DataFrame, size: timedelta = HOUR, weight: float = SPA
 
 
 def flag_spam(contributions: DataFrame, weight: float = SPAM_WEIGHT) -> DataFrame:
-    """Judge ``(window_start, user_name, team, total_score)`` rows by the user's total over all teams.
+    """Rate ``(window_start, user_name, team, total_score)`` rows by the user's total over all teams.
 
     Adds ``is_spam``, and ``counts_user``, which is true on exactly one row per window and user.
     """

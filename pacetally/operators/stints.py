@@ -1,24 +1,34 @@
 """Which team each user played for when, and the moves between teams.
 
 A user's events are followed in the order of ``event_time`` and ``event_id``. That order is cut into slices, so a
-robot with a third of all events is handled by many tasks; only one row per slice and user meets in one place.
+robot with a third of all events is handled by many tasks; only the ends of a user's slices meet in one place.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pacetally.operators.skew import collapse_copies, order_slices
+from pacetally.operators.skew import in_slices
 from pacetally.sources.scratch import cut_lineage
 
+_ORDER = ("event_time", "event_id")
+
 
 def find_stints(events: DataFrame) -> DataFrame:
     """One row per unbroken run of a user's events for one team, numbered from 1 in ``stint_no``. Copies count."""
-    runs = _runs(events)
-    new_stints = F.col("runs") - F.col("first_team").eqNullSafe(F.col("came_from")).cast("int")
-    so_far = F.sum(new_stints).over(Window.partitionBy("user_name").orderBy("slice"))
-    offsets = _slice_ends(runs).select("user_name", "slice", (so_far - F.col("runs")).alias("offset"))
+    runs = cut_lineage(
+        in_slices(events.select("user_name", "team", "score", *_ORDER), *_ORDER)
+        .withColumn("moved", ~F.col("team").eqNullSafe(F.lag("team").over(_within_slice())))
+        .withColumn("run_no", F.count_if("moved").over(_within_slice().rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("user_name", "slice", "run_no", "team")
+        .agg(
+            F.min("event_time").alias("first_event"),
+            F.max("event_time").alias("last_event"),
+            F.sum("copies").alias("events"),
+            F.sum(F.col("score") * F.col("copies")).alias("total_score"),
+        )
+    )
     return (
-        runs.join(offsets, ["user_name", "slice"])
+        runs.join(_stint_offsets(runs), ["user_name", "slice"])
         .groupBy("user_name", (F.col("offset") + F.col("run_no")).alias("stint_no"), "team")
         .agg(
             F.min("first_event").alias("first_event"),
@@ -31,38 +41,35 @@ def find_stints(events: DataFrame) -> DataFrame:
 
 def find_transfers(events: DataFrame) -> DataFrame:
     """``(user_name, source, target)`` for each pair of successive events of a user that are for different teams."""
-    runs = _runs(events)
-    within_slices = runs.select("user_name", "came_from", "team")
-    between_slices = _slice_ends(runs).select("user_name", "came_from", "first_team")
-    moves = within_slices.union(between_slices).toDF("user_name", "source", "target")
-    return moves.where(F.col("source") != F.col("target"))
+    source, target = F.col("source"), F.col("target")
+    is_slice_end = source.isNull() | F.col("following").isNull()
+    notable = cut_lineage(
+        in_slices(events.select("user_name", F.col("team").alias("target"), *_ORDER), *_ORDER)
+        .withColumns({"source": F.lag(target).over(_within_slice()), "following": F.lead(target).over(_within_slice())})
+        .where(is_slice_end | (source != target))
+    )
+    # Of copies at both ends of a slice, the one without a source comes first.
+    across_slices = Window.partitionBy("user_name").orderBy("slice", source.isNotNull())
+    between_slices = (
+        notable.where(is_slice_end)
+        .select("user_name", F.when(source.isNull(), F.lag(target).over(across_slices)).alias("source"), target)
+    )
+    return between_slices.union(notable.select("user_name", source, target)).where(source != target)
 
 
-def _runs(events: DataFrame) -> DataFrame:
-    """The stints within each user and slice, numbered in ``run_no``, with the team before them in that slice."""
-    distinct = collapse_copies(events.select("user_name", "team", "event_time", "event_id", "score"))
-    in_order = Window.partitionBy("user_name", "slice").orderBy("event_time", "event_id")
-    moved = ~F.col("team").eqNullSafe(F.col("previous_team"))
-    return cut_lineage(
-        distinct.select("*", order_slices(events, "event_time", "event_id"))
-        .withColumn("previous_team", F.lag("team").over(in_order))
-        .withColumn("run_no", F.count_if(moved).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("user_name", "slice", "run_no", "team")
-        .agg(
-            F.max(F.when(moved, F.col("previous_team"))).alias("came_from"),
-            F.min("event_time").alias("first_event"),
-            F.max("event_time").alias("last_event"),
-            F.sum("copies").alias("events"),
-            F.sum(F.col("score") * F.col("copies")).alias("total_score"),
-        )
-    )
+def _within_slice() -> WindowSpec:
+    return Window.partitionBy("user_name", "slice").orderBy(*_ORDER)
 
 
-def _slice_ends(runs: DataFrame) -> DataFrame:
-    """Per user and slice: the number of runs, the first team, and the last team of the user's previous slice."""
-    ends = runs.groupBy("user_name", "slice").agg(
+def _stint_offsets(runs: DataFrame) -> DataFrame:
+    """Per user and slice, what turns a ``run_no`` into a ``stint_no``. A slice's first run may continue a stint."""
+    slices = runs.groupBy("user_name", "slice").agg(
         F.max("run_no").alias("runs"),
         F.min_by("team", "run_no").alias("first_team"),
         F.max_by("team", "run_no").alias("last_team"),
     )
-    return ends.withColumn("came_from", F.lag("last_team").over(Window.partitionBy("user_name").orderBy("slice")))
+    career = Window.partitionBy("user_name").orderBy("slice")
+    continues = F.col("first_team").eqNullSafe(F.lag("last_team").over(career))
+    return slices.withColumn("new_stints", F.col("runs") - continues.cast("int")).select(
+        "user_name", "slice", (F.sum("new_stints").over(career) - F.col("runs")).alias("offset")
+    )

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacetally.functions.numbers import quotient
-from pacetally.operators.skew import collapse_copies, numbered_copies, order_slices
+from pacetally.functions.numbers import quotient, sum_if
+from pacetally.operators.skew import in_slices, numbered_copies
 
 THRESHOLD = 5000
 
@@ -34,12 +34,9 @@ def threshold_crossings(
         return quotient(total, threshold)
 
     score, before, gain = F.col("score"), F.col("before"), F.col("score") * F.col("copies")
-    events = events.select(*keys, time, "event_id", score.cast("bigint"))
-    slice_number = order_slices(events, time, "event_id")
+    events = in_slices(events.select(*keys, time, "event_id", score.cast("bigint")), time, "event_id")
 
-    sums = events.groupBy(*keys, slice_number).agg(
-        F.sum(score).alias("net"), F.sum(F.greatest(score, F.lit(0))).alias("gains")
-    )
+    sums = events.groupBy(*keys, "slice").agg(F.sum(gain).alias("net"), sum_if(score > 0, gain).alias("gains"))
     if opening_totals is not None:
         earlier = opening_totals.select(*keys, F.lit(-1).alias("slice"), F.col("total_score").alias("net"))
         sums = sums.unionByName(earlier, allowMissingColumns=True)
@@ -51,11 +48,9 @@ def threshold_crossings(
         .select(*keys, "slice", "opening")
     )
 
-    in_order = Window.partitionBy(*keys, "slice").orderBy(time, "event_id", "score")
+    in_order = Window.partitionBy(*keys, "slice").orderBy(time, "event_id")
     rising = (
-        collapse_copies(events)
-        .select("*", slice_number)
-        .join(eventful, [*keys, "slice"])
+        events.join(eventful, [*keys, "slice"])
         .withColumn("before", opening + F.sum(gain).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - gain)
         .where(level(before) < level(before + gain))
     )

@@ -28,7 +28,8 @@ def _logged_between(start: str, stop: str) -> str:
 
 _IN_REPORT_DAY = _logged_between("2025-11-02", "2025-11-03")
 _BY_HOUR = f"""(
-    SELECT *, date_trunc('hour', epoch_ms(millis)) AS window_start FROM {_logged_between("1970-01-01", "2100-01-01")})"""
+    SELECT *, date_trunc('hour', epoch_ms(millis)) AS window_start
+    FROM {_logged_between("1970-01-01", "2100-01-01")})"""
 
 
 def _logged_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,8 +130,9 @@ STREAM_FITNESS_TO_JSON_SQL = f"SELECT message FROM ({FITNESS_TO_JSON_SQL})"
 
 def csv_to_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert quoted CSV exports, each with its own header, to JSON lines in which every value is a string."""
-    pattern = restore_bodies(CSV_EXPORTS.read(spark, data_dir), "export_id", scratch_folder(spark, "exports"))
-    lines = write_ndjson(spark, pattern, scratch_path(spark, "ndjson"))
+    with scratch_folder(spark, "exports") as folder:
+        pattern = restore_bodies(CSV_EXPORTS.read(spark, data_dir), "export_id", folder)
+        lines = write_ndjson(spark, pattern, scratch_path(spark, "ndjson"))
     return lines.select(restored_id().alias("export_id"), F.col("line").alias("json_line"))
 
 

@@ -146,7 +146,8 @@ def daily_team_standings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DAILY_TEAM_STANDINGS_SQL = f"""
-WITH played AS (SELECT {sql.local("event_time")}::DATE AS played_on, team, sum(score) AS score FROM {sql.PLAYS} GROUP BY ALL),
+WITH played AS (
+    SELECT {sql.local("event_time")}::DATE AS played_on, team, sum(score) AS score FROM {sql.PLAYS} GROUP BY ALL),
 totals AS (
     SELECT play_date, team, coalesce(sum(score) FILTER (played_on = play_date), 0)::BIGINT AS day_score,
            sum(score)::BIGINT AS total_score

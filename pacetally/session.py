@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+Settings = Mapping[str, str | int | bool]
+
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -14,19 +16,20 @@ DEFAULT_SETTINGS = {
 }
 
 
-def build_session(name: str, master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(name: str, master: str | None = None, settings: Settings | None = None) -> SparkSession:
     """Start a session, or join the running one. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
 def cores(spark: SparkSession) -> int:
-    """The number of tasks that the cluster can run at once."""
-    return spark.sparkContext.defaultParallelism
+    """The number of tasks that the cluster can run at once, counting the executors that it may yet be given."""
+    executors = spark.conf.get("spark.dynamicAllocation.maxExecutors", spark.conf.get("spark.executor.instances", "0"))
+    return max(spark.sparkContext.defaultParallelism, int(executors) * int(spark.conf.get("spark.executor.cores", "1")))
 
 
 @contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
+def configured(spark: SparkSession, settings: Settings) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the earlier values back."""
     earlier = {key: spark.conf.get(key, None) for key in settings}
     try:

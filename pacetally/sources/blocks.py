@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacetally.functions.numbers import quotient
-from pacetally.session import configured, cores
-from pacetally.sources.text_files import listing_settings
+from pacetally.session import cores
+from pacetally.sources.text_files import many_files
 
 BLOCK_BYTES = 8 * 1024**2
 LOOK_AHEAD_BYTES = 64 * 1024
@@ -19,7 +19,7 @@ LOOK_AHEAD_BYTES = 64 * 1024
 
 def list_files(spark: SparkSession, pattern: str) -> DataFrame:
     """``(source_file, length, content)`` of the matching files. A file is opened only if its content is selected."""
-    with configured(spark, listing_settings(spark)):
+    with many_files(spark):
         files = spark.read.format("binaryFile").load(pattern)
     return files.select(F.col("_metadata.file_path").alias("source_file"), "length", "content")
 

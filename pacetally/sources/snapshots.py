@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pacetally.session import cached, configured
+from pacetally.session import cached
 from pacetally.sources.filesystem import OwnFolder, StoragePath
-from pacetally.sources.text_files import listing_settings
+from pacetally.sources.text_files import many_files
 
 RETAINED_VERSIONS = 100
 DEFAULT_BUCKETS = 8
@@ -67,7 +67,10 @@ class SnapshotTable:
             for partition, folder in self._latest().partitions.items()
             if partitions is None or partition in partitions
         ]
-        with configured(self._spark, listing_settings(self._spark)):
+        if not folders:
+            # Unlike a scan of no files, this is known to be empty, so Catalyst drops the joins and unions with it.
+            return self._spark.read.schema(self._schema).parquet().limit(0)
+        with many_files(self._spark):
             return self._spark.read.schema(self._schema).parquet(*folders)
 
     def notes(self) -> dict[str, int]:
@@ -80,18 +83,11 @@ class SnapshotTable:
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Store ``changes``, one row per key, in place of the rows with the same ``keys``."""
-        base = self._latest()
-        with cached(changes):
-            if touched := self._touched(base, changes):
-                unchanged = self.read(touched).join(changes, list(keys), "left_anti")
-                self._commit(base, changes.unionByName(unchanged))
+        self._rewrite(changes, lambda stored: changes.unionByName(stored.join(changes, list(keys), "left_anti")))
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Let ``combine`` reduce ``changes``, together with the stored rows of their partitions, to a row per key."""
-        base = self._latest()
-        with cached(changes):
-            if touched := self._touched(base, changes):
-                self._commit(base, combine(changes.unionByName(self.read(touched))))
+        self._rewrite(changes, lambda stored: combine(changes.unionByName(stored)))
 
     def merge_once(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """``merge`` for changes that must not be applied twice, such as additions to a sum.
@@ -107,6 +103,15 @@ class SnapshotTable:
                 merged = combine(fresh.drop("source").unionByName(self.read(touched)))
                 self._commit(base, merged, ledger=applied.union(fresh.select("source").distinct()))
 
+    def _rewrite(self, changes: DataFrame, merged_with: Callable[[DataFrame], DataFrame]) -> None:
+        base = self._latest()
+        if not base.partitions:
+            self._commit(base, merged_with(self.read([])))
+            return
+        with cached(changes):
+            if touched := self._touched(base, changes):
+                self._commit(base, merged_with(self.read(touched)))
+
     def _manifest_file(self, version: int) -> StoragePath:
         return self._root / f"manifests/{version:012d}.json"
 

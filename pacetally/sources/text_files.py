@@ -1,5 +1,6 @@
 """Text files in and out: by pattern, as a stream of new files, in shards and per window."""
 
+from contextlib import AbstractContextManager
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,9 +14,16 @@ from pacetally.session import configured, cores
 LABEL_FORMAT = "yyyy-MM-dd'T'HHmmss"
 
 
-def listing_settings(spark: SparkSession) -> dict[str, int]:
-    """Settings under which Spark lists many files with one task per core, instead of one task per file."""
-    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(spark)}
+def many_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which Spark is set up for a great many small files.
+
+    By default it lists them with a task per file, and reads at most 32 in a task that then writes a file of its own.
+    """
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores(spark),
+        "spark.sql.files.openCostInBytes": 64 * 1024,
+    }
+    return configured(spark, settings)
 
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
@@ -23,7 +31,7 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
 
     Lines end at CR, LF or CRLF, and a byte-order mark at the start of a file is dropped. Large files are split.
     """
-    with configured(spark, listing_settings(spark)):
+    with many_files(spark):
         return _with_source(spark.read.text(pattern))
 
 

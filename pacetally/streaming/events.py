@@ -31,4 +31,5 @@ def record_sessions(
     """Append each play session once it can no longer change. A delayed event may extend a session or join two."""
     feed = event_feed(runner, topic).where(F.col("received_at") <= shifted("event_time", max_delay))
     sessions = closed_sessions(feed, ["user_name"], "event_time", gap, max_delay)
-    runner.append("sessions", sessions.select("user_name", "session_start", "session_end", "events", "total_score"), table)
+    rows = sessions.select("user_name", "session_start", "session_end", "events", "total_score")
+    runner.append("sessions", rows, table)

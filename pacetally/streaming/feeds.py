@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacetally.functions.times import MICROSECOND, MINUTE, from_epoch_millis, interval, shifted
-from pacetally.operators.game_log import parse_errors, with_event
+from pacetally.operators.game_log import with_event
 from pacetally.operators.scores import events_and_score
 from pacetally.sources.dataset import GAME_EVENTS, GAME_MESSAGES, StoredTable, holds_no_null
 from pacetally.streaming.runner import StreamRunner, counting
@@ -24,7 +24,7 @@ CLOCK_SLACK = MINUTE
 
 @dataclass(frozen=True)
 class Feed:
-    """The usable ``rows`` of a topic, and ``ticks``: the one-column stream of its clock, heartbeats included."""
+    """A stream of ``rows`` from a topic, and ``ticks``: the one-column stream of its clock, heartbeats included."""
 
     rows: DataFrame
     ticks: DataFrame
@@ -48,33 +48,42 @@ def topic_feed(runner: StreamRunner, topic: str, table: StoredTable) -> Feed:
     return Feed(deliveries.where(F.col(deliveries.columns[0]).isNotNull()), deliveries.select(table.clock))
 
 
-def event_feed(runner: StreamRunner, topic: str) -> Feed:
-    """A topic of typed game events, without those that hold a null."""
-    feed = topic_feed(runner, topic, GAME_EVENTS)
-    return feed.where(holds_no_null(feed.rows))
+def event_deliveries(runner: StreamRunner, topic: str) -> Feed:
+    """Every row of a topic of typed game events. Those that hold a null, heartbeats among them, have no ``score``."""
+    rows = runner.read_topic(topic, GAME_EVENTS.schema)
+    return Feed(rows.withColumn("score", F.when(holds_no_null(rows), F.col("score"))), rows.select("received_at"))
 
 
-def message_feed(runner: StreamRunner, topic: str, *, count_errors: bool = True) -> Feed:
-    """A topic of text messages, decoded to the columns of ``event_feed``.
+def message_deliveries(runner: StreamRunner, topic: str, *, count_errors: bool = True) -> Feed:
+    """Every row of a topic of text messages, decoded to the columns of ``event_deliveries``.
 
     The event time is the message's ``timestamp_ms`` attribute, never the payload's, and is null beyond the calendar.
-    Messages without the attribute are dropped, and those that fail to parse are counted as ``parse_errors``.
+    A message has no ``score`` if it lacks the attribute or fails to parse; the latter count as ``parse_errors``.
     """
+    rows = runner.read_topic(topic, GAME_MESSAGES.schema)
+    parsed = with_event(rows, "payload")
+    if count_errors:
+        fails = F.col("message_id").isNotNull() & F.col("event").isNull()
+        parsed = counting(parsed, F.count_if(fails).alias("parse_errors"))
+    events = parsed.select(
+        F.col("message_id").alias("event_id"),
+        "event.user_name",
+        "event.team",
+        F.when(F.col("timestamp_ms").isNotNull(), F.col("event.score")).alias("score"),
+        from_epoch_millis(F.col("timestamp_ms")).alias("event_time"),
+        F.col("published_at").alias("received_at"),
+    )
+    return Feed(events, rows.select("published_at"))
+
 
-    def decode(messages: DataFrame) -> DataFrame:
-        parsed = with_event(messages, "payload")
-        if count_errors:
-            parsed = counting(parsed, parse_errors())
-        return parsed.where(F.col("event").isNotNull() & F.col("timestamp_ms").isNotNull()).select(
-            F.col("message_id").alias("event_id"),
-            "event.user_name",
-            "event.team",
-            "event.score",
-            from_epoch_millis(F.col("timestamp_ms")).alias("event_time"),
-            F.col("published_at").alias("received_at"),
-        )
-
-    return topic_feed(runner, topic, GAME_MESSAGES).transform(decode)
+def event_feed(runner: StreamRunner, topic: str) -> Feed:
+    """The ``event_deliveries`` that count."""
+    return event_deliveries(runner, topic).where(F.col("score").isNotNull())
+
+
+def message_feed(runner: StreamRunner, topic: str, *, count_errors: bool = True) -> Feed:
+    """The ``message_deliveries`` that count."""
+    return message_deliveries(runner, topic, count_errors=count_errors).where(F.col("score").isNotNull())
 
 
 def with_closing_totals(events: DataFrame, totals: DataFrame) -> DataFrame:

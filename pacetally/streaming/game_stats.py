@@ -39,7 +39,7 @@ def report_game_stats(
 def _team_scores(runner: StreamRunner, feed: Feed, table: str, size: timedelta) -> None:
     report = ReportTable(runner.spark, table, TEAM_STATS)
 
-    def judge(batch: Batch) -> None:
+    def score(batch: Batch) -> None:
         # All of a window closes in the same batch, so its mean is complete here.
         with Counters(batch.rows.sparkSession) as counters:
             report.append(clean_team_scores(counters.watch(flag_spam(batch.rows), spammer_count())), batch)
@@ -47,7 +47,7 @@ def _team_scores(runner: StreamRunner, feed: Feed, table: str, size: timedelta)
 
     events = feed.where(~is_expired(size, timedelta(0))).watermarked("event_time")
     contributions = total_scores(events, F.window("event_time", interval(size)), "user_name", "team")
-    runner.for_each_batch("team", contributions.withColumn("window_start", F.col("window.start")).drop("window"), judge)
+    runner.for_each_batch("team", contributions.withColumn("window_start", F.col("window.start")).drop("window"), score)
 
 
 def _session_means(runner: StreamRunner, feed: Feed, table: str, size: timedelta, gap: timedelta) -> None:

@@ -5,20 +5,20 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacetally.functions.times import HOUR, micros, shifted
+from pacetally.functions.times import HOUR, shifted
 from pacetally.operators.lateness import ALLOWED_LATENESS
 from pacetally.operators.panes import (
     USER_UPDATE_DELAY,
     PaneRules,
-    gather_panes,
     gather_team_panes,
+    gather_user_panes,
     team_arrivals,
     team_firings,
 )
 from pacetally.operators.scores import total_scores
 from pacetally.session import cached
 from pacetally.sources.snapshots import SnapshotTable
-from pacetally.streaming.feeds import Feed, event_feed, message_feed, with_closing_totals
+from pacetally.streaming.feeds import Feed, event_deliveries, message_deliveries, with_closing_totals
 from pacetally.streaming.reports import ReportTable
 from pacetally.streaming.runner import Batch, StreamRunner
 
@@ -37,8 +37,8 @@ def keep_leaderboards(
     allowed_lateness: timedelta = ALLOWED_LATENESS,
 ) -> None:
     """From a topic of game messages, append team totals to <prefix>_team and user totals to <prefix>_user."""
-    _team_board(runner, message_feed(runner, topic), f"{table_prefix}_team", PaneRules(window, allowed_lateness))
-    _user_board(runner, message_feed(runner, topic, count_errors=False), f"{table_prefix}_user", USER_UPDATE_DELAY)
+    _team_board(runner, message_deliveries(runner, topic), f"{table_prefix}_team", PaneRules(window, allowed_lateness))
+    _user_board(runner, message_deliveries(runner, topic, count_errors=False), f"{table_prefix}_user")
 
 
 def report_team_panes(
@@ -51,12 +51,13 @@ def report_team_panes(
     late_delay: timedelta = PaneRules.late_delay,
 ) -> None:
     """From a topic of game events, append each team's early, on-time and late running totals per window."""
-    _team_board(runner, event_feed(runner, topic), table, PaneRules(window, allowed_lateness, early_delay, late_delay))
+    rules = PaneRules(window, allowed_lateness, early_delay, late_delay)
+    _team_board(runner, event_deliveries(runner, topic), table, rules)
 
 
 def report_user_totals(runner: StreamRunner, topic: str, table: str, delay: timedelta = USER_UPDATE_DELAY) -> None:
     """From a topic of game events, append a user's all-time total a delay after their first unreported event."""
-    _user_board(runner, event_feed(runner, topic), table, delay)
+    _user_board(runner, event_deliveries(runner, topic), table, delay)
 
 
 class _OpenPanes:
@@ -89,10 +90,6 @@ def _instant(epoch_micros: int) -> Column:
     return F.timestamp_micros(F.lit(epoch_micros))
 
 
-def _with_ticks(events: DataFrame, feed: Feed) -> DataFrame:
-    return events.unionByName(feed.ticks.toDF("received_at"), allowMissingColumns=True)
-
-
 def _batch_events(batch: Batch, clock_before: int) -> DataFrame:
     """A batch's events. One that was delivered out of order counts as received now, since past panes have fired."""
     events = batch.rows.where(F.col("score").isNotNull())
@@ -113,10 +110,10 @@ def _team_board(runner: StreamRunner, feed: Feed, table: str, rules: PaneRules)
             board.append(team_firings(panes, rules).where(due), batch)
             carried.save(batch, panes.where(rules.expiry() > _instant(now)), now)
 
-    runner.for_each_batch("team", _with_ticks(feed.rows.drop("event_id", "user_name"), feed), fire)
+    runner.for_each_batch("team", feed.rows.drop("event_id", "user_name"), fire)
 
 
-def _user_board(runner: StreamRunner, feed: Feed, table: str, delay: timedelta) -> None:
+def _user_board(runner: StreamRunner, feed: Feed, table: str, delay: timedelta = USER_UPDATE_DELAY) -> None:
     if delay <= timedelta(0):
         raise ValueError(f"the delay must be positive, not {delay}")
     board = ReportTable(runner.spark, table, USER_BOARD)
@@ -127,16 +124,16 @@ def _user_board(runner: StreamRunner, feed: Feed, table: str, delay: timedelta)
             return
         before, now = carried.clock_span(batch)
         waiting = carried.rows()
-        panes = gather_panes(_batch_events(batch, before).unionByName(waiting), ["user_name"], F.lit(micros(delay)))
+        panes = gather_user_panes(_batch_events(batch, before).unionByName(waiting), delay)
         totals = batch.rows.where(F.col("total_score").isNotNull())
         updates = _totals_per_pane(panes, totals, waiting).withColumn("fired_at", shifted("received_at", delay))
         with cached(updates):
             board.append(updates.where(F.col("fired_at") <= _instant(now)), batch)
             carried.save(batch, updates.where(F.col("fired_at") > _instant(now)), now)
 
-    events = feed.rows.select("user_name", "received_at", "score")
-    stream = with_closing_totals(_with_ticks(events, feed), total_scores(events, "user_name"))
-    runner.for_each_batch("user", stream, fire, mode="update")
+    deliveries = feed.rows.select("user_name", "received_at", "score")
+    all_time = total_scores(deliveries.where(F.col("score").isNotNull()), "user_name")
+    runner.for_each_batch("user", with_closing_totals(deliveries, all_time), fire, mode="update")
 
 
 def _totals_per_pane(panes: DataFrame, new_totals: DataFrame, waiting: DataFrame) -> DataFrame:

@@ -29,8 +29,9 @@ def archive_messages(runner: StreamRunner, topic: str, table: str) -> None:
     nothing. Copies share their ``published_at``, so a batch is checked only against the hours that it covers.
     """
     published = F.unix_micros("published_at")
+    hour = floor_quotient(published, micros(HOUR)).alias("epoch_hour")
     messages = with_event_time(topic_feed(runner, topic, GAME_MESSAGES).rows).select(
-        "message_id", "published_at", "event_time", "payload", floor_quotient(published, micros(HOUR)).alias("epoch_hour")
+        "message_id", "published_at", "event_time", "payload", hour
     )
     ensure_table(runner.spark, table, messages.schema, ["epoch_hour"])
     # A run that stopped between writing files and registering their partition must not hide them from this one.

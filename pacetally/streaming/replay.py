@@ -8,78 +8,79 @@ import math
 from collections import Counter
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacetally.operators.skew import quantile_bucket
+from pacetally.operators.skew import in_quantile_buckets
 from pacetally.session import configured, cores
 from pacetally.sources.archive import restore_files
 from pacetally.sources.dataset import FITNESS_FILES, StoredTable
 from pacetally.sources.filesystem import StoragePath
 from pacetally.sources.scratch import scratch_folder
-from pacetally.sources.text_files import listing_settings
-from pacetally.streaming.runner import StreamRunner
+from pacetally.sources.text_files import many_files
+from pacetally.streaming.runner import STATE_ON_DISK, StreamRunner
 
 Job = Callable[[StreamRunner, str], None]
 
-DELIVERY_BYTES_PER_CORE = 8 * 1024**2
 MIN_DELIVERIES = 2
+DELIVERY_BYTES_PER_CORE = 8 * 1024**2
+MIN_BYTES_PER_PARTITION = 2 * 1024**2
 # The clock of the heartbeat that ends a replay, in epoch microseconds: far enough ahead to close every window.
 END_OF_TIME = 2**62
+# The deliveries are written once and read once: without a sort, and with the cheapest encoding of instants.
+_STAGING_SETTINGS = {
+    "spark.sql.maxConcurrentOutputFileWriters": 8,
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
 
 
 def replay(spark: SparkSession, data_dir: str, table: StoredTable, job: Job) -> Counter[str]:
     """Feed a stored table to ``job(runner, topic)``, let the clock run on to the end, and return the counters."""
-    return replay_rows(table.read(spark, data_dir), table.clock, job, _deliveries(spark, data_dir, table))
-
-
-def replay_rows(rows: DataFrame, clock: str, job: Job, deliveries: int) -> Counter[str]:
-    """``replay`` for any rows, in about ``deliveries`` deliveries by the column ``clock``."""
-    spark = rows.sparkSession
-    heartbeat = spark.range(1, numPartitions=1).select(F.timestamp_micros(F.lit(END_OF_TIME)).alias(clock))
-    history = rows.unionByName(heartbeat, allowMissingColumns=True)
+    size = table.size(spark, data_dir)
+    heartbeat = spark.range(1, numPartitions=1).select(F.timestamp_micros(F.lit(END_OF_TIME)).alias(table.clock))
+    history = table.read(spark, data_dir).unionByName(heartbeat, allowMissingColumns=True)
     with scratch_folder(spark, "replay") as folder:
-        numbered = history.withColumn("delivery", _delivery(rows, clock, deliveries))
-        numbered.write.partitionBy("delivery").parquet(f"{folder}/pending")
-        return _deliver(spark, folder, f"{folder}/arrived", job)
+        with configured(spark, _STAGING_SETTINGS):
+            _in_deliveries(history, table.clock, size).write.partitionBy("delivery").parquet(f"{folder}/pending")
+        return _deliver(spark, folder, size, lambda runner: job(runner, f"{folder}/arrived"))
 
 
 def replay_uploads(spark: SparkSession, data_dir: str, job: Job) -> Counter[str]:
     """Let the archived fitness uploads appear, as ``<file_id>.csv``, where ``job(runner, pattern)`` is watching."""
-    deliveries = _deliveries(spark, data_dir, FITNESS_FILES)
-    delivery = _delivery(FITNESS_FILES.read(spark, data_dir), FITNESS_FILES.clock, deliveries)
-    name = F.format_string("delivery=%s/%d.csv", delivery, "file_id")
-    with scratch_folder(spark, "replay") as folder:
-        restore_files(FITNESS_FILES.read(spark, data_dir).withColumn("name", name), folder / "pending")
-        return _deliver(spark, folder, f"{folder}/arrived/*", job)
+    size = FITNESS_FILES.size(spark, data_dir)
+    files = _in_deliveries(FITNESS_FILES.read(spark, data_dir), FITNESS_FILES.clock, size)
+    name = F.format_string("delivery=%d/%d.csv", "delivery", "file_id")
+    with scratch_folder(spark, "replay") as folder, many_files(spark):
+        restore_files(files.withColumn("name", name), folder / "pending")
+        return _deliver(spark, folder, size, lambda runner: job(runner, f"{folder}/arrived/*"))
 
 
-def _deliveries(spark: SparkSession, data_dir: str, table: StoredTable) -> int:
-    return max(MIN_DELIVERIES, math.ceil(table.size(spark, data_dir) / (cores(spark) * DELIVERY_BYTES_PER_CORE)))
+def _in_deliveries(history: DataFrame, clock: str, size: int) -> DataFrame:
+    deliveries = max(MIN_DELIVERIES, math.ceil(size / (cores(history.sparkSession) * DELIVERY_BYTES_PER_CORE)))
+    return in_quantile_buckets(history, "delivery", F.unix_micros(clock), deliveries)
 
 
-def _delivery(rows: DataFrame, clock: str, deliveries: int) -> Column:
-    return F.lpad(quantile_bucket(rows, F.unix_micros(clock), deliveries).cast("string"), 9, "0")
-
-
-def _deliver(spark: SparkSession, folder: StoragePath, source: str, job: Job) -> Counter[str]:
+def _deliver(spark: SparkSession, folder: StoragePath, size: int, job: Callable[[StreamRunner], None]) -> Counter[str]:
     pending, arrived = folder / "pending", folder / "arrived"
     arrived.make_folder()
     if not pending.children():
-        (pending / "nothing").make_folder()
-    deliveries = pending.children()
+        (pending / "delivery=0").make_folder()
+    deliveries = sorted(int(name.removeprefix("delivery=")) for name in pending.children())
+
+    # State partitions are never coalesced, and each costs a few files per batch.
+    settings = {"spark.sql.shuffle.partitions": min(cores(spark), size // MIN_BYTES_PER_PARTITION + 1)}
+    if size > cores(spark) * DELIVERY_BYTES_PER_CORE:
+        settings |= STATE_ON_DISK
+
     counters: Counter[str] = Counter()
     for delivery in deliveries:
-        (pending / delivery).move_to(arrived / delivery.removeprefix("delivery="))
-        settings = {
-            **listing_settings(spark),
-            # Deliveries are sized per core, and state partitions are never coalesced.
-            "spark.sql.shuffle.partitions": cores(spark),
-            # The windows that one delivery closes can be written with the next.
-            "spark.sql.streaming.noDataMicroBatches.enabled": delivery == deliveries[-1],
-        }
-        with configured(spark, settings):
-            runner = StreamRunner(spark, f"{folder}/checkpoint", drain=True)
-            job(runner, source)
+        (pending / f"delivery={delivery}").move_to(arrived / str(delivery))
+        # The windows that one delivery closes can be written with the next.
+        flush = {"spark.sql.streaming.noDataMicroBatches.enabled": delivery == deliveries[-1]}
+        runner = StreamRunner(spark, f"{folder}/checkpoint", drain=True, settings=settings | flush)
+        try:
+            job(runner)
             counters.update(runner.wait())
+        finally:
+            runner.stop()
     return counters

@@ -20,9 +20,8 @@ def report_rows(rows: DataFrame, schema: StructType) -> DataFrame:
         "window_start_utc": F.col("window_start"),
         "processing_time": display_time(F.current_timestamp()),
     }
-    return typed_fields(
-        rows, {field.name: (field.dataType.simpleString(), derived.get(field.name, F.col(field.name))) for field in schema}
-    )
+    values = {name: F.col(name) for name in schema.names} | derived
+    return typed_fields(rows, {field.name: (field.dataType.simpleString(), values[field.name]) for field in schema})
 
 
 class ReportTable:

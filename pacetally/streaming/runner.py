@@ -1,6 +1,7 @@
 """Starts the streaming queries of a job under one checkpoint, and watches over them."""
 
 import logging
+import threading
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -11,18 +12,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pacetally.functions.times import SECOND, interval
-from pacetally.session import cached, configured
+from pacetally.session import Settings, cached, configured
 from pacetally.sources.text_files import file_stream, watch_lines
 from pacetally.sources.warehouse import ensure_table
 
 log = logging.getLogger(__name__)
 
 POLL_INTERVAL = 10 * SECOND
+# Totals per user outgrow any heap, so state is kept in RocksDB, which uploads only what a batch changed.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+}
+
 _COUNTERS = "counters"
 # Merge a key's sessions within each task before the shuffle, as other aggregates do, so a hot key arrives combined.
 _STREAM_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True}
 # Spark turns adaptive execution off for stateful streams, but a handler's work is plain batch work.
 _HANDLER_SETTINGS = {"spark.sql.adaptive.enabled": True}
+# A query copies the session's settings as it starts, so jobs in different threads take turns at that.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -44,7 +55,7 @@ class StreamRunner:
 
     A job is a function that takes a runner and starts queries on it; ``wait`` then blocks until they end. They look
     for input every ``poll`` without end or, with ``drain``, stop once the input present at their start is done.
-    Running a job again with the same ``checkpoint`` resumes it.
+    Running a job again with the same ``checkpoint`` resumes it. The SQL ``settings`` apply to its queries only.
 
     A topic is a folder to which producers add files of ``topic_format``, in the order of the topic's clock.
     """
@@ -58,6 +69,7 @@ class StreamRunner:
         poll: timedelta = POLL_INTERVAL,
         max_batch_bytes: int | None = None,
         topic_format: str = "parquet",
+        settings: Settings = STATE_ON_DISK,
     ):
         self.spark = spark
         self.checkpoint = checkpoint
@@ -67,6 +79,7 @@ class StreamRunner:
         self._poll = poll
         self._max_batch_bytes = max_batch_bytes
         self._topic_format = topic_format
+        self._settings = {**_STREAM_SETTINGS, **settings}
         self._counted_batches: dict[str, int] = {}
 
     def read_topic(self, topic: str, schema: str) -> DataFrame:
@@ -128,7 +141,7 @@ class StreamRunner:
     def _start(self, name: str, writer: DataStreamWriter, table: str | None = None) -> None:
         trigger = {"availableNow": True} if self._drain else {"processingTime": interval(self._poll)}
         writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.checkpoint}/{name}")
-        with configured(self.spark, _STREAM_SETTINGS):
+        with _STARTING, configured(self.spark, self._settings):
             self.queries[name] = writer.toTable(table) if table else writer.start()
 
     def _collect_counters(self, name: str, query: StreamingQuery) -> None:

@@ -44,7 +44,8 @@ def keep_team_totals(
 ) -> None:
     """Keep each team's total per window, taking events until the allowed lateness after the window's end."""
     feed = event_feed(runner, topic).where(~is_expired(window, allowed_lateness))
-    _keep_windows(runner, feed.watermarked("event_time", allowed_lateness), F.window("event_time", interval(window)), path)
+    windows = F.window("event_time", interval(window))
+    _keep_windows(runner, feed.watermarked("event_time", allowed_lateness), windows, path)
 
 
 def keep_sliding_team_totals(
@@ -88,4 +89,5 @@ def _keep_windows(runner: StreamRunner, events: DataFrame, windows: Column, path
     table = window_totals_table(runner.spark, path)
     totals = events.groupBy(windows, "team").agg(*events_and_score())
     rows = totals.withColumn("window_start", F.col("window.start")).drop("window")
-    runner.for_each_batch("totals", rows, lambda batch: table.upsert(batch.rows, ["window_start", "team"]), mode="update")
+    keys = ["window_start", "team"]
+    runner.for_each_batch("totals", rows, lambda batch: table.upsert(batch.rows, keys), mode="update")

@@ -160,16 +160,19 @@ def _sleep_needs() -> list[tuple]:
 def _coded_values(draw: random.Random) -> list[tuple]:
     def line() -> str:
         if draw.random() < 0.1:
-            return draw.choice(["", ",", MARK, CODED_VALUES.header, f"x{CODED_VALUES.header}y", "1", "1,a,2,2025-01-01,5"])
+            header = CODED_VALUES.header
+            return draw.choice(["", ",", MARK, header, f"x{header}y", "1", "1,a,2,2025-01-01,5"])
         parts = (["01", "1", "", f"{MARK}1"], ["a", "A", ""], NAMES, ["2025-01-01"] * 6 + DATES)
         return ",".join(map(draw.choice, parts))
 
-    openings = [(-number, name, f"{MARK}{MARK * (number == 2)}1,a,first,9999-12-31") for number, name in enumerate("xyz", 1)]
+    first = f"{MARK}1,a,first,9999-12-31"
+    openings = [(-1, "x", first), (-2, "y", MARK + first), (-3, "z", first)]
     return openings + [(number, draw.choice("xyz"), line()) for number in range(300)]
 
 
 def _text_lines(draw: random.Random) -> list[tuple]:
-    words = ["Flourish", "flourish", "stomach", "stomachs", "it's", "a_b", "x1y", "e\u0301e", "\U0001d49c\uff5a", "\uff5a"]
+    words = ["Flourish", "flourish", "stomach", "stomachs", "it's", "a_b", "x1y"]
+    words += ["e\u0301e", "\U0001d49c\uff5a", "\uff5a"]
     words += ["\U0001d49c", "Ωμέγα", "\u00a0", MARK, "\t", "42", "\U0001f3c3", "\x00"]
     lines = ["", " \x01", "\u00a0", "long " * 3000] + ["same line"] * 100
     lines += [" ".join(draw.choices(words, k=draw.randrange(6))) for _ in range(200)]

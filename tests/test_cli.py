@@ -37,7 +37,7 @@ def test_a_named_query_is_written_as_parquet(spark, small_dir, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "argv", [["word-count", "in"], ["load-csv", "in", "table", "no-such-layout"], ["leaderboard", "topic"], ["query", "x", "y"]]
+    "argv", [["word-count", "in"], ["load-csv", "in", "table", "x"], ["leaderboard", "topic"], ["query", "x", "y"]]
 )
 def test_bad_arguments_are_refused(spark, argv):
     with pytest.raises(SystemExit):

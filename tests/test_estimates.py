@@ -18,9 +18,13 @@ def allowance(true_count):
     return max(2, 0.05 * true_count)
 
 
+def side_by_side(result, data_dir, statement):
+    return zip(tuples(result), tuples(run_sql(data_dir, statement)), strict=True)
+
+
 def assert_quantiles(result, data_dir, values_sql, fractions, rank_error):
-    grouped = run_sql(data_dir, f"SELECT * EXCLUDE (value), list(value ORDER BY value) FROM ({values_sql}) GROUP BY ALL")
-    for (*key, values), row in zip(tuples(grouped), tuples(result), strict=True):
+    grouped = f"SELECT * EXCLUDE (value), list(value ORDER BY value) FROM ({values_sql}) GROUP BY ALL"
+    for row, (*key, values) in side_by_side(result, data_dir, grouped):
         assert row[: len(key) + 1] == (*key, len(values))
         found = list(row[len(key) + 1 :])
         assert found == sorted(found)
@@ -55,13 +59,15 @@ def test_active_users(spark, data_dir):
         SELECT team, today, count(*) FILTER (day = today), count(DISTINCT user_name)
         FROM active JOIN (SELECT DISTINCT team, day AS today FROM active) USING (team)
         WHERE today - day BETWEEN 0 AND 6 GROUP BY ALL"""
-    for found, true in zip(tuples(estimates.approx_active_users(spark, data_dir)), tuples(run_sql(data_dir, exact)), strict=True):
+    for found, true in side_by_side(estimates.approx_active_users(spark, data_dir), data_dir, exact):
         assert found[:2] == true[:2]
-        assert all(found[column] >= 1 and abs(found[column] - true[column]) <= allowance(true[column]) for column in (2, 3))
+        for estimate, count in zip(found[2:], true[2:], strict=True):
+            assert estimate >= 1 and abs(estimate - count) <= allowance(count)
 
 
 def test_frequent_words(spark, data_dir):
-    counts = dict(tuples(run_sql(data_dir, f"SELECT word, count(*) FROM {sql.words_of('documents', 'text')} GROUP BY 1")))
+    exact = f"SELECT word, count(*) FROM {sql.words_of('documents', 'text')} GROUP BY word"
+    counts = dict(tuples(run_sql(data_dir, exact)))
     total = sum(counts.values())
     found = dict(tuples(estimates.approx_frequent_words(spark, data_dir)))
     assert found.keys() >= {word for word, count in counts.items() if count >= 0.001 * total}
@@ -71,6 +77,6 @@ def test_frequent_words(spark, data_dir):
 
 def test_vocabulary_size(spark, data_dir):
     exact = f"SELECT lang, count(*), count(DISTINCT word) FROM {sql.words_of('documents', 'text')} GROUP BY lang"
-    for found, true in zip(tuples(estimates.approx_vocabulary_size(spark, data_dir)), tuples(run_sql(data_dir, exact)), strict=True):
+    for found, true in side_by_side(estimates.approx_vocabulary_size(spark, data_dir), data_dir, exact):
         assert found[:2] == true[:2]
         assert abs(found[2] - true[2]) <= allowance(true[2])

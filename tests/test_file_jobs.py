@@ -89,7 +89,10 @@ def test_a_retry_of_windowed_counts_writes_the_same_files(spark, write, output):
     first = run(write("text", ["salt pepper"] * 200))
     write("more", ["salt pepper"] * 50)
     assert run(write("text", ["salt pepper"] * 150)) == first
-    assert sorted(first) == ["window=2025-10-31T234000Z_2025-11-01T000000Z", "window=2025-11-01T000000Z_2025-11-01T002000Z"]
+    assert sorted(first) == [
+        "window=2025-10-31T234000Z_2025-11-01T000000Z",
+        "window=2025-11-01T000000Z_2025-11-01T002000Z",
+    ]
     assert len(list(output.rglob("part-*"))) == 2
     counts = [[int(line.split(": ")[1]) for line in lines] for lines in first.values()]
     assert all(pepper == salt for pepper, salt in counts)

@@ -54,7 +54,8 @@ def test_robot_scores_do_not_depend_on_names(spark, medium_dir):
 
 
 def test_churn_is_predicted(spark, large_dir):
-    stayed = f"SELECT DISTINCT user_name FROM {sql.PLAYS} WHERE received_at >= '2025-11-06' AND received_at < '2025-11-10'"
+    stayed = f"""
+        SELECT DISTINCT user_name FROM {sql.PLAYS} WHERE received_at >= '2025-11-06' AND received_at < '2025-11-10'"""
     users = predictions.player_churn_model(spark, large_dir).toArrow().to_pandas()
     assert area_under_curve(users.churn_score, ~users.user_name.isin(run_sql(large_dir, stayed)[0].to_pylist())) >= 0.72
 
@@ -69,7 +70,7 @@ def test_churn_scores_ignore_what_came_after_the_cutoff(spark, medium_dir):
 
 
 def test_traffic_is_forecast(spark, large_dir):
-    hourly = f"SELECT date_trunc('hour', {sql.utc('received_at')}), count(DISTINCT event_id) FROM game_events GROUP BY 1"
+    hourly = f"SELECT {sql.bucket(sql.utc('received_at'), 60)}, count(DISTINCT event_id) FROM game_events GROUP BY 1"
     actual = dict(tuples(run_sql(large_dir, hourly)))
     forecast = dict(tuples(predictions.hourly_traffic_forecast(spark, large_dir)))
     assert sum(abs(forecast[hour] - actual[hour]) for hour in forecast) <= 0.25 * sum(map(actual.get, forecast))
@@ -99,7 +100,11 @@ def test_exercise_is_forecast_better_than_by_the_overall_mean(spark, large_dir):
 
 def test_exercise_forecasts_need_history_ignore_later_days_and_are_never_negative(spark):
     histories = {1: [300] * 14, 2: [300] * 13 + [None], 3: [-5] * 14}
-    days = [(member, at(days=-ago).date(), burned) for member, past in histories.items() for ago, burned in enumerate([9000, *past])]
+    days = [
+        (member, at(days=-ago).date(), burned)
+        for member, past in histories.items()
+        for ago, burned in enumerate([9000, *past])
+    ]
     days = frame(spark, days, "member_id bigint, record_date date, exercise_calories_burned bigint")
     assert_rows(forecast_exercise(days, at().date(), 1), [(1, at().date(), 300.0), (3, at().date(), 0.0)])
 
@@ -145,13 +150,15 @@ def test_the_regression_agrees_with_numpy(spark, medium_dir):
         pytest.param([(1, 0, 0), (3, 1, 0), (0, 0, 1), (2, 1, 1), (None, 9, 9)], [1.0, 2.0, -1.0], 1.0, id="exact"),
         pytest.param([(5, 0, 0), (5, 1, 0), (5, 0, 1)], [5.0, 0.0, 0.0], None, id="constant target"),
         pytest.param([(1, 1, 4), (7, 2, 7), (2, 3, 10), (0, 10**9, 3 * 10**9 + 1)], [None] * 3, None, id="collinear"),
+        pytest.param([(1, 0, 0), (2**62 + 1, 2**61, 0), (0, 0, 1)], [1.0, 2.0, -1.0], 1.0, id="huge"),
         pytest.param([], [None] * 3, None, id="no rows"),
     ],
 )
 def test_regression_corner_cases(spark, rows, coefficients, r_squared):
     fit = least_squares(frame(spark, rows, "y bigint, a bigint, b bigint"), "y", ["a", "b"])
     kept = sum(None not in row for row in rows)
-    assert_rows(fit, [(term, weight, kept, r_squared) for term, weight in zip(["intercept", "a", "b"], coefficients, strict=True)])
+    terms = zip(["intercept", "a", "b"], coefficients, strict=True)
+    assert_rows(fit, [(term, weight, kept, r_squared) for term, weight in terms])
 
 
 def test_users_are_sent_where_their_teammates_went_rather_than_where_a_robot_did(spark):
@@ -160,18 +167,25 @@ def test_users_are_sent_where_their_teammates_went_rather_than_where_a_robot_did
     suggestions = recommend_teams(frame(spark, numbered(plays)), places=2).where("user_name IN ('stayer', 'loner')")
     assert_rows(
         suggestions.drop("score"),
-        [("stayer", 1, "blue", "red"), ("stayer", 2, "green", "red"), ("loner", 1, "red", None), ("loner", 2, "blue", None)],
+        [
+            ("stayer", 1, "blue", "red"),
+            ("stayer", 2, "green", "red"),
+            ("loner", 1, "red", None),
+            ("loner", 2, "blue", None),
+        ],
     )
 
 
 def test_shortlists_give_the_same_scores_as_trying_every_team(spark, data_dir):
-    affinity = {(source, target): value for source, target, value in tuples(team_affinity(complete_events(spark, data_dir)))}
+    links = tuples(team_affinity(complete_events(spark, data_dir)))
+    affinity = defaultdict(float, {(source, target): value for source, target, value in links})
+    counts = run_sql(data_dir, f"SELECT user_name, team, count(DISTINCT event_id) FROM {sql.PLAYS} GROUP BY ALL")
     played = defaultdict(Counter)
-    for user, team, events in tuples(run_sql(data_dir, f"SELECT user_name, team, count(DISTINCT event_id) FROM {sql.PLAYS} GROUP BY ALL")):
+    for user, team, events in tuples(counts):
         played[user][team] = events
     teams, expected = set().union(*played.values()), []
     for user, own in played.items():
-        scores = [max(own[via] / own.total() * affinity.get((via, team), 0.0) for via in own) for team in teams - own.keys()]
+        scores = [max(own[via] / own.total() * affinity[via, team] for via in own) for team in teams - own.keys()]
         expected += [(user, place, score) for place, score in enumerate(sorted(scores, reverse=True)[:3], 1)]
     found = tuples(predictions.team_recommendations(spark, data_dir))
     assert all(team not in played[user] for user, _, team, *_ in found)

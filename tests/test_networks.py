@@ -30,7 +30,9 @@ def distances(start, there, back):
 def test_team_groups(spark, data_dir):
     teams_of, users_of = rosters(data_dir)
     groups = {team: distances(team, users_of, teams_of) for team in users_of}
-    expected = [(team, min(group), len(group), len(set().union(*map(users_of.get, group)))) for team, group in groups.items()]
+    expected = [
+        (team, min(group), len(group), len(set().union(*map(users_of.get, group)))) for team, group in groups.items()
+    ]
     assert_rows(networks.linked_team_groups(spark, data_dir), expected)
 
 

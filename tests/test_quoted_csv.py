@@ -57,7 +57,7 @@ def test_files_may_be_cut_anywhere(spark, tmp_path, block_bytes):
     draw = random.Random(block_bytes)
     texts = [csv_text(draw) + csv_text(draw) for _ in range(60)]
     for number, text in enumerate(texts):
-        (tmp_path / f"an export é {number}.csv").write_bytes(text.encode())
+        (tmp_path / f"an export é_{number}.csv").write_bytes(text.encode())
     converted = convert_csv(spark, f"{tmp_path}/*.csv", block_bytes).where("reason IS NULL")
     expected = [(number, line) for number, text in enumerate(texts) for line in expected_lines(text)]
     assert_rows(converted.select(restored_id(), "json_line"), expected)

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from pacetally.operators.skew import EXPANSION_STEP, SALTS, numbered_copies, order_slices, salted
+from pacetally.operators.skew import EXPANSION_STEP, SALTS, in_slices, numbered_copies, salted
 from pacetally.plans import engagement, members, scores, words
 from pacetally.session import configured
 
@@ -23,12 +23,17 @@ def largest_share(rows, *keys):
 @pytest.mark.parametrize("seconds", ["id", "id * id", "if(id % 3 = 0, 500, id)", "7"])
 def test_slices_are_even_and_in_order_however_the_times_crowd(spark, seconds):
     rows = spark.range(20_000).withColumn("time", F.timestamp_seconds(F.expr(seconds)))
-    sliced = rows.select("*", order_slices(rows, "time", "id"))
+    sliced = in_slices(rows, "time", "id")
     numbers = sliced.orderBy("time", "id").toArrow()["slice"].to_pylist()
     assert numbers == sorted(numbers)
     assert largest_share(sliced, "slice") < 0.1
 
 
+def test_a_large_group_of_copies_becomes_one_row(spark):
+    rows = spark.range(9000).selectExpr("if(id % 3 = 0, 0, id) AS id").withColumn("time", F.timestamp_seconds("id"))
+    assert [row.copies for row in in_slices(rows, "time", "id").where("id = 0").collect()] == [3000]
+
+
 def test_salt_spreads_a_single_group(spark):
     assert largest_share(salted(spark.range(20_000), "id"), "salt") < 2 / SALTS
 

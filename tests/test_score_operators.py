@@ -5,6 +5,8 @@ from fractions import Fraction
 
 import pytest
 
+from pacetally.functions.times import MINUTE
+from pacetally.operators import panes
 from pacetally.operators.activity import peak_rates
 from pacetally.operators.ranking import with_places
 from pacetally.operators.sessions import find_sessions, mean_durations, peak_concurrency
@@ -70,6 +72,29 @@ def test_crossings_of_totals_that_swing_around_zero(spark, threshold):
     assert_rows(threshold_crossings(frame(spark, events), ["team"], "event_time", threshold), expected)
 
 
+@pytest.mark.parametrize("delays_per_block", [1, 4])
+def test_splitting_a_busy_timeline_changes_no_pane(spark, monkeypatch, delays_per_block):
+    monkeypatch.setattr(panes, "BUSY_EVENTS", 50)
+    monkeypatch.setattr(panes, "DELAYS_PER_BLOCK", delays_per_block)
+    draw = random.Random(delays_per_block)
+    seconds = {
+        "steady": range(0, 3600, 4),
+        "dense": draw.choices(range(3600), k=1500),
+        "patchy": draw.choices(range(3600), k=90),
+        "quiet": draw.choices(range(3600), k=20),
+    }
+    expected = []
+    for user, moments in seconds.items():
+        due = 0
+        for second in sorted(moments):
+            if second >= due:
+                expected.append([user, at(seconds=second), 0])
+                due = second + 60
+            expected[-1][2] += second
+    plays = [(user, "red", second, at(seconds=second)) for user, moments in seconds.items() for second in moments]
+    assert_rows(panes.gather_user_panes(frame(spark, numbered(plays)), MINUTE), map(tuple, expected))
+
+
 def test_places_over_scores_of_every_magnitude(spark):
     draw = random.Random(3)
     scores = [sign * 2**power + draw.randint(-2, 2) for power in range(63) for sign in (1, -1) for _ in range(3)]

@@ -69,7 +69,8 @@ def test_team_panes_fire_early_on_time_and_late_and_then_the_window_is_forgotten
     expected = [("blue", at(5), "EARLY", 5)]
     assert_rows(panes(), expected)
 
-    job.send(numbered([("sky", "blue", 2, at(2), at(9)), ("rose", "red", 7, at(3), at(15)), ("rose", "red", 9, at(4), at(20))], 4))
+    plays = [("sky", "blue", 2, at(2), at(9)), ("rose", "red", 7, at(3), at(15)), ("rose", "red", 9, at(4), at(20))]
+    job.send(numbered(plays, 4))
     expected += [("blue", at(10), "EARLY", 10), ("blue", at(20), "ON_TIME", 10), ("red", at(20), "ON_TIME", 7)]
     assert_rows(panes(), expected)
 
@@ -100,7 +101,8 @@ def test_leaderboards_count_parse_errors_and_label_rows_in_local_time(spark, liv
     runner = job.send([message(1, "ada,red,4,0", at(1)), message(2, "junk", at(2)), message(3, None, at(12))])
     assert runner.counters == {"parse_errors": 2}
     team, user = (read_table(spark, f"{table}_{board}").first() for board in ("team", "user"))
-    assert (team.team, team.total_score, team.window_start, team.timing) == ("red", 4, "2025-10-31 17:00:00.000", "EARLY")
+    assert (team.team, team.total_score, team.timing) == ("red", 4, "EARLY")
+    assert team.window_start == "2025-10-31 17:00:00.000"
     assert (user.user_name, user.total_score) == ("ada", 4)
     assert all(time.strptime(row.processing_time, "%Y-%m-%d %H:%M:%S.%f") for row in (team, user))
 
@@ -108,7 +110,8 @@ def test_leaderboards_count_parse_errors_and_label_rows_in_local_time(spark, liv
 def test_game_stats_wait_for_the_hour_to_close_and_count_spammers(spark, live, table):
     job = live(GAME_MESSAGES, report_game_stats, table)
     payloads = ["a,red,1,0", "b,red,1,0", "c,red,1,0", "robot,red,50,0", "robot,blue,50,0", "junk"]
-    assert job.send([message(number, text, at(1)) for number, text in enumerate(payloads)]).counters["parse_errors"] == 1
+    runner = job.send([message(number, text, at(1)) for number, text in enumerate(payloads)])
+    assert runner.counters["parse_errors"] == 1
     assert read_table(spark, f"{table}_team").isEmpty()
     runner = job.tick(at(62))
     assert (runner.counters["spammer_users"], state_rows(runner)) == (1, 0)
