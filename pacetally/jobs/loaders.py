@@ -40,7 +40,7 @@ def convert_csv(spark: SparkSession, pattern: str, block_bytes: int = BLOCK_BYTE
     return to_json_lines(records)
 
 
-def write_ndjson(spark: SparkSession, pattern: str, output: str, overwrite: bool = False) -> DataFrame:
+def write_ndjson(spark: SparkSession, pattern: str, output: str) -> DataFrame:
     """Convert quoted CSV files to a folder of JSON objects, one per line. Bad records go to <output>_rejects.
 
     Returns the lines that were written, each with its ``source_file``.
@@ -51,7 +51,7 @@ def write_ndjson(spark: SparkSession, pattern: str, output: str, overwrite: bool
     lines = converted.where(is_good).select("source_file", F.col("json_line").alias("line"))
     rejects = converted.where(~is_good).select(F.to_json(F.struct("source_file", "reason", "record")).alias("line"))
     with Counters(spark) as counters:
-        write_lines(counters.watch(lines, F.count("*").alias("records")), output, overwrite=overwrite)
+        write_lines(counters.watch(lines, F.count("*").alias("records")), output)
         rejects = counters.watch(rejects, F.count("*").alias("rejected_records")).hint("rebalance")
-        write_lines(rejects, f"{output.rstrip('/')}_rejects", overwrite=overwrite)
+        write_lines(rejects, f"{output.rstrip('/')}_rejects")
     return lines

@@ -19,9 +19,7 @@ LATEST = parse_bound("2100-01-01-00-00")
 SHARDS_PER_WINDOW = 3
 
 
-def write_user_scores(
-    spark: SparkSession, pattern: str, output: str, error_log: str | None = None, overwrite: bool = False
-) -> dict[str, int]:
+def write_user_scores(spark: SparkSession, pattern: str, output: str, error_log: str | None = None) -> dict[str, int]:
     """Sum each user's score over game log files and write the totals as text.
 
     Returns the number of lines that failed to parse. They are appended to the folder ``error_log``, if given.
@@ -29,7 +27,7 @@ def write_user_scores(
     line = format_fields({"user": F.col("user_name"), "total_score": F.col("total_score")})
     with Counters(spark) as counters:
         totals = total_scores(_read_events(spark, pattern, counters, error_log), "user_name")
-        write_lines(totals.withColumn("line", line), output, overwrite=overwrite)
+        write_lines(totals.withColumn("line", line), output)
     return counters.totals
 
 

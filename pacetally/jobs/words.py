@@ -24,23 +24,21 @@ def with_count_lines(counts: DataFrame) -> DataFrame:
     return counts.withColumn("line", format_count("word", "occurrences"))
 
 
-def write_word_counts(
-    spark: SparkSession, pattern: str, output: str, shards: int | None = None, overwrite: bool = False
-) -> dict[str, int]:
+def write_word_counts(spark: SparkSession, pattern: str, output: str, shards: int | None = None) -> dict[str, int]:
     """Count the words of text files and write 'word: count' lines. Returns blank-line and line-length statistics."""
     with Counters(spark) as counters:
         lines = counters.watch(read_lines(spark, pattern).select("line"), *line_statistics())
-        write_lines(with_count_lines(count_words(lines)), output, shards=shards, overwrite=overwrite)
+        write_lines(with_count_lines(count_words(lines)), output, shards)
     return counters.totals
 
 
 def write_filtered_word_counts(
-    spark: SparkSession, pattern: str, output: str, word_filter: str = WATCHED_WORDS, overwrite: bool = False
+    spark: SparkSession, pattern: str, output: str, word_filter: str = WATCHED_WORDS
 ) -> dict[str, int]:
     """Write the counts of the words that match a regular expression. Returns how many distinct words did and didn't."""
     with Counters(spark) as counters:
         counts = counters.watch(count_words(read_lines(spark, pattern)), *match_counters(word_filter))
-        write_lines(with_count_lines(filter_words(counts, word_filter)), output, overwrite=overwrite)
+        write_lines(with_count_lines(filter_words(counts, word_filter)), output)
     return counters.totals
 
 

@@ -18,10 +18,12 @@ USUAL_UNEVENNESS = 1.0
 def play_features(events: DataFrame) -> DataFrame:
     """One row per user: their number of distinct ``events``, and ``FEATURES``. Names are only compared for equality.
 
-    Pauses are measured within clock hours, so no task has to order all of a robot's events.
+    Pauses are measured within clock hours, so no task has to order all of a robot's events. An instant with events
+    for several teams has a null team.
     """
+    one_team, other_team = F.min(F.xxhash64("team")), F.max(F.xxhash64("team"))
     instants = events.groupBy("user_name", "event_time").agg(
-        F.count_distinct("event_id").alias("events"), F.min(F.xxhash64("team")).alias("team")
+        F.count_distinct("event_id").alias("events"), F.when(one_team == other_team, one_team).alias("team")
     )
     hour = Window.partitionBy("user_name", "window_start").orderBy("event_time")
     gap = (F.unix_micros("event_time") - F.unix_micros(F.lag("event_time").over(hour))) / micros(SECOND)
@@ -37,7 +39,7 @@ def play_features(events: DataFrame) -> DataFrame:
         ((F.coalesce(F.sum("pause"), F.lit(0)) + USUAL_PACE) / (pauses + 1)).alias("pace"),
         F.sqrt((squares + USUAL_UNEVENNESS**2) / (freedom + 1)).alias("unevenness"),
         (pauses / F.count("*")).alias("burstiness"),
-        (F.min("team") != F.max("team")).cast("double").alias("roams"),
+        (F.bool_or(F.col("team").isNull()) | (F.min("team") != F.max("team"))).cast("double").alias("roams"),
         (F.count_if("hopped") / F.count("*")).alias("hopping"),
     )
 

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pacetally.session import cached
 from pacetally.sources.scratch import cut_lineage
 
 HABITS = {
@@ -12,6 +13,8 @@ HABITS = {
     "mean_consumed": "calories_consumed",
     "mean_burned": "exercise_calories_burned",
 }
+# One run of k-means can settle with two centres in the same cluster, so the best of several is kept.
+ATTEMPTS = 3
 
 
 def segment_members(days: DataFrame, segments: int = 4, min_days: int = 7, seed: int = 0) -> DataFrame:
@@ -28,5 +31,7 @@ def segment_members(days: DataFrame, segments: int = 4, min_days: int = 7, seed:
     if not axes:
         return members.withColumn("segment", F.lit(0))
     points = members.withColumn("features", array_to_vector(F.array(*axes)))
-    model = KMeans(k=segments, seed=seed, maxIter=200, tol=2e-3, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    method = KMeans(k=segments, maxIter=200, tol=2e-3, predictionCol="segment")
+    with cached(points.select("features")) as features:
+        fits = [method.setSeed(seed + attempt).fit(features) for attempt in range(ATTEMPTS)]
+    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")

@@ -12,15 +12,20 @@ WEEK_HOURS = 7 * DAY_HOURS
 HISTORY_HOURS = 8 * WEEK_HOURS
 HALF_LIFE_HOURS = WEEK_HOURS
 SAME_WEEKDAY_WEIGHT = 2.0
+# History starts once this share of its events has come, so a few trial events don't make weeks of silence count.
+LAUNCH_SHARE = 0.001
+# An hour counts for no more than this multiple of the median for its time of day, so a flood isn't expected again.
+SPIKE_LIMIT = 3
 
 
 def forecast_traffic(events: DataFrame, cutoff: datetime, hours: int = 2 * DAY_HOURS) -> DataFrame:
     """``expected_events`` for each of the ``hours`` hours from ``cutoff``, learned from the events received before.
 
-    An hour's forecast is a weighted mean of the same hour on earlier days, back to the first day with traffic.
+    An hour's forecast is a weighted mean of the same hour on earlier days, back to the launch.
     Weights halve every week, which leaves nothing worth reading beyond eight, and the same weekday counts double.
     """
     hour, ahead = F.col("hour"), F.col("ahead")
+    time_of_day = F.pmod(hour, F.lit(DAY_HOURS))
     received = F.col("received_at")
     recent = events.where((received < instant(cutoff)) & (received >= instant(cutoff, -HISTORY_HOURS * HOUR)))
     counts = recent.groupBy(elapsed(instant(cutoff), received, HOUR).alias("hour")).agg(
@@ -30,11 +35,14 @@ def forecast_traffic(events: DataFrame, cutoff: datetime, hours: int = 2 * DAY_H
     # From here on there is one row per hour of the eight weeks, whatever the traffic.
     quiet = events.sparkSession.range(-HISTORY_HOURS, 0, numPartitions=1).select("id", F.lit(0))
     history = counts.union(quiet).groupBy(hour).agg(F.sum("events").alias("events"))
-    history = history.withColumn("launched", F.max("events").over(Window.orderBy(hour)) > 0)
+    launched = F.sum("events").over(Window.orderBy(hour)) > LAUNCH_SHARE * F.sum("events").over(Window.partitionBy())
+    usual = F.median(F.when(F.col("launched"), F.col("events"))).over(Window.partitionBy(time_of_day))
+    history = history.withColumn("launched", launched)
+    history = history.withColumn("events", F.least("events", SPIKE_LIMIT * (usual + 1)))
 
     weekday_weight = F.when(F.pmod(ahead - hour, F.lit(WEEK_HOURS)) == 0, SAME_WEEKDAY_WEIGHT).otherwise(1.0)
     weight = F.when(F.col("launched"), F.pow(F.lit(2.0), hour / HALF_LIFE_HOURS) * weekday_weight)
-    same_hours = F.sequence(F.pmod(hour, F.lit(DAY_HOURS)), F.lit(hours + DAY_HOURS), F.lit(DAY_HOURS))
+    same_hours = F.sequence(time_of_day, F.lit(hours + DAY_HOURS), F.lit(DAY_HOURS))
     return (
         history.withColumn("ahead", F.explode(same_hours))
         .where(ahead < hours)

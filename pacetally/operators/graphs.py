@@ -1,7 +1,7 @@
 """Networks of teams and users.
 
-Teammates are never listed in pairs: links run through the team or the user that they share. Every iteration ends in
-a reliable checkpoint, so plans stay short and a lost executor costs one step at most.
+Teammates are never listed in pairs: links run through the team or the user that they share. Every iteration is
+written to shared storage, so plans stay short and a lost executor costs one step at most.
 """
 
 from functools import reduce
@@ -9,12 +9,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacetally.operators.skew import with_group_aggregates
+from pacetally.operators.skew import join_salted, salted, salts_in_use, with_group_aggregates
 from pacetally.operators.stints import find_transfers
 from pacetally.sources.scratch import cut_lineage
 
 DAMPING = 0.85
 RANK_ITERATIONS = 20
+HUB_DEGREE = 100_000
 STEPS_PER_CHECKPOINT = 5
 LAYERS_PER_CHECKPOINT = 32
 
@@ -75,19 +76,19 @@ def distance_to_robots(events: DataFrame, robots: DataFrame) -> DataFrame:
     The search runs breadth first over teams, through the few users who played for more than one. It has no limit;
     users whom it doesn't reach get nulls.
     """
-    members = cut_lineage(memberships(events))
-    robots = robots.select("user_name").distinct()
-    roamers = members.groupBy("user_name").count().where(F.col("count") > 1)
-    bridges = cut_lineage(members.join(cut_lineage(roamers), "user_name", "left_semi"))
+    members = salted(cut_lineage(memberships(events)), "team")
+    roamers = members.groupBy("user_name").agg(salts_in_use(), (F.count("*") > 1).alias("roams")).where("roams")
+    bridges = join_salted(members, roamers.withColumn("user_salts", F.col("salts")), ["user_name"])
+    bridges = salted(cut_lineage(bridges), "team")
     least_robot = F.min("robot").alias("robot")
 
-    start = members.join(robots, "user_name").groupBy("team").agg(F.min("user_name").alias("robot"))
+    start = members.join(robots, "user_name", "left_semi").groupBy("team").agg(F.min("user_name").alias("robot"))
     frontier = previous = cut_lineage(start.withColumn("hops", F.lit(1)))
     layers, hops = [frontier], 1
     while not frontier.isEmpty():
         hops += 1
-        users = bridges.join(frontier, "team").groupBy("user_name").agg(least_robot)
-        teams = bridges.join(users, "user_name").groupBy("team").agg(least_robot)
+        users = bridges.join(frontier, "team").groupBy("user_name").agg(least_robot, F.max("user_salts").alias("salts"))
+        teams = join_salted(bridges, users, ["user_name"]).groupBy("team").agg(least_robot)
         # Links go both ways, so a neighbour that has been reached is in one of the last two layers.
         fresh = teams.join(frontier.union(previous), "team", "left_anti")
         previous, frontier = frontier, cut_lineage(fresh.withColumn("hops", F.lit(hops)))
@@ -99,7 +100,8 @@ def distance_to_robots(events: DataFrame, robots: DataFrame) -> DataFrame:
     routes = members.join(reduce(DataFrame.union, layers), "team", "left")
     nearest = routes.groupBy("user_name").agg(F.min(route).alias("route"))
     is_robot = F.col("is_robot")
-    return nearest.join(robots.withColumn("is_robot", F.lit(True)), "user_name", "left").select(
+    confirmed = robots.select("user_name", F.lit(True).alias("is_robot")).distinct()
+    return nearest.join(confirmed, "user_name", "left").select(
         "user_name",
         F.when(is_robot, 0).otherwise(F.col("route.hops")).alias("hops"),
         F.when(is_robot, F.col("user_name")).otherwise(F.col("route.robot")).alias("nearest_robot"),
@@ -116,16 +118,17 @@ def page_rank(
     into after k steps along the edges, the result is a weighted sum of the waves, and the weights follow from the
     waves' totals. So the waves are computed first, several to a job.
     """
-    out_weight = F.sum("weight").alias("out_weight")
-    shares = cut_lineage(
-        with_group_aggregates(edges, ["source"], out_weight, spread_by="target").select(
-            F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("out_weight")).alias("share")
-        )
-    )
+    outgoing = (F.sum("weight").alias("out_weight"), F.count("*").alias("degree"))
+    share = (damping * F.col("weight") / F.col("out_weight")).alias("share")
+    edges = with_group_aggregates(edges, ["source"], *outgoing, spread_by="target")
+    shares = cut_lineage(edges.select(F.col("source").alias("node"), "target", share, "degree"))
+    has_hub = not shares.where(F.col("degree") > HUB_DEGREE).isEmpty()
+
     wave = nodes.select("node", F.lit(1.0).alias("value"))
     saved, unsaved = [], [wave.withColumn("step", F.lit(0))]
     for step in range(1, iterations + 1):
-        passed = shares.join(wave, "node").groupBy(F.col("target").alias("node"))
+        # Adaptive execution splits a hub's edges only if the wave doesn't arrive already partitioned by node.
+        passed = shares.join(wave.hint("rebalance") if has_hub else wave, "node").groupBy(F.col("target").alias("node"))
         wave = passed.agg(F.sum(F.col("share") * F.col("value")).alias("value"))
         unsaved.append(wave.withColumn("step", F.lit(step)))
         if step % STEPS_PER_CHECKPOINT == 0:

@@ -49,10 +49,11 @@ def collapse_copies(rows: DataFrame) -> DataFrame:
 def numbered_copies(rows: DataFrame, count: Column, name: str) -> DataFrame:
     """Repeat each row ``count`` times, at least once, and number the repeats from 1 in the column ``name``.
 
-    The numbers are made in two steps, so that no array grows with ``count``.
+    The numbers are made in two steps with a shuffle in between, so neither an array nor a task grows with ``count``.
     """
     starts = rows.withColumn(name, F.explode(F.sequence(F.lit(1).cast("bigint"), count, F.lit(EXPANSION_STEP))))
-    return starts.withColumn(name, F.explode(F.sequence(F.col(name), F.least(F.col(name) + EXPANSION_STEP - 1, count))))
+    numbers = F.sequence(F.col(name), F.least(F.col(name) + EXPANSION_STEP - 1, count))
+    return starts.repartition(cores(rows.sparkSession)).withColumn(name, F.explode(numbers))
 
 
 def in_slices(rows: DataFrame, time: str, row_id: str) -> DataFrame:
@@ -96,7 +97,8 @@ def _bucketed(rows: DataFrame, name: str, value: Column, cuts: Iterable[int]) ->
     This is a binary search with one projection per step, which unlike a higher-order function is compiled.
     """
     cuts = sorted(set(cuts))
-    table, passed = F.expr(f"array({', '.join(f'{cut}L' for cut in cuts)})"), F.col(name)
+    # As one literal that Catalyst folds; thousands of literals would slow down every step's analysis.
+    table, passed = F.split(F.lit(",".join(map(str, cuts))), ",").cast("array<bigint>"), F.col(name)
     rows = rows.withColumn(name, F.lit(0))
     for bit in reversed(range(len(cuts).bit_length())):
         further = passed + (1 << bit)

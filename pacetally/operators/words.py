@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pacetally.functions.text import is_blank, matches_whole, utf16_length, words
 from pacetally.functions.times import MINUTE, epoch_millis, shifted, window_start
 from pacetally.operators.ranking import top_per_group
-from pacetally.operators.skew import collapse_copies, join_salted, numbered_copies, salted, salts_in_use
+from pacetally.operators.skew import EXPANSION_STEP, collapse_copies, join_salted, numbered_copies, salted, salts_in_use
 
 WORD_WINDOW = 10 * MINUTE
 # The words that the filtered count watches for unless it is given a pattern.
@@ -68,15 +68,12 @@ def count_words_at_random_times(
     Lines in text files have no id, so a line is identified as the n-th copy of its text. The result is then the same
     however the lines are ordered or divided into files.
     """
-    distinct = collapse_copies(lines.select("line").where(F.col("line") != "")).withColumn("words", words("line"))
-    timed = numbered_copies(distinct, F.col("copies"), "copy").select(
-        window_start(random_time(start, stop, "line", "copy", seed=seed), size), "words"
-    )
-    return (
-        timed.select("window_start", F.explode("words").alias("word"))
-        .groupBy("window_start", "word")
-        .agg(F.count("*").alias("occurrences"))
-    )
+    distinct = collapse_copies(lines.select("line"))
+    is_hot = F.col("copies") > EXPANSION_STEP
+    ordinary = distinct.where(~is_hot).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    copies = ordinary.union(numbered_copies(distinct.where(is_hot), F.col("copies"), "copy"))
+    time = random_time(start, stop, "line", "copy", seed=seed)
+    return count_words(copies.select(window_start(time, size), "line"), "window_start")
 
 
 def top_words(lines: DataFrame, places: int = 10) -> DataFrame:

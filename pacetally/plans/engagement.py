@@ -121,7 +121,7 @@ TEAM_STINTS_SQL = f"""
 SELECT user_name, stint_no, team, min(event_time) AS first_event, max(event_time) AS last_event,
        count(*) AS events, sum(score)::BIGINT AS total_score
 FROM (
-    SELECT *, count(*) FILTER (moved) OVER (PARTITION BY user_name ORDER BY event_time, event_id) AS stint_no
+    SELECT *, sum(moved::INTEGER) OVER (PARTITION BY user_name ORDER BY event_time, event_id)::BIGINT AS stint_no
     FROM (
         SELECT *, team IS DISTINCT FROM lag(team) OVER (PARTITION BY user_name ORDER BY event_time, event_id) AS moved
         FROM {sql.PLAYS}))

@@ -55,9 +55,9 @@ def approx_intake_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up a thousandth of the document corpus or more, found without counting every word."""
-    return sketches.frequent_words(DOCUMENTS.read(spark, data_dir, spread=True))
+    return sketches.frequent_words(DOCUMENTS.read_spread(spark, data_dir))
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of words in each language of the document corpus, and an estimate of how many are distinct."""
-    return sketches.vocabulary_sizes(DOCUMENTS.read(spark, data_dir, spread=True), "lang")
+    return sketches.vocabulary_sizes(DOCUMENTS.read_spread(spark, data_dir), "lang")

@@ -37,6 +37,10 @@ def _loaded_sql(lines: str, layout: CsvLayout, *origin: str) -> str:
     return f"SELECT {', '.join([*origin, *layout.columns])} FROM {sql.checked(lines, layout)} WHERE field_no IS NULL"
 
 
+def _upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FITNESS_FILES.read_spread(spark, data_dir, lambda files: body_lines(files.select("file_id", "body")))
+
+
 def _load_archived_lines(lines: DataFrame, name: str, layout: CsvLayout) -> DataFrame:
     spark = lines.sparkSession
     table = scratch_table(spark, name)
@@ -83,8 +87,7 @@ LOAD_CODED_VALUES_SQL = _loaded_sql(sql.file_lines_of("coded_value_lines", "line
 
 def csv_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed record in each valid uploaded line, with its file and line number, to trace a row to its source."""
-    lines = body_lines(FITNESS_FILES.read(spark, data_dir, spread=True).select("file_id", "body"))
-    return accepted(check_lines(lines, FITNESS))
+    return accepted(check_lines(_upload_lines(spark, data_dir), FITNESS))
 
 
 CSV_TO_ROWS_SQL = _loaded_sql(sql.UPLOAD_LINES, FITNESS, "file_id", "line_no")
@@ -102,8 +105,7 @@ STREAM_FITNESS_APPEND_SQL = _loaded_sql(sql.UPLOAD_LINES, FITNESS, "file_id")
 
 def fitness_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON message for each uploaded record, with its file and line number, to find and resend a message."""
-    lines = body_lines(FITNESS_FILES.read(spark, data_dir, spread=True).select("file_id", "body"))
-    return accepted(check_messages(lines, FITNESS))
+    return accepted(check_messages(_upload_lines(spark, data_dir), FITNESS))
 
 
 FITNESS_TO_JSON_SQL = f"""
@@ -139,8 +141,7 @@ def csv_to_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
 def fitness_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every uploaded line that can't be loaded, with its place and the reason, for its sender to repair."""
     table = scratch_table(spark, "fitness_rejects")
-    lines = body_lines(FITNESS_FILES.read(spark, data_dir, spread=True).select("file_id", "body"))
-    overwrite_table(rejected(check_lines(lines, FITNESS), "file_id", "line_no"), table)
+    overwrite_table(rejected(check_lines(_upload_lines(spark, data_dir), FITNESS), "file_id", "line_no"), table)
     return read_table(spark, table)
 
 

@@ -24,7 +24,7 @@ def upsert_fitness_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the uploads into the stored daily records, leaving one current row per member and day."""
     table = MemberDays(spark, scratch_path(spark, "member_days"))
     table.seed(FITNESS_DAYS.read(spark, data_dir))
-    table.merge_uploads(FITNESS_FILES.read(spark, data_dir, spread=True))
+    table.merge_uploads(FITNESS_FILES.read_spread(spark, data_dir))
     return table.read()
 
 

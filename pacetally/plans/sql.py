@@ -71,7 +71,7 @@ def sessions_of(events: str, key: str = "user_name", time: str = "event_time", m
         SELECT {key}, min({time}) AS session_start, max({time}) + INTERVAL {minutes} MINUTE AS session_end,
                count(*) AS events, sum(score)::BIGINT AS total_score
         FROM (
-            SELECT *, count(*) FILTER (pause >= INTERVAL {minutes} MINUTE)
+            SELECT *, sum(coalesce(pause >= INTERVAL {minutes} MINUTE, true)::INTEGER)
                       OVER (PARTITION BY {key} ORDER BY {time}) AS session_no
             FROM (SELECT *, {time} - lag({time}) OVER (PARTITION BY {key} ORDER BY {time}) AS pause FROM {events}))
         GROUP BY {key}, session_no)"""

@@ -38,7 +38,7 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every word in the text files and write the counts as text. Returns what was written."""
     output = scratch_path(spark, "word_counts")
     with scratch_folder(spark, "texts") as folder:
-        write_word_counts(spark, restore_lines(TEXT_LINES.read(spark, data_dir, spread=True), folder), output)
+        write_word_counts(spark, restore_lines(TEXT_LINES.read_spread(spark, data_dir), folder), output)
     return _read_counts(read_lines(spark, output))
 
 
@@ -49,7 +49,7 @@ def filtered_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words in the text files, keep the watched ones and log how many distinct words matched."""
     output = scratch_path(spark, "word_counts")
     with scratch_folder(spark, "texts") as folder:
-        write_filtered_word_counts(spark, restore_lines(TEXT_LINES.read(spark, data_dir, spread=True), folder), output)
+        write_filtered_word_counts(spark, restore_lines(TEXT_LINES.read_spread(spark, data_dir), folder), output)
     return _read_counts(read_lines(spark, output)).drop("line")
 
 
@@ -98,7 +98,7 @@ FROM (SELECT line, length(line) + len(regexp_extract_all(line, '[\x{10000}-\x{10
 
 def top_words_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent words of each file, beside their counts in all files."""
-    return words.top_words(TEXT_LINES.read(spark, data_dir, spread=True))
+    return words.top_words(TEXT_LINES.read_spread(spark, data_dir))
 
 
 TOP_WORDS_PER_FILE_SQL = f"""
@@ -111,7 +111,7 @@ QUALIFY place <= 10
 
 def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each ten minutes, the ten words whose use rose most since the ten minutes before."""
-    return words.rising_words(TEXT_LINES.read(spark, data_dir, spread=True))
+    return words.rising_words(TEXT_LINES.read_spread(spark, data_dir))
 
 
 TRENDING_WORDS_SQL = f"""
@@ -138,7 +138,7 @@ EXTRACT_WORDS_SQL = f"SELECT line_id, word FROM {_WORDS}"
 
 def filter_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts of the capitalised words, in any script."""
-    return words.filter_words(words.count_words(TEXT_LINES.read(spark, data_dir, spread=True)), CAPITALISED)
+    return words.filter_words(words.count_words(TEXT_LINES.read_spread(spark, data_dir)), CAPITALISED)
 
 
 FILTER_WORDS_SQL = f"SELECT * FROM {_COUNTS} WHERE regexp_full_match(word, '{CAPITALISED}')"
@@ -146,7 +146,7 @@ FILTER_WORDS_SQL = f"SELECT * FROM {_COUNTS} WHERE regexp_full_match(word, '{CAP
 
 def format_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact word list of each language of the document corpus, with its ``word: count`` lines."""
-    texts = DOCUMENTS.read(spark, data_dir, spread=True).select("lang", F.col("text").alias("line"))
+    texts = DOCUMENTS.read_spread(spark, data_dir).select("lang", F.col("text").alias("line"))
     return with_count_lines(words.count_words(texts, "lang"))
 
 

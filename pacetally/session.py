@@ -47,7 +47,9 @@ def configured(spark: SparkSession, settings: Settings) -> Iterator[None]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost blocks are recomputed from their lineage."""
-    rows.persist()
+    # Otherwise a cached result keeps every shuffle partition, however small.
+    with configured(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": True}):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -1,5 +1,6 @@
 """The stored tables of a dataset folder, each at ``<data_dir>/<name>.parquet``, with their declared schemas."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -30,16 +31,19 @@ class StoredTable:
         """The table's bytes on storage."""
         return StoragePath(spark, self.path(data_dir)).size()
 
-    def read(self, spark: SparkSession, data_dir: str, *, spread: bool = False) -> DataFrame:
-        """Read the table.
+    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
-        Ask for ``spread`` ahead of heavy work per row. A table too small to give each core a split of its own is then
-        dealt out over the cores; a larger one is never shuffled for this.
+    def read_spread(
+        self, spark: SparkSession, data_dir: str, unpack: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Read the table, and ``unpack`` its rows, ahead of heavy work per row.
+
+        A table too small to give each core a split of its own is dealt out over the cores. A larger one is never
+        shuffled for this.
         """
-        rows = spark.read.schema(self.schema).parquet(self.path(data_dir))
-        if spread and self.size(spark, data_dir) < cores(spark) * SPLIT_BYTES:
-            return rows.repartition(cores(spark))
-        return rows
+        rows = unpack(self.read(spark, data_dir))
+        return rows.repartition(cores(spark)) if self.size(spark, data_dir) < cores(spark) * SPLIT_BYTES else rows
 
 
 GAME_EVENTS = StoredTable(
@@ -83,7 +87,8 @@ def lookup_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``(line_no, line)`` of a stored lookup file, without a byte-order mark at its start."""
     line = F.col("line")
     lines = spark.read.schema(_LOOKUP_SCHEMA).parquet(path)
-    return lines.withColumn("line", F.when(F.col("line_no") == 1, drop_byte_order_mark(line)).otherwise(line))
+    is_first = F.col("line_no") == lines.agg(F.min("line_no")).scalar()
+    return lines.withColumn("line", F.when(is_first, drop_byte_order_mark(line)).otherwise(line))
 
 
 def complete_events(spark: SparkSession, data_dir: str) -> DataFrame:

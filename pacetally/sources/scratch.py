@@ -14,10 +14,8 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="pacetally-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="pacetally-"))
+    return folder or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
@@ -39,6 +37,12 @@ def scratch_table(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and continue from a reliable checkpoint of them."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` now and continue from a Parquet copy of them on shared storage.
+
+    ``DataFrame.checkpoint`` would keep the size estimate of the plan that it replaces. In a loop of self-joins those
+    estimates multiply until planning stalls, whereas files have a true size. They are also compressed and columnar.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "stage")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

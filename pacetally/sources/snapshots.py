@@ -57,8 +57,6 @@ class SnapshotTable:
         self._partitioning = partitioning
         self._recent = deque([_Manifest()], maxlen=retained)
         self._written: list[OwnFolder] = []
-        if names := (self._root / "manifests").children():
-            self._load(int(names[-1].removesuffix(".json")))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the latest version, or of some of its partitions."""
@@ -115,12 +113,16 @@ class SnapshotTable:
     def _manifest_file(self, version: int) -> StoragePath:
         return self._root / f"manifests/{version:012d}.json"
 
-    def _load(self, version: int) -> None:
-        self._recent.append(_Manifest(**json.loads(self._manifest_file(version).read_text())))
-
     def _latest(self) -> _Manifest:
-        while self._manifest_file(self._recent[-1].version + 1).exists():
-            self._load(self._recent[-1].version + 1)
+        """Versions have no gaps, so the last is found by doubling and halving steps, without listing them all."""
+        version, step = self._recent[-1].version, 1
+        while step:
+            if self._manifest_file(version + step).exists():
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        if version > self._recent[-1].version:
+            self._recent.append(_Manifest(**json.loads(self._manifest_file(version).read_text())))
         return self._recent[-1]
 
     def _partition(self, base: _Manifest) -> Column:

@@ -51,12 +51,12 @@ def _with_source(text: DataFrame) -> DataFrame:
     return text.select(F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line"))
 
 
-def write_lines(lines: DataFrame, output: str, *, shards: int | None = None, overwrite: bool = False) -> None:
-    """Write the column ``line`` as a folder of text files. An existing folder is an error unless ``overwrite``."""
+def write_lines(lines: DataFrame, output: str, shards: int | None = None) -> None:
+    """Write the column ``line`` as a new folder of text files. An existing folder is an error, and stays as it is."""
     lines = lines.select("line")
     if shards is not None:
         lines = lines.repartition(shards)
-    lines.write.mode("overwrite" if overwrite else "errorifexists").text(output)
+    lines.write.text(output)
 
 
 def window_label(start: Column | str, size: timedelta) -> Column:

@@ -24,12 +24,15 @@ Job = Callable[[StreamRunner, str], None]
 
 MIN_DELIVERIES = 2
 DELIVERY_BYTES_PER_CORE = 8 * 1024**2
+MAX_FILES_PER_TASK = 8
 MIN_BYTES_PER_PARTITION = 2 * 1024**2
+# The state of a shorter history than this fits on the heap, where it is faster than on disk.
+HEAP_STATE_BYTES_PER_CORE = 32 * 1024**2
 # The clock of the heartbeat that ends a replay, in epoch microseconds: far enough ahead to close every window.
 END_OF_TIME = 2**62
 # The deliveries are written once and read once: without a sort, and with the cheapest encoding of instants.
 _STAGING_SETTINGS = {
-    "spark.sql.maxConcurrentOutputFileWriters": 8,
+    "spark.sql.maxConcurrentOutputFileWriters": MAX_FILES_PER_TASK,
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
@@ -39,9 +42,12 @@ def replay(spark: SparkSession, data_dir: str, table: StoredTable, job: Job) ->
     size = table.size(spark, data_dir)
     heartbeat = spark.range(1, numPartitions=1).select(F.timestamp_micros(F.lit(END_OF_TIME)).alias(table.clock))
     history = table.read(spark, data_dir).unionByName(heartbeat, allowMissingColumns=True)
+    history = _in_deliveries(history, table.clock, size)
+    if _delivery_count(spark, size) > MAX_FILES_PER_TASK:
+        history = history.hint("rebalance", "delivery")
     with scratch_folder(spark, "replay") as folder:
         with configured(spark, _STAGING_SETTINGS):
-            _in_deliveries(history, table.clock, size).write.partitionBy("delivery").parquet(f"{folder}/pending")
+            history.write.partitionBy("delivery").parquet(f"{folder}/pending")
         return _deliver(spark, folder, size, lambda runner: job(runner, f"{folder}/arrived"))
 
 
@@ -55,9 +61,12 @@ def replay_uploads(spark: SparkSession, data_dir: str, job: Job) -> Counter[str]
         return _deliver(spark, folder, size, lambda runner: job(runner, f"{folder}/arrived/*"))
 
 
+def _delivery_count(spark: SparkSession, size: int) -> int:
+    return max(MIN_DELIVERIES, math.ceil(size / (cores(spark) * DELIVERY_BYTES_PER_CORE)))
+
+
 def _in_deliveries(history: DataFrame, clock: str, size: int) -> DataFrame:
-    deliveries = max(MIN_DELIVERIES, math.ceil(size / (cores(history.sparkSession) * DELIVERY_BYTES_PER_CORE)))
-    return in_quantile_buckets(history, "delivery", F.unix_micros(clock), deliveries)
+    return in_quantile_buckets(history, "delivery", F.unix_micros(clock), _delivery_count(history.sparkSession, size))
 
 
 def _deliver(spark: SparkSession, folder: StoragePath, size: int, job: Callable[[StreamRunner], None]) -> Counter[str]:
@@ -69,7 +78,7 @@ def _deliver(spark: SparkSession, folder: StoragePath, size: int, job: Callable[
 
     # State partitions are never coalesced, and each costs a few files per batch.
     settings = {"spark.sql.shuffle.partitions": min(cores(spark), size // MIN_BYTES_PER_PARTITION + 1)}
-    if size > cores(spark) * DELIVERY_BYTES_PER_CORE:
+    if size > cores(spark) * HEAP_STATE_BYTES_PER_CORE:
         settings |= STATE_ON_DISK
 
     counters: Counter[str] = Counter()

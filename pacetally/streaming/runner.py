@@ -145,11 +145,12 @@ class StreamRunner:
             self.queries[name] = writer.toTable(table) if table else writer.start()
 
     def _collect_counters(self, name: str, query: StreamingQuery) -> None:
-        latest = query.lastProgress
-        if latest is None or latest.batchId <= self._counted_batches.get(name, -1):
+        latest, counted = query.lastProgress, self._counted_batches.get(name, -1)
+        if latest is None:
             return
-        for progress in query.recentProgress:
-            if progress.batchId > self._counted_batches.get(name, -1) and progress.numInputRows:
+        for progress in [latest] if latest.batchId <= counted + 1 else query.recentProgress:
+            # An idle query reports progress too, under the number of the batch that is yet to run.
+            if progress.batchId > counted and "addBatch" in progress.durationMs:
                 self._counted_batches[name] = progress.batchId
-                if _COUNTERS in progress.observedMetrics:
+                if progress.numInputRows and _COUNTERS in progress.observedMetrics:
                     self.count(**progress.observedMetrics[_COUNTERS].asDict())

@@ -66,7 +66,7 @@ def test_word_counts_and_line_statistics(spark, write, output):
     assert statistics == {"line_count": 6, "blank_lines": 1, "total_length": 32, "min_length": 0, "max_length": 10}
 
 
-def test_an_existing_output_is_kept_unless_overwriting_is_asked_for(spark, write, output):
+def test_an_existing_output_is_never_replaced(spark, write, output):
     write_word_counts(spark, write("text", ["old"]), str(output))
     with pytest.raises(AnalysisException, match="already exists"):
         write_word_counts(spark, write("text", ["new"]), str(output))

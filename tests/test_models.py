@@ -88,6 +88,12 @@ def test_steady_traffic_is_continued_whatever_comes_after_the_cutoff(spark):
     assert_rows(forecast_traffic(events, at(0), hours=3), [(at(0), 0.0), (at(60), 4.0), (at(120), 0.0)])
 
 
+def test_one_flood_hardly_moves_the_traffic_forecast(spark):
+    plays = [("ada", "red", 1, at(days=-day)) for day in range(1, 11) for _ in range(2000 if day == 3 else 10)]
+    ((_, expected),) = tuples(forecast_traffic(frame(spark, numbered(plays)), at(0), hours=1))
+    assert 10 <= expected <= 13
+
+
 def test_exercise_is_forecast_better_than_by_the_overall_mean(spark, large_dir):
     days = run_sql(large_dir, f"FROM {sql.MEMBER_DAYS} WHERE exercise_calories_burned IS NOT NULL").to_pandas()
     overall = days[days.record_date < predictions.EXERCISE_CUTOFF].exercise_calories_burned.mean()

@@ -61,7 +61,8 @@ def test_the_search_follows_a_chain_to_its_end(spark, monkeypatch):
     assert_rows(found, [(f"user{link}", link, "user0") for link in range(10)])
 
 
-def test_transfer_rank(spark, data_dir):
+def test_transfer_rank(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(graphs, "HUB_DEGREE", 7)
     plays = tuples(run_sql(data_dir, f"SELECT DISTINCT user_name, event_time, event_id, team FROM {sql.PLAYS}"))
     moves = [(one[3], other[3]) for one, other in pairwise(plays) if one[0] == other[0] and one[3] != other[3]]
     teams = {play[3] for play in plays}

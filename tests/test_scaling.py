@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pacetally.operators.skew import EXPANSION_STEP, SALTS, in_slices, numbered_copies, salted
 from pacetally.plans import engagement, members, scores, words
 from pacetally.session import configured
+from pacetally.sources.scratch import cut_lineage
 
 
 def plan_of(rows):
@@ -70,6 +71,13 @@ def test_a_result_used_twice_is_scanned_once(spark, small_dir, query):
     assert not re.search("Broadcast|Cartesian|Python", plan)
 
 
+def test_size_estimates_do_not_compound_over_iterations(spark):
+    rows = spark.range(1000)
+    for _ in range(4):
+        rows = cut_lineage(rows.join(rows, "id"))
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 100_000
+
+
 def test_member_reports_read_only_their_columns_and_push_filters_down(spark, small_dir):
     plan = plan_of(members.reporting_gaps(spark, small_dir))
     assert "ReadSchema: struct<member_id:bigint,record_date:date>" in plan

@@ -41,6 +41,7 @@ def test_a_writer_removes_only_the_superseded_versions_that_it_wrote_itself(spar
     for key in (2, 3, 4):
         table.replace(frame(spark, [(key, "this run")], PAIRS))
     assert sorted(folder.name[:2] for folder in (tmp_path / "data").iterdir()) == ["v1", "v3", "v4"]
+    assert_rows(SnapshotTable(spark, str(tmp_path), PAIRS).read(), [(4, "this run")])
 
 
 def test_a_repeated_batch_replaces_itself_even_if_the_catalog_forgot_the_table(spark, table):

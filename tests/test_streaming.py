@@ -91,6 +91,7 @@ def test_user_updates_fire_on_the_clock_and_lose_no_event_that_comes_out_of_orde
 @pytest.mark.parametrize("name", ["team_leaderboard_panes", "user_leaderboard_updates"])
 def test_panes_do_not_depend_on_where_batches_end(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(replay, "MIN_DELIVERIES", 5)
+    monkeypatch.setattr(replay, "MAX_FILES_PER_TASK", 2)
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
         result = getattr(live_scores, name)(spark, awkward_dir)
     assert_matches_sql(result, awkward_dir, getattr(live_scores, f"{name.upper()}_SQL"))
