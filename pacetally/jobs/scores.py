@@ -10,7 +10,7 @@ from pacetally.functions.times import HOUR, display_time, parse_bound
 from pacetally.jobs.counters import Counters
 from pacetally.operators.game_log import parse_errors, parsed_events, with_event, with_event_time, within_range
 from pacetally.operators.scores import total_scores, windowed_scores
-from pacetally.sources.text_files import read_lines, write_lines, write_per_window
+from pacetally.sources.text_files import many_files, read_lines, write_lines, write_per_window
 from pacetally.sources.warehouse import append_table
 
 # The widest time range that team scores are taken over, in the game's zone.
@@ -25,7 +25,7 @@ def write_user_scores(spark: SparkSession, pattern: str, output: str, error_log:
     Returns the number of lines that failed to parse. They are appended to the folder ``error_log``, if given.
     """
     line = format_fields({"user": F.col("user_name"), "total_score": F.col("total_score")})
-    with Counters(spark) as counters:
+    with many_files(spark), Counters(spark) as counters:
         totals = total_scores(_read_events(spark, pattern, counters, error_log), "user_name")
         write_lines(totals.withColumn("line", line), output)
     return counters.totals
@@ -49,7 +49,7 @@ def write_team_scores(
     line = format_fields(
         {"team": F.col("team"), "total_score": F.col("total_score"), "window_start": display_time("window_start")}
     )
-    with Counters(spark) as counters:
+    with many_files(spark), Counters(spark) as counters:
         events = with_event_time(within_range(_read_events(spark, pattern, counters, error_log), start, stop))
         write_per_window(windowed_scores(events, "team", size=window).withColumn("line", line), output, window, shards)
     return counters.totals

@@ -16,7 +16,7 @@ from pacetally.operators.words import (
     line_statistics,
     match_counters,
 )
-from pacetally.sources.text_files import read_lines, write_lines, write_per_window
+from pacetally.sources.text_files import many_files, read_lines, write_lines, write_per_window
 
 
 def with_count_lines(counts: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def with_count_lines(counts: DataFrame) -> DataFrame:
 
 def write_word_counts(spark: SparkSession, pattern: str, output: str, shards: int | None = None) -> dict[str, int]:
     """Count the words of text files and write 'word: count' lines. Returns blank-line and line-length statistics."""
-    with Counters(spark) as counters:
+    with many_files(spark), Counters(spark) as counters:
         lines = counters.watch(read_lines(spark, pattern).select("line"), *line_statistics())
         write_lines(with_count_lines(count_words(lines)), output, shards)
     return counters.totals
@@ -36,7 +36,7 @@ def write_filtered_word_counts(
     spark: SparkSession, pattern: str, output: str, word_filter: str = WATCHED_WORDS
 ) -> dict[str, int]:
     """Write the counts of the words that match a regular expression. Returns how many distinct words did and didn't."""
-    with Counters(spark) as counters:
+    with many_files(spark), Counters(spark) as counters:
         counts = counters.watch(count_words(read_lines(spark, pattern)), *match_counters(word_filter))
         write_lines(with_count_lines(filter_words(counts, word_filter)), output)
     return counters.totals
@@ -59,4 +59,5 @@ def write_windowed_word_counts(
     start = start or datetime.now(UTC)
     stop = stop or start.astimezone(UTC) + HOUR
     counts = count_words_at_random_times(read_lines(spark, pattern), start, stop, window)
-    write_per_window(with_count_lines(counts), output, window, shards)
+    with many_files(spark):
+        write_per_window(with_count_lines(counts), output, window, shards)

@@ -153,6 +153,19 @@ def gather_team_panes(arrivals: DataFrame, rules: PaneRules) -> DataFrame:
     return gather_panes(arrivals, ["window_start", "team"], delay)
 
 
+def open_team_panes(panes: DataFrame, rules: PaneRules, now: Column) -> DataFrame:
+    """What later events still need of gathered panes: nothing of an expired window, else at most two rows per team.
+
+    All but the last pane on either side of the window's end have fired, so only their points need to go on.
+    """
+    return (
+        panes.where(rules.expiry() > now)
+        .groupBy("window_start", "team", (F.col("received_at") < rules.end()).alias("in_time"))
+        .agg(F.max("received_at").alias("received_at"), F.sum("score").alias("score"))
+        .drop("in_time")
+    )
+
+
 def team_firings(panes: DataFrame, rules: PaneRules) -> DataFrame:
     """``(window_start, team, fired_at, timing, total_score)`` for gathered panes, if no further event arrives.
 

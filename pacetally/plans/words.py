@@ -38,7 +38,7 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count every word in the text files and write the counts as text. Returns what was written."""
     output = scratch_path(spark, "word_counts")
     with scratch_folder(spark, "texts") as folder:
-        write_word_counts(spark, restore_lines(TEXT_LINES.read_spread(spark, data_dir), folder), output)
+        write_word_counts(spark, restore_lines(TEXT_LINES.read(spark, data_dir), folder), output)
     return _read_counts(read_lines(spark, output))
 
 
@@ -49,7 +49,7 @@ def filtered_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words in the text files, keep the watched ones and log how many distinct words matched."""
     output = scratch_path(spark, "word_counts")
     with scratch_folder(spark, "texts") as folder:
-        write_filtered_word_counts(spark, restore_lines(TEXT_LINES.read_spread(spark, data_dir), folder), output)
+        write_filtered_word_counts(spark, restore_lines(TEXT_LINES.read(spark, data_dir), folder), output)
     return _read_counts(read_lines(spark, output)).drop("line")
 
 

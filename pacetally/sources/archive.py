@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pacetally.functions.text import BYTE_ORDER_MARK, drop_byte_order_mark, file_lines
 from pacetally.sources.filesystem import StoragePath
+from pacetally.sources.text_files import write_lines
 
 
 def body_lines(files: DataFrame) -> DataFrame:
@@ -34,13 +35,8 @@ def without_file_marks(lines: DataFrame) -> DataFrame:
 
 
 def restore_lines(lines: DataFrame, folder: StoragePath) -> str:
-    """Write the column ``line`` as text files, without a shuffle, and return the pattern that matches them.
-
-    Each file opens with a byte-order mark for the reader to drop, so a line that itself starts with one survives.
-    """
-    row_in_task = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
-    text = F.when(row_in_task == 0, F.concat(F.lit(BYTE_ORDER_MARK), "line")).otherwise(F.col("line"))
-    lines.select(text).write.option("maxRecordsPerFile", 0).text(f"{folder}/lines")
+    """Write the column ``line`` as text files, without a shuffle, and return the pattern that matches them."""
+    write_lines(lines, f"{folder}/lines")
     return f"{folder}/lines/*.txt"
 
 

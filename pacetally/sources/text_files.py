@@ -7,11 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from pacetally.functions.fields import computed_once
+from pacetally.functions.text import BYTE_ORDER_MARK
 from pacetally.functions.times import shifted, wall_clock
 from pacetally.session import configured, cores
 
 # Window folders are labelled in UTC: local labels would collide in the hour when summer time ends.
 LABEL_FORMAT = "yyyy-MM-dd'T'HHmmss"
+# The bits of a monotonically increasing id that count the rows of one task.
+_ROW_IN_TASK = (1 << 33) - 1
 
 
 def many_files(spark: SparkSession) -> AbstractContextManager[None]:
@@ -53,10 +57,14 @@ def _with_source(text: DataFrame) -> DataFrame:
 
 def write_lines(lines: DataFrame, output: str, shards: int | None = None) -> None:
     """Write the column ``line`` as a new folder of text files. An existing folder is an error, and stays as it is."""
-    lines = lines.select("line")
+    # Catalyst would number in-memory rows before dividing them among tasks; it can't do so past a generator.
+    lines = lines.select(computed_once(F.col("line")).alias("line"))
     if shards is not None:
         lines = lines.repartition(shards)
-    lines.write.text(output)
+    # Readers drop a byte-order mark at the start of a file, so a first line that has one of its own gets a second.
+    opens_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) == 0
+    guard = F.when(opens_file & F.col("line").startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
+    lines.select(F.concat(guard, "line")).write.option("maxRecordsPerFile", 0).text(output)
 
 
 def window_label(start: Column | str, size: timedelta) -> Column:

@@ -12,6 +12,7 @@ from pacetally.operators.panes import (
     PaneRules,
     gather_team_panes,
     gather_user_panes,
+    open_team_panes,
     team_arrivals,
     team_firings,
 )
@@ -108,7 +109,7 @@ def _team_board(runner: StreamRunner, feed: Feed, table: str, rules: PaneRules)
         with cached(gather_team_panes(arrivals, rules)) as panes:
             due = (F.col("fired_at") > _instant(before)) & (F.col("fired_at") <= _instant(now))
             board.append(team_firings(panes, rules).where(due), batch)
-            carried.save(batch, panes.where(rules.expiry() > _instant(now)), now)
+            carried.save(batch, open_team_panes(panes, rules, _instant(now)), now)
 
     runner.for_each_batch("team", feed.rows.drop("event_id", "user_name"), fire)
 

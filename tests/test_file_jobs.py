@@ -12,8 +12,9 @@ from pacetally.jobs.loaders import load_csv
 from pacetally.jobs.scores import load_game_log, write_team_scores, write_user_scores
 from pacetally.jobs.words import write_filtered_word_counts, write_windowed_word_counts, write_word_counts
 from pacetally.operators.csv_rows import CODED_VALUES, FITNESS, CsvLayout
+from pacetally.sources.text_files import read_lines, write_lines
 from pacetally.sources.warehouse import read_table
-from tests.support import assert_rows, at, written_lines
+from tests.support import assert_rows, at, frame, written_lines
 
 
 @pytest.fixture
@@ -66,6 +67,12 @@ def test_word_counts_and_line_statistics(spark, write, output):
     assert statistics == {"line_count": 6, "blank_lines": 1, "total_length": 32, "min_length": 0, "max_length": 10}
 
 
+def test_a_line_that_starts_with_a_byte_order_mark_survives_a_write(spark, output):
+    lines = [("\ufefffirst",), ("\ufeffsecond",), ("",)]
+    write_lines(frame(spark, lines, "line string"), str(output))
+    assert_rows(read_lines(spark, str(output)).select("line"), lines)
+
+
 def test_an_existing_output_is_never_replaced(spark, write, output):
     write_word_counts(spark, write("text", ["old"]), str(output))
     with pytest.raises(AnalysisException, match="already exists"):

@@ -5,7 +5,8 @@ from datetime import timedelta
 import pytest
 
 from pacetally.functions.times import HOUR, MINUTE
-from pacetally.operators.words import random_time
+from pacetally.operators.skew import EXPANSION_STEP
+from pacetally.operators.words import count_words_at_random_times, random_time
 from pacetally.plans import sql
 from pacetally.plans.words import RANDOM_TIMES_START, WORD_COUNT_SQL, assign_random_time, windowed_word_count
 from tests.support import at, run_sql, tuples
@@ -27,6 +28,14 @@ def test_times_follow_the_row_and_the_seed_but_not_the_partitioning(spark):
     assert draw(1, seed=0) == draw(5, seed=0) != draw(5, seed=1)
 
 
+def test_every_copy_of_a_very_common_line_gets_a_time_of_its_own(spark):
+    copies = 3 * EXPANSION_STEP
+    counts = count_words_at_random_times(spark.range(copies).selectExpr("'echo' AS line"), at(), at(60))
+    per_window = [occurrences for *_, occurrences in tuples(counts)]
+    assert sum(per_window) == copies
+    assert per_window == pytest.approx([copies / 6] * 6, abs=2 * math.sqrt(copies))
+
+
 def test_an_empty_range_is_refused():
     with pytest.raises(ValueError, match="is empty"):
         random_time(at(), at(), "id")

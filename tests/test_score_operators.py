@@ -23,6 +23,13 @@ def test_a_spammer_is_removed_from_every_team_but_only_in_that_hour(spark):
     assert_rows(clean_team_scores(flag_events(events)), [(at(0), "red", 80), (at(60), "lone", 500)])
 
 
+def test_the_mean_is_over_users_not_events(spark):
+    people = [(f"user{number}", 13) for number in range(10)] + [("user10", 12)]
+    scores = [*people, ("fast", 100), ("fast", 16), ("slow", 33), ("slow", 33)]
+    events = frame(spark, numbered((user, "red", score, at()) for user, score in scores))
+    assert_rows(find_spammers(events).drop("window_start"), [("fast", 116, 324 / 13), ("slow", 66, 324 / 13)])
+
+
 def test_spam_starts_strictly_above_the_limit_whatever_the_sign_of_the_mean(spark):
     on_the_limit = [(user, "red", score, at(0)) for user, score in zip("abcde", [7, 7, 0, 0, 0], strict=True)]
     events = frame(spark, numbered([*on_the_limit, ("a", "red", -4, at(60))]))
@@ -72,6 +79,24 @@ def test_crossings_of_totals_that_swing_around_zero(spark, threshold):
     assert_rows(threshold_crossings(frame(spark, events), ["team"], "event_time", threshold), expected)
 
 
+@pytest.mark.parametrize(
+    ("received", "fired"),
+    [
+        pytest.param({16: 10, 19: 2}, [(20, "ON_TIME", 12)], id="too close to the end for an early pane"),
+        pytest.param({0: 5, 10: 3, 15: 2}, [(5, "EARLY", 5), (15, "EARLY", 8), (20, "ON_TIME", 10)], id="early"),
+        pytest.param({-60: 4}, [(-55, "EARLY", 4), (20, "ON_TIME", 4)], id="device clock ahead"),
+        pytest.param({19: 7, 60: 10, 79: 10}, [(20, "ON_TIME", 7), (70, "LATE", 17), (80, "LATE", 27)], id="late"),
+        pytest.param({20: 6, 29: 1}, [(30, "LATE", 7)], id="only late"),
+        pytest.param({19: 18, 80: 3}, [(20, "ON_TIME", 18)], id="too late"),
+    ],
+)
+def test_the_panes_of_one_window(spark, received, fired):
+    rules = panes.PaneRules(window=20 * MINUTE, lateness=60 * MINUTE)
+    events = frame(spark, numbered(("ada", "red", score, at(1), at(minute)) for minute, score in received.items()))
+    firings = panes.team_firings(panes.gather_team_panes(panes.team_arrivals(events, rules), rules), rules)
+    assert_rows(firings, [(at(0), "red", at(minute), timing, total) for minute, timing, total in fired])
+
+
 @pytest.mark.parametrize("delays_per_block", [1, 4])
 def test_splitting_a_busy_timeline_changes_no_pane(spark, monkeypatch, delays_per_block):
     monkeypatch.setattr(panes, "BUSY_EVENTS", 50)

@@ -88,6 +88,22 @@ def test_user_updates_fire_on_the_clock_and_lose_no_event_that_comes_out_of_orde
     assert_rows(updates, [("rose", at(10), 7), ("rose", at(20), 12), ("rose", at(35), 112)])
 
 
+@pytest.mark.parametrize("board", [report_team_panes, report_user_totals])
+def test_a_failure_between_writing_panes_and_saving_the_open_ones_doubles_nothing(
+    spark, live, table, monkeypatch, board
+):
+    def fail(*arguments, **notes):
+        raise OSError("storage is away")
+
+    job = live(GAME_EVENTS, board, table)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="storage is away"):
+        patch.setattr(SnapshotTable, "replace", fail)
+        job.send(numbered([("ada", "red", 1, at(0)), ("ada", "red", 2, at(15))]))
+    assert_rows(read_table(spark, table).select("total_score"), [(1,)])
+    job.tick(at(30))
+    assert_rows(read_table(spark, table).select("total_score"), [(1,), (3,)])
+
+
 @pytest.mark.parametrize("name", ["team_leaderboard_panes", "user_leaderboard_updates"])
 def test_panes_do_not_depend_on_where_batches_end(spark, awkward_dir, monkeypatch, name):
     monkeypatch.setattr(replay, "MIN_DELIVERIES", 5)
