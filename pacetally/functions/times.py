@@ -86,8 +86,9 @@ def utc_date(time: Column | str) -> Column:
 
 def wall_clock(time: Column | str, zone: str = GAME_ZONE) -> Column:
     """What the clocks of ``zone`` show at an instant, as a timestamp without a zone."""
-    since_epoch = F.unix_micros(time) * F.expr("INTERVAL '0.000001' SECOND")
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch)
+    in_utc = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.unix_micros(time) * F.expr("INTERVAL '0.000001' SECOND")
+    # The conversion looks both zones up again for every row.
+    return in_utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), in_utc)
 
 
 def local_date(time: Column | str, zone: str = GAME_ZONE) -> Column:

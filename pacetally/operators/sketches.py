@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from pacetally.functions.times import utc_date
 from pacetally.operators.activity import WEEK_DAYS
+from pacetally.operators.skew import in_long_tasks
 from pacetally.operators.words import extract_words
-from pacetally.session import cores
 
 # 2^14 HyperLogLog registers: a standard error of 0.8%, in 16 KB at most and far less for a small set.
 REGISTER_BITS = 14
@@ -27,7 +27,7 @@ def quantiles(
 ) -> DataFrame:
     """Per group, ``count`` and a column for each of ``fractions``: a true value within ``rank_error`` of that rank."""
     estimates = F.percentile_approx(value, list(fractions.values()), math.ceil(5 / rank_error))
-    return _in_long_tasks(rows).groupBy(*keys).agg(
+    return in_long_tasks(rows).groupBy(*keys).agg(
         F.count("*").alias("count"), *(estimates[position].alias(name) for position, name in enumerate(fractions))
     )
 
@@ -60,7 +60,7 @@ def frequent_words(texts: DataFrame, min_share: float = 0.001) -> DataFrame:
     """
     tracked = math.ceil(4 * FREQUENT_ITEMS_ERROR / min_share)
     candidates = F.call_function("approx_top_k", F.col("word"), F.lit(math.ceil(2 / min_share)), F.lit(tracked))
-    words = extract_words(_in_long_tasks(texts), "text")
+    words = extract_words(in_long_tasks(texts), "text")
     summary = words.agg(F.count("*").alias("words"), candidates.alias("candidates"))
     return (
         summary.select("words", F.inline("candidates"))
@@ -72,12 +72,7 @@ def frequent_words(texts: DataFrame, min_share: float = 0.001) -> DataFrame:
 def vocabulary_sizes(texts: DataFrame, *keys: str) -> DataFrame:
     """Per group, the exact number of words in the column ``text`` and an estimate of how many are distinct."""
     return (
-        extract_words(_in_long_tasks(texts), "text")
+        extract_words(in_long_tasks(texts), "text")
         .groupBy(*keys)
         .agg(F.count("*").alias("total_words"), F.hll_sketch_estimate(distinct_sketch("word")).alias("distinct_words"))
     )
-
-
-def _in_long_tasks(rows: DataFrame) -> DataFrame:
-    """Every task sends each group one sketch. With few groups, that number must follow the cores, not the data."""
-    return rows.coalesce(2 * cores(rows.sparkSession))

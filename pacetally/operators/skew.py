@@ -1,8 +1,10 @@
 """Building blocks for keeping a hot key, one that holds a large share of all rows, out of any single task."""
 
+import math
 from collections import Counter
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,11 +86,28 @@ def in_quantile_buckets(rows: DataFrame, name: str, value: Column, parts: int) -
     return _bucketed(rows, name, value, _quantiles(rows, value, parts))
 
 
+def in_long_tasks(rows: DataFrame) -> DataFrame:
+    """Ahead of a sketch with few groups: every task sends each group one, so tasks must follow cores, not data."""
+    return rows.coalesce(2 * cores(rows.sparkSession))
+
+
 def _quantiles(rows: DataFrame, value: Column, parts: int) -> list[int]:
-    """Approximate cuts. The tasks' summaries are merged in a tree, so no single task has to take them all."""
-    fractions = [part / parts for part in range(1, parts)]
-    cuts = rows.select(value.alias("value")).approxQuantile("value", fractions, min(0.25 / parts, 0.01))
-    return [min(int(cut), 2**63 - 1) for cut in cuts]
+    """Approximate cuts between ``parts`` equal shares. The tasks' sketches are merged in two levels."""
+    group = F.pmod(F.spark_partition_id(), F.lit(math.isqrt(cores(rows.sparkSession))))
+    values = in_long_tasks(rows).select(group.alias("group"), value.alias("value"))
+    points = max(2 * parts, 50)
+    fractions = _array_literal((np.arange(points) + 0.5) / points, "double")
+    summaries = values.groupBy("group").agg(F.count("value"), F.percentile_approx("value", fractions, 2 * points))
+    weighted = [(point, count) for _, count, summary in summaries.collect() for point in summary or []]
+    if not weighted:
+        return []
+    samples, weights = zip(*weighted, strict=True)
+    return np.quantile(samples, np.arange(1, parts) / parts, weights=weights, method="inverted_cdf").tolist()
+
+
+def _array_literal(values: Iterable[float], sql_type: str) -> Column:
+    """A constant array as one string that Catalyst folds. Thousands of literals would slow every analysis down."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{sql_type}>")
 
 
 def _bucketed(rows: DataFrame, name: str, value: Column, cuts: Iterable[int]) -> DataFrame:
@@ -97,8 +116,7 @@ def _bucketed(rows: DataFrame, name: str, value: Column, cuts: Iterable[int]) ->
     This is a binary search with one projection per step, which unlike a higher-order function is compiled.
     """
     cuts = sorted(set(cuts))
-    # As one literal that Catalyst folds; thousands of literals would slow down every step's analysis.
-    table, passed = F.split(F.lit(",".join(map(str, cuts))), ",").cast("array<bigint>"), F.col(name)
+    table, passed = _array_literal(cuts, "bigint"), F.col(name)
     rows = rows.withColumn(name, F.lit(0))
     for bit in reversed(range(len(cuts).bit_length())):
         further = passed + (1 << bit)

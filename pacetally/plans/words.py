@@ -30,7 +30,7 @@ _COUNTS = f"(SELECT word, count(*) AS occurrences FROM {_WORDS} GROUP BY word)"
 
 def _read_counts(lines: DataFrame, *keys: str) -> DataFrame:
     """Written ``word: count`` lines with their two parts as columns."""
-    word, count = (F.substring_index("line", ": ", side) for side in (1, -1))
+    word, count = (F.split("line", ": ")[side] for side in (0, 1))
     return lines.select(*keys, word.alias("word"), count.cast("bigint").alias("occurrences"), "line")
 
 

@@ -97,5 +97,9 @@ def write_per_window(lines: DataFrame, output: str, size: timedelta, shards: int
 
 def read_per_window(spark: SparkSession, output: str) -> DataFrame:
     """Read per-window folders back as ``(window_start, line)``."""
-    start = F.substring_index(F.substring_index("source_file", "/window=", -1), "_", 1)
-    return read_lines(spark, output).select(F.to_timestamp(start, f"{LABEL_FORMAT}X").alias("window_start"), "line")
+    with many_files(spark):
+        text = spark.read.text(output)
+    # An output without any window has no folders for Spark to find the column in.
+    label = F.col("window") if "window" in text.columns else F.lit(None)
+    start = F.to_timestamp(F.split(label, "_")[0], f"{LABEL_FORMAT}X")
+    return text.select(start.alias("window_start"), F.col("value").alias("line"))
