@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pacetally.operators.skew import join_salted, salted, salts_in_use, with_group_aggregates
 from pacetally.operators.stints import find_transfers
-from pacetally.sources.scratch import cut_lineage
+from pacetally.sources.scratch import Workspace, cut_lineage
 
 DAMPING = 0.85
 RANK_ITERATIONS = 20
@@ -34,7 +34,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     node, root, least = F.col("node"), F.col("root"), F.col("least")
     left, right = links.columns
     edges = links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
-    edges = cut_lineage(edges.where(node != root).distinct())
+    current = Workspace(links.sparkSession, "components")
+    edges = current.save(edges.where(node != root).distinct())
     while not _is_forest_of_stars(edges):
         neighbours = edges.union(edges.select(root, node))
         around = with_group_aggregates(neighbours, ["node"], F.min(root).alias("least"), spread_by="root")
@@ -42,7 +43,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
         above = with_group_aggregates(raised, ["node"], F.min(root).alias("least"), spread_by="root")
         merged = above.select(F.when(root == least, node).otherwise(root).alias("node"), least.alias("root"))
-        edges = cut_lineage(merged.distinct())
+        previous, current = current, Workspace(links.sparkSession, "components")
+        edges = current.save(merged.distinct())
+        previous.remove()
     return edges
 
 

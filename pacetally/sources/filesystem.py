@@ -54,12 +54,12 @@ class StoragePath:
         finally:
             stream.close()
 
-    def create(self, text: str) -> None:
-        """Create this file so that readers see all of ``text`` or no file. Fails if it exists."""
+    def create(self, content: str | bytes) -> None:
+        """Create this file so that readers see all of ``content`` or no file. Fails if it exists."""
         draft = StoragePath(self._spark, f"{self._path.getParent().toString()}/_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         draft.move_to(self)

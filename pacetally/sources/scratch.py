@@ -1,5 +1,6 @@
 """Working space on the shared storage named by ``spark.checkpoint.dir``, where it outlives any executor."""
 
+import itertools
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +43,18 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     ``DataFrame.checkpoint`` would keep the size estimate of the plan that it replaces. In a loop of self-joins those
     estimates multiply until planning stalls, whereas files have a true size. They are also compressed and columnar.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Workspace(rows.sparkSession, "stage").save(rows)
+
+
+class Workspace(OwnFolder):
+    """A scratch folder for the intermediate tables of one computation. Leaving a ``with`` block removes them."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        super().__init__(spark, shared_folder(spark), purpose)
+        self._numbers = itertools.count()
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Like ``cut_lineage``, but the copy lasts only as long as the workspace."""
+        path = f"{self}/{next(self._numbers)}"
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
