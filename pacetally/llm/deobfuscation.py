@@ -36,6 +36,7 @@ SPACERS = " \t.-_*~/­·​‌‍"
 SUBSTITUTION_COST = 2.0
 SPACER_COST = 1.5
 LONE_SPACER_COST = 6.0
+WORD_GAP_COST = 6.0
 STRETCH_COST = 0.5
 DOUBLING_COST = 7.0
 SIGN_COST = 4.0
@@ -123,7 +124,7 @@ class Deobfuscator:
         return cls(np.bincount(*map(np.asarray, grams.toArrow().columns), SYMBOLS**ORDER))
 
     def restore(self, chunk: str) -> str:
-        """The likeliest original of a chunk from ``word_cuts``. Characters that stand for themselves keep their case."""
+        """The likeliest original of a chunk from ``word_cuts``. Undisguised characters keep their case."""
         lowered = chunk.lower()
         if not (_REPEATS(lowered) or _is_disguised(lowered)) or not _HAS_LETTER(chunk):
             return chunk
@@ -166,6 +167,10 @@ def _readings(chunk: str, folded: str, position: int) -> list[tuple[int, str, fl
         is_spaced_out = any(other in SPACERS for other in folded[max(position - 2, 1) : position].strip(previous))
         is_spaced_out |= character in folded[position + 1 : position + 4] or previous in SPACERS
         if 0 < position < len(chunk) - 1:
+            # Where the same spacer follows every character, it is seldom also the gap between two words.
+            around = folded[max(position - 2, 0) : position + 3]
+            if around.count(character) > 1 and character * 2 not in around:
+                arcs = [(1, chunk[position], WORD_GAP_COST)]
             arcs.append((1, "", SPACER_COST if is_spaced_out else LONE_SPACER_COST))
     elif character == previous and (character.isalpha() or is_sign):
         is_stretched = character * 3 in folded[max(position - 2, 0) : position + 2]

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacetally.llm.corpus import label_sample
+from pacetally.llm.logistic import fit_logistic, sigmoid
 from pacetally.llm.workers import flat_bytes, prepare_workers
 from pacetally.sources.scratch import Workspace, cut_lineage
 
@@ -28,7 +29,6 @@ BYTE_FEATURES, WORD_FEATURES, SHAPE_FEATURES = 129, 128, 7
 CONTENT_FEATURES = BYTE_FEATURES + WORD_FEATURES + SHAPE_FEATURES
 SOURCE_SLOTS, LANGUAGE_SLOTS, SIZE_SLOTS = 128, 32, 48
 CALIBRATION_EVERY = 4
-NEWTON_STEPS = 30
 
 log = logging.getLogger(__name__)
 
@@ -84,29 +84,6 @@ def _design(view: str, features: pa.Array) -> np.ndarray:
     return np.column_stack([matrix, np.ones(len(matrix))])
 
 
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -logits))
-
-
-def _fit_logistic(matrix: np.ndarray, labels: np.ndarray, prior: np.ndarray) -> np.ndarray:
-    """Logistic regression by damped Newton steps, under a unit Gaussian prior around the weights ``prior``."""
-
-    def loss(weights: np.ndarray) -> float:
-        return np.logaddexp(0, (1 - 2 * labels) * (matrix @ weights)).sum() + ((weights - prior) ** 2).sum() / 2
-
-    weights = prior.astype(np.float64)
-    for _ in range(NEWTON_STEPS):
-        chances = _sigmoid(matrix @ weights)
-        gradient = matrix.T @ (chances - labels) + weights - prior
-        step = np.linalg.solve((matrix.T * (chances * (1 - chances))) @ matrix + np.eye(len(prior)), gradient)
-        if gradient @ step < 1e-3:
-            break
-        while loss(weights - step) > loss(weights):
-            step /= 2
-        weights = weights - step
-    return weights
-
-
 class QualityModel:
     """Both views' weights, each rescaled to give calibrated log-odds, and the weights that combine the two."""
 
@@ -115,15 +92,15 @@ class QualityModel:
         self._weights, evidence = {}, []
         for view in VIEWS:
             matrix = _design(view, lessons[view][view].combine_chunks())
-            weights = _fit_logistic(matrix, lessons[view]["label"].to_numpy(), np.zeros(matrix.shape[1]))
+            weights = fit_logistic(matrix, lessons[view]["label"].to_numpy(), np.zeros(matrix.shape[1]))
             held = _design(view, calibration[view].combine_chunks())
-            slope, shift = _fit_logistic(np.column_stack([held @ weights, held[:, -1]]), labels, np.array([1, 0]))
+            slope, shift = fit_logistic(np.column_stack([held @ weights, held[:, -1]]), labels, np.array([1, 0]))
             self._weights[view] = np.append(slope * weights[:-1], slope * weights[-1] + shift)
             evidence.append(held @ self._weights[view])
         # Independent views would add their log-odds, less the base rate's, which both include.
         base_rate = math.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1))
         both = np.column_stack([*evidence, np.ones(len(labels))])
-        self._blend = _fit_logistic(both, labels, np.array([1, 1, -base_rate]))
+        self._blend = fit_logistic(both, labels, np.array([1, 1, -base_rate]))
 
     def chances(self) -> Column:
         """The probability of good quality by ``content``, by ``metadata`` and by ``both``."""
@@ -132,7 +109,7 @@ class QualityModel:
         def score(content: pa.Array, metadata: pa.Array) -> pa.Array:
             logits = [_design(view, values) @ self._weights[view] for view, values in zip(VIEWS, (content, metadata))]
             logits.append(np.column_stack([*logits, np.ones(len(content))]) @ self._blend)
-            return pa.StructArray.from_arrays([_sigmoid(values) for values in logits], [*VIEWS, "both"])
+            return pa.StructArray.from_arrays([sigmoid(values) for values in logits], [*VIEWS, "both"])
 
         return score(*VIEWS)
 

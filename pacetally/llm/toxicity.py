@@ -1,11 +1,13 @@
 """Score documents for toxicity, after undoing the disguises that are meant to get abuse past a filter.
 
-A few abusive words make a document toxic however long it is, so the model is a noisy-OR: each word has some chance of
-doing so, and most have none. The chances belong to *cues*, which are whole words or the stems that start them, so
-that unseen inflections count too. Cues are learned from labels; there is no built-in word list.
+The evidence comes from *cues*, which are whole words or the stems that start them, so that unseen inflections count
+too. Cues are learned from labels; there is no built-in word list. A cue adds the log of how much more common it is in
+toxic text, and every word takes a little away, so the sum over a passage is a log-likelihood ratio. A document is
+judged by its worst passage: abuse isn't diluted by a long text, and stray cues don't add up over one.
 """
 
 import re
+from dataclasses import dataclass, field, fields, replace
 from functools import cached_property
 
 import numpy as np
@@ -15,26 +17,36 @@ from pyspark.sql import functions as F
 
 from pacetally.llm.corpus import label_sample
 from pacetally.llm.deobfuscation import Deobfuscator, word_cuts
+from pacetally.llm.logistic import fit_logistic, sigmoid
+from pacetally.llm.minhash import MinHashScheme
 from pacetally.llm.workers import Chunks, Memo, prepare_workers
 from pacetally.sources.scratch import Workspace
 
 MAX_LABELLED = 30_000
 MAX_CUES = 2000
-STEM_LENGTHS = range(3, 10)
+STEM_LENGTHS = range(4, 10)
 WORD_END = "."
 MIN_LIFT = 3.0
-FITTING_STEPS = 60
 THRESHOLD = 0.5
+# Cues are chosen while they explain this many toxic examples, less a price for each use in a clean one.
+MIN_GAIN, CLEAN_USE_PRICE = 0.5, 0.02
+# This much evidence leaves 1/e of a toxic example to be explained.
+EXPLAINING_NATS = 8.0
+# The calibration before any label is seen: the intercept, and the slopes on log evidence and on log length.
+PRIOR_CURVE = (-4.0, 3.0, -0.3)
 # Evidence is summed in fixed point, so that a score doesn't depend on the other texts in its batch.
-_UNITS_PER_NAT = 2**30
+_UNITS_PER_NAT = 2**24
 _WORDS = re.compile(r"[^\W\d_]+").findall
 
 
+@dataclass(frozen=True)
 class ToxicityModel:
-    """``cues`` maps each to the chance that one occurrence makes a text toxic; ``leak`` is the chance without any."""
+    """``cues`` maps each to its evidence in nats, ``drift`` is what every word takes away, and ``curve`` calibrates."""
 
-    def __init__(self, deobfuscator: Deobfuscator, cues: dict[str, float] | None = None, leak: float = 0.0):
-        self.deobfuscator, self.cues, self.leak = deobfuscator, cues or {}, leak
+    deobfuscator: Deobfuscator
+    cues: dict[str, float] = field(default_factory=dict)
+    drift: float = 0.0
+    curve: tuple[float, ...] = PRIOR_CURVE
 
     def restored(self, spark: SparkSession, text: Column | str) -> Column:
         """The text with its disguised words restored. Null gives an empty text."""
@@ -44,8 +56,12 @@ class ToxicityModel:
         """The distinct words of the restored text, in lower case."""
         return F.array_remove(F.array_distinct(F.split(self._column(spark, "list_words", "string", text), " ")), "")
 
+    def features(self, spark: SparkSession, text: Column | str) -> Column:
+        """The values that ``curve`` weighs."""
+        return self._column(spark, "list_features", "array<double>", text)
+
     def score(self, spark: SparkSession, text: Column | str) -> Column:
-        """The chance that the whole text is toxic. A null or empty text has ``leak``."""
+        """The chance that the text is toxic. A null or empty text scores like any other without a cue."""
         return self._column(spark, "score_texts", "double", text)
 
     def restore_texts(self, texts: pa.Array) -> pa.Array:
@@ -56,13 +72,14 @@ class ToxicityModel:
         chunks = Chunks(texts, word_cuts)
         return chunks.joined(self._listed.of_all(chunks.distinct)).cast("string")
 
+    def list_features(self, texts: pa.Array) -> pa.Array:
+        return pa.array(self._features(texts).tolist(), pa.list_(pa.float64()))
+
     def score_texts(self, texts: pa.Array) -> pa.Array:
-        chunks = Chunks(texts, word_cuts)
-        evidence = chunks.totals(np.array(self._evidence.of_all(chunks.distinct), np.int64)) / _UNITS_PER_NAT
-        return pa.array(1 - (1 - self.leak) * np.exp(-evidence))
+        return pa.array(sigmoid((self._features(texts) * self.curve).sum(axis=1)))
 
     def __reduce__(self) -> tuple:
-        return ToxicityModel, (self.deobfuscator, self.cues, self.leak)
+        return ToxicityModel, tuple(getattr(self, part.name) for part in fields(self))
 
     def _column(self, spark: SparkSession, method: str, sql_type: str, text: Column | str) -> Column:
         prepare_workers(spark)
@@ -74,6 +91,12 @@ class ToxicityModel:
 
         return apply(text)
 
+    def _features(self, texts: pa.Array) -> np.ndarray:
+        """A longer text has more chances of a bad passage by accident, so its length counts where it has one."""
+        chunks = Chunks(texts, word_cuts)
+        worst = chunks.peaks(np.array(self._evidence.of_all(chunks.distinct), np.int64)) / _UNITS_PER_NAT
+        return np.column_stack([np.ones(len(worst)), np.log1p(worst), np.log1p(chunks.lengths()) * (worst > 0)])
+
     def _words_in(self, chunk: str) -> list[str]:
         return _WORDS(self.deobfuscator.restore(chunk).lower())
 
@@ -83,14 +106,13 @@ class ToxicityModel:
 
     @cached_property
     def _evidence(self) -> Memo:
-        units = {cue: round(-np.log1p(-chance) * _UNITS_PER_NAT) for cue, chance in self.cues.items()}
-        openings = {cue[: STEM_LENGTHS[0]] for cue in units}
+        openings = {cue[: STEM_LENGTHS[0]] for cue in self.cues}
 
-        def evidence(chunk: str) -> int:
-            words = (word for word in self._words_in(chunk) if (word + WORD_END)[: STEM_LENGTHS[0]] in openings)
-            return sum(units.get(cue, 0) for word in words for cue in _cues(word))
+        def of_word(word: str) -> float:
+            is_known = (word + WORD_END)[: STEM_LENGTHS[0]] in openings
+            return (max(self.cues.get(cue, 0) for cue in _cues(word)) if is_known else 0) - self.drift
 
-        return Memo(evidence)
+        return Memo(lambda chunk: round(_UNITS_PER_NAT * sum(map(of_word, self._words_in(chunk)))))
 
 
 def _cues(word: str) -> list[str]:
@@ -104,46 +126,88 @@ def _cue_rows() -> Column:
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
-    """Count the language model over all of ``docs``, and learn cues from at most ``max_labelled`` of ``labels``.
+    """Count the language model over all of ``docs``, and learn the rest from at most ``max_labelled`` of ``labels``.
 
-    ``labels`` has ``doc_id`` and ``toxic``, 0 or 1; other values count as no label. Exact copies of a text are learned
-    from once. Without any toxic example, nothing is toxic.
+    ``labels`` has ``doc_id`` and ``toxic``, 0 or 1; other values count as no label. Texts with the same least shingle
+    hash, as copies and most near copies have, are learned from once. Without any toxic example, nothing is toxic.
     """
     spark = docs.sparkSession
-    untrained = ToxicityModel(Deobfuscator.fit(docs))
-    labelled = docs.select("doc_id", "text").join(label_sample(labels, "toxic", max_labelled), "doc_id")
-    labelled = labelled.select(F.xxhash64("text").alias("example"), "label", untrained.words(spark, "text").alias("words"))
+    model = ToxicityModel(Deobfuscator.fit(docs))
     with Workspace(spark, "toxicity") as work:
-        examples = work.save(labelled.dropDuplicates(["example", "label"]))
-        toxic, total = examples.agg(F.count_if(F.col("label") == 1), F.count("*")).first()
+        texts = work.save(_examples(docs, labels, max_labelled))
+        examples = work.save(texts.select("example", "label", model.words(spark, "text").alias("words")))
+        sizes = examples.agg(F.sum(F.size("words") * F.col("label")), F.sum(F.size("words"))).first()
+        toxic_words, all_words = (size or 0 for size in sizes)
+
         words = examples.select("example", "label", F.explode("words").alias("word"))
-        candidates = work.save(_candidate_cues(examples, words))
+        candidates = work.save(_candidate_cues(words, (toxic_words + 1) / (all_words + 2)))
         found = words.where("label = 1").select("example", _cue_rows()).join(F.broadcast(candidates), "cue")
-        found = found.groupBy("example", "cue", "uses").count().toArrow()
-    return ToxicityModel(untrained.deobfuscator, *_fit_noisy_or(found, toxic, total))
-
-
-def _candidate_cues(examples: DataFrame, words: DataFrame) -> DataFrame:
-    """``(cue, uses)`` for the ``MAX_CUES`` that are most significantly more common in toxic texts."""
-    size, in_toxic, uses = F.size("words"), F.col("in_toxic"), F.col("uses")
-    share = examples.agg((F.sum(size * F.col("label")) + 1) / (F.sum(size) + 2)).first()[0] or 0.5
-    counted = words.groupBy("word").agg(F.sum("label").alias("in_toxic"), F.count("*").alias("uses"))
-    cues = counted.select(_cue_rows(), in_toxic, uses).groupBy("cue")
-    cues = cues.agg(F.sum(in_toxic).alias("in_toxic"), F.sum(uses).alias("uses"))
-    in_clean = uses - in_toxic
+        cues, uses = _choose_cues(found.groupBy("example", *candidates.columns).count().toArrow())
+        model = replace(model, cues=cues, drift=uses / (toxic_words + 1))
+
+        sample = texts.select("example", "label", model.features(spark, "text").alias("features")).toArrow()
+    sample = sample.sort_by("example")
+    features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(PRIOR_CURVE))
+    curve = fit_logistic(features, sample["label"].to_numpy(), np.array(PRIOR_CURVE))
+    return replace(model, curve=tuple(curve.tolist()))
+
+
+def _examples(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
+    """``(example, label, text)``. A large family of copies would otherwise make cues of all its words."""
+
+    @F.arrow_udf("bigint")
+    def family(texts: pa.Array) -> pa.Array:
+        shingles = map(MinHashScheme().shingles, texts.cast("binary").to_pylist())
+        return pa.array([hashes[:1].view(np.int64).sum() for hashes in shingles], pa.int64())
+
+    labelled = docs.select("doc_id", "text").join(label_sample(labels, "toxic", max_labelled), "doc_id")
+    labelled = labelled.withColumn("example", F.xxhash64(family("text"), "label"))
+    return labelled.groupBy("example", "label").agg(F.min("text").alias("text"))
+
+
+def _candidate_cues(words: DataFrame, share: float) -> DataFrame:
+    """``(cue, in_clean, evidence)`` of the ``MAX_CUES`` that most significantly exceed the toxic texts' ``share``."""
+    in_toxic, in_clean = F.col("in_toxic"), F.col("in_clean")
+    counted = words.groupBy("word").agg(F.sum("label").alias("in_toxic"), F.sum(1 - F.col("label")).alias("in_clean"))
+    cues = counted.select(_cue_rows(), in_toxic, in_clean).groupBy("cue")
+    cues = cues.agg(F.sum(in_toxic).alias("in_toxic"), F.sum(in_clean).alias("in_clean"))
+
+    uses = in_toxic + in_clean
     surprise = in_toxic * F.log(in_toxic / (uses * share)) + in_clean * F.log((in_clean + 1e-9) / (uses * (1 - share)))
-    enriched = cues.where((in_toxic >= 2) & (in_toxic / share >= MIN_LIFT * in_clean / (1 - share)))
-    return enriched.orderBy(surprise.desc(), "cue").limit(MAX_CUES).select("cue", "uses")
+    lift = (in_toxic - 1) / share / ((in_clean + 1) / (1 - share))
+    best = cues.where(lift >= MIN_LIFT).orderBy(surprise.desc(), "cue").limit(MAX_CUES)
+    return best.select("cue", in_clean, F.log(lift).alias("evidence"))
+
 
+def _choose_cues(found: pa.Table) -> tuple[dict[str, float], int]:
+    """The cues, and their uses in toxic examples: greedily, those that best explain what the earlier ones don't.
 
-def _fit_noisy_or(found: pa.Table, toxic: int, total: int) -> tuple[dict[str, float], float]:
-    import pickle
-    pickle.dump((found, toxic, total), open(f"/tmp/found_{total}.pkl", "wb"))
-    return {}, 0.01
+    A word that merely keeps bad company explains nothing new. A cue stands for all that extend or shorten it.
+    """
+    found = found.sort_by([("cue", "descending"), ("example", "ascending")])
+    example = np.unique(found["example"].to_numpy(), return_inverse=True)[1]
+    numbered = found["cue"].combine_chunks().dictionary_encode()
+    names, cue, count = numbered.dictionary.to_pylist(), numbered.indices.to_numpy(), found["count"].to_numpy()
+    firsts = np.unique(cue, return_index=True)[1]
+    evidence, prices = found["evidence"].to_numpy()[firsts], CLEAN_USE_PRICE * found["in_clean"].to_numpy()[firsts]
+    explains = -np.expm1(-count * evidence[cue] / EXPLAINING_NATS)
+
+    chosen, uses, unexplained = {}, 0, np.ones(example.max(initial=0) + 1)
+    while names and (gains := np.bincount(cue, explains * unexplained[example]) - prices).max() >= MIN_GAIN:
+        best = gains.argmax()
+        rows = np.flatnonzero(cue == best)
+        chosen[names[best]] = float(evidence[best])
+        uses += int(count[rows].sum())
+        unexplained[example[rows]] *= 1 - explains[rows]
+        prices[[name.startswith(names[best]) or names[best].startswith(name) for name in names]] = np.inf
+    return chosen, uses
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Every row of ``docs`` with ``score``, which replaces a column of that name and depends on the text alone."""
+    """Every row of ``docs`` with ``score``, which replaces a column of that name.
+
+    A score depends on the whole text and nothing else, so null ids and repeated rows pass through.
+    """
     return docs.withColumn("score", model.score(docs.sparkSession, "text"))
 
 

@@ -1,6 +1,7 @@
 """Support for the steps that run in Python workers, on Arrow batches of bounded size."""
 
 import io
+import itertools
 import zipfile
 from collections.abc import Callable, Iterable
 from pathlib import Path
@@ -94,6 +95,16 @@ class Chunks:
         """How often each distinct chunk occurs."""
         return np.bincount(self._codes, minlength=len(self.distinct))
 
+    def lengths(self) -> np.ndarray:
+        """How many chunks each text has."""
+        return np.diff(self._text_edges)
+
+    def peaks(self, values: np.ndarray) -> np.ndarray:
+        """Per text, the largest sum over any run of its chunks, or 0, given an integer for each distinct one."""
+        sums = np.concatenate([[0], np.cumsum(values[self._codes])])
+        texts = (sums[start : end + 1] for start, end in itertools.pairwise(self._text_edges))
+        return np.array([(text - np.minimum.accumulate(text)).max() for text in texts], np.int64)
+
     def totals(self, values: np.ndarray) -> np.ndarray:
         """Per text, the sum over its chunks, given an integer for each distinct one."""
         return np.diff(np.concatenate([[0], np.cumsum(values[self._codes])])[self._text_edges])
