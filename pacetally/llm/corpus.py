@@ -20,12 +20,14 @@ EMBEDDINGS = StoredTable("embeddings", "vec_id bigint, embedding array<float>")
 
 SMALLEST_SPLIT_BYTES = 4 * 1024**2
 FOLDS = 5
+BROADCAST_KEYS = 500_000
 
 
 def read_table(spark: SparkSession, data_dir: str, table: StoredTable) -> DataFrame:
     """Read a whole table. One of a few megabytes, which Spark wouldn't split, is dealt out over the cores."""
     rows = table.read(spark, data_dir)
-    return rows.repartition(cores(spark)) if table.size(spark, data_dir) < cores(spark) * SMALLEST_SPLIT_BYTES else rows
+    is_small = table.size(spark, data_dir) < cores(spark) * SMALLEST_SPLIT_BYTES
+    return rows.repartition(cores(spark)) if is_small else rows
 
 
 def row_key() -> Column:
@@ -39,9 +41,14 @@ def private_name() -> str:
 
 
 def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose ``row_key`` isn't in the column ``key`` of ``keys``."""
+    """The documents, with all their columns, whose ``row_key`` isn't in the column ``key`` of the stored ``keys``.
+
+    The keys are counted. Up to half a million, about 40 MB, are broadcast; beyond that the documents are shuffled.
+    """
     name = private_name()
-    return docs.join(keys.select(F.col("key").alias(name)), row_key() == F.col(name), "left_anti")
+    unwanted = keys.select(F.col("key").alias(name))
+    unwanted = unwanted.hint("broadcast" if unwanted.count() <= BROADCAST_KEYS else "shuffle_hash")
+    return docs.join(unwanted, row_key() == F.col(name), "left_anti")
 
 
 def is_held_out() -> Column:

@@ -16,13 +16,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pacetally.functions.numbers import quotient
 from pacetally.llm.corpus import row_key
+from pacetally.operators.skew import numbered_copies
 
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORDS_PER_EDIT = 5
 PHRASE_GRAM, NOTICE_GRAM, NOTICE_WORDS = 2, 3, 10
 VOTE_WORDS = 8
 MAX_TEMPLATE_CHARS, MAX_CATALOG_CHARS = 100_000, 5_000_000
+_DOCUMENT = ("key", "n_words", "copies")
 
 
 class Template(NamedTuple):
@@ -80,22 +83,26 @@ TEMPLATES = BASE_PHRASES + NOTICES
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES) -> DataFrame:
-    """``(doc_id, n_words, spans)`` for each document.
+    """``(doc_id, n_words, spans)`` for each row of ``docs``. Other columns are ignored.
 
     A span has ``first_word`` and ``end_word`` (from 0, the end excluded), the ``template``'s index, its ``label``, and
     ``identity``: 1 less the edits per template word. One edit is allowed for every five words, so phrases of up to
     four words match only exactly. Spans are in order, and those of different templates may overlap.
 
-    Null and empty texts have no words and no spans. Rows equal in id and text give one row; a null id is an id like
-    any other.
+    Null and empty texts have no words and no spans. Repeated rows give repeated results, a null id is an id like any
+    other, and no documents give no rows.
     """
     catalog = _catalog(docs.sparkSession, templates)
     diagonals = _votes(docs, catalog).groupBy("key", "n_words", "template", "diagonal")
-    diagonals = diagonals.agg(F.collect_set("vote").alias("votes"))
+    votes = F.collect_set("vote")
+    # Every copy of a row casts the same votes.
+    copies = quotient(F.count("*"), F.greatest(F.size(votes), F.lit(1)))
+    diagonals = diagonals.agg(votes.alias("votes"), copies.alias("copies"))
     bands = _merge_diagonals(diagonals.join(F.broadcast(catalog.select("template", "edits")), "template", "left"))
     spans = _with_verified_span(bands.join(F.broadcast(catalog), "template", "left"))
-    scanned = spans.groupBy("key", "n_words").agg(F.sort_array(F.collect_list("span")).alias("spans"))
-    return scanned.select("key.doc_id", F.col("n_words").cast("bigint"), "spans")
+    scanned = spans.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list("span")).alias("spans"))
+    rows = numbered_copies(scanned, F.col("copies"), "copy")
+    return rows.select("key.doc_id", F.col("n_words").cast("bigint"), "spans")
 
 
 def _words() -> Column:
@@ -131,13 +138,14 @@ def _with_grams(texts: DataFrame) -> DataFrame:
 
 
 def _votes(docs: DataFrame, catalog: DataFrame) -> DataFrame:
-    """The hits of all grams. Each document's first position stays even without a hit, to carry its word count."""
+    """The hits of all grams. Each document's first gram stays even without a hit, to carry its word count."""
     position, is_hit = F.col("position"), F.col("template").isNotNull()
     index = _with_grams(catalog).where((F.col("gram_words") == F.col("k")) & (position + F.col("k") <= F.size("words")))
     index = index.select("gram", "template", position.alias("template_position"))
     grams = _with_grams(docs.select(row_key().alias("key"), _words()))
     vote = F.struct(position, F.slice("words", position + 1, VOTE_WORDS).alias("words"))
-    hits = grams.join(F.broadcast(index), "gram", "left").where(is_hit | (position == 0))
+    is_first = (position == 0) & (F.col("gram_words") == PHRASE_GRAM)
+    hits = grams.join(F.broadcast(index), "gram", "left").where(is_hit | is_first)
     return hits.select(
         "key",
         F.size("words").alias("n_words"),
@@ -152,7 +160,7 @@ def _merge_diagonals(diagonals: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("key", "template").orderBy("diagonal")
     is_far = F.col("diagonal") - F.lag("diagonal").over(in_order) > F.col("edits")
     marked = diagonals.repartition("key").withColumn("is_far", is_far)
-    bands = marked.withColumn("band", F.count_if("is_far").over(in_order)).groupBy("key", "n_words", "template", "band")
+    bands = marked.withColumn("band", F.count_if("is_far").over(in_order)).groupBy(*_DOCUMENT, "template", "band")
     return bands.agg(F.sort_array(F.flatten(F.collect_list("votes"))).alias("votes"))
 
 

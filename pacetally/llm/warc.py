@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pacetally.llm import bundles
 from pacetally.llm.workers import prepare_workers
+from pacetally.operators.skew import collapse_copies, numbered_copies
 from pacetally.sources.filesystem import StoragePath
 from pacetally.sources.scratch import Workspace
 
@@ -37,8 +38,8 @@ def write_archive(
 
     Of pages with equal payloads of at least 100 bytes, the one with the smallest id is a response and the others
     revisit it. A null html is an empty payload, and a null url is ``about:blank``. White space, control characters and
-    angle brackets in a url are percent-encoded. A null id counts as the largest. Identical rows give one record, and
-    no rows an empty archive.
+    angle brackets in a url are percent-encoded. A null id counts as the largest. Each copy of a repeated row gets a
+    record of its own, so all but one are revisits too. Other columns are ignored, and no rows give an empty archive.
     """
     spark = pages.sparkSession
     prepare_workers(spark)
@@ -46,7 +47,10 @@ def write_archive(
     captures = _captures(pages)
     with Workspace(spark, "warc") as work:
         plan = work.save(_plan_records(captures, work))
-        planned = captures.select("record_id", "payload").join(plan, "record_id").dropDuplicates(["record_id"])
+        lacks_payload = F.col("payload").isNull() & F.col("original").isNull()
+        responses = plan.where(lacks_payload).drop("payload").hint("shuffle_hash")
+        responses = captures.select("row_hash", "payload").join(responses, "row_hash").dropDuplicates(["row_hash"])
+        planned = responses.unionByName(plan.where(~lacks_payload))
         _write_bundles(_records(planned, date), StoragePath(spark, folder) / "bundles", frame_bytes, bundle_bytes)
 
     def list_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,16 +99,20 @@ def fetch_records(folder: str, record_ids: DataFrame) -> DataFrame:
 
 
 def _captures(pages: DataFrame) -> DataFrame:
-    """Pages with a payload, its digest, and a record id that follows from the row and so is the same on a retry."""
+    """Pages with a payload, its digest, and a hash of the whole row."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload")).withColumn("digest", F.sha2("payload", 256))
-    name = F.md5(F.to_json(F.struct("page_id", "url", "digest")))
-    uuid = F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "urn:uuid:$1-$2-3$3-8$4-$5")
-    return rows.withColumn("record_id", uuid)
+    return rows.withColumn("row_hash", F.md5(F.to_json(F.struct("page_id", "url", "digest"))))
+
+
+def _record_id() -> Column:
+    """A name-based UUID, which follows from the row and so is the same on a retry."""
+    name = F.md5(F.concat_ws("/", "row_hash", "copy"))
+    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "urn:uuid:$1-$2-3$3-8$4-$5")
 
 
 def _plan_records(captures: DataFrame, work: Workspace) -> DataFrame:
-    """Each record's header fields, and the ``original`` that it revisits, if any. No payload is shuffled for this."""
+    """Each record's header fields, the ``original`` that it revisits, if any, and its payload if that is tiny."""
     unsafe = r"[\x00-\x20\x7F<>]"
 
     def escaped(character: Column) -> Column:
@@ -112,10 +120,13 @@ def _plan_records(captures: DataFrame, work: Workspace) -> DataFrame:
 
     url = F.when(F.col("url").rlike(unsafe), F.array_join(F.transform(F.split("url", ""), escaped), ""))
     url = F.coalesce(url, F.nullif("url", F.lit("")), F.lit("about:blank"))
-    heads = captures.select("record_id", "page_id", url.alias("url"), "digest", F.length("payload").alias("size"))
-    heads = work.save(heads.distinct())
+    size = F.length("payload")
+    tiny = F.when(size < MIN_REVISIT_BYTES, F.col("payload")).alias("payload")
+    heads = captures.select("row_hash", "page_id", url.alias("url"), "digest", size.alias("size"), tiny)
+    heads = numbered_copies(collapse_copies(heads), F.col("copies"), "copy").withColumn("record_id", _record_id())
+    heads = work.save(heads.drop("copies", "copy"))
     first = F.min(F.struct(F.isnull("page_id").alias("is_last"), "page_id", "record_id", "url")).alias("original")
-    originals = heads.where(F.col("size") >= MIN_REVISIT_BYTES).groupBy("digest").agg(first, F.count("*").alias("pages"))
+    originals = heads.where(F.col("payload").isNull()).groupBy("digest").agg(first, F.count("*").alias("pages"))
     planned = heads.join(work.save(originals.where("pages > 1").drop("pages")), "digest", "left")
     return planned.withColumn("original", F.when(F.col("original.record_id") != F.col("record_id"), F.col("original")))
 
