@@ -164,17 +164,25 @@ def _readings(chunk: str, folded: str, position: int) -> list[tuple[int, str, fl
     is_sign = character in LEETSPEAK and not character.isalpha()
     arcs = [(1, chunk[position], 0.0 if not is_sign else NEXT_SIGN_COST if previous in LEETSPEAK else SIGN_COST)]
     if character in SPACERS:
-        is_spaced_out = any(other in SPACERS for other in folded[max(position - 2, 1) : position].strip(previous))
-        is_spaced_out |= character in folded[position + 1 : position + 4] or previous in SPACERS
-        if 0 < position < len(chunk) - 1:
-            # Where the same spacer follows every character, it is seldom also the gap between two words.
-            around = folded[max(position - 2, 0) : position + 3]
-            if around.count(character) > 1 and character * 2 not in around:
-                arcs = [(1, chunk[position], WORD_GAP_COST)]
-            arcs.append((1, "", SPACER_COST if is_spaced_out else LONE_SPACER_COST))
+        arcs = _spacer_readings(folded, position) if 0 < position < len(chunk) - 1 else arcs
     elif character == previous and (character.isalpha() or is_sign):
         is_stretched = character * 3 in folded[max(position - 2, 0) : position + 2]
         arcs.append((1, "", (STRETCH_COST if is_stretched else DOUBLING_COST) + NEXT_SIGN_COST * is_sign))
     for disguise in dict.fromkeys((character, folded[position : position + 2])):
         arcs += [(len(disguise), letter, SUBSTITUTION_COST) for letter in LEETSPEAK.get(disguise, "")]
     return arcs
+
+
+def _spacer_readings(folded: str, position: int) -> list[tuple[int, str, float]]:
+    """A spacer inside a chunk parts two words, or pads one, perhaps between repeats of a letter."""
+    previous, spacer, following = folded[position - 1 : position + 2]
+    around = folded[max(position - 2, 0) : position + 3]
+    # Where the same spacer follows every character, it is seldom also the gap between two words.
+    alternates = around.count(spacer) > 1 and spacer * 2 not in around
+    is_spaced_out = any(other in SPACERS for other in folded[max(position - 2, 1) : position].strip(previous))
+    is_spaced_out |= spacer in folded[position + 1 : position + 4] or previous in SPACERS
+    arcs = [(1, spacer, WORD_GAP_COST * alternates), (1, "", SPACER_COST if is_spaced_out else LONE_SPACER_COST)]
+    if alternates and previous == following:
+        is_stretched = spacer.join(previous * 3) in folded[max(position - 3, 0) : position + 4]
+        arcs.append((2, "", SPACER_COST + (STRETCH_COST if is_stretched else DOUBLING_COST)))
+    return arcs

@@ -12,7 +12,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pacetally.llm.corpus import label_sample
@@ -24,6 +24,7 @@ from pacetally.sources.scratch import Workspace
 
 MAX_LABELLED = 30_000
 MAX_CUES = 2000
+FAMILY_MARKS = 4
 STEM_LENGTHS = range(4, 10)
 WORD_END = "."
 MIN_LIFT = 3.0
@@ -128,13 +129,13 @@ def _cue_rows() -> Column:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> ToxicityModel:
     """Count the language model over all of ``docs``, and learn the rest from at most ``max_labelled`` of ``labels``.
 
-    ``labels`` has ``doc_id`` and ``toxic``, 0 or 1; other values count as no label. Texts with the same least shingle
-    hash, as copies and most near copies have, are learned from once. Without any toxic example, nothing is toxic.
+    ``labels`` has ``doc_id`` and ``toxic``, 0 or 1; other values count as no label. A family of exact or near copies
+    is learned from once. Without any toxic example, nothing is toxic.
     """
     spark = docs.sparkSession
     model = ToxicityModel(Deobfuscator.fit(docs))
     with Workspace(spark, "toxicity") as work:
-        texts = work.save(_examples(docs, labels, max_labelled))
+        texts = _examples(docs, label_sample(labels, "toxic", max_labelled), work)
         examples = work.save(texts.select("example", "label", model.words(spark, "text").alias("words")))
         sizes = examples.agg(F.sum(F.size("words") * F.col("label")), F.sum(F.size("words"))).first()
         toxic_words, all_words = (size or 0 for size in sizes)
@@ -152,17 +153,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
     return replace(model, curve=tuple(curve.tolist()))
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_labelled: int) -> DataFrame:
-    """``(example, label, text)``. A large family of copies would otherwise make cues of all its words."""
+def _examples(docs: DataFrame, labels: DataFrame, work: Workspace) -> DataFrame:
+    """``(example, label, text)``, without the texts that share one of their least shingle hashes with an earlier one.
 
-    @F.arrow_udf("bigint")
-    def family(texts: pa.Array) -> pa.Array:
-        shingles = map(MinHashScheme().shingles, texts.cast("binary").to_pylist())
-        return pa.array([hashes[:1].view(np.int64).sum() for hashes in shingles], pa.int64())
+    A large family of copies would otherwise make cues of all its words.
+    """
 
-    labelled = docs.select("doc_id", "text").join(label_sample(labels, "toxic", max_labelled), "doc_id")
-    labelled = labelled.withColumn("example", F.xxhash64(family("text"), "label"))
-    return labelled.groupBy("example", "label").agg(F.min("text").alias("text"))
+    @F.arrow_udf("array<bigint>")
+    def least_shingles(texts: pa.Array) -> pa.Array:
+        shingles = map(MinHashScheme().shingles, texts.cast("binary").to_pylist())
+        return pa.array([hashes[:FAMILY_MARKS].view(np.int64).tolist() for hashes in shingles], pa.list_(pa.int64()))
+
+    identity = {"example": F.xxhash64("text", "label"), "row": F.monotonically_increasing_id()}
+    labelled = docs.select("doc_id", "text").join(labels, "doc_id").withColumn("marks", least_shingles("text"))
+    labelled = work.save(labelled.withColumns(identity))
+    marks = labelled.select("example", "row", "label", F.explode_outer("marks").alias("mark"))
+    turn = F.row_number().over(Window.partitionBy("label", "mark").orderBy("example", "row"))
+    followers = work.save(marks.withColumn("turn", turn).where("turn > 1").select("row").distinct())
+    return labelled.join(followers, "row", "left_anti")
 
 
 def _candidate_cues(words: DataFrame, share: float) -> DataFrame:
