@@ -9,7 +9,7 @@ def quotient(value: Column, divisor: Column | int) -> Column:
     return F.call_function("div", value, F.lit(divisor))
 
 
-def floor_to(value: Column, step: int) -> Column:
+def floor_to(value: Column, step: Column | int) -> Column:
     """The largest multiple of ``step`` that isn't above ``value``."""
     return value - F.pmod(value, F.lit(step))
 

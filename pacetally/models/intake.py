@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pacetally.operators.skew import with_task_group
+
 Matrix = list[list[Fraction]]
 
 
@@ -33,7 +35,7 @@ def least_squares(rows: DataFrame, target: str, predictors: Sequence[str]) -> Da
 
 
 def _product_sums(rows: DataFrame, names: Sequence[str]) -> Matrix:
-    """The exact sum of every product of two columns, with a column of ones first. Each task returns one matrix.
+    """The exact sum of every product of two columns, with a column of ones first, added up in two levels.
 
     Such sums outgrow 64 bits, and Spark's decimal arithmetic is many times slower than a matrix product per batch.
     """
@@ -48,10 +50,13 @@ def _product_sums(rows: DataFrame, names: Sequence[str]) -> Matrix:
             sums += (values.T @ values).astype(object)
         yield pa.record_batch({"sums": [json.dumps(sums.tolist())]})
 
-    total = np.full((width, width), Fraction(0))
-    for (sums,) in rows.select(*names).mapInArrow(add_up, "sums string").collect():
-        total += np.array(json.loads(sums), dtype=object)
-    return total.tolist()
+    def merged(parts: pa.Table) -> pa.Table:
+        matrices = (np.array(json.loads(sums), dtype=object) for sums in parts["sums"].to_pylist())
+        return pa.table({"sums": [json.dumps(sum(matrices, np.zeros((width, width), dtype=object)).tolist())]})
+
+    per_task = with_task_group(rows.select(*names).mapInArrow(add_up, "sums string"))
+    total = merged(per_task.groupBy("task_group").applyInArrow(merged, "sums string").toArrow())
+    return [[Fraction(value) for value in row] for row in json.loads(total["sums"][0].as_py())]
 
 
 def _solve(equations: Matrix) -> list[Fraction] | None:

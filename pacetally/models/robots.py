@@ -1,11 +1,12 @@
 """Recognise robots by how they play: fast, evenly, and for changing teams."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacetally.functions.times import HOUR, SECOND, micros, window_start
 from pacetally.models.scoring import fit_probability
 from pacetally.operators.sessions import SESSION_GAP
+from pacetally.operators.skew import sliced_like, with_previous
 from pacetally.sources.scratch import cut_lineage
 
 FEATURES = ["volume", "pace", "unevenness", "burstiness", "roams", "hopping"]
@@ -15,20 +16,25 @@ USUAL_PACE = 3.0
 USUAL_UNEVENNESS = 1.0
 
 
+def play_instants(events: DataFrame) -> DataFrame:
+    """Each instant ``at`` which a user played, in slices of time. One with events for several teams has no team."""
+    at, one_team, other_team = F.unix_micros("event_time"), F.min(F.xxhash64("team")), F.max(F.xxhash64("team"))
+    instants = events.groupBy("user_name", at.alias("at")).agg(
+        F.count_distinct("event_id").alias("events"), F.when(one_team == other_team, one_team).alias("team")
+    )
+    return sliced_like(instants, "at", events.select(at))
+
+
 def play_features(events: DataFrame) -> DataFrame:
     """One row per user: their number of distinct ``events``, and ``FEATURES``. Names are only compared for equality.
 
-    Pauses are measured within clock hours, so no task has to order all of a robot's events. An instant with events
-    for several teams has a null team.
+    Pauses and changes of team are measured within clock hours.
     """
-    one_team, other_team = F.min(F.xxhash64("team")), F.max(F.xxhash64("team"))
-    instants = events.groupBy("user_name", "event_time").agg(
-        F.count_distinct("event_id").alias("events"), F.when(one_team == other_team, one_team).alias("team")
-    )
-    hour = Window.partitionBy("user_name", "window_start").orderBy("event_time")
-    gap = (F.unix_micros("event_time") - F.unix_micros(F.lag("event_time").over(hour))) / micros(SECOND)
-    steps = instants.select("*", window_start("event_time", HOUR)).withColumns(
-        {"pause": F.when(gap < SESSION_GAP / SECOND, F.log1p(gap)), "hopped": F.col("team") != F.lag("team").over(hour)}
+    instants = play_instants(events).select("*", window_start(F.timestamp_micros("at"), HOUR))
+    steps = with_previous(instants, ["user_name", "window_start"], "at", F.struct("at", "team"))
+    gap = (F.col("at") - F.col("previous.at")) / micros(SECOND)
+    steps = steps.withColumns(
+        {"pause": F.when(gap < SESSION_GAP / SECOND, F.log1p(gap)), "hopped": F.col("team") != F.col("previous.team")}
     )
     pauses = F.count("pause")
     freedom = F.greatest(pauses - 1, F.lit(0))

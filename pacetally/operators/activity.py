@@ -5,11 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacetally.functions.numbers import floor_quotient, sum_if
+from pacetally.functions.numbers import sum_if
 from pacetally.functions.times import MINUTE, micros, utc_date
+from pacetally.operators.skew import sliced_like
 
 WEEK_DAYS = 7
-SPANS_PER_SLICE = 10
 
 
 def active_days(events: DataFrame) -> DataFrame:
@@ -61,28 +61,37 @@ def retention(events: DataFrame) -> DataFrame:
     return counts.select("cohort_date", "day_offset", "cohort_size", "active_users", share.alias("retention"))
 
 
+def rate_changes(events: DataFrame, span: timedelta) -> DataFrame:
+    """``(user_name, at, change, slice)``: how a span's count changes as its start moves along a user's timeline.
+
+    The clicks of an instant enter the span that just reaches them, and leave after the one that starts with them.
+    """
+    at = F.unix_micros("event_time")
+    moments = F.array(at - micros(span) + 1, at)
+    instants = events.groupBy("user_name", "event_time").agg(F.count_distinct("event_id").alias("clicks"))
+    changes = instants.select("user_name", "clicks", F.posexplode(moments).alias("leaves", "at"))
+    changes = changes.select("user_name", "at", (F.col("clicks") * (1 - 2 * F.col("leaves"))).alias("change"))
+    return sliced_like(changes, "at", events.select(F.explode(moments)))
+
+
 def peak_rates(events: DataFrame, span: timedelta = MINUTE) -> DataFrame:
     """Each user's busiest ``span``, wherever it starts, counting every ``event_id`` once.
 
-    A timeline is cut into slices of ten spans, each of which also sees the first span of the next. A span's count is
-    the difference of two running counts, because Spark would add up a sliding frame afresh for every row.
+    The count is the running sum of the ``rate_changes``. Each slice finds its own peak, relative to the count at which
+    it opens, so a robot's burst is shared among tasks however short it is.
     """
-    length = micros(span)
-    at, clicks = F.col("at"), F.col("clicks")
-    instants = events.groupBy("user_name", F.unix_micros("event_time").alias("at")).agg(
-        F.count_distinct("event_id").alias("clicks")
-    )
-    own_slice = floor_quotient(at, SPANS_PER_SLICE * length)
-    seen_from = F.sequence(floor_quotient(at - length + 1, SPANS_PER_SLICE * length), own_slice)
-    timeline = Window.partitionBy("user_name", "slice").orderBy(at)
-    until_end = F.sum(clicks).over(timeline.rangeBetween(Window.unboundedPreceding, length - 1))
-    spans = (
-        instants.withColumn("slice", F.explode(seen_from))
-        .withColumn("rate", until_end - F.sum(clicks).over(timeline) + clicks)
-        .where(F.col("slice") == own_slice)
+    change, leaves = F.col("change"), F.col("change") < 0
+    in_slice = Window.partitionBy("user_name", "slice").orderBy("at", leaves).rowsBetween(Window.unboundedPreceding, 0)
+    spans = rate_changes(events, span).withColumn("rate", F.sum(change).over(in_slice) - change)
+    slices = spans.groupBy("user_name", "slice").agg(
+        F.sum(change).alias("net"),
+        sum_if(~leaves, change).alias("events"),
+        F.max(F.when(leaves, F.struct("rate", (-F.col("at")).alias("earliness")))).alias("peak"),
     )
-    return spans.groupBy("user_name").agg(
-        F.sum(clicks).alias("events"),
+    opening = F.sum("net").over(Window.partitionBy("user_name").orderBy("slice")) - F.col("net")
+    peaks = slices.select("user_name", "events", (opening + F.col("peak.rate")).alias("rate"), "peak.earliness")
+    return peaks.groupBy("user_name").agg(
+        F.sum("events").alias("events"),
         F.max("rate").alias("peak_events"),
-        F.timestamp_micros(F.min_by(at, F.struct(-F.col("rate"), at))).alias("peak_start"),
+        F.timestamp_micros(-F.max(F.struct("rate", "earliness"))["earliness"]).alias("peak_start"),
     )

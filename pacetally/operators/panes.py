@@ -9,6 +9,7 @@ the same panes as they would. That is how a stream continues from one batch to t
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +17,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacetally.functions.numbers import floor_quotient
+from pacetally.functions.numbers import floor_to, quotient
 from pacetally.functions.times import HOUR, MINUTE, micros, shifted, window_start
 from pacetally.operators.lateness import ALLOWED_LATENESS, is_expired
-from pacetally.session import cores
+from pacetally.operators.ranking import top_per_group
+from pacetally.session import parallel_tasks
+from pacetally.sources.scratch import cut_lineage
 
 USER_UPDATE_DELAY = 10 * MINUTE
-# A user with more events than this in one batch has their timeline cut into blocks of so many delays.
+# A key with more events than this in one batch is spread over tasks.
 BUSY_EVENTS = 100_000
-DELAYS_PER_BLOCK = 24
+# How many of a busy key's events per delay reach one task. Spark cuts lists of up to 1000 before it shuffles.
+LOOK_AHEAD = 1000
 
 
 @dataclass(frozen=True)
@@ -50,13 +54,28 @@ class PaneRules:
 def gather_panes(events: DataFrame, keys: Sequence[str], delay: Column) -> DataFrame:
     """Reduce ``(*keys, received_at, score)`` to one such row per pane: when it opened and what it gathered.
 
-    ``delay`` is positive and in microseconds; events with different delays never share a pane. Events of one instant
-    combine before the shuffle, so a key has at most one row per tick of the clock however busy it is, and a task
-    holds one Arrow batch at a time.
+    ``delay`` is positive, in microseconds, and follows from the keys, which aren't null.
     """
     names = [*keys, "delay"]
-    instants = events.groupBy(*keys, delay.cast("bigint").alias("delay"), F.unix_micros("received_at").alias("at"))
-    ordered = instants.agg(F.sum("score").alias("score")).repartition(*names).sortWithinPartitions(*names, "at")
+    at = F.unix_micros("received_at").alias("at")
+    events = events.select(*keys, delay.cast("bigint").alias("delay"), at, F.col("score").cast("bigint"))
+    sizes = events.groupBy(*names).agg(F.count("*").alias("events"), F.min("at").alias("opened"))
+    # Whichever key has more than one task's share of the events is among this many of the busiest.
+    busiest = sizes.where(F.col("events") > BUSY_EVENTS).orderBy(F.desc("events"))
+    busiest = busiest.limit(parallel_tasks(events.sparkSession)).drop("events").toArrow()
+    if len(busiest):
+        busy = events.sparkSession.createDataFrame(busiest)
+        calm = events.join(F.broadcast(busy), names, "left_anti")
+        panes = _panes_by_scan(calm, names).union(_panes_by_join(events, busy, names))
+    else:
+        panes = _panes_by_scan(events, names)
+    return panes.select(*keys, F.timestamp_micros("at").alias("received_at"), "score")
+
+
+def _panes_by_scan(events: DataFrame, names: list[str]) -> DataFrame:
+    """Follow each key's events in order. Those of one instant combine first, and a task holds one batch at a time."""
+    instants = events.groupBy(*names, "at").agg(F.sum("score").alias("score"))
+    ordered = instants.repartition(*names).sortWithinPartitions(*names, "at")
 
     def reduce_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
         at, delays = batch["at"].to_numpy(), batch["delay"].to_numpy()
@@ -84,61 +103,54 @@ def gather_panes(events: DataFrame, keys: Sequence[str], delay: Column) -> DataF
             yield panes[:-1]
         yield from unfinished
 
-    panes = ordered.mapInArrow(reduce_partition, ordered.schema)
-    return panes.select(*keys, F.timestamp_micros("at").alias("received_at"), "score")
+    return ordered.mapInArrow(reduce_partition, ordered.schema)
 
 
-def gather_user_panes(events: DataFrame, delay: timedelta) -> DataFrame:
-    """``gather_panes`` per user. No window bounds a user's timeline, so those of the busiest are split over tasks.
+def _panes_by_join(events: DataFrame, busy: DataFrame, names: list[str]) -> DataFrame:
+    """The panes of the ``busy`` keys: find their openings, then let every event look up its own and be summed."""
+    at, opened, delay = F.col("at"), F.col("opened"), F.col("delay")
+    periods = F.explode(F.array(floor_to(opened, delay), floor_to(opened, delay) + delay))
+    openings = _openings(events, busy, names).withColumn("period", periods)
+    events = events.join(F.broadcast(busy), names, "left_semi").withColumn("period", floor_to(at, delay))
+    covered = events.join(openings, [*names, "period"]).where((opened <= at) & (at < opened + delay))
+    return covered.groupBy(*names, opened).agg(F.sum("score"))
 
-    All that a block of a timeline needs from the blocks before is when the last pane opened there. An event without
-    points at that instant tells it so, and the two parts of a pane that straddles blocks are added up afterwards.
-    """
-    events, length = events.select("user_name", "received_at", "score"), micros(delay)
-    # Whoever has more than one core's share of the events is among this many of the busiest.
-    busiest = events.groupBy("user_name").count().where(F.col("count") > BUSY_EVENTS).orderBy(F.desc("count"))
-    busy_users = [row.user_name for row in busiest.take(cores(events.sparkSession))]
-    if not busy_users:
-        return gather_panes(events, ["user_name"], F.lit(length))
-
-    is_busy = F.col("user_name").isin(busy_users)
-    block = floor_quotient(F.unix_micros("received_at"), DELAYS_PER_BLOCK * length)
-    events = events.withColumn("block", F.when(is_busy, block).otherwise(0))
-    handovers = _last_openings(events.where(is_busy), length).withColumns({"score": F.lit(0), "block": block + 1})
-    parts = gather_panes(events.unionByName(handovers), ["user_name", "block"], F.lit(length))
-    return parts.groupBy("user_name", "received_at").agg(F.sum("score").alias("score"))
-
-
-def _last_openings(events: DataFrame, delay: int) -> DataFrame:
-    """``(user_name, received_at)`` of the last pane that opens in each ``block``.
-
-    A block's first pane opens within one delay of its first event. Each block follows all those possible starts to
-    their last opening, in parallel with the others. Then one pass over these routes, not the events, links them up.
+
+def leading_events(events: DataFrame, frontier: DataFrame, names: list[str]) -> DataFrame:
+    """For each key of ``frontier``, the first ``LOOK_AHEAD`` events in each ``step`` of one delay from ``opened``."""
+    ahead = events.drop("score").join(F.broadcast(frontier), names).where(F.col("at") >= F.col("opened"))
+    steps = ahead.withColumn("step", quotient(F.col("at") - F.col("opened"), F.col("delay")))
+    return top_per_group(steps, [*names, "step"], ["at"], LOOK_AHEAD)
+
+
+def _openings(events: DataFrame, frontier: DataFrame, names: list[str]) -> DataFrame:
+    """``(*names, opened)`` of all panes from those in ``frontier`` on, which has one row for each busy key at most.
+
+    Where events are dense, panes open almost exactly one delay apart, so the ``leading_events`` are enough to follow
+    them. Where the openings have drifted beyond those, the key is stalled, and the next pass counts its steps anew
+    from the last opening found. Each pass finds at least one opening of every key, and as a rule hundreds.
     """
 
-    def find_routes(block: pa.Table) -> pa.Table:
-        at = np.sort(block["at"].to_numpy())
-        successor = np.searchsorted(at, at + delay)
-        last = np.arange(min(successor[0] + 1, at.size))
-        while (goes_on := successor[last] < at.size).any():
-            last = np.where(goes_on, successor[last], last)
-        # Of neighbouring starts that lead to the same opening, the latest stands for all.
-        starts = np.flatnonzero(np.append(np.diff(last) != 0, True))
-        return pa.table({"user_name": block["user_name"][: starts.size], "start": at[starts], "at": at[last[starts]]})
-
-    def follow_routes(routes: pa.Table) -> pa.Table:
-        routes = routes.sort_by("start")
-        starts, ends = routes["start"].to_numpy(), routes["at"].to_numpy()
-        taken = [0]
-        while (route := np.searchsorted(starts, ends[taken[-1]] + delay)) < starts.size:
-            taken.append(route)
-        return routes.take(taken)
-
-    schema = "user_name string, start bigint, at bigint"
-    instants = events.select("user_name", "block", F.unix_micros("received_at").alias("at")).distinct()
-    routes = instants.groupBy("user_name", "block").applyInArrow(find_routes, schema)
-    taken = routes.groupBy("user_name").applyInArrow(follow_routes, schema)
-    return taken.select("user_name", F.timestamp_micros("at").alias("received_at"))
+    def follow(leaders: pa.Table) -> pa.Table:
+        leaders = leaders.sort_by([("step", "ascending"), ("place", "ascending")])
+        at, steps, places, delays = (leaders[name].to_numpy() for name in ("at", "step", "place", "delay"))
+        chain = [0]
+        while True:
+            due = at[chain[-1]] + delays[0]
+            following = int(np.searchsorted(at, due))
+            stalled = places[following - 1] == LOOK_AHEAD and steps[following - 1] == (due - at[0]) // delays[0]
+            if stalled or following == len(at):
+                break
+            chain.append(following)
+        openings = leaders.select(names).take(chain).append_column("opened", pa.array(at[chain]))
+        return openings.append_column("stalled", pa.array([False] * (len(chain) - 1) + [bool(stalled)]))
+
+    schema, found = frontier.select(*names, "opened", F.lit(None).cast("boolean").alias("stalled")).schema, []
+    while not frontier.isEmpty():
+        chains = cut_lineage(leading_events(events, frontier, names).groupBy(*names).applyInArrow(follow, schema))
+        found.append(chains.where("NOT stalled").drop("stalled"))
+        frontier = chains.where("stalled").drop("stalled")
+    return reduce(DataFrame.union, found)
 
 
 def team_arrivals(events: DataFrame, rules: PaneRules) -> DataFrame:
@@ -149,8 +161,9 @@ def team_arrivals(events: DataFrame, rules: PaneRules) -> DataFrame:
 
 def gather_team_panes(arrivals: DataFrame, rules: PaneRules) -> DataFrame:
     """``gather_panes`` with the early delay before a window's end and the late delay from then on."""
-    delay = F.when(F.col("received_at") < rules.end(), micros(rules.early_delay)).otherwise(micros(rules.late_delay))
-    return gather_panes(arrivals, ["window_start", "team"], delay)
+    sides = arrivals.withColumn("in_time", F.col("received_at") < rules.end())
+    delay = F.when(F.col("in_time"), micros(rules.early_delay)).otherwise(micros(rules.late_delay))
+    return gather_panes(sides, ["window_start", "team", "in_time"], delay).drop("in_time")
 
 
 def open_team_panes(panes: DataFrame, rules: PaneRules, now: Column) -> DataFrame:

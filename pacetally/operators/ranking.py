@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacetally.operators.skew import join_salted, salted, salts_in_use
+from pacetally.sources.scratch import cut_lineage
 
 BAND_BITS = 10
 
@@ -23,6 +24,19 @@ def top_per_group(
     return ranked.withColumn("place", F.col("place").cast("bigint"))
 
 
+def with_row_numbers(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Number all rows of each group, from 1 in ``place``, without sorting a group in one task. No key may be null.
+
+    One range-partitioned sort gives each task runs of consecutive rows; only the runs' lengths then meet.
+    """
+    position = {"task": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    in_order = cut_lineage(rows.orderBy(*keys, *order).withColumns(position))
+    runs = in_order.groupBy(*keys, "task").agg(F.max("position").alias("last"), F.count("*").alias("length"))
+    shift = F.sum("length").over(Window.partitionBy(*keys).orderBy("task")) - F.col("last")
+    numbered = in_order.join(runs.select(*keys, "task", shift.alias("shift")), [*keys, "task"])
+    return numbered.select(*rows.columns, (F.col("position") + F.col("shift")).alias("place"))
+
+
 def with_places(rows: DataFrame, keys: Sequence[str], score: str, name: str) -> DataFrame:
     """Rank all rows of each group, told apart by ``name``, by the integer ``score``, highest first.
 

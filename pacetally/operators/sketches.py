@@ -1,14 +1,15 @@
-"""Estimates from summaries of a fixed size, which tasks build locally and which merge without further loss."""
+"""Estimates from summaries of a fixed size, which tasks build locally. With few keys, they merge in two levels."""
 
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from pacetally.functions.numbers import sum_if
 from pacetally.functions.times import utc_date
 from pacetally.operators.activity import WEEK_DAYS
-from pacetally.operators.skew import in_long_tasks
+from pacetally.operators.skew import quantile_summaries, with_task_group
 from pacetally.operators.words import extract_words
 
 # 2^14 HyperLogLog registers: a standard error of 0.8%, in 16 KB at most and far less for a small set.
@@ -26,10 +27,16 @@ def quantiles(
     rows: DataFrame, keys: list[Column | str], value: Column, fractions: Mapping[str, float], rank_error: float
 ) -> DataFrame:
     """Per group, ``count`` and a column for each of ``fractions``: a true value within ``rank_error`` of that rank."""
-    estimates = F.percentile_approx(value, list(fractions.values()), math.ceil(5 / rank_error))
-    return in_long_tasks(rows).groupBy(*keys).agg(
-        F.count("*").alias("count"), *(estimates[position].alias(name) for position, name in enumerate(fractions))
+    summaries = quantile_summaries(rows, keys, value, math.ceil(2 / rank_error))
+    names, weight = summaries.columns[: len(keys)], F.sum("weight")
+    points = summaries.select(*names, "count", F.posexplode("points").alias("position", "value"))
+    points = points.groupBy(*names, "value").agg(
+        F.sum("count").alias("weight"), sum_if(F.col("position") == 0, "count").alias("count")
     )
+    group = Window.partitionBy(*names)
+    ranked = points.withColumn("rank", weight.over(group.orderBy("value")) / weight.over(group))
+    estimates = (F.min(F.when(F.col("rank") >= at, F.col("value"))).alias(name) for name, at in fractions.items())
+    return ranked.groupBy(*names).agg(F.sum("count").alias("count"), *estimates)
 
 
 def daily_user_sketches(events: DataFrame) -> DataFrame:
@@ -59,9 +66,12 @@ def frequent_words(texts: DataFrame, min_share: float = 0.001) -> DataFrame:
     ``estimated_occurrences`` is off by at most a quarter of ``min_share`` times the number of words.
     """
     tracked = math.ceil(4 * FREQUENT_ITEMS_ERROR / min_share)
-    candidates = F.call_function("approx_top_k", F.col("word"), F.lit(math.ceil(2 / min_share)), F.lit(tracked))
-    words = extract_words(in_long_tasks(texts), "text")
-    summary = words.agg(F.count("*").alias("words"), candidates.alias("candidates"))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("word"), F.lit(tracked)).alias("sketch")
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
+    candidates = F.call_function("approx_top_k_estimate", merged, F.lit(math.ceil(2 / min_share)))
+    parts = _words_by_task_group(texts).agg(F.count("*").alias("words"), sketch)
+    # Without a key, tasks that have no rows would hand on empty sketches, which Spark 4.1 fails to combine.
+    summary = parts.groupBy(F.lit(True)).agg(F.sum("words").alias("words"), candidates.alias("candidates"))
     return (
         summary.select("words", F.inline("candidates"))
         .where(F.col("count") >= 0.75 * min_share * F.col("words"))
@@ -71,8 +81,10 @@ def frequent_words(texts: DataFrame, min_share: float = 0.001) -> DataFrame:
 
 def vocabulary_sizes(texts: DataFrame, *keys: str) -> DataFrame:
     """Per group, the exact number of words in the column ``text`` and an estimate of how many are distinct."""
-    return (
-        extract_words(in_long_tasks(texts), "text")
-        .groupBy(*keys)
-        .agg(F.count("*").alias("total_words"), F.hll_sketch_estimate(distinct_sketch("word")).alias("distinct_words"))
-    )
+    parts = _words_by_task_group(texts, *keys).agg(F.count("*").alias("words"), distinct_sketch("word").alias("sketch"))
+    distinct = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return parts.groupBy(*keys).agg(F.sum("words").alias("total_words"), distinct.alias("distinct_words"))
+
+
+def _words_by_task_group(texts: DataFrame, *keys: str) -> GroupedData:
+    return extract_words(with_task_group(texts), "text").groupBy(*keys, "task_group")

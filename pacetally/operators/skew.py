@@ -1,20 +1,20 @@
 """Building blocks for keeping a hot key, one that holds a large share of all rows, out of any single task."""
 
-import math
 from collections import Counter
 from collections.abc import Iterable, Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacetally.functions.fields import computed_once
-from pacetally.session import cores
+from pacetally.session import cores, parallel_tasks
 
 SALTS = 64
 SLICES_PER_CORE = 8
 MAX_SLICES = 8192
 EXPANSION_STEP = 65536
+TASK_GROUPS = 256
 
 
 def salted(rows: DataFrame, *spread_by: str) -> DataFrame:
@@ -55,7 +55,7 @@ def numbered_copies(rows: DataFrame, count: Column, name: str) -> DataFrame:
     """
     starts = rows.withColumn(name, F.explode(F.sequence(F.lit(1).cast("bigint"), count, F.lit(EXPANSION_STEP))))
     numbers = F.sequence(F.col(name), F.least(F.col(name) + EXPANSION_STEP - 1, count))
-    return starts.repartition(cores(rows.sparkSession)).withColumn(name, F.explode(numbers))
+    return starts.repartition(parallel_tasks(rows.sparkSession)).withColumn(name, F.explode(numbers))
 
 
 def in_slices(rows: DataFrame, time: str, row_id: str) -> DataFrame:
@@ -67,8 +67,7 @@ def in_slices(rows: DataFrame, time: str, row_id: str) -> DataFrame:
     An instant that alone fills a slice is cut further by the integer ``row_id``, and its equal rows are collapsed.
     So each row stands for as many rows as the new column ``copies`` says.
     """
-    count = min(cores(rows.sparkSession) * SLICES_PER_CORE, MAX_SLICES)
-    instant = F.unix_micros(time)
+    count, instant = _slice_count(rows), F.unix_micros(time)
     cuts = Counter(_quantiles(rows, instant, count))
     crowded = [cut for cut, repeats in cuts.items() if repeats > 1]
     if not crowded:
@@ -81,27 +80,58 @@ def in_slices(rows: DataFrame, time: str, row_id: str) -> DataFrame:
     return sliced.withColumn("slice", F.col("slice") * (count + 1) + F.col("part")).drop("part")
 
 
+def sliced_like(rows: DataFrame, value: str, spread: DataFrame) -> DataFrame:
+    """``in_slices`` for rows of which a key has few for any one integer ``value``.
+
+    The cuts are quantiles of the only column of ``spread``, which is distributed like ``value`` but is cheaper to get.
+    """
+    return _bucketed(rows, "slice", F.col(value), _quantiles(spread, spread[0], _slice_count(rows)))
+
+
+def with_previous(rows: DataFrame, keys: Sequence[str], order: str, value: Column) -> DataFrame:
+    """Add ``previous``: the ``value``, never null, of the row before in ``order``, which is unique within ``keys``.
+
+    The rows have a ``slice``. Only the first and last of each slice meet the key's other slices.
+    """
+    within, across = (Window.partitionBy(*keys, *more).orderBy(order) for more in (["slice"], []))
+    marked = rows.withColumns({"previous": F.lag(value).over(within), "is_last": F.lead(order).over(within).isNull()})
+    is_first = F.col("previous").isNull()
+    ends = marked.where(is_first | F.col("is_last")).withColumn("handed_over", F.lag(value).over(across))
+    firsts = ends.where(is_first).withColumn("previous", F.col("handed_over")).drop("handed_over")
+    return marked.where(~is_first).union(firsts).drop("is_last")
+
+
 def in_quantile_buckets(rows: DataFrame, name: str, value: Column, parts: int) -> DataFrame:
     """Add the column ``name``, which numbers ``parts`` ranges of an integer that hold about equally many rows."""
     return _bucketed(rows, name, value, _quantiles(rows, value, parts))
 
 
-def in_long_tasks(rows: DataFrame) -> DataFrame:
-    """Ahead of a sketch with few groups: every task sends each group one, so tasks must follow cores, not data."""
-    return rows.coalesce(2 * cores(rows.sparkSession))
+def with_task_group(rows: DataFrame) -> DataFrame:
+    """Add ``task_group``, by which sketches are merged first, so that no one task receives those of all the others."""
+    return rows.withColumn("task_group", F.pmod(F.spark_partition_id(), F.lit(TASK_GROUPS)))
+
+
+def quantile_summaries(rows: DataFrame, keys: Sequence[Column | str], value: Column, points: int) -> DataFrame:
+    """``(*keys, count, points)`` per task group: true values at evenly spaced ranks, which stand for ``count`` rows.
+
+    Taken together, the weighted points give any value's rank to within ``1 / points`` of a key's rows.
+    """
+    fractions = _array_literal((np.arange(points) + 0.5) / points, "double")
+    summary = (F.count("*").alias("count"), F.percentile_approx(value, fractions, 2 * points).alias("points"))
+    return with_task_group(rows.where(value.isNotNull())).groupBy(*keys, "task_group").agg(*summary).drop("task_group")
+
+
+def _slice_count(rows: DataFrame) -> int:
+    return min(max(cores(rows.sparkSession) * SLICES_PER_CORE, parallel_tasks(rows.sparkSession)), MAX_SLICES)
 
 
 def _quantiles(rows: DataFrame, value: Column, parts: int) -> list[int]:
-    """Approximate cuts between ``parts`` equal shares. The tasks' sketches are merged in two levels."""
-    group = F.pmod(F.spark_partition_id(), F.lit(math.isqrt(cores(rows.sparkSession))))
-    values = in_long_tasks(rows).select(group.alias("group"), value.alias("value"))
+    """Approximate cuts between ``parts`` equal shares, from at most ``TASK_GROUPS`` summaries."""
     points = max(2 * parts, 50)
-    fractions = _array_literal((np.arange(points) + 0.5) / points, "double")
-    summaries = values.groupBy("group").agg(F.count("value"), F.percentile_approx("value", fractions, 2 * points))
-    weighted = [(point, count) for _, count, summary in summaries.collect() for point in summary or []]
-    if not weighted:
+    summaries = quantile_summaries(rows, [], value, points).toArrow()
+    if not len(summaries):
         return []
-    samples, weights = zip(*weighted, strict=True)
+    samples, weights = summaries["points"].combine_chunks().flatten(), np.repeat(summaries["count"].to_numpy(), points)
     return np.quantile(samples, np.arange(1, parts) / parts, weights=weights, method="inverted_cdf").tolist()
 
 

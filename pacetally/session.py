@@ -28,6 +28,11 @@ def cores(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(executors) * int(spark.conf.get("spark.executor.cores", "1")))
 
 
+def parallel_tasks(spark: SparkSession) -> int:
+    """How many tasks to divide work among. The session's shuffle partitions count too, as a cluster may yet grow."""
+    return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Settings) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the earlier values back."""

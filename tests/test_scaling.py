@@ -5,10 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from pacetally.functions.times import MINUTE
+from pacetally.models import robots
+from pacetally.operators import activity, panes, skew
 from pacetally.operators.skew import EXPANSION_STEP, SALTS, in_slices, numbered_copies, salted
-from pacetally.plans import engagement, members, scores, words
+from pacetally.plans import engagement, estimates, members, scores, words
 from pacetally.session import configured
 from pacetally.sources.scratch import cut_lineage
+from tests.support import assert_rows, tuples
 
 
 def plan_of(rows):
@@ -30,6 +34,53 @@ def test_slices_are_even_and_in_order_however_the_times_crowd(spark, seconds):
     assert largest_share(sliced, "slice") < 0.1
 
 
+@pytest.fixture
+def burst(spark):
+    """Events a few microseconds apart. One user, who plays for one team, has a third of them."""
+    return spark.range(90_000).selectExpr(
+        "id AS event_id",
+        "if(id % 3 = 0, 'robot', 'user' || id % 50) AS user_name",
+        "if(id % 3 = 0, 'hot', 'team' || id % 70) AS team",
+        "1 AS score",
+        "timestamp_micros(if(id % 3 = 0, id * 7, id * 30011)) AS event_time",
+        "timestamp_micros(id * 10007) AS received_at",
+    )
+
+
+def test_a_hot_team_sends_few_events_to_one_task_and_gets_the_same_panes(spark, burst, monkeypatch):
+    rules, passes, leading_events = panes.PaneRules(), [], panes.leading_events
+
+    def recorded(*arguments):
+        passes.append(leading_events(*arguments))
+        return passes[-1]
+
+    expected = tuples(panes.gather_team_panes(panes.team_arrivals(burst, rules), rules))
+    monkeypatch.setattr(panes, "BUSY_EVENTS", 10_000)
+    monkeypatch.setattr(panes, "leading_events", recorded)
+    assert_rows(panes.gather_team_panes(panes.team_arrivals(burst, rules), rules), expected)
+    (leaders,) = passes
+    assert leaders.count() < 3100
+    assert re.search(r"WindowGroupLimit .* Partial", plan_of(leaders))
+
+
+def test_a_burst_of_clicks_is_spread_over_slices_without_changing_results(burst, monkeypatch):
+    for rows in (activity.rate_changes(burst, MINUTE), robots.play_instants(burst)):
+        assert largest_share(rows.where("user_name = 'robot'"), "slice") < 0.2
+    rates, features = tuples(activity.peak_rates(burst)), tuples(robots.play_features(burst))
+    monkeypatch.setattr(skew, "MAX_SLICES", 1)
+    assert_rows(activity.peak_rates(burst), rates)
+    assert_rows(robots.play_features(burst), features)
+
+
+@pytest.mark.parametrize(
+    "query", [estimates.approx_delay_quantiles, estimates.approx_frequent_words, estimates.approx_vocabulary_size]
+)
+def test_sketches_keep_the_tasks_of_their_scan(spark, small_dir, query):
+    plan = plan_of(query(spark, small_dir))
+    assert "Coalesce" not in plan
+    assert re.search(r"hashpartitioning\(.*task_group", plan)
+
+
 def test_a_large_group_of_copies_becomes_one_row(spark):
     rows = spark.range(9000).selectExpr("if(id % 3 = 0, 0, id) AS id").withColumn("time", F.timestamp_seconds("id"))
     assert [row.copies for row in in_slices(rows, "time", "id").where("id = 0").collect()] == [3000]

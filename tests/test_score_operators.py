@@ -4,14 +4,16 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
-from pacetally.functions.times import MINUTE
+from pacetally.functions.times import MINUTE, micros
 from pacetally.operators import panes
 from pacetally.operators.activity import peak_rates
-from pacetally.operators.ranking import with_places
+from pacetally.operators.ranking import with_places, with_row_numbers
 from pacetally.operators.sessions import find_sessions, mean_durations, peak_concurrency
 from pacetally.operators.spam import clean_team_scores, find_spammers, flag_events
 from pacetally.operators.thresholds import threshold_crossings
+from pacetally.session import configured
 from tests.support import assert_rows, at, frame, numbered
 
 
@@ -59,6 +61,17 @@ def test_the_busiest_minute_may_cross_a_slice(spark):
     assert_rows(peak_rates(frame(spark, events + events[:2])), [("ada", 6, 3, at(9.5))])
 
 
+def test_peak_rates_agree_with_counting_every_span(spark):
+    draw = random.Random(5)
+    moments = {user: draw.choices(range(0, 600_000_000, step), k=300) for user, step in (("a", 1), ("b", 20_000_000))}
+    expected = []
+    for user, times in moments.items():
+        peak, earliness = max((sum(start <= time < start + 60_000_000 for time in times), -start) for start in times)
+        expected.append((user, 300, peak, at(microseconds=-earliness)))
+    plays = [(user, "red", 1, at(microseconds=time)) for user, times in moments.items() for time in times]
+    assert_rows(peak_rates(frame(spark, numbered(plays))), expected)
+
+
 def test_passing_several_multiples_alerts_once_and_teams_count_apart(spark):
     scores = [("red", 99), ("blue", 70), ("red", 1), ("red", 0), ("blue", 80), ("red", 100), ("red", 201), ("blue", 50)]
     events = frame(spark, numbered(("ada", team, score, at(step)) for step, (team, score) in enumerate(scores)))
@@ -97,11 +110,43 @@ def test_the_panes_of_one_window(spark, received, fired):
     assert_rows(firings, [(at(0), "red", at(minute), timing, total) for minute, timing, total in fired])
 
 
-@pytest.mark.parametrize("delays_per_block", [1, 4])
-def test_splitting_a_busy_timeline_changes_no_pane(spark, monkeypatch, delays_per_block):
+def team_firings(spark, received, rules):
+    events = frame(spark, numbered(("ada", team, score, at(1), at(minute)) for team, minute, score in received))
+    gathered = panes.gather_team_panes(panes.team_arrivals(events, rules), rules)
+    return panes.team_firings(gathered, rules).drop("window_start")
+
+
+def test_a_late_event_never_joins_an_on_time_pane_of_the_same_delay(spark):
+    firings = team_firings(spark, [("red", 59, 7), ("red", 61, 100)], panes.PaneRules(late_delay=5 * MINUTE))
+    assert_rows(firings, [("red", at(60), "ON_TIME", 7), ("red", at(66), "LATE", 107)])
+
+
+@pytest.mark.parametrize("busy_events", [25, 1000])
+@pytest.mark.parametrize("early", [3, 10, 17])
+def test_team_panes_agree_with_following_the_clock(spark, monkeypatch, early, busy_events):
+    monkeypatch.setattr(panes, "BUSY_EVENTS", busy_events)
+    draw = random.Random(early)
+    received = [(draw.choice("aaaaaabbc"), draw.randrange(200), draw.randint(1, 9)) for _ in range(150)]
+    expected = []
+    for team in "abc":
+        total, due = 0, None
+        for minute in range(181):
+            if minute == 60:
+                expected += [(team, at(60), "ON_TIME", total)] * (total > 0)
+                due = None
+            elif due is not None and minute in (due, 180):
+                expected.append((team, at(minute), "EARLY" if minute < 60 else "LATE", total))
+                due = None
+            if points := sum(score for name, when, score in received if (name, when) == (team, minute)):
+                total, due = total + points, due or minute + (early if minute < 60 else 10)
+    assert_rows(team_firings(spark, received, panes.PaneRules(early_delay=early * MINUTE)), expected)
+
+
+@pytest.mark.parametrize("look_ahead", [12, 1000])
+def test_splitting_a_busy_timeline_changes_no_pane(spark, monkeypatch, look_ahead):
     monkeypatch.setattr(panes, "BUSY_EVENTS", 50)
-    monkeypatch.setattr(panes, "DELAYS_PER_BLOCK", delays_per_block)
-    draw = random.Random(delays_per_block)
+    monkeypatch.setattr(panes, "LOOK_AHEAD", look_ahead)
+    draw = random.Random(look_ahead)
     seconds = {
         "steady": range(0, 3600, 4),
         "dense": draw.choices(range(3600), k=1500),
@@ -117,7 +162,15 @@ def test_splitting_a_busy_timeline_changes_no_pane(spark, monkeypatch, delays_pe
                 due = second + 60
             expected[-1][2] += second
     plays = [(user, "red", second, at(seconds=second)) for user, moments in seconds.items() for second in moments]
-    assert_rows(panes.gather_user_panes(frame(spark, numbered(plays)), MINUTE), map(tuple, expected))
+    gathered = panes.gather_panes(frame(spark, numbered(plays)), ["user_name"], F.lit(micros(MINUTE)))
+    assert_rows(gathered, map(tuple, expected))
+
+
+def test_rows_are_numbered_across_tasks(spark):
+    rows = spark.range(900).selectExpr("if(id < 800, 'large', 'small') AS key", "id")
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        found = with_row_numbers(rows, ["key"], [F.desc("id")])
+    assert_rows(found, [("large", n, 800 - n) if n < 800 else ("small", n, 900 - n) for n in range(900)])
 
 
 def test_places_over_scores_of_every_magnitude(spark):
