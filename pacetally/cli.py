@@ -15,8 +15,8 @@ from pacetally.operators.csv_rows import CALORIE_NEEDS, CODED_VALUES, FITNESS, S
 from pacetally.plans.catalog import named_queries
 from pacetally.session import build_session
 from pacetally.sources.text_files import many_files
-from pacetally.streaming import alerts, events, fitness, game_stats, leaderboard, messages, text, totals
-from pacetally.streaming.runner import POLL_INTERVAL, StreamRunner
+from pacetally.streaming import alerts, events, fitness, game_stats, heartbeats, leaderboard, messages, text, totals
+from pacetally.streaming.runner import CLOCK_SLACK, POLL_INTERVAL, StreamRunner
 
 LAYOUTS = {"fitness": FITNESS, "calorie-needs": CALORIE_NEEDS, "sleep-needs": SLEEP_NEEDS, "coded-values": CODED_VALUES}
 
@@ -46,6 +46,7 @@ BATCH_JOBS: dict[str, Callable] = {
     "merge-coded-values": merges.merge_coded_values,
     "merge-game-logs": merges.merge_game_logs,
     "restate-team-scores": merges.restate_team_scores,
+    "heartbeat": heartbeats.keep_clock_running,
     "query": run_query,
 }
 STREAMING_JOBS: dict[str, Callable] = {
@@ -111,11 +112,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_argument(command, parameter)
         if name in STREAMING_JOBS:
-            command.add_argument("--checkpoint", required=True, help="shared folder from which the job resumes")
-            command.add_argument("--drain", action="store_true", help="stop once the present input is done")
-            command.add_argument("--poll", type=seconds, default=POLL_INTERVAL, metavar="SECONDS")
-            command.add_argument("--max-batch-bytes", type=int)
-            command.add_argument("--topic-format", default="parquet")
+            _add_stream_arguments(command)
     queries = (f"  {name}\n      {_summary(query)}" for name, query in named_queries().items())
     commands.choices["query"].epilog = "\n".join(["queries:", *queries])
     return parser
@@ -134,6 +131,17 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(flag, default=parameter.default, help="default: %(default)s", **kind)
 
 
+def _add_stream_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--checkpoint", required=True, help="shared folder from which the job resumes")
+    ending = command.add_mutually_exclusive_group()
+    ending.add_argument("--poll", type=seconds, default=POLL_INTERVAL, metavar="SECONDS")
+    ending.add_argument("--drain", action="store_true", help="stop once the present input is done; can be resumed")
+    ending.add_argument("--end-of-input", action="store_true", help="also write all that is still open, and end")
+    slack = "how far rows may be out of the order of the topic's clock; default: %(default)s"
+    command.add_argument("--clock-slack", default=CLOCK_SLACK, help=slack, **_ARGUMENT_KINDS[timedelta])
+    command.add_argument("--topic-format", default="parquet")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     name = options.pop("job")
@@ -143,8 +151,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     if name in BATCH_JOBS:
         BATCH_JOBS[name](spark, **options)
         return
-    runner_options = ("checkpoint", "drain", "poll", "max_batch_bytes", "topic_format")
+    if input_ends := options.pop("end_of_input"):
+        options["poll"] = timedelta(0)
+    runner_options = ("checkpoint", "drain", "poll", "clock_slack", "topic_format")
     runner = StreamRunner(spark, **{option: options.pop(option) for option in runner_options})
     with many_files(spark):
         STREAMING_JOBS[name](runner, **options)
-        runner.wait()
+        if input_ends:
+            runner.finish()
+        else:
+            runner.wait()

@@ -21,8 +21,9 @@ from pacetally.operators.game_log import parse_events
 from pacetally.operators.members import DAY_KEY, PROFILE, READINGS, dated, member_days
 from pacetally.operators.scores import events_and_score, total_scores
 from pacetally.sources.archive import body_lines, without_file_marks
+from pacetally.sources.blocks import list_files
 from pacetally.sources.dataset import GAME_EVENTS, holds_no_null
-from pacetally.sources.snapshots import DEFAULT_BUCKETS, SnapshotTable, hash_buckets
+from pacetally.sources.snapshots import KeyedTable, SnapshotTable
 from pacetally.sources.text_files import read_lines
 
 # A coded reading is a line of coded values whose last field is a real date.
@@ -45,11 +46,11 @@ class MemberDays:
     def __init__(self, spark: SparkSession, path: str):
         schema = f"{FITNESS.schema}, uploaded_at timestamp, file_id bigint, line_no bigint, seeded boolean"
         self._days = SnapshotTable(spark, f"{path}/days", schema, "year(record_date) * 100 + month(record_date)")
-        self.rejects = SnapshotTable(
+        self.rejects = KeyedTable(
             spark,
             f"{path}/rejects",
             "uploaded_at timestamp, file_id bigint, line_no bigint, reason string, field_no int, line string",
-            "unix_seconds(uploaded_at) div (7 * 86400)",
+            ["file_id", "line_no"],
         )
 
     def seed(self, records: DataFrame) -> None:
@@ -60,7 +61,7 @@ class MemberDays:
     def merge_uploads(self, files: DataFrame) -> None:
         """Merge ``(file_id, uploaded_at, body)``. An uploaded line replaces its member-day whole, nulls included."""
         checked = check_lines(body_lines(files.select("file_id", "uploaded_at", "body")), FITNESS)
-        self.rejects.upsert(rejected(checked, *self._PRECEDENCE), ["file_id", "line_no"])
+        self.rejects.upsert(rejected(checked, *self._PRECEDENCE).distinct())
         self._days.merge(dated(accepted(checked)).withColumn("seeded", F.lit(False)), self._latest)
 
     def read(self) -> DataFrame:
@@ -76,9 +77,9 @@ class MemberDays:
 class LatestCodedValues:
     """The current value of every ID and code, at ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str):
         schema = f"{CODED_READINGS.schema}, line_id bigint, readings bigint"
-        self._table = SnapshotTable(spark, path, schema, hash_buckets(["id", "code"], buckets))
+        self._table = KeyedTable(spark, path, schema, ["id", "code"])
 
     def merge_files(self, lines: DataFrame) -> None:
         """Merge whole files given as ``(line_id, file_name, line)``. The latest date wins, then the highest id."""
@@ -99,9 +100,9 @@ class LatestCodedValues:
 class UserTotals:
     """Every user's all-time events and score, at ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str):
         schema = "user_name string, events bigint, total_score bigint, logged_events bigint"
-        self._table = SnapshotTable(spark, path, schema, hash_buckets(["user_name"], buckets))
+        self._table = KeyedTable(spark, path, schema, ["user_name"])
 
     def seed(self, events: DataFrame) -> None:
         """Write the starting totals from stored events. Only the first call has any effect."""
@@ -164,15 +165,22 @@ def merge_fitness_uploads(spark: SparkSession, uploads: str, path: str) -> None:
     MemberDays(spark, path).merge_uploads(spark.read.parquet(uploads))
 
 
-def merge_coded_values(spark: SparkSession, lines: str, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def merge_coded_values(spark: SparkSession, lines: str, path: str) -> None:
     """Merge a Parquet table of the lines of coded-value files into the stored current values."""
-    LatestCodedValues(spark, path, buckets).merge_files(spark.read.parquet(lines))
+    LatestCodedValues(spark, path).merge_files(spark.read.parquet(lines))
 
 
-def merge_game_logs(spark: SparkSession, pattern: str, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Add the game log files that haven't been added before to the stored user totals."""
-    lines = read_lines(spark, pattern).withColumnRenamed("source_file", "file_name")
-    UserTotals(spark, path, buckets).merge_files(lines)
+def merge_game_logs(spark: SparkSession, pattern: str, path: str) -> None:
+    """Add the game log files that haven't been added before to the stored user totals.
+
+    A file is known by its name without the folder, so one that was moved or copied adds nothing. If two of the
+    matching files have the same name, nothing is merged, since one of them would be lost or counted twice.
+    """
+    name = F.substring_index("source_file", "/", -1).alias("file_name")
+    if clash := list_files(spark, pattern).groupBy(name).count().where("count > 1").first():
+        raise ValueError(f"several of the files are named {clash.file_name}")
+    lines = read_lines(spark, pattern).select(name, "line")
+    UserTotals(spark, path).merge_files(lines)
 
 
 def restate_team_scores(spark: SparkSession, deliveries: str, path: str) -> None:

@@ -1,14 +1,18 @@
-"""A partitioned Parquet table that takes merges atomically.
+"""Parquet tables that take merges atomically.
 
 Plain Spark can't overwrite a table while reading it, and an overwrite that stops halfway loses rows. Here a merge
-writes the partitions it changes to a new folder and then publishes a numbered manifest that says which folder holds
-each partition. Until that single rename, readers and reruns see the previous version, whole.
+writes to a new folder and then publishes a numbered manifest that says which folders make up the table. Until that
+single rename, readers and reruns see the previous version, whole.
+
+A ``SnapshotTable`` rewrites the partitions that a merge touches, which suits keys that change a period at a time. A
+``KeyedTable`` appends only the rows that changed, which suits keys, such as users, that change in no order.
 """
 
 import dataclasses
 import json
+from abc import ABC, abstractmethod
 from collections import deque
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,95 +24,73 @@ from pacetally.sources.filesystem import OwnFolder, StoragePath
 from pacetally.sources.text_files import many_files
 
 RETAINED_VERSIONS = 100
-DEFAULT_BUCKETS = 8
+MAX_LAYERS = 32
+
+Combine = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class _Manifest:
     version: int = 0
     partitioning: str | None = None
+    # The folder of each partition, or the bytes in each folder of changed rows, oldest first.
     partitions: dict[str, str] = field(default_factory=dict)
+    layers: dict[str, int] = field(default_factory=dict)
     ledger: str | None = None
     notes: dict[str, int] = field(default_factory=dict)
 
     def folders(self) -> set[str | None]:
-        return {*self.partitions.values(), self.ledger}
-
-
-def hash_buckets(keys: Sequence[str], buckets: int) -> str:
-    """The partitioning for a table whose keys have no useful order."""
-    return f"pmod(xxhash64({', '.join(keys)}), {buckets})"
-
+        return {*self.partitions.values(), *self.layers, self.ledger}
 
-class SnapshotTable:
-    """A table at ``path`` with one writer at a time.
 
-    ``partitioning`` is a SQL expression over the key columns that gives an integer. Partitions are the unit of
-    rewriting. An existing table keeps the partitioning with which it was created. A reader has ``retained`` further
-    commits in which to finish before the files of its version may go.
-    """
+class _MergedTable(ABC):
+    """A table at ``path`` with one writer at a time. A reader has ``retained`` further commits in which to finish."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, partitioning: str = "0", retained: int = RETAINED_VERSIONS
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str, retained: int):
         self._spark = spark
         self._root = StoragePath(spark, path)
-        self._schema = StructType.fromDDL(schema)
-        self._partitioning = partitioning
+        self._schema = schema
+        self._columns = StructType.fromDDL(schema).names
         self._recent = deque([_Manifest()], maxlen=retained)
         self._written: list[OwnFolder] = []
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of the latest version, or of some of its partitions."""
-        folders = [
-            f"{self._root}/data/{folder}/rows/partition={partition}"
-            for partition, folder in self._latest().partitions.items()
-            if partitions is None or partition in partitions
-        ]
-        if not folders:
-            # Unlike a scan of no files, this is known to be empty, so Catalyst drops the joins and unions with it.
-            return self._spark.read.schema(self._schema).parquet().limit(0)
-        with many_files(self._spark):
-            return self._spark.read.schema(self._schema).parquet(*folders)
-
-    def notes(self) -> dict[str, int]:
-        """The figures that the last ``replace`` committed together with its rows."""
-        return self._latest().notes
-
-    def replace(self, rows: DataFrame, **notes: int) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(dataclasses.replace(self._latest(), partitions={}, ledger=None, notes=notes), rows)
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
-        """Store ``changes``, one row per key, in place of the rows with the same ``keys``."""
-        self._rewrite(changes, lambda stored: changes.unionByName(stored.join(changes, list(keys), "left_anti")))
-
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Let ``combine`` reduce ``changes``, together with the stored rows of their partitions, to a row per key."""
-        self._rewrite(changes, lambda stored: combine(changes.unionByName(stored)))
+    def merge(self, changes: DataFrame, combine: Combine) -> None:
+        """Let ``combine`` reduce ``changes``, together with the stored rows that they may affect, to a row per key."""
+        base = self._latest()
+        if not base.version:
+            self._commit(base, combine(changes.unionByName(self._scan([], self._schema))))
+            return
+        with cached(changes):
+            if not changes.isEmpty():
+                self._commit(base, combine(changes.unionByName(self._affected(base, changes))))
 
-    def merge_once(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge_once(self, changes: DataFrame, combine: Combine) -> None:
         """``merge`` for changes that must not be applied twice, such as additions to a sum.
 
         The extra string column ``source`` names the file or delivery that each change came from. Sources are recorded
         in the same commit as their changes, and those already on record are ignored.
         """
         base = self._latest()
-        ledgers = [f"{self._root}/data/{base.ledger}/ledger"] if base.ledger else []
-        applied = self._spark.read.schema("source string").parquet(*ledgers)
-        with cached(changes.join(applied, "source", "left_anti") if ledgers else changes) as fresh:
-            if touched := self._touched(base, fresh):
-                merged = combine(fresh.drop("source").unionByName(self.read(touched)))
+        applied = self._scan([f"{base.ledger}/ledger"] if base.ledger else [], "source string")
+        with cached(changes.join(applied, "source", "left_anti")) as fresh:
+            if not fresh.isEmpty():
+                merged = combine(fresh.drop("source").unionByName(self._affected(base, fresh)))
                 self._commit(base, merged, ledger=applied.union(fresh.select("source").distinct()))
 
-    def _rewrite(self, changes: DataFrame, merged_with: Callable[[DataFrame], DataFrame]) -> None:
-        base = self._latest()
-        if not base.partitions:
-            self._commit(base, merged_with(self.read([])))
-            return
-        with cached(changes):
-            if touched := self._touched(base, changes):
-                self._commit(base, merged_with(self.read(touched)))
+    @abstractmethod
+    def _affected(self, base: _Manifest, changes: DataFrame) -> DataFrame:
+        """The stored rows that have to be written again together with ``changes``."""
+
+    @abstractmethod
+    def _write(self, base: _Manifest, rows: DataFrame, folder: OwnFolder) -> _Manifest:
+        """Write ``rows`` and return ``base`` with the new folder in it."""
+
+    def _scan(self, folders: Iterable[str], schema: str) -> DataFrame:
+        paths = [f"{self._root}/data/{folder}" for folder in folders]
+        with many_files(self._spark):
+            rows = self._spark.read.schema(schema).parquet(*paths)
+        # Unlike a scan of no files, this is known to be empty, so Catalyst drops the joins and unions with it.
+        return rows if paths else rows.limit(0)
 
     def _manifest_file(self, version: int) -> StoragePath:
         return self._root / f"manifests/{version:012d}.json"
@@ -125,27 +107,13 @@ class SnapshotTable:
             self._recent.append(_Manifest(**json.loads(self._manifest_file(version).read_text())))
         return self._recent[-1]
 
-    def _partition(self, base: _Manifest) -> Column:
-        return F.expr(base.partitioning or self._partitioning).cast("bigint").alias("partition")
-
-    def _touched(self, base: _Manifest, changes: DataFrame) -> set[str]:
-        return {str(partition) for partition in changes.agg(F.collect_set(self._partition(base))).first()[0]}
-
     def _commit(self, base: _Manifest, rows: DataFrame, ledger: DataFrame | None = None) -> None:
         folder = OwnFolder(self._spark, f"{self._root}/data", f"v{base.version + 1}")
         self._written.append(folder)
-        partitioned = rows.select(*self._schema.names, self._partition(base)).hint("rebalance", "partition")
-        partitioned.write.partitionBy("partition").parquet(f"{folder}/rows")
+        manifest = dataclasses.replace(self._write(base, rows, folder), version=base.version + 1)
         if ledger is not None:
             ledger.hint("rebalance").write.parquet(f"{folder}/ledger")
-        written = {name.removeprefix("partition="): folder.name for name in (folder / "rows").children()}
-        manifest = _Manifest(
-            version=base.version + 1,
-            partitioning=base.partitioning or self._partitioning,
-            partitions={**base.partitions, **written},
-            ledger=base.ledger if ledger is None else folder.name,
-            notes=base.notes,
-        )
+            manifest = dataclasses.replace(manifest, ledger=folder.name)
         self._manifest_file(manifest.version).create(json.dumps(dataclasses.asdict(manifest)))
         self._recent.append(manifest)
         self._remove_superseded()
@@ -156,3 +124,100 @@ class SnapshotTable:
         for folder in [folder for folder in self._written if folder.name not in in_use]:
             folder.remove()
             self._written.remove(folder)
+
+
+class SnapshotTable(_MergedTable):
+    """A table whose partitions are the unit of rewriting.
+
+    ``partitioning`` is a SQL expression over the key columns that gives an integer. An existing table keeps the
+    partitioning with which it was created.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partitioning: str = "0", retained: int = RETAINED_VERSIONS
+    ):
+        super().__init__(spark, path, schema, retained)
+        self._partitioning = partitioning
+
+    def read(self) -> DataFrame:
+        return self._partitions(self._latest().partitions.items())
+
+    def notes(self) -> dict[str, int]:
+        """The figures that the last ``replace`` committed together with its rows."""
+        return self._latest().notes
+
+    def replace(self, rows: DataFrame, **notes: int) -> None:
+        """Make ``rows`` the whole table."""
+        self._commit(dataclasses.replace(self._latest(), partitions={}, ledger=None, notes=notes), rows)
+
+    def _affected(self, base: _Manifest, changes: DataFrame) -> DataFrame:
+        touched = set(changes.agg(F.collect_set(self._partition(base))).first()[0])
+        return self._partitions(entry for entry in base.partitions.items() if int(entry[0]) in touched)
+
+    def _write(self, base: _Manifest, rows: DataFrame, folder: OwnFolder) -> _Manifest:
+        partitioned = rows.select(*self._columns, self._partition(base)).hint("rebalance", "partition")
+        partitioned.write.partitionBy("partition").parquet(f"{folder}/rows")
+        written = {name.removeprefix("partition="): folder.name for name in (folder / "rows").children()}
+        partitioning = base.partitioning or self._partitioning
+        return dataclasses.replace(base, partitioning=partitioning, partitions=base.partitions | written)
+
+    def _partition(self, base: _Manifest) -> Column:
+        return F.expr(base.partitioning or self._partitioning).cast("bigint").alias("partition")
+
+    def _partitions(self, entries: Iterable[tuple[str, str]]) -> DataFrame:
+        return self._scan((f"{folder}/rows/partition={partition}" for partition, folder in entries), self._schema)
+
+
+class KeyedTable(_MergedTable):
+    """A table with one row for each value of ``keys``, which must not be null. A write costs what it changes.
+
+    Each write adds a layer of changed rows, and a key's current row is in the newest layer that has the key. Once
+    there are ``MAX_LAYERS``, the newest are compacted into one, down to the first layer that is larger than all of
+    them together. So a row is rewritten only about as often as the table has doubled since.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], retained: int = RETAINED_VERSIONS
+    ):
+        super().__init__(spark, path, schema, retained)
+        self._keys = list(keys)
+
+    def read(self) -> DataFrame:
+        """The current rows. The oldest layer, as a rule most of the table, isn't aggregated."""
+        layers = list(self._latest().layers)
+        newer = self._layers(layers[1:])
+        unchanged = self._layers(layers[:1]).join(newer, self._keys, "left_anti")
+        return self._current(newer).unionByName(unchanged.drop("version"))
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Store ``changes``, one row per key, in place of the rows with the same keys. The table isn't read."""
+        self._commit(self._latest(), changes)
+
+    def _latest(self) -> _Manifest:
+        manifest = super()._latest()
+        if manifest.partitions:
+            raise ValueError(f"{self._root} is a SnapshotTable; read it as one and upsert its rows at a new path")
+        return manifest
+
+    def _affected(self, base: _Manifest, changes: DataFrame) -> DataFrame:
+        return self._current(self._layers(base.layers).join(changes.select(*self._keys), self._keys, "left_semi"))
+
+    def _write(self, base: _Manifest, rows: DataFrame, folder: OwnFolder) -> _Manifest:
+        layer = rows.select(*self._columns).to(StructType.fromDDL(self._schema)).hint("rebalance")
+        layer.withColumn("version", F.lit(base.version + 1).cast("bigint")).write.parquet(f"{folder}/rows")
+        return dataclasses.replace(base, layers=base.layers | {folder.name: folder.size()})
+
+    def _commit(self, base: _Manifest, rows: DataFrame, ledger: DataFrame | None = None) -> None:
+        super()._commit(base, rows, ledger)
+        full = self._recent[-1]
+        if len(full.layers) >= MAX_LAYERS:
+            older, newest = dict(full.layers), {}
+            while len(newest) < 2 or older and next(reversed(older.values())) <= sum(newest.values()):
+                newest.update([older.popitem()])
+            super()._commit(dataclasses.replace(full, layers=older), self._current(self._layers(newest)))
+
+    def _layers(self, folders: Iterable[str]) -> DataFrame:
+        return self._scan((f"{folder}/rows" for folder in folders), f"{self._schema}, version bigint")
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self._keys).agg(F.max_by(F.struct(*self._columns), "version").alias("row")).select("row.*")

@@ -39,16 +39,15 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
         return _with_source(spark.read.text(pattern))
 
 
-def watch_lines(spark: SparkSession, pattern: str, max_batch_bytes: int | None = None) -> DataFrame:
+def watch_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """``read_lines`` as an endless stream that takes each matching file once, when it appears."""
-    return _with_source(file_stream(spark, max_batch_bytes).text(pattern))
+    return _with_source(file_stream(spark).text(pattern))
 
 
-def file_stream(spark: SparkSession, max_batch_bytes: int | None) -> DataStreamReader:
-    """A reader of new files that takes at most ``max_batch_bytes`` of them, if given, into one micro-batch."""
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes all new files into one micro-batch, so that files with overlapping clocks stay together."""
     # By default a file is ignored if it was last modified a week before the newest one, as a moved file may be.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader
+    return spark.readStream.option("maxFileAge", "36500d")
 
 
 def _with_source(text: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pacetally.operators.thresholds import THRESHOLD, threshold_crossings
 from pacetally.sources.messages import to_messages
 from pacetally.streaming.feeds import closed_sessions, event_feed, message_feed, with_closing_totals
 from pacetally.streaming.reports import ReportTable
-from pacetally.streaming.runner import Batch, StreamRunner
+from pacetally.streaming.runner import Batch, Sink, StreamRunner, Topic
 
 TEAM_ALERTS = "team string, total_score bigint, processing_time string, event_id bigint"
 WINDOW_ALERTS = f"{TEAM_ALERTS}, window_start string, window_start_utc timestamp"
@@ -21,19 +21,19 @@ IDLE_NOTICE = "team string, active_from timestamp, idle_at timestamp, events big
 
 
 def alert_on_totals(
-    runner: StreamRunner, topic: str, table_prefix: str = "leaderboard", threshold: int = THRESHOLD
+    runner: StreamRunner, topic: Topic, table_prefix: str = "leaderboard", threshold: int = THRESHOLD
 ) -> None:
     """From a topic of game messages, append to <prefix>_team_leader whenever a team's total reaches a new level.
 
     Totals never expire and no message is too late. An alert's ``event_id`` is the id of the message that caused it.
     """
-    events = message_feed(runner, topic).rows.select("team", "received_at", "event_id", "score")
+    events = message_feed(runner, topic, "team", "event_id").rows
     alerts = ReportTable(runner.spark, f"{table_prefix}_team_leader", TEAM_ALERTS)
     _alert_on_crossings(runner, with_closing_totals(events, total_scores(events, "team")), ["team"], threshold, alerts)
 
 
 def alert_on_window_totals(
-    runner: StreamRunner, topic: str, table: str, threshold: int = 100, window: timedelta = 5 * MINUTE
+    runner: StreamRunner, topic: Topic, table: str, threshold: int = 100, window: timedelta = 5 * MINUTE
 ) -> None:
     """From a topic of game events, append an alert whenever a team's total within a window reaches a new level.
 
@@ -47,7 +47,9 @@ def alert_on_window_totals(
     _alert_on_crossings(runner, stream, ["window_start", "team"], threshold, alerts)
 
 
-def announce_idle_teams(runner: StreamRunner, topic: str, output_topic: str, silence: timedelta = 20 * MINUTE) -> None:
+def announce_idle_teams(
+    runner: StreamRunner, topic: Topic, output_topic: Sink, silence: timedelta = 20 * MINUTE
+) -> None:
     """From a topic of game events, publish a JSON notice when a team has been silent, with what it scored before."""
     spells = closed_sessions(event_feed(runner, topic), ["team"], "received_at", silence, delay=timedelta(0))
     notices = spells.withColumnsRenamed({"session_start": "active_from", "session_end": "idle_at"})

@@ -8,12 +8,12 @@ from pacetally.functions.times import HOUR, MINUTE, shifted
 from pacetally.operators.lateness import ALLOWED_LATENESS, with_arrival
 from pacetally.operators.sessions import SESSION_GAP
 from pacetally.streaming.feeds import closed_sessions, event_feed
-from pacetally.streaming.runner import StreamRunner
+from pacetally.streaming.runner import StreamRunner, Topic
 
 
 def separate_late_events(
     runner: StreamRunner,
-    topic: str,
+    topic: Topic,
     table_prefix: str,
     window: timedelta = HOUR,
     allowed_lateness: timedelta = ALLOWED_LATENESS,
@@ -26,7 +26,7 @@ def separate_late_events(
 
 
 def record_sessions(
-    runner: StreamRunner, topic: str, table: str, gap: timedelta = SESSION_GAP, max_delay: timedelta = 10 * MINUTE
+    runner: StreamRunner, topic: Topic, table: str, gap: timedelta = SESSION_GAP, max_delay: timedelta = 10 * MINUTE
 ) -> None:
     """Append each play session once it can no longer change. A delayed event may extend a session or join two."""
     feed = event_feed(runner, topic).where(F.col("received_at") <= shifted("event_time", max_delay))

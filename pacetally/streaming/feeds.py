@@ -6,66 +6,68 @@ a heartbeat; producers send one to let windows close while the topic is quiet.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacetally.functions.times import MICROSECOND, MINUTE, from_epoch_millis, interval, shifted
+from pacetally.functions.times import MICROSECOND, from_epoch_millis, interval, shifted
 from pacetally.operators.game_log import with_event
 from pacetally.operators.scores import events_and_score
+from pacetally.session import parallel_tasks
 from pacetally.sources.dataset import GAME_EVENTS, GAME_MESSAGES, StoredTable, holds_no_null
-from pacetally.streaming.runner import StreamRunner, counting
-
-# Windows close this much later than they could, for rows that a topic's parallel writers deliver out of order.
-CLOCK_SLACK = MINUTE
+from pacetally.streaming.runner import StreamRunner, Topic, counting
 
 
 @dataclass(frozen=True)
 class Feed:
     """A stream of ``rows`` from a topic, and ``ticks``: the one-column stream of its clock, heartbeats included."""
 
+    runner: StreamRunner
     rows: DataFrame
     ticks: DataFrame
 
     def where(self, condition: Column) -> "Feed":
-        return Feed(self.rows.where(condition), self.ticks)
+        return replace(self, rows=self.rows.where(condition))
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> "Feed":
-        return Feed(change(self.rows), self.ticks)
+        return replace(self, rows=change(self.rows))
+
+    def with_heartbeats(self) -> DataFrame:
+        """The rows, and those with only ``received_at`` by which the runner moves the clock."""
+        return self.rows.unionByName(self.runner.heartbeats.toDF("received_at"), allowMissingColumns=True)
 
     def watermarked(self, time: str, delay: timedelta = timedelta(0)) -> DataFrame:
         """The rows, with a watermark on the column ``time`` that trails the topic's clock by ``delay``."""
-        ticks = self.ticks.toDF(time).withWatermark(time, interval(delay + CLOCK_SLACK))
+        ticks = self.ticks.union(self.runner.heartbeats).toDF(time)
+        ticks = ticks.withWatermark(time, interval(delay + self.runner.clock_slack))
         # The ticks have done their work once they have moved the watermark, and none of them passes this filter.
         return ticks.where(F.col(time).isNull()).unionByName(self.rows, allowMissingColumns=True)
 
 
-def topic_feed(runner: StreamRunner, topic: str, table: StoredTable) -> Feed:
+def topic_feed(runner: StreamRunner, topic: Topic, table: StoredTable) -> Feed:
     """A topic whose rows look like those of ``table``. Heartbeats are known by their missing id, the first column."""
-    deliveries = runner.read_topic(topic, table.schema)
-    return Feed(deliveries.where(F.col(deliveries.columns[0]).isNotNull()), deliveries.select(table.clock))
+    rows = runner.read_topic(topic, table)
+    return Feed(runner, rows.where(F.col(rows.columns[0]).isNotNull()), rows.select(table.clock))
 
 
-def event_deliveries(runner: StreamRunner, topic: str) -> Feed:
+def event_deliveries(runner: StreamRunner, topic: Topic) -> Feed:
     """Every row of a topic of typed game events. Those that hold a null, heartbeats among them, have no ``score``."""
-    rows = runner.read_topic(topic, GAME_EVENTS.schema)
-    return Feed(rows.withColumn("score", F.when(holds_no_null(rows), F.col("score"))), rows.select("received_at"))
+    rows = runner.read_topic(topic, GAME_EVENTS)
+    events = rows.withColumn("score", F.when(holds_no_null(rows), F.col("score")))
+    return Feed(runner, events, rows.select("received_at"))
 
 
-def message_deliveries(runner: StreamRunner, topic: str, *, count_errors: bool = True) -> Feed:
+def decoded_messages(runner: StreamRunner, topic: Topic) -> DataFrame:
     """Every row of a topic of text messages, decoded to the columns of ``event_deliveries``.
 
     The event time is the message's ``timestamp_ms`` attribute, never the payload's, and is null beyond the calendar.
     A message has no ``score`` if it lacks the attribute or fails to parse; the latter count as ``parse_errors``.
     """
-    rows = runner.read_topic(topic, GAME_MESSAGES.schema)
-    parsed = with_event(rows, "payload")
-    if count_errors:
-        fails = F.col("message_id").isNotNull() & F.col("event").isNull()
-        parsed = counting(parsed, F.count_if(fails).alias("parse_errors"))
-    events = parsed.select(
+    parsed = with_event(runner.read_topic(topic, GAME_MESSAGES), "payload")
+    fails = F.col("message_id").isNotNull() & F.col("event").isNull()
+    return counting(parsed, F.count_if(fails).alias("parse_errors")).select(
         F.col("message_id").alias("event_id"),
         "event.user_name",
         "event.team",
@@ -73,17 +75,28 @@ def message_deliveries(runner: StreamRunner, topic: str, *, count_errors: bool =
         from_epoch_millis(F.col("timestamp_ms")).alias("event_time"),
         F.col("published_at").alias("received_at"),
     )
-    return Feed(events, rows.select("published_at"))
 
 
-def event_feed(runner: StreamRunner, topic: str) -> Feed:
+def message_deliveries(runner: StreamRunner, topic: Topic, *columns: str) -> Feed:
+    """``received_at``, ``score`` and the ``columns`` of the ``decoded_messages``, for a query with several branches.
+
+    The topic is read and decoded once, into a shuffle that all branches share.
+    """
+    decoded = decoded_messages(runner, topic).select("received_at", "score", *columns)
+    # Branches share a shuffle only if theirs are equal. No filter or projection is pushed past an observed column.
+    present = (F.count(name).alias(name) for name in decoded.columns)
+    events = decoded.repartition(parallel_tasks(runner.spark)).observe("decoded", *present)
+    return Feed(runner, events, events.select("received_at"))
+
+
+def event_feed(runner: StreamRunner, topic: Topic) -> Feed:
     """The ``event_deliveries`` that count."""
     return event_deliveries(runner, topic).where(F.col("score").isNotNull())
 
 
-def message_feed(runner: StreamRunner, topic: str, *, count_errors: bool = True) -> Feed:
+def message_feed(runner: StreamRunner, topic: Topic, *columns: str) -> Feed:
     """The ``message_deliveries`` that count."""
-    return message_deliveries(runner, topic, count_errors=count_errors).where(F.col("score").isNotNull())
+    return message_deliveries(runner, topic, *columns).where(F.col("score").isNotNull())
 
 
 def with_closing_totals(events: DataFrame, totals: DataFrame) -> DataFrame:

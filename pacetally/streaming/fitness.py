@@ -8,9 +8,9 @@ from pacetally.operators.guidelines import short_nights, sleep_needs_by_age
 from pacetally.operators.members import READINGS, dated
 from pacetally.sources.dataset import FITNESS_DAYS, lookup_lines
 from pacetally.sources.messages import to_messages
-from pacetally.sources.snapshots import DEFAULT_BUCKETS, SnapshotTable, hash_buckets
+from pacetally.sources.snapshots import KeyedTable
 from pacetally.streaming.feeds import topic_feed
-from pacetally.streaming.runner import StreamRunner
+from pacetally.streaming.runner import Sink, StreamRunner, Topic
 
 SLEEP_ALERT = "record_id bigint, member_id bigint, record_date date, age_group string, hours_short bigint"
 MEMBER_STATUS = (
@@ -19,12 +19,17 @@ MEMBER_STATUS = (
 )
 
 
-def publish_uploads(runner: StreamRunner, pattern: str, output_topic: str) -> None:
-    """Watch for fitness CSV files and publish each record as JSON. Malformed lines go to <output_topic>_rejects."""
+def publish_uploads(runner: StreamRunner, pattern: str, output_topic: Sink, rejects_topic: Sink | None = None) -> None:
+    """Watch for fitness CSV files and publish each record as JSON.
+
+    Malformed lines go to ``rejects_topic``. Beside a folder, that is <output_topic>_rejects by default.
+    """
+    if rejects_topic is None and not isinstance(output_topic, str):
+        raise ValueError("with a sink of your own, name one for the rejected lines too")
     checked = check_messages(runner.watch(pattern), FITNESS)
     runner.publish("messages", accepted(checked).select("message"), output_topic)
-    rejects = rejected(checked, "source_file").select(F.to_json(F.struct("*")))
-    runner.publish("rejects", rejects, f"{output_topic.rstrip('/')}_rejects")
+    rejects = rejected(checked, "source_file").select(F.to_json(F.struct("*")).alias("message"))
+    runner.publish("rejects", rejects, rejects_topic or f"{output_topic.rstrip('/')}_rejects")
 
 
 def append_uploads(runner: StreamRunner, pattern: str, table: str) -> None:
@@ -34,17 +39,17 @@ def append_uploads(runner: StreamRunner, pattern: str, table: str) -> None:
     runner.append("rejects", rejected(checked, "source_file"), f"{table}_rejects")
 
 
-def member_status_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> SnapshotTable:
+def member_status_table(spark: SparkSession, path: str) -> KeyedTable:
     """One row per member with their latest readings."""
-    return SnapshotTable(spark, path, MEMBER_STATUS, hash_buckets(["member_id"], buckets))
+    return KeyedTable(spark, path, MEMBER_STATUS, ["member_id"])
 
 
-def keep_member_status(runner: StreamRunner, topic: str, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def keep_member_status(runner: StreamRunner, topic: Topic, path: str) -> None:
     """From a topic of daily records, keep each member's readings for their latest date.
 
     A correction of that date replaces them; a record for an earlier date never does, whenever it arrives.
     """
-    table = member_status_table(runner.spark, path, buckets)
+    table = member_status_table(runner.spark, path)
     latest = F.max(F.struct("record_date", "record_id", *READINGS))
     status = (
         dated(topic_feed(runner, topic, FITNESS_DAYS).rows)
@@ -52,10 +57,10 @@ def keep_member_status(runner: StreamRunner, topic: str, path: str, buckets: int
         .agg(latest.alias("latest"), F.count("*").alias("records_seen"))
         .select("member_id", "latest.*", "records_seen")
     )
-    runner.for_each_batch("status", status, lambda batch: table.upsert(batch.rows, ["member_id"]), mode="update")
+    runner.for_each_batch("status", status, lambda batch: table.upsert(batch.rows), mode="update")
 
 
-def alert_on_short_sleep(runner: StreamRunner, topic: str, lookup: str, output_topic: str) -> None:
+def alert_on_short_sleep(runner: StreamRunner, topic: Topic, lookup: str, output_topic: Sink) -> None:
     """From a topic of daily records, publish a JSON alert for each night shorter than the member's age needs.
 
     ``lookup`` is the path of the Parquet table that holds the sleep lookup's ``(line_no, line)``.

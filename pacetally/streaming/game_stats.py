@@ -2,8 +2,8 @@
 
 from datetime import timedelta
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pacetally.functions.times import HOUR, MICROSECOND, MILLISECOND, interval, shifted
 from pacetally.jobs.counters import Counters
@@ -12,8 +12,8 @@ from pacetally.operators.scores import total_scores
 from pacetally.operators.sessions import ACTIVITY_WINDOW, SESSION_GAP, session_length
 from pacetally.operators.spam import clean_team_scores, flag_spam, spammer_count
 from pacetally.streaming.feeds import Feed, closed_sessions, message_feed
-from pacetally.streaming.reports import ReportTable, report_rows
-from pacetally.streaming.runner import Batch, StreamRunner
+from pacetally.streaming.reports import ReportTable
+from pacetally.streaming.runner import Batch, StreamRunner, Topic
 
 TEAM_STATS = "team string, total_score bigint, window_start string, processing_time string, window_start_utc timestamp"
 SESSION_STATS = "window_start string, mean_duration double, window_start_utc timestamp"
@@ -21,7 +21,7 @@ SESSION_STATS = "window_start string, mean_duration double, window_start_utc tim
 
 def report_game_stats(
     runner: StreamRunner,
-    topic: str,
+    topic: Topic,
     table_prefix: str = "game_stats",
     window: timedelta = HOUR,
     activity_window: timedelta = ACTIVITY_WINDOW,
@@ -31,32 +31,41 @@ def report_game_stats(
 
     A window is written once, when it has closed. Messages that come too late for that are dropped.
     """
-    _team_scores(runner, message_feed(runner, topic), f"{table_prefix}_team", window)
-    feed = message_feed(runner, topic, count_errors=False)
-    _session_means(runner, feed, f"{table_prefix}_sessions", activity_window, session_gap)
+    teams = ReportTable(runner.spark, f"{table_prefix}_team", TEAM_STATS)
+    sessions = ReportTable(runner.spark, f"{table_prefix}_sessions", SESSION_STATS)
+    is_mean = F.col("mean_duration").isNotNull()
 
-
-def _team_scores(runner: StreamRunner, feed: Feed, table: str, size: timedelta) -> None:
-    report = ReportTable(runner.spark, table, TEAM_STATS)
-
-    def score(batch: Batch) -> None:
+    def report_teams(batch: Batch) -> None:
         # All of a window closes in the same batch, so its mean is complete here.
+        flagged = flag_spam(batch.rows.where(~is_mean).drop("mean_duration"))
         with Counters(batch.rows.sparkSession) as counters:
-            report.append(clean_team_scores(counters.watch(flag_spam(batch.rows), spammer_count())), batch)
+            teams.append(clean_team_scores(counters.watch(flagged, spammer_count())), batch)
         runner.count(**counters.totals)
 
+    def report_sessions(batch: Batch) -> None:
+        sessions.append(batch.rows.where(is_mean), batch)
+
+    feed = message_feed(runner, topic, "user_name", "team", "event_time")
+    means = _session_means(feed, activity_window, session_gap)
+    closed = _contributions(feed, window).unionByName(means, allowMissingColumns=True)
+    runner.for_each_batch("stats", closed, report_teams, report_sessions)
+
+
+def _contributions(feed: Feed, size: timedelta) -> DataFrame:
+    """What each user scored for each team, once the window has closed."""
     events = feed.where(~is_expired(size, timedelta(0))).watermarked("event_time")
-    contributions = total_scores(events, F.window("event_time", interval(size)), "user_name", "team")
-    runner.for_each_batch("team", contributions.withColumn("window_start", F.col("window.start")).drop("window"), score)
+    totals = total_scores(events, F.window("event_time", interval(size)), "user_name", "team")
+    return totals.withColumn("window_start", F.col("window.start")).drop("window")
 
 
-def _session_means(runner: StreamRunner, feed: Feed, table: str, size: timedelta, gap: timedelta) -> None:
-    timely = feed.where(F.col("received_at") < shifted("event_time", gap))
-    sessions = closed_sessions(timely, ["user_name"], "event_time", gap, delay=gap)
+def _session_means(feed: Feed, size: timedelta, gap: timedelta) -> DataFrame:
+    """A query has one watermark, and sessions must wait a gap longer than teams, so they are dated a gap later."""
+    dated = feed.transform(lambda events: events.withColumn("deadline", shifted("event_time", gap)))
+    timely = dated.where(F.col("received_at") < F.col("deadline"))
+    sessions = closed_sessions(timely, ["user_name"], "deadline", gap, delay=timedelta(0))
     # A session belongs to the window of its last millisecond. Spark dates it two microseconds before its end, so the
-    # windows' edges are moved by the difference.
-    offset = MILLISECOND - 2 * MICROSECOND
-    window = F.window("session_window", interval(size), interval(size), interval(offset))
+    # windows' edges are moved by that difference too.
+    offset = gap + MILLISECOND - 2 * MICROSECOND
+    window = F.window("session_window", interval(size), interval(size), interval(offset % size))
     means = sessions.groupBy(window).agg(F.avg(session_length()).alias("mean_duration"))
-    means = means.withColumn("window_start", shifted("window.start", -offset))
-    runner.append("sessions", report_rows(means, StructType.fromDDL(SESSION_STATS)), table)
+    return means.select(shifted("window.start", -offset).alias("window_start"), "mean_duration")

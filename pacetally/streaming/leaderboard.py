@@ -5,13 +5,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacetally.functions.times import HOUR, shifted
+from pacetally.functions.times import HOUR, micros, shifted
 from pacetally.operators.lateness import ALLOWED_LATENESS
 from pacetally.operators.panes import (
     USER_UPDATE_DELAY,
     PaneRules,
+    gather_panes,
     gather_team_panes,
-    gather_user_panes,
     open_team_panes,
     team_arrivals,
     team_firings,
@@ -21,7 +21,7 @@ from pacetally.session import cached
 from pacetally.sources.snapshots import SnapshotTable
 from pacetally.streaming.feeds import Feed, event_deliveries, message_deliveries, with_closing_totals
 from pacetally.streaming.reports import ReportTable
-from pacetally.streaming.runner import Batch, StreamRunner
+from pacetally.streaming.runner import Batch, Handler, StreamRunner, Topic
 
 TEAM_BOARD = (
     "team string, total_score bigint, window_start string, processing_time string, timing string, "
@@ -32,19 +32,21 @@ USER_BOARD = "user_name string, total_score bigint, processing_time string, fire
 
 def keep_leaderboards(
     runner: StreamRunner,
-    topic: str,
+    topic: Topic,
     table_prefix: str = "leaderboard",
     window: timedelta = HOUR,
     allowed_lateness: timedelta = ALLOWED_LATENESS,
 ) -> None:
     """From a topic of game messages, append team totals to <prefix>_team and user totals to <prefix>_user."""
-    _team_board(runner, message_deliveries(runner, topic), f"{table_prefix}_team", PaneRules(window, allowed_lateness))
-    _user_board(runner, message_deliveries(runner, topic, count_errors=False), f"{table_prefix}_user")
+    teams = _team_board(runner, f"{table_prefix}_team", PaneRules(window, allowed_lateness))
+    users = _user_board(runner, f"{table_prefix}_user", USER_UPDATE_DELAY)
+    deliveries = message_deliveries(runner, topic, "user_name", "team", "event_time")
+    runner.for_each_batch("boards", _with_user_totals(deliveries), teams, users, mode="update")
 
 
 def report_team_panes(
     runner: StreamRunner,
-    topic: str,
+    topic: Topic,
     table: str,
     window: timedelta = HOUR,
     allowed_lateness: timedelta = ALLOWED_LATENESS,
@@ -53,12 +55,14 @@ def report_team_panes(
 ) -> None:
     """From a topic of game events, append each team's early, on-time and late running totals per window."""
     rules = PaneRules(window, allowed_lateness, early_delay, late_delay)
-    _team_board(runner, event_deliveries(runner, topic), table, rules)
+    deliveries = event_deliveries(runner, topic).with_heartbeats().drop("event_id", "user_name")
+    runner.for_each_batch("team", deliveries, _team_board(runner, table, rules))
 
 
-def report_user_totals(runner: StreamRunner, topic: str, table: str, delay: timedelta = USER_UPDATE_DELAY) -> None:
+def report_user_totals(runner: StreamRunner, topic: Topic, table: str, delay: timedelta = USER_UPDATE_DELAY) -> None:
     """From a topic of game events, append a user's all-time total a delay after their first unreported event."""
-    _user_board(runner, event_deliveries(runner, topic), table, delay)
+    stream = _with_user_totals(event_deliveries(runner, topic)).drop("event_id", "team", "event_time")
+    runner.for_each_batch("user", stream, _user_board(runner, table, delay), mode="update")
 
 
 class _OpenPanes:
@@ -71,17 +75,21 @@ class _OpenPanes:
     def __init__(self, runner: StreamRunner, name: str, schema: str):
         self._table = SnapshotTable(runner.spark, f"{runner.checkpoint}/{name}_open_panes", schema, retained=2)
 
-    def covers(self, batch: Batch) -> bool:
-        return self._table.notes().get("batch", -1) >= batch.number
-
     def rows(self) -> DataFrame:
         return self._table.read()
 
-    def clock_span(self, batch: Batch) -> tuple[int, int]:
-        """The clock before and after ``batch``, in epoch microseconds. It never runs backwards."""
-        first, last = batch.rows.agg(*(F.unix_micros(bound("received_at")) for bound in (F.min, F.max))).first()
-        before = self._table.notes().get("clock", first)
-        return before, max(before, last)
+    def clock_span(self, batch: Batch) -> tuple[int, int] | None:
+        """The clock before and after ``batch``, in epoch microseconds, unless it brings nothing new.
+
+        The clock never runs backwards.
+        """
+        notes = self._table.notes()
+        if notes.get("batch", -1) >= batch.number:
+            return None
+        clock = F.unix_micros("received_at")
+        first, last, events = batch.rows.agg(F.min(clock), F.max(clock), F.count("score")).first()
+        before = notes.get("clock", first)
+        return (before, max(before, last)) if last is not None and (events or last > before) else None
 
     def save(self, batch: Batch, panes: DataFrame, clock: int) -> None:
         self._table.replace(panes, batch=batch.number, clock=clock)
@@ -97,44 +105,48 @@ def _batch_events(batch: Batch, clock_before: int) -> DataFrame:
     return events.withColumn("received_at", F.greatest("received_at", _instant(clock_before)))
 
 
-def _team_board(runner: StreamRunner, feed: Feed, table: str, rules: PaneRules) -> None:
+def _with_user_totals(deliveries: Feed) -> DataFrame:
+    all_time = total_scores(deliveries.rows.where(F.col("score").isNotNull()), "user_name")
+    return with_closing_totals(deliveries.with_heartbeats(), all_time)
+
+
+def _team_board(runner: StreamRunner, table: str, rules: PaneRules) -> Handler:
     board = ReportTable(runner.spark, table, TEAM_BOARD)
     carried = _OpenPanes(runner, "team", "window_start timestamp, team string, received_at timestamp, score bigint")
 
     def fire(batch: Batch) -> None:
-        if carried.covers(batch):
+        if not (span := carried.clock_span(batch)):
             return
-        before, now = carried.clock_span(batch)
+        before, now = span
         arrivals = team_arrivals(_batch_events(batch, before), rules).unionByName(carried.rows())
         with cached(gather_team_panes(arrivals, rules)) as panes:
             due = (F.col("fired_at") > _instant(before)) & (F.col("fired_at") <= _instant(now))
             board.append(team_firings(panes, rules).where(due), batch)
             carried.save(batch, open_team_panes(panes, rules, _instant(now)), now)
 
-    runner.for_each_batch("team", feed.rows.drop("event_id", "user_name"), fire)
+    return fire
 
 
-def _user_board(runner: StreamRunner, feed: Feed, table: str, delay: timedelta = USER_UPDATE_DELAY) -> None:
+def _user_board(runner: StreamRunner, table: str, delay: timedelta) -> Handler:
     if delay <= timedelta(0):
         raise ValueError(f"the delay must be positive, not {delay}")
     board = ReportTable(runner.spark, table, USER_BOARD)
     carried = _OpenPanes(runner, "user", "user_name string, received_at timestamp, score bigint, total_score bigint")
 
     def fire(batch: Batch) -> None:
-        if carried.covers(batch):
+        if not (span := carried.clock_span(batch)):
             return
-        before, now = carried.clock_span(batch)
+        before, now = span
         waiting = carried.rows()
-        panes = gather_user_panes(_batch_events(batch, before).unionByName(waiting), delay)
+        events = _batch_events(batch, before).select(*waiting.columns).union(waiting)
+        panes = gather_panes(events, ["user_name"], F.lit(micros(delay)))
         totals = batch.rows.where(F.col("total_score").isNotNull())
         updates = _totals_per_pane(panes, totals, waiting).withColumn("fired_at", shifted("received_at", delay))
         with cached(updates):
             board.append(updates.where(F.col("fired_at") <= _instant(now)), batch)
             carried.save(batch, updates.where(F.col("fired_at") > _instant(now)), now)
 
-    deliveries = feed.rows.select("user_name", "received_at", "score")
-    all_time = total_scores(deliveries.where(F.col("score").isNotNull()), "user_name")
-    runner.for_each_batch("user", with_closing_totals(deliveries, all_time), fire, mode="update")
+    return fire
 
 
 def _totals_per_pane(panes: DataFrame, new_totals: DataFrame, waiting: DataFrame) -> DataFrame:

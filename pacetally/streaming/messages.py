@@ -11,18 +11,18 @@ from pacetally.operators.game_log import with_event, with_event_time
 from pacetally.session import configured
 from pacetally.sources.dataset import GAME_MESSAGES
 from pacetally.sources.warehouse import append_table, ensure_table, read_table
-from pacetally.streaming.feeds import message_feed, topic_feed
-from pacetally.streaming.runner import Batch, StreamRunner
+from pacetally.streaming.feeds import decoded_messages, topic_feed
+from pacetally.streaming.runner import Batch, StreamRunner, Topic
 
 FAULTS = ["parse_errors", "missing_times", "mismatched_times", "delayed"]
 
 
-def decode_messages(runner: StreamRunner, topic: str, table: str) -> None:
+def decode_messages(runner: StreamRunner, topic: Topic, table: str) -> None:
     """Append the messages that parse to a table of typed game events, timed by their attribute."""
-    runner.append("events", message_feed(runner, topic).rows, table)
+    runner.append("events", decoded_messages(runner, topic).where(F.col("score").isNotNull()), table)
 
 
-def archive_messages(runner: StreamRunner, topic: str, table: str) -> None:
+def archive_messages(runner: StreamRunner, topic: Topic, table: str) -> None:
     """Append each message to an archive once, with its event time, however often and however late it is delivered.
 
     The archive itself is the record of what has been seen, so there is no state to expire and a repeated batch adds
@@ -53,7 +53,11 @@ def archive_messages(runner: StreamRunner, topic: str, table: str) -> None:
 
 
 def monitor_feed(
-    runner: StreamRunner, topic: str, table: str, window: timedelta = 10 * MINUTE, delayed_after: timedelta = 5 * MINUTE
+    runner: StreamRunner,
+    topic: Topic,
+    table: str,
+    window: timedelta = 10 * MINUTE,
+    delayed_after: timedelta = 5 * MINUTE,
 ) -> None:
     """Append, for each window of the broker's clock, its deliveries, distinct messages and faults.
 

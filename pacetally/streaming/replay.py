@@ -1,95 +1,92 @@
 """Backfill: run a streaming job over stored history, in the order in which it arrived.
 
-The history is cut by its clock into deliveries of a size that the cluster can take as one micro-batch. After each
-delivery the job is started from its checkpoint, drains its input and stops.
+The history is cut by its clock into deliveries of a size that the cluster can take as one micro-batch. The job is
+started once, with the settings that it has on a live topic, and gets each delivery when it is done with the last.
 """
 
 import math
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacetally.operators.skew import in_quantile_buckets
-from pacetally.session import configured, cores
+from pacetally.session import configured, parallel_tasks
 from pacetally.sources.archive import restore_files
 from pacetally.sources.dataset import FITNESS_FILES, StoredTable
 from pacetally.sources.filesystem import StoragePath
 from pacetally.sources.scratch import scratch_folder
 from pacetally.sources.text_files import many_files
-from pacetally.streaming.runner import STATE_ON_DISK, StreamRunner
+from pacetally.streaming.heartbeats import END_OF_TIME, send_heartbeat
+from pacetally.streaming.runner import StreamRunner
 
 Job = Callable[[StreamRunner, str], None]
 
 MIN_DELIVERIES = 2
-DELIVERY_BYTES_PER_CORE = 8 * 1024**2
+DELIVERY_BYTES_PER_TASK = 64 * 1024**2
 MAX_FILES_PER_TASK = 8
-MIN_BYTES_PER_PARTITION = 2 * 1024**2
-# The state of a shorter history than this fits on the heap, where it is faster than on disk.
-HEAP_STATE_BYTES_PER_CORE = 32 * 1024**2
-# The clock of the heartbeat that ends a replay, in epoch microseconds: far enough ahead to close every window.
-END_OF_TIME = 2**62
 # The deliveries are written once and read once: without a sort, and with the cheapest encoding of instants.
 _STAGING_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": MAX_FILES_PER_TASK,
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# Nobody is waiting for the windows that one delivery closes, so they can be written with the next.
+_BACKFILL_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": False}
 
 
 def replay(spark: SparkSession, data_dir: str, table: StoredTable, job: Job) -> Counter[str]:
     """Feed a stored table to ``job(runner, topic)``, let the clock run on to the end, and return the counters."""
-    size = table.size(spark, data_dir)
-    heartbeat = spark.range(1, numPartitions=1).select(F.timestamp_micros(F.lit(END_OF_TIME)).alias(table.clock))
-    history = table.read(spark, data_dir).unionByName(heartbeat, allowMissingColumns=True)
-    history = _in_deliveries(history, table.clock, size)
-    if _delivery_count(spark, size) > MAX_FILES_PER_TASK:
+    count = _delivery_count(spark, data_dir, table)
+    history = _in_deliveries(spark, data_dir, table, count)
+    if count > MAX_FILES_PER_TASK:
         history = history.hint("rebalance", "delivery")
     with scratch_folder(spark, "replay") as folder:
         with configured(spark, _STAGING_SETTINGS):
             history.write.partitionBy("delivery").parquet(f"{folder}/pending")
-        return _deliver(spark, folder, size, lambda runner: job(runner, f"{folder}/arrived"))
+        deliveries = _pending(folder)
+        send_heartbeat(deliveries[-1], END_OF_TIME)
+        return _deliver(spark, folder, deliveries, lambda runner: job(runner, f"{folder}/arrived"))
 
 
 def replay_uploads(spark: SparkSession, data_dir: str, job: Job) -> Counter[str]:
     """Let the archived fitness uploads appear, as ``<file_id>.csv``, where ``job(runner, pattern)`` is watching."""
-    size = FITNESS_FILES.size(spark, data_dir)
-    files = _in_deliveries(FITNESS_FILES.read(spark, data_dir), FITNESS_FILES.clock, size)
+    files = _in_deliveries(spark, data_dir, FITNESS_FILES, _delivery_count(spark, data_dir, FITNESS_FILES))
     name = F.format_string("delivery=%d/%d.csv", "delivery", "file_id")
     with scratch_folder(spark, "replay") as folder, many_files(spark):
         restore_files(files.withColumn("name", name), folder / "pending")
-        return _deliver(spark, folder, size, lambda runner: job(runner, f"{folder}/arrived/*"))
+        return _deliver(spark, folder, _pending(folder), lambda runner: job(runner, f"{folder}/arrived/*"))
 
 
-def _delivery_count(spark: SparkSession, size: int) -> int:
-    return max(MIN_DELIVERIES, math.ceil(size / (cores(spark) * DELIVERY_BYTES_PER_CORE)))
+def _delivery_count(spark: SparkSession, data_dir: str, table: StoredTable) -> int:
+    delivery_bytes = parallel_tasks(spark) * DELIVERY_BYTES_PER_TASK
+    return max(MIN_DELIVERIES, math.ceil(table.size(spark, data_dir) / delivery_bytes))
 
 
-def _in_deliveries(history: DataFrame, clock: str, size: int) -> DataFrame:
-    return in_quantile_buckets(history, "delivery", F.unix_micros(clock), _delivery_count(history.sparkSession, size))
+def _in_deliveries(spark: SparkSession, data_dir: str, table: StoredTable, count: int) -> DataFrame:
+    return in_quantile_buckets(table.read(spark, data_dir), "delivery", F.unix_micros(table.clock), count)
 
 
-def _deliver(spark: SparkSession, folder: StoragePath, size: int, job: Callable[[StreamRunner], None]) -> Counter[str]:
-    pending, arrived = folder / "pending", folder / "arrived"
-    arrived.make_folder()
+def _pending(folder: StoragePath) -> list[StoragePath]:
+    """The staged deliveries in order. An empty history has one, without files."""
+    pending = folder / "pending"
     if not pending.children():
         (pending / "delivery=0").make_folder()
-    deliveries = sorted(int(name.removeprefix("delivery=")) for name in pending.children())
-
-    # State partitions are never coalesced, and each costs a few files per batch.
-    settings = {"spark.sql.shuffle.partitions": min(cores(spark), size // MIN_BYTES_PER_PARTITION + 1)}
-    if size > cores(spark) * HEAP_STATE_BYTES_PER_CORE:
-        settings |= STATE_ON_DISK
-
-    counters: Counter[str] = Counter()
-    for delivery in deliveries:
-        (pending / f"delivery={delivery}").move_to(arrived / str(delivery))
-        # The windows that one delivery closes can be written with the next.
-        flush = {"spark.sql.streaming.noDataMicroBatches.enabled": delivery == deliveries[-1]}
-        runner = StreamRunner(spark, f"{folder}/checkpoint", drain=True, settings=settings | flush)
-        try:
-            job(runner)
-            counters.update(runner.wait())
-        finally:
-            runner.stop()
-    return counters
+    return [pending / name for name in sorted(pending.children(), key=lambda name: int(name.removeprefix("delivery=")))]
+
+
+def _deliver(
+    spark: SparkSession, folder: StoragePath, deliveries: Sequence[StoragePath], job: Callable[[StreamRunner], None]
+) -> Counter[str]:
+    (folder / "arrived").make_folder()
+    runner = StreamRunner(spark, f"{folder}/checkpoint", poll=timedelta(0), settings=_BACKFILL_SETTINGS)
+    try:
+        deliveries[0].move_to(folder / "arrived/0")
+        job(runner)
+        for number, delivery in enumerate(deliveries[1:], start=1):
+            runner.catch_up()
+            delivery.move_to(folder / f"arrived/{number}")
+        return runner.finish()
+    finally:
+        runner.stop()

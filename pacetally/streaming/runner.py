@@ -4,32 +4,49 @@ import logging
 import threading
 from collections import Counter
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import cached_property
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.types import StructType
 
-from pacetally.functions.times import SECOND, interval
+from pacetally.functions.times import MINUTE, SECOND, interval
 from pacetally.session import Settings, cached, configured
+from pacetally.sources import kafka
+from pacetally.sources.dataset import StoredTable
+from pacetally.sources.filesystem import StoragePath
 from pacetally.sources.text_files import file_stream, watch_lines
 from pacetally.sources.warehouse import ensure_table
+from pacetally.streaming.heartbeats import CLOCKS, END_OF_TIME, send_heartbeat
 
 log = logging.getLogger(__name__)
 
+# A folder of files, or any streaming DataFrame that has the topic's columns or those of Spark's Kafka source.
+Topic = str | DataFrame
+# A folder of text files, or a function that gives a writer of the column ``value`` its format and options.
+Sink = str | Callable[[DataStreamWriter], DataStreamWriter]
+
 POLL_INTERVAL = 10 * SECOND
-# Totals per user outgrow any heap, so state is kept in RocksDB, which uploads only what a batch changed.
-STATE_ON_DISK = {
+CLOCK_SLACK = MINUTE
+
+_COUNTERS = "counters"
+_STREAM_SETTINGS = {
+    # Totals per user outgrow any heap, so state is kept in RocksDB, which uploads only what a batch changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    # Merge a key's sessions within each task before the shuffle, as other aggregates do, so a hot key arrives combined.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True,
+    # How long an idle query rests at least. Spark's 10 ms would keep it listing its folder without pause.
+    "spark.sql.streaming.pollingDelay": "100ms",
 }
-
-_COUNTERS = "counters"
-# Merge a key's sessions within each task before the shuffle, as other aggregates do, so a hot key arrives combined.
-_STREAM_SETTINGS = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": True}
 # Spark turns adaptive execution off for stateful streams, but a handler's work is plain batch work.
 _HANDLER_SETTINGS = {"spark.sql.adaptive.enabled": True}
 # A query copies the session's settings as it starts, so jobs in different threads take turns at that.
@@ -45,6 +62,9 @@ class Batch:
     key: str
 
 
+Handler = Callable[[Batch], None]
+
+
 def counting(rows: DataFrame, *counters: Column) -> DataFrame:
     """Have the runner add up and log the named aggregates of a stream, at no extra pass over it."""
     return rows.observe(_COUNTERS, *counters)
@@ -55,9 +75,12 @@ class StreamRunner:
 
     A job is a function that takes a runner and starts queries on it; ``wait`` then blocks until they end. They look
     for input every ``poll`` without end or, with ``drain``, stop once the input present at their start is done.
-    Running a job again with the same ``checkpoint`` resumes it. The SQL ``settings`` apply to its queries only.
+    Running a job again with the same ``checkpoint`` resumes it. If no more input will ever come, call ``finish``
+    instead of ``wait``. The SQL ``settings`` apply to the job's queries only.
 
-    A topic is a folder to which producers add files of ``topic_format``, in the order of the topic's clock.
+    Producers add files of ``topic_format`` to a topic's folder in the order of its clock. Windows close
+    ``clock_slack`` later than they could, for rows that parallel producers deliver out of that order. What misses its
+    window even so is logged as a warning and counted as ``behind_watermark``.
     """
 
     def __init__(
@@ -67,52 +90,63 @@ class StreamRunner:
         *,
         drain: bool = False,
         poll: timedelta = POLL_INTERVAL,
-        max_batch_bytes: int | None = None,
+        clock_slack: timedelta = CLOCK_SLACK,
         topic_format: str = "parquet",
-        settings: Settings = STATE_ON_DISK,
+        settings: Settings | None = None,
     ):
         self.spark = spark
         self.checkpoint = checkpoint
+        self.clock_slack = clock_slack
         self.queries: dict[str, StreamingQuery] = {}
         self.counters: Counter[str] = Counter()
         self._drain = drain
         self._poll = poll
-        self._max_batch_bytes = max_batch_bytes
         self._topic_format = topic_format
-        self._settings = {**_STREAM_SETTINGS, **settings}
+        self._settings = {**_STREAM_SETTINGS, **(settings or {})}
+        self._heartbeat_folder = StoragePath(spark, checkpoint) / "heartbeats"
         self._counted_batches: dict[str, int] = {}
 
-    def read_topic(self, topic: str, schema: str) -> DataFrame:
-        """The topic's messages as a stream with the declared schema."""
-        reader = file_stream(self.spark, self._max_batch_bytes).option("recursiveFileLookup", True)
-        return reader.format(self._topic_format).schema(schema).load(topic)
+    def read_topic(self, topic: Topic, table: StoredTable) -> DataFrame:
+        """The topic's messages as a stream with the schema of ``table``."""
+        if isinstance(topic, str):
+            reader = file_stream(self.spark).option("recursiveFileLookup", True)
+            return reader.format(self._topic_format).schema(table.schema).load(topic)
+        rows = kafka.topic_rows(topic, table) if kafka.is_kafka(topic) else topic
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(table.schema)))
+
+    @cached_property
+    def heartbeats(self) -> DataFrame:
+        """The one-column stream of the heartbeats that are meant for this job alone, not for its topic's readers."""
+        self._heartbeat_folder.make_folder()
+        return file_stream(self.spark).schema(f"{CLOCKS[0]} timestamp").parquet(str(self._heartbeat_folder))
 
     def watch(self, pattern: str) -> DataFrame:
         """``(source_file, line)`` of each file that comes to match ``pattern``."""
-        return watch_lines(self.spark, pattern, self._max_batch_bytes)
+        return watch_lines(self.spark, pattern)
 
-    def publish(self, name: str, messages: DataFrame, topic: str, partition_by: Sequence[str] = ()) -> None:
-        """Write one line of text per message, exactly once for readers that go through Spark."""
-        self._start(name, messages.writeStream.format("text").option("path", topic).partitionBy(list(partition_by)))
+    def publish(self, name: str, messages: DataFrame, sink: Sink, partition_by: Sequence[str] = ()) -> None:
+        """Send the last column's text to ``sink``. A folder has each line once, for readers that go through Spark."""
+        writer = messages.withColumnRenamed(messages.columns[-1], "value").writeStream
+        if isinstance(sink, str):
+            self._start(name, writer.format("text").option("path", sink).partitionBy(list(partition_by)))
+        else:
+            self._start(name, sink(writer))
 
     def append(self, name: str, rows: DataFrame, table: str) -> None:
         """Append rows to a catalog table, created if missing, exactly once. No one else may write to the table."""
         ensure_table(self.spark, table, rows.schema)
         self._start(name, rows.writeStream.format("parquet"), table=table)
 
-    def for_each_batch(
-        self, name: str, rows: DataFrame, handle: Callable[[Batch], None], mode: str = "append"
-    ) -> None:
-        """Call ``handle`` on each micro-batch that has rows. It may be called again for a batch after a failure."""
+    def for_each_batch(self, name: str, rows: DataFrame, *handlers: Handler, mode: str = "append") -> None:
+        """Call the ``handlers``, side by side, on each micro-batch that has rows, and again after a failure."""
 
         def run(batch: DataFrame, number: int) -> None:
             stream_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
             # Spark 4.1 fails to cache a sorted micro-batch as it is handed over; a projection on top avoids that.
             with cached(batch.withColumn("_padding", F.lit(True))) as held:
-                # Counting reads every partition, which commits the state once, whatever the handler then reads.
+                # Counting reads every partition, which commits the state once, whatever the handlers then read.
                 if held.count():
-                    with configured(batch.sparkSession, _HANDLER_SETTINGS):
-                        handle(Batch(held.drop("_padding"), number, f"{stream_id}-{number}"))
+                    _handle(Batch(held.drop("_padding"), number, f"{stream_id}-{number}"), handlers)
 
         self._start(name, rows.writeStream.outputMode(mode).foreachBatch(run))
 
@@ -134,6 +168,27 @@ class StreamRunner:
             self.stop()
         return self.counters
 
+    def catch_up(self) -> None:
+        """Block until the queries have worked through all input that is present. They keep running."""
+        for name, query in self.queries.items():
+            query.processAllAvailable()
+            self._collect_counters(name, query)
+
+    def finish(self) -> Counter[str]:
+        """Catch up, run the clock on until every pane and window has been written, stop, and return the counters.
+
+        This can be repeated after a failure, but the checkpoint is of no use for further input, which would be late.
+        """
+        try:
+            if self._drain:
+                raise ValueError("a draining job ends by itself and stays resumable, so it can't be finished")
+            self.catch_up()
+            send_heartbeat(self._heartbeat_folder, END_OF_TIME)
+            self.catch_up()
+        finally:
+            self.stop()
+        return self.counters
+
     def stop(self) -> None:
         for query in self.queries.values():
             query.stop()
@@ -152,5 +207,22 @@ class StreamRunner:
             # An idle query reports progress too, under the number of the batch that is yet to run.
             if progress.batchId > counted and "addBatch" in progress.durationMs:
                 self._counted_batches[name] = progress.batchId
-                if progress.numInputRows and _COUNTERS in progress.observedMetrics:
-                    self.count(**progress.observedMetrics[_COUNTERS].asDict())
+                self._count_batch(progress)
+
+    def _count_batch(self, progress: StreamingQueryProgress) -> None:
+        if progress.numInputRows and _COUNTERS in progress.observedMetrics:
+            self.count(**progress.observedMetrics[_COUNTERS].asDict())
+        # Spark counts these after it has combined the rows of a key within each task.
+        if dropped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+            self.counters["behind_watermark"] += dropped
+            log.warning("%d or more rows came after their window had closed; raise the clock slack", dropped)
+
+
+def _handle(batch: Batch, handlers: Sequence[Handler]) -> None:
+    spark = batch.rows.sparkSession
+    first, *others = handlers
+    with configured(spark, _HANDLER_SETTINGS), ThreadPoolExecutor() as pool:
+        outcomes = [pool.submit(inheritable_thread_target(spark)(handler), batch) for handler in others]
+        first(batch)
+        for outcome in outcomes:
+            outcome.result()

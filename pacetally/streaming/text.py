@@ -11,7 +11,7 @@ from pacetally.sources.dataset import TEXT_LINES
 from pacetally.sources.messages import to_messages
 from pacetally.sources.text_files import shard_by_window
 from pacetally.streaming.feeds import topic_feed
-from pacetally.streaming.runner import StreamRunner
+from pacetally.streaming.runner import Sink, StreamRunner, Topic
 
 LINE_MESSAGE = "source_file string, line string"
 
@@ -21,13 +21,13 @@ def land_lines(runner: StreamRunner, pattern: str, table: str) -> None:
     runner.append("lines", runner.watch(pattern), table)
 
 
-def publish_lines(runner: StreamRunner, pattern: str, output_topic: str) -> None:
+def publish_lines(runner: StreamRunner, pattern: str, output_topic: Sink) -> None:
     """Watch for text files and publish each of their lines, unparsed and with the file's path, as a message."""
     runner.publish("lines", to_messages(runner.watch(pattern), LINE_MESSAGE), output_topic)
 
 
 def count_words_per_window(
-    runner: StreamRunner, topic: str, output: str, window: timedelta = WORD_WINDOW, shards: int | None = None
+    runner: StreamRunner, topic: Topic, output: str, window: timedelta = WORD_WINDOW, shards: int | None = None
 ) -> None:
     """From a topic of lines, write a folder of 'word: count' text files for each window once it has finished."""
     lines = topic_feed(runner, topic, TEXT_LINES).watermarked("received_at")

@@ -1,7 +1,7 @@
 """Stored tables of current scores, kept up to date from a topic of game events.
 
-Spark's state store holds the totals. Each batch writes whole values, never increments, so writing it again after a
-failure changes nothing.
+Spark's state store holds the totals. Each batch appends those that changed, as whole values and never as increments,
+so writing it again after a failure changes nothing.
 """
 
 from datetime import timedelta
@@ -9,25 +9,23 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pacetally.functions.times import HOUR, MINUTE, interval, micros, shifted
+from pacetally.functions.times import HOUR, MINUTE, interval, shifted
 from pacetally.operators.lateness import ALLOWED_LATENESS, is_expired
 from pacetally.operators.scores import events_and_score, total_scores
-from pacetally.sources.snapshots import DEFAULT_BUCKETS, SnapshotTable, hash_buckets
+from pacetally.sources.snapshots import KeyedTable, SnapshotTable
 from pacetally.streaming.feeds import event_feed
-from pacetally.streaming.runner import Batch, StreamRunner
+from pacetally.streaming.runner import Batch, StreamRunner, Topic
 
-PARTITION_SPAN = 6 * HOUR
 
-
-def window_totals_table(spark: SparkSession, path: str) -> SnapshotTable:
-    """Team totals per window, partitioned by time so that a batch rewrites only the latest hours."""
+def window_totals_table(spark: SparkSession, path: str) -> KeyedTable:
+    """Team totals per window."""
     schema = "window_start timestamp, team string, events bigint, total_score bigint"
-    return SnapshotTable(spark, path, schema, f"unix_micros(window_start) div {micros(PARTITION_SPAN)}")
+    return KeyedTable(spark, path, schema, ["window_start", "team"])
 
 
-def live_totals_table(spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS) -> SnapshotTable:
+def live_totals_table(spark: SparkSession, path: str) -> KeyedTable:
     """All-time totals per user."""
-    return SnapshotTable(spark, path, "user_name string, total_score bigint", hash_buckets(["user_name"], buckets))
+    return KeyedTable(spark, path, "user_name string, total_score bigint", ["user_name"])
 
 
 def top_users_table(spark: SparkSession, path: str) -> SnapshotTable:
@@ -37,7 +35,7 @@ def top_users_table(spark: SparkSession, path: str) -> SnapshotTable:
 
 def keep_team_totals(
     runner: StreamRunner,
-    topic: str,
+    topic: Topic,
     path: str,
     window: timedelta = HOUR,
     allowed_lateness: timedelta = ALLOWED_LATENESS,
@@ -50,7 +48,7 @@ def keep_team_totals(
 
 def keep_sliding_team_totals(
     runner: StreamRunner,
-    topic: str,
+    topic: Topic,
     path: str,
     window: timedelta = HOUR,
     slide: timedelta = 15 * MINUTE,
@@ -62,14 +60,14 @@ def keep_sliding_team_totals(
     _keep_windows(runner, feed.watermarked("event_time", max_delay), windows, path)
 
 
-def keep_user_totals(runner: StreamRunner, topic: str, path: str, buckets: int = DEFAULT_BUCKETS) -> None:
+def keep_user_totals(runner: StreamRunner, topic: Topic, path: str) -> None:
     """Keep every user's all-time total. No event is too late."""
-    table = live_totals_table(runner.spark, path, buckets)
+    table = live_totals_table(runner.spark, path)
     totals = total_scores(event_feed(runner, topic).rows, "user_name")
-    runner.for_each_batch("totals", totals, lambda batch: table.upsert(batch.rows, ["user_name"]), mode="update")
+    runner.for_each_batch("totals", totals, lambda batch: table.upsert(batch.rows), mode="update")
 
 
-def keep_top_users(runner: StreamRunner, topic: str, path: str, places: int = 100) -> None:
+def keep_top_users(runner: StreamRunner, topic: Topic, path: str, places: int = 100) -> None:
     """Keep a ranking of the best users of all time.
 
     A negative score can bring back a user who hasn't played since, so each batch ranks all totals. Every task picks
@@ -89,5 +87,4 @@ def _keep_windows(runner: StreamRunner, events: DataFrame, windows: Column, path
     table = window_totals_table(runner.spark, path)
     totals = events.groupBy(windows, "team").agg(*events_and_score())
     rows = totals.withColumn("window_start", F.col("window.start")).drop("window")
-    keys = ["window_start", "team"]
-    runner.for_each_batch("totals", rows, lambda batch: table.upsert(batch.rows, keys), mode="update")
+    runner.for_each_batch("totals", rows, lambda batch: table.upsert(batch.rows), mode="update")

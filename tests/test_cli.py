@@ -1,9 +1,10 @@
 import json
+from datetime import UTC, datetime
 
 import pytest
 
 from pacetally.cli import main
-from pacetally.functions.times import epoch_millis
+from pacetally.functions.times import HOUR, epoch_millis
 from pacetally.jobs.merges import UserTotals
 from pacetally.sources.warehouse import read_table
 from tests.support import assert_rows, at, written_lines
@@ -22,6 +23,57 @@ def test_a_merge_job_skips_the_files_of_its_earlier_runs(spark, tmp_path):
     assert_rows(UserTotals(spark, f"{tmp_path}/totals").read(), [("ada", 2, 10, "inserted")])
 
 
+def test_a_log_file_is_known_by_its_name_in_any_folder(spark, tmp_path):
+    for folder in ("inbox", "backup"):
+        (tmp_path / folder).mkdir()
+        (tmp_path / folder / "day1.log").write_text("ada,red,5,0")
+        main(["merge-game-logs", f"{tmp_path}/{folder}/*.log", f"{tmp_path}/totals"])
+    with pytest.raises(ValueError, match="named day1.log"):
+        main(["merge-game-logs", f"{tmp_path}/*/*.log", f"{tmp_path}/totals"])
+    assert_rows(UserTotals(spark, f"{tmp_path}/totals").read(), [("ada", 1, 5, "inserted")])
+
+
+@pytest.fixture
+def on_topic(tmp_path, table):
+    """Publishes two messages at a given time, and returns a function that runs a job on them."""
+
+    def publish(moment):
+        (tmp_path / "topic").mkdir()
+        for number in (1, 2):
+            times = {"published_at": moment.isoformat(), "timestamp_ms": epoch_millis(moment)}
+            message = {"message_id": number, "payload": f"ada,red,{number},0", **times}
+            (tmp_path / f"topic/{number}.json").write_text(json.dumps(message))
+        shared = ["--table-prefix", table, "--checkpoint", f"{tmp_path}/checkpoint", "--topic-format", "json"]
+        return lambda job, ending: main([job, f"{tmp_path}/topic", ending, *shared])
+
+    return publish
+
+
+def test_the_end_of_input_writes_the_last_panes_once(spark, on_topic, table):
+    run = on_topic(at(1))
+    run("leaderboard", "--drain")
+    assert read_table(spark, f"{table}_team").isEmpty()
+    for _ in range(2):
+        run("leaderboard", "--end-of-input")
+    panes = read_table(spark, f"{table}_team").select("fired_at", "timing", "total_score")
+    assert_rows(panes, [(at(6), "EARLY", 3), (at(60), "ON_TIME", 3)])
+    assert_rows(read_table(spark, f"{table}_user").select("fired_at", "total_score"), [(at(11), 3)])
+
+
+def test_the_end_of_input_writes_the_last_windows(spark, on_topic, table):
+    on_topic(at(1))("game-stats", "--end-of-input")
+    assert_rows(read_table(spark, f"{table}_team").select("team", "total_score"), [("red", 3)])
+    assert_rows(read_table(spark, f"{table}_sessions").select("window_start_utc", "mean_duration"), [(at(0), 5.0)])
+
+
+def test_a_heartbeat_brings_results_on_a_quiet_topic(spark, on_topic, table, tmp_path):
+    run = on_topic(datetime.now(UTC) - 2 * HOUR)
+    main(["heartbeat", f"{tmp_path}/topic", "--topic-format", "json"])
+    run("leaderboard", "--drain")
+    assert_rows(read_table(spark, f"{table}_team").where("timing = 'ON_TIME'").select("total_score"), [(3,)])
+    assert_rows(read_table(spark, f"{table}_user").select("total_score"), [(3,)])
+
+
 def test_a_streaming_job_drains_a_topic_of_json_files(spark, tmp_path, table):
     (tmp_path / "topic").mkdir()
     message = {"message_id": 1, "published_at": at().isoformat(), "timestamp_ms": 0, "payload": "ada,red,12,0"}

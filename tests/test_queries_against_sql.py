@@ -1,5 +1,6 @@
 """Every query that has SQL beside it returns the rows that DuckDB does."""
 
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -15,14 +16,24 @@ QUERIES = [pytest.param(query, id=name) for name, query in named_queries().items
 
 
 class CrashedBeforeCommit(StreamRunner):
-    """Resumes as if the previous run had died after writing its last batch but before recording that."""
-
-    def __init__(self, spark, checkpoint, **options):
-        super().__init__(spark, checkpoint, **options)
-        for commits in Path(urlparse(checkpoint).path).glob("*/commits"):
-            if numbers := [int(file.name) for file in commits.iterdir() if file.name.isdigit()]:
-                for name in (f"{max(numbers)}", f".{max(numbers)}.crc"):
-                    (commits / name).unlink(missing_ok=True)
+    """Dies after writing its first batch but before recording that, and is then started again."""
+
+    def __init__(self, *arguments, **options):
+        super().__init__(*arguments, **options)
+        self._restarts = []
+
+    def _start(self, *arguments, **options):
+        self._restarts.append(partial(super()._start, *arguments, **options))
+        self._restarts[-1]()
+
+    def catch_up(self):
+        super().catch_up()
+        if self._restarts:
+            self.stop()
+            for commit in Path(urlparse(self.checkpoint).path).glob("*/commits/*"):
+                commit.unlink()
+            while self._restarts:
+                self._restarts.pop()()
 
 
 @pytest.mark.parametrize("query", QUERIES)

@@ -1,5 +1,6 @@
 """When the streaming jobs write and what they forget, step by step. Final results are compared with SQL elsewhere."""
 
+import json
 import time
 from itertools import count
 
@@ -28,16 +29,17 @@ from tests.support import arrow_table, assert_matches_sql, assert_rows, at, numb
 
 
 class LiveJob:
-    """A job on a topic of its own. Each ``send`` adds a file to the topic and resumes the job until it is drained."""
+    """A job on a topic of its own. Each ``send`` adds files to the topic and resumes the job until it is drained."""
 
     def __init__(self, spark, folder, source, job, *arguments):
         self.spark, self.folder, self.source, self.job, self.arguments = spark, folder, source, job, arguments
         self.files = count()
         (folder / "topic").mkdir()
 
-    def send(self, rows):
-        pq.write_table(arrow_table(rows, self.source.schema), self.folder / f"topic/{next(self.files)}.parquet")
-        runner = StreamRunner(self.spark, f"{self.folder}/checkpoint", drain=True)
+    def send(self, *files, **options):
+        for rows in files:
+            pq.write_table(arrow_table(rows, self.source.schema), self.folder / f"topic/{next(self.files)}.parquet")
+        runner = StreamRunner(self.spark, f"{self.folder}/checkpoint", drain=True, **options)
         self.job(runner, f"{self.folder}/topic", *self.arguments)
         runner.wait()
         return runner
@@ -136,6 +138,49 @@ def test_game_stats_wait_for_the_hour_to_close_and_count_spammers(spark, live, t
     assert_rows(read_table(spark, f"{table}_sessions"), [("2025-10-31 17:00:00.000", 5.0, at(0))])
 
 
+@pytest.mark.parametrize("job", [keep_leaderboards, report_game_stats, alert_on_totals])
+def test_a_job_reads_and_decodes_each_message_once(live, table, job):
+    runner = live(GAME_MESSAGES, job, table).send([message(number, "ada,red,4,0", at(1)) for number in range(5)])
+    assert sum(batch.numInputRows for query in runner.queries.values() for batch in query.recentProgress) == 5
+
+
+@pytest.fixture
+def broker(spark, tmp_path):
+    """Turns ``(timestamp, value, headers)`` into a stream, read from files, with the columns of the Kafka source."""
+    schema = (
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, "
+        "timestampType int, headers array<struct<key string, value binary>>"
+    )
+
+    def stream(records):
+        rows = [(None, value, "game", 3, n, clock, 1, headers) for n, (clock, value, headers) in enumerate(records)]
+        (tmp_path / "broker").mkdir()
+        pq.write_table(arrow_table(rows, schema), tmp_path / "broker/0.parquet")
+        return spark.readStream.schema(schema).parquet(f"{tmp_path}/broker")
+
+    return stream
+
+
+def test_leaderboards_run_on_a_stream_with_kafka_columns(spark, broker, table, tmp_path):
+    headers = [{"key": "origin", "value": b"phone"}, {"key": "timestamp_ms", "value": b"%d" % epoch_millis(at(1))}]
+    records = [(at(2), b"ada,red,4,0", headers), (at(3), b"junk", headers), (at(4), b"bo,red,9,0", None)]
+    runner = StreamRunner(spark, f"{tmp_path}/checkpoint", drain=True)
+    keep_leaderboards(runner, broker([*records, (at(30), None, None)]), table)
+    assert runner.wait() == {"parse_errors": 1}
+    assert_rows(read_table(spark, f"{table}_team").select("team", "timing", "total_score"), [("red", "EARLY", 4)])
+    assert_rows(read_table(spark, f"{table}_user").select("user_name", "total_score"), [("ada", 4)])
+
+
+def test_a_job_takes_json_events_from_a_broker_and_publishes_to_any_sink(spark, broker, tmp_path):
+    event = {"event_id": 1, "user_name": "ada", "team": "red", "score": 2, "event_time": at(0).isoformat()}
+    runner = StreamRunner(spark, f"{tmp_path}/checkpoint", poll=100 * MILLISECOND)
+    topic = broker([(at(1), json.dumps(event).encode(), None)])
+    announce_idle_teams(runner, topic, lambda writer: writer.format("parquet").option("path", f"{tmp_path}/sink"))
+    runner.finish()
+    (notice,) = spark.read.parquet(f"{tmp_path}/sink").collect()
+    assert json.loads(notice.value)["idle_at"] == "2025-11-01T00:21:00.000000Z"
+
+
 def test_team_totals_survive_a_restart(spark, live, table):
     job = live(GAME_MESSAGES, alert_on_totals, table, 100)
     assert job.send([message(1, "a,red,99,0", at(0)), message(2, "", at(0))]).counters == {"parse_errors": 1}
@@ -196,6 +241,37 @@ def test_word_windows_are_written_when_they_have_finished(live, tmp_path):
     assert written_lines(tmp_path / "counts") == ["elm: 1", "oak: 2"]
 
 
+def test_files_of_parallel_writers_with_overlapping_clocks_lose_no_word(live, tmp_path):
+    job = live(TEXT_LINES, count_words_per_window, f"{tmp_path}/counts")
+    job.send(*[[(minute, "f", at(minute), "oak") for minute in range(30)]] * 4)
+    assert not job.tick(at(40)).counters
+    assert written_lines(tmp_path / "counts") == ["oak: 40"] * 3
+
+
+@pytest.mark.parametrize(("slack", "dropped", "counts"), [(1, 1, "oak: 1"), (30, 0, "oak: 2")])
+def test_rows_further_out_of_order_than_the_slack_are_counted(live, tmp_path, caplog, slack, dropped, counts):
+    job = live(TEXT_LINES, count_words_per_window, f"{tmp_path}/counts")
+    job.send([(1, "f", at(0), "oak"), (2, "f", at(25), "")], clock_slack=slack * MINUTE)
+    runner = job.send([(3, "f", at(1), "oak"), (4, "f", at(99), "")], clock_slack=slack * MINUTE)
+    assert runner.counters["behind_watermark"] == dropped == caplog.text.count("after their window had closed")
+    assert written_lines(tmp_path / "counts") == [counts]
+
+
+def test_a_replay_starts_once_on_the_live_state_store_with_the_partitions_of_the_session(spark, small_dir, table):
+    started = []
+
+    def job(runner, topic):
+        record_sessions(runner, topic, table)
+        started.extend(runner.queries.values())
+
+    with configured(spark, {"spark.sql.shuffle.partitions": 5}):
+        replay.replay(spark, small_dir, GAME_EVENTS, job)
+    (query,) = started
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == 5
+    assert "rocksdbGetCount" in state.customMetrics
+
+
 def test_uploads_are_published_as_they_appear_until_the_job_is_stopped(spark, tmp_path):
     runner = StreamRunner(spark, f"{tmp_path}/checkpoint", poll=100 * MILLISECOND)
     publish_uploads(runner, f"{tmp_path}/*.csv", f"{tmp_path}/topic")
