@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacetally.jobs.counters import Counters
+from pacetally.operators import quoted_csv
 from pacetally.operators.csv_rows import CsvLayout, accepted, check_lines, rejected
-from pacetally.operators.quoted_csv import block_records, file_records, to_json_lines
 from pacetally.sources.blocks import BLOCK_BYTES, list_files, read_blocks, read_whole
 from pacetally.sources.scratch import cut_lineage
 from pacetally.sources.text_files import many_files, read_lines, write_lines
@@ -15,29 +15,29 @@ from pacetally.sources.warehouse import overwrite_table
 def load_csv(spark: SparkSession, pattern: str, table: str, layout: CsvLayout) -> dict[str, int]:
     """Replace a table, created if missing, with the valid lines of CSV files. The others go to <table>_rejects.
 
-    Returns the numbers of loaded and of rejected lines. The files are read once for each of the two tables, which
-    is cheaper at scale than keeping all parsed lines in between.
+    Returns the numbers of loaded and of rejected lines. A load that fails leaves the earlier rows in place. The files
+    are read once for each of the two tables, which is cheaper at scale than keeping all parsed lines in between.
     """
     checked = check_lines(read_lines(spark, pattern), layout)
     with many_files(spark), Counters(spark) as counters:
-        rejects = counters.watch(rejected(checked, "source_file"), F.count("*").alias("rejected_lines"))
-        overwrite_table(rejects.hint("rebalance"), f"{table}_rejects")
         rows = counters.watch(accepted(checked).select(*layout.columns), F.count("*").alias("loaded_lines"))
         overwrite_table(rows, table)
+        rejects = counters.watch(rejected(checked, "source_file"), F.count("*").alias("rejected_lines"))
+        overwrite_table(rejects.hint("rebalance"), f"{table}_rejects")
     return counters.totals
 
 
 def convert_csv(spark: SparkSession, pattern: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``to_json_lines`` for the quoted CSV files that match ``pattern``, each read with its own header.
 
-    A file larger than ``block_bytes`` is read and converted by many tasks.
+    A file larger than ``block_bytes`` is read and converted by many tasks, with the same result.
     """
-    files = list_files(spark, pattern)
+    files, block_bytes = list_files(spark, pattern), min(block_bytes, quoted_csv.PART_CHARS)
     is_large = F.col("length") > block_bytes
-    records = file_records(read_whole(files.where(~is_large)))
+    records = quoted_csv.file_records(read_whole(files.where(~is_large)))
     if files.where(is_large).count():
-        records = records.union(block_records(read_blocks(files.where(is_large), block_bytes)))
-    return to_json_lines(records)
+        records = records.union(quoted_csv.block_records(read_blocks(files.where(is_large), block_bytes)))
+    return quoted_csv.to_json_lines(records)
 
 
 def write_ndjson(spark: SparkSession, pattern: str, output: str) -> DataFrame:

@@ -22,12 +22,13 @@ SHARDS_PER_WINDOW = 3
 def write_user_scores(spark: SparkSession, pattern: str, output: str, error_log: str | None = None) -> dict[str, int]:
     """Sum each user's score over game log files and write the totals as text.
 
-    Returns the number of lines that failed to parse. They are appended to the folder ``error_log``, if given.
+    Returns the number of lines that failed to parse. They are logged under the folder ``error_log``, if given.
     """
     line = format_fields({"user": F.col("user_name"), "total_score": F.col("total_score")})
     with many_files(spark), Counters(spark) as counters:
-        totals = total_scores(_read_events(spark, pattern, counters, error_log), "user_name")
+        totals = total_scores(_read_events(spark, pattern, counters), "user_name")
         write_lines(totals.withColumn("line", line), output)
+    _log_failures(spark, pattern, output, counters, error_log)
     return counters.totals
 
 
@@ -44,14 +45,15 @@ def write_team_scores(
     """Sum team scores per window over game log files and write a folder of text files for each window.
 
     A day's logs also hold stragglers from other days; only events strictly between ``start`` and ``stop`` count.
-    Returns the number of lines that failed to parse. They are appended to the folder ``error_log``, if given.
+    Returns the number of lines that failed to parse. They are logged under the folder ``error_log``, if given.
     """
     line = format_fields(
         {"team": F.col("team"), "total_score": F.col("total_score"), "window_start": display_time("window_start")}
     )
     with many_files(spark), Counters(spark) as counters:
-        events = with_event_time(within_range(_read_events(spark, pattern, counters, error_log), start, stop))
+        events = with_event_time(within_range(_read_events(spark, pattern, counters), start, stop))
         write_per_window(windowed_scores(events, "team", size=window).withColumn("line", line), output, window, shards)
+    _log_failures(spark, pattern, output, counters, error_log)
     return counters.totals
 
 
@@ -74,8 +76,14 @@ def _failures(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("event").isNull()).drop("event").hint("rebalance")
 
 
-def _read_events(spark: SparkSession, pattern: str, counters: Counters, error_log: str | None) -> DataFrame:
-    parsed = with_event(read_lines(spark, pattern))
-    if error_log is not None:
-        _failures(parsed).write.mode("append").json(error_log)
-    return parsed_events(counters.watch(parsed.select("event"), parse_errors()))
+def _read_events(spark: SparkSession, pattern: str, counters: Counters) -> DataFrame:
+    return parsed_events(counters.watch(with_event(read_lines(spark, pattern)).select("event"), parse_errors()))
+
+
+def _log_failures(spark: SparkSession, pattern: str, output: str, counters: Counters, error_log: str | None) -> None:
+    """Write the bad lines, if there were any, to a subfolder that is named after the run, so a retry replaces it."""
+    if error_log is None or not counters.totals["parse_errors"]:
+        return
+    failures = _failures(with_event(read_lines(spark, pattern))).withColumn("run", F.md5(F.lit(f"{pattern}\n{output}")))
+    with many_files(spark):
+        failures.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").json(error_log)

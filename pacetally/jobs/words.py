@@ -1,5 +1,6 @@
 """Word counts over text files."""
 
+import json
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pacetally.operators.words import (
     line_statistics,
     match_counters,
 )
+from pacetally.sources.filesystem import StoragePath
 from pacetally.sources.text_files import many_files, read_lines, write_lines, write_per_window
 
 
@@ -53,10 +55,14 @@ def write_windowed_word_counts(
 ) -> None:
     """Give the lines of text files random times and write a folder of 'word: count' lines for each window.
 
-    Times lie between ``start``, by default now, and ``stop``, by default an hour later. With the same bounds a rerun
-    draws the same times and replaces the same folders.
+    Times lie between ``start`` and ``stop``, by default an hour later. With the same bounds a rerun draws the same
+    times and replaces the same folders. The default ``start`` is that of the first run on ``output``, which records
+    it there, or else now.
     """
-    start = start or datetime.now(UTC)
+    first_run = StoragePath(spark, output) / "_first_run.json"
+    if not first_run.exists():
+        first_run.create(json.dumps({"start": (start or datetime.now(UTC)).isoformat()}))
+    start = start or datetime.fromisoformat(json.loads(first_run.read_text())["start"])
     stop = stop or start.astimezone(UTC) + HOUR
     counts = count_words_at_random_times(read_lines(spark, pattern), start, stop, window)
     with many_files(spark):

@@ -9,9 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacetally.functions.fields import computed_once
+from pacetally.functions.numbers import quotient
 from pacetally.functions.text import drop_byte_order_mark, matches_whole
 from pacetally.operators.skew import with_group_aggregates
 
+# A record whose quote never closes may be as large as its file, so it is quarantined in parts of this length.
+PART_CHARS = 16 * 1024**2
+
 _OPEN_QUOTE = r'"(?:[^"]++|"")*+'
 _QUOTED = rf'{_OPEN_QUOTE}"'
 _ANY_FIELD = rf'(?:{_OPEN_QUOTE}"?+)?+[^,\r\n]*+'
@@ -21,18 +25,19 @@ _RECORD = rf"(?![\r\n]|\z){_ANY_FIELD}(?:,{_ANY_FIELD})*+"
 
 
 def file_records(files: DataFrame) -> DataFrame:
-    """``(source_file, text)`` of whole files to ``(source_file, keys, record)``, without a shuffle."""
+    """``(source_file, text)`` of whole files to ``(source_file, keys, record, never_closes)``, unshuffled."""
     split = files.select("source_file", computed_once(_records(drop_byte_order_mark(F.col("text")))).alias("records"))
     headed = split.withColumn("keys", computed_once(_fields(F.get("records", 0))))
-    return headed.select("source_file", "keys", F.explode(F.slice("records", 2, F.size("records"))).alias("record"))
+    record = F.explode(F.slice("records", 2, F.size("records"))).alias("record")
+    return headed.select("source_file", "keys", record, F.lit(False).alias("never_closes"))
 
 
 def block_records(blocks: DataFrame) -> DataFrame:
     """``file_records`` for large files, given as ``(source_file, block_no, text)`` and cut at line ends.
 
     A cut may fall inside a quoted field. Each block is split once it is known whether it starts inside a quote, and
-    the fragments of records that cross a cut are put together again. A record whose quote never closes may be as
-    large as its file, so it stays in its fragments; each of them opens a quote and is rejected by itself.
+    the fragments of records that cross a cut are put together again. Only a record that ``never_closes`` can come in
+    several parts, and where those end doesn't depend on the blocks.
     """
     text = F.col("text")
     blocks = blocks.withColumn("text", F.when(F.col("block_no") == 0, drop_byte_order_mark(text)).otherwise(text))
@@ -47,23 +52,39 @@ def block_records(blocks: DataFrame) -> DataFrame:
     continues = F.col("starts_open") & (F.col("position") == 0)
     unfinished = F.col("ends_open") & (F.col("position") == F.col("last_position"))
     first_block = F.when(continues, F.col("continued_from")).otherwise(F.col("block_no"))
-    to_join = (continues | unfinished) & ~first_block.eqNullSafe(F.col("unclosed_from"))
-    fragment = F.struct("block_no", F.substr("record", continues.cast("int") + 1).alias("text"))
-    joined = (
-        pieces.where(to_join)
-        .groupBy("source_file", first_block.alias("first_block"))
-        .agg(
-            F.min_by("position", "block_no").alias("position"),
-            F.array_join(F.sort_array(F.collect_list(fragment))["text"], "").alias("record"),
-        )
-        .withColumnRenamed("first_block", "block_no")
+    fragments = pieces.where(continues | unfinished).select(
+        "source_file",
+        "block_no",
+        first_block.alias("first_block"),
+        F.substr("record", continues.cast("int") + 1).alias("text"),
+        first_block.eqNullSafe(F.col("unclosed_from")).alias("never_closes"),
     )
-    records = pieces.where(~to_join).select(*joined.columns).union(joined)
+    whole = pieces.where(~(continues | unfinished)).select("source_file", "block_no", "position", "record")
+    records = whole.withColumns({"part": F.lit(0), "never_closes": F.lit(False)})
+    records = records.unionByName(_joined_fragments(fragments))
 
     place = F.struct("block_no", "position")
-    header = (F.min(place).alias("header_place"), _fields(F.min_by("record", place)).alias("keys"))
+    first_record = F.min_by("record", F.struct("block_no", "position", "part"))
+    header = (F.min(place).alias("header_place"), _fields(first_record).alias("keys"))
     headed = with_group_aggregates(records, ["source_file"], *header, spread_by="block_no")
-    return headed.where(place != F.col("header_place")).select("source_file", "keys", "record")
+    return headed.where(place != F.col("header_place")).select("source_file", "keys", "record", "never_closes")
+
+
+def _joined_fragments(fragments: DataFrame) -> DataFrame:
+    """One row for each ``part`` of a record that crosses a cut. It has the last ``position`` in its first block."""
+    record, start, part = ["source_file", "first_block"], F.col("start"), F.col("part")
+    lengths = fragments.select(*record, "block_no", F.length("text").alias("length"))
+    starts = F.sum("length").over(Window.partitionBy(*record).orderBy("block_no")) - F.col("length")
+    placed = fragments.join(lengths.withColumn("start", starts), [*record, "block_no"])
+
+    size = F.when(F.col("never_closes"), PART_CHARS).otherwise(2**31 - 1)
+    parts = F.sequence(quotient(start, size), quotient(start + F.col("length") - 1, size))
+    skipped = F.greatest(part * size - start, F.lit(0))
+    text = F.substr("text", (skipped + 1).cast("int"), ((part + 1) * size - start - skipped).cast("int"))
+    in_order = F.sort_array(F.collect_list(F.struct(start, text.alias("text"))))
+    joined = placed.withColumn("part", F.explode(parts)).groupBy(*record, "part", "never_closes")
+    joined = joined.agg(F.lit(2**31 - 1).alias("position"), F.array_join(in_order["text"], "").alias("record"))
+    return joined.withColumnRenamed("first_block", "block_no")
 
 
 def to_json_lines(records: DataFrame) -> DataFrame:
@@ -73,7 +94,8 @@ def to_json_lines(records: DataFrame) -> DataFrame:
     """
     record, keys, values = F.col("record"), F.col("keys"), F.col("values")
     reason = (
-        F.when(values.isNull(), F.when(_ends_open(record), "unclosed_quote").otherwise("text_after_quote"))
+        F.when(F.col("never_closes"), "unclosed_quote")
+        .when(values.isNull(), F.when(_ends_open(record), "unclosed_quote").otherwise("text_after_quote"))
         .when(keys.isNull(), "bad_header")
         .when(F.size(values) > F.size(keys), "too_many_fields")
     )

@@ -1,6 +1,7 @@
 """Unpack raw input that is archived in tables, so that a job can be run over it again."""
 
 from collections.abc import Iterator
+from functools import cache
 
 import pyarrow as pa
 import pyarrow.fs
@@ -9,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacetally.functions.text import BYTE_ORDER_MARK, drop_byte_order_mark, file_lines
-from pacetally.sources.filesystem import StoragePath
+from pacetally.sources.filesystem import StoragePath, arrow_uri
 from pacetally.sources.text_files import write_lines
 
 
@@ -47,17 +48,18 @@ def restore_files(files: DataFrame, folder: StoragePath) -> None:
     A file appears by a rename, which makes a repeated task harmless.
     """
     folder.make_folder()
-    uri = folder.uri().replace("s3a://", "s3://", 1)
+    uri = arrow_uri(folder.uri())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = pyarrow.fs.FileSystem.from_uri(uri)
         draft = f"{root}/_draft-{TaskContext.get().taskAttemptId()}"
+        make_folder = cache(storage.create_dir)
         for batch in batches:
             for name, body in zip(batch["name"].to_pylist(), batch["body"], strict=True):
                 target = f"{root}/{name}"
                 with storage.open_output_stream(draft) as stream:
                     stream.write(body.as_buffer())
-                storage.create_dir(target.rpartition("/")[0])
+                make_folder(target.rpartition("/")[0])
                 storage.move(draft, target)
             yield batch.select(["name"])
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacetally.functions.numbers import quotient
-from pacetally.session import cores
+from pacetally.session import parallel_tasks
+from pacetally.sources.filesystem import arrow_uri
 from pacetally.sources.text_files import many_files
 
 BLOCK_BYTES = 8 * 1024**2
@@ -34,6 +35,8 @@ def read_blocks(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 
     Spark's line reader doesn't tell which line end it met, so the tasks fetch their byte ranges through Arrow.
     """
+    (example,) = files.select("source_file").first() or ["file:"]
+    scheme = arrow_uri(example).partition(":")[0]
     last_block = quotient(F.col("length") - 1, block_bytes)
     ranges = files.select("source_file", F.explode(F.sequence(F.lit(0), last_block)).alias("block_no"))
 
@@ -47,7 +50,7 @@ def read_blocks(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (row for batch in batches for row in batch.to_pylist()):
-            uri = quote(block["source_file"], safe="%/:@").replace("s3a://", "s3://", 1)
+            uri = quote(f"{scheme}:{block['source_file'].partition(':')[2]}", safe="%/:@")
             storage, path = pyarrow.fs.FileSystem.from_uri(uri)
             with storage.open_input_file(path) as file:
                 start, end = (cut_after(file, (block["block_no"] + edge) * block_bytes) for edge in (0, 1))
@@ -55,5 +58,5 @@ def read_blocks(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
             if text:
                 yield pa.RecordBatch.from_pylist([{**block, "text": text}])
 
-    spread = ranges.repartition(cores(files.sparkSession))
+    spread = ranges.repartition(parallel_tasks(files.sparkSession))
     return spread.mapInArrow(fetch, "source_file string, block_no bigint, text string")

@@ -4,6 +4,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The schemes that Arrow can open, by the names that Hadoop has for them.
+_ARROW_SCHEMES = {"s3a": "s3"} | {name: name for name in ("file", "hdfs", "viewfs", "s3", "gs", "abfs", "abfss")}
+
+
+def arrow_uri(uri: str) -> str:
+    """A Hadoop location as Arrow names it. Arrow takes its credentials from the environment, not from the session."""
+    scheme, _, rest = uri.partition(":")
+    if scheme not in _ARROW_SCHEMES:
+        raise ValueError(f"this step opens files through Arrow, which can't reach {uri}")
+    return f"{_ARROW_SCHEMES[scheme]}:{rest}"
+
 
 class StoragePath:
     """A file or folder on shared storage. It never moves rows; those go through DataFrame readers and writers."""

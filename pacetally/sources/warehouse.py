@@ -1,11 +1,12 @@
 """Catalog tables: created when missing, then replaced or appended to."""
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from pacetally.sources.filesystem import StoragePath
+from pacetally.sources.filesystem import OwnFolder, StoragePath
 
 BATCH_COLUMN = "batch_key"
 
@@ -21,9 +22,9 @@ def ensure_table(spark: SparkSession, table: str, schema: StructType, partition_
         if found != schema.simpleString():
             raise ValueError(f"table {table} is {found}, but the job writes {schema.simpleString()}")
         return
-    database, _, name = table.rpartition(".")
-    home = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
-    location = StoragePath(spark, home) / name.lower()
+    published = _published_loads(spark, table)
+    loads = published.children()
+    location = StoragePath(spark, (published / loads[-1]).read_text()) if loads else _home(spark, table)
     location.make_folder()
     columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
     partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
@@ -35,15 +36,42 @@ def ensure_table(spark: SparkSession, table: str, schema: StructType, partition_
         spark.catalog.recoverPartitions(table)
 
 
+def _home(spark: SparkSession, table: str) -> StoragePath:
+    database, _, name = table.rpartition(".")
+    folder = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return StoragePath(spark, folder) / name.lower()
+
+
+def _published_loads(spark: SparkSession, table: str) -> StoragePath:
+    """A folder of numbered files, each with the location of a load that came to its end."""
+    return StoragePath(spark, f"{_home(spark, table)}.loads/published")
+
+
 def typed_fields(rows: DataFrame, fields: Mapping[str, tuple[str, Column]]) -> DataFrame:
     """Project rows onto a table's declared columns, given as ``{name: (sql_type, value)}``."""
     return rows.select(*(value.cast(sql_type).alias(name) for name, (sql_type, value) in fields.items()))
 
 
 def overwrite_table(rows: DataFrame, table: str) -> None:
-    """Make ``rows`` the whole content of ``table``."""
-    ensure_table(rows.sparkSession, table, rows.schema)
-    rows.write.insertInto(table, overwrite=True)
+    """Make ``rows`` the whole content of an unpartitioned Parquet ``table``. If that fails, the old rows stay.
+
+    The rows go to a new folder under ``<table>.loads``, and then the table is pointed there. The folders of earlier
+    loads are left for readers that are still at work, and for the storage's own retention rules.
+    """
+    spark = rows.sparkSession
+    ensure_table(spark, table, rows.schema)
+    details = json.loads(spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON", args={"table": table}).first()[0])
+    if details.get("provider", "").lower() != "parquet" or details.keys() & {"partition_columns", "bucket_columns"}:
+        raise ValueError(f"table {table} must be plain Parquet, without partitions or buckets, to be replaced")
+    load = OwnFolder(spark, f"{_home(spark, table)}.loads", "load")
+    try:
+        rows.write.mode("append").parquet(str(load))
+    except Exception:
+        load.remove()
+        raise
+    published = _published_loads(spark, table)
+    (published / f"{int(max(published.children(), default=0)) + 1:012d}").create(str(load))
+    spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :location", args={"table": table, "location": str(load)})
 
 
 def append_table(rows: DataFrame, table: str) -> None:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from pacetally.functions.times import MINUTE, epoch_millis, parse_bound
+from pacetally.jobs import words
 from pacetally.jobs.loaders import load_csv
 from pacetally.jobs.scores import load_game_log, write_team_scores, write_user_scores
 from pacetally.jobs.words import write_filtered_word_counts, write_windowed_word_counts, write_word_counts
@@ -106,6 +107,29 @@ def test_a_retry_of_windowed_counts_writes_the_same_files(spark, write, output):
     assert sum(salt for _, salt in counts) == 200
 
 
+def test_a_later_retry_of_windowed_counts_reuses_the_first_bounds(spark, write, output, monkeypatch):
+    clock = iter([at(0), at(30)])
+
+    class Later(datetime):
+        @classmethod
+        def now(cls, zone):
+            return next(clock)
+
+    monkeypatch.setattr(words, "datetime", Later)
+    for _ in range(2):
+        write_windowed_word_counts(spark, write("text", ["salt"] * 600), str(output))
+    assert sum(int(line.removeprefix("salt: ")) for line in written_lines(output)) == 600
+
+
+def test_a_rerun_does_not_double_the_error_log(spark, write, output, tmp_path):
+    pattern, errors = write("log", ["ada,red,1,99999999", "junk"]), tmp_path / "errors"
+    for _ in range(2):
+        write_team_scores(spark, pattern, str(output), error_log=str(errors))
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_user_scores(spark, pattern, str(output), error_log=str(errors))
+    assert [json.loads(entry)["line"] for entry in written_lines(errors)] == ["junk"]
+
+
 def test_user_scores_count_and_log_bad_lines(spark, write, output, tmp_path):
     bad = ["", "ada,red,1", "ada,red,one,5", "ada,red,1,noon", f"ada,red,{2**31},5"]
     pattern = write("log", [*bad, f" ada ,red,{2**31 - 1},5,unused", "ada,blue,+3,-5", ",red,-4,5"])

@@ -8,11 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from pacetally.jobs.loaders import convert_csv, write_ndjson
+from pacetally.operators import quoted_csv
 from pacetally.plans.ingest import csv_to_ndjson
 from pacetally.sources.archive import restored_id
 from pacetally.sources.dataset import CSV_EXPORTS
 from tests.awkward import csv_text
-from tests.support import assert_rows, written_lines
+from tests.support import assert_rows, tuples, written_lines
 
 
 def scan_records(text):
@@ -58,9 +59,21 @@ def test_files_may_be_cut_anywhere(spark, tmp_path, block_bytes):
     texts = [csv_text(draw) + csv_text(draw) for _ in range(60)]
     for number, text in enumerate(texts):
         (tmp_path / f"an export é_{number}.csv").write_bytes(text.encode())
-    converted = convert_csv(spark, f"{tmp_path}/*.csv", block_bytes).where("reason IS NULL")
+    converted = convert_csv(spark, f"{tmp_path}/*.csv", block_bytes).cache()
     expected = [(number, line) for number, text in enumerate(texts) for line in expected_lines(text)]
-    assert_rows(converted.select(restored_id(), "json_line"), expected)
+    assert_rows(converted.where("reason IS NULL").select(restored_id(), "json_line"), expected)
+    assert_rows(converted, tuples(convert_csv(spark, f"{tmp_path}/*.csv")))
+    converted.unpersist()
+
+
+@pytest.mark.parametrize("block_bytes", [3, 1000])
+def test_a_huge_unclosed_record_is_quarantined_in_the_same_parts(spark, tmp_path, monkeypatch, block_bytes):
+    monkeypatch.setattr(quoted_csv, "PART_CHARS", 16)
+    record = '2,"' + 'né ""x""\n' * 5
+    (tmp_path / "a.csv").write_text(f"k,v\n1,2\n{record}")
+    parts = [(None, record[start : start + 16], "unclosed_quote") for start in range(0, len(record), 16)]
+    converted = convert_csv(spark, str(tmp_path), block_bytes).drop("source_file")
+    assert_rows(converted, [('{"k":"1","v":"2"}', None, None), *parts])
 
 
 def test_a_very_long_field_needs_no_stack(spark, tmp_path):

@@ -3,24 +3,78 @@
 from datetime import date
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from pacetally.jobs.merges import DailyTeamScores, LatestCodedValues, MemberDays, UserTotals
+from pacetally.sources import snapshots
 from pacetally.sources.dataset import CODED_VALUE_LINES, FITNESS_FILES
 from pacetally.sources.filesystem import StoragePath
 from pacetally.sources.scratch import shared_folder
-from pacetally.sources.snapshots import SnapshotTable, hash_buckets
-from pacetally.sources.warehouse import append_batch, read_table
+from pacetally.sources.snapshots import KeyedTable, SnapshotTable
+from pacetally.sources.warehouse import append_batch, ensure_table, overwrite_table, read_table
 from tests.support import assert_rows, at, frame, numbered
 
 PAIRS = "key int, value string"
 
 
 def test_a_table_keeps_the_partitioning_that_it_was_created_with(spark, tmp_path):
-    for buckets, value in ((2, "old"), (5, "new")):
-        table = SnapshotTable(spark, str(tmp_path), PAIRS, hash_buckets(["key"], buckets))
-        table.upsert(frame(spark, [(key, value) for key in range(7 - buckets)], PAIRS), ["key"])
-    assert_rows(table.read(), [(0, "new"), (1, "new"), (2, "old"), (3, "old"), (4, "old")])
+    for partitions, value in ((2, "first"), (5, "second")):
+        table = SnapshotTable(spark, str(tmp_path), PAIRS, f"key % {partitions}")
+        changes = frame(spark, [(key, value) for key in range(partitions - 2, 5)], PAIRS)
+        table.merge(changes, lambda rows: rows.groupBy("key").agg(F.max("value").alias("value")))
+    assert_rows(table.read(), [(0, "first"), (1, "first"), (2, "first"), (3, "second"), (4, "second")])
+
+
+def rows_written(folder):
+    return sum(pq.read_metadata(file).num_rows for file in folder.glob("data/*/rows/*.parquet"))
+
+
+def test_an_upsert_writes_only_the_rows_that_changed(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+    table.upsert(spark.range(200_000).selectExpr("id AS key", "'old' AS value"))
+    table.upsert(spark.range(0, 200_000, 5000).selectExpr("id AS key", "'new' AS value"))
+    assert rows_written(tmp_path) == 200_040
+    assert_rows(table.read().groupBy("value").count(), [("old", 199_960), ("new", 40)])
+
+
+def test_a_merge_writes_only_the_totals_that_changed(spark, tmp_path):
+    totals = UserTotals(spark, str(tmp_path))
+    for name, users in (("all", 5000), ("few", 40)):
+        totals.merge_files(spark.range(users).selectExpr(f"'{name}' AS file_name", "id || ',red,5,0' AS line"))
+    assert rows_written(tmp_path) == 5040
+    assert_rows(totals.read().groupBy("total_score").count(), [(5, 4960), (10, 40)])
+
+
+def test_compaction_keeps_the_latest_rows_and_leaves_a_large_layer_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "MAX_LAYERS", 4)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+    table.upsert(spark.range(50_000).selectExpr("id AS key", "'old' AS value"))
+    for step in range(7):
+        table.upsert(frame(spark, [(step % 3, f"step {step}")], PAIRS))
+    assert_rows(table.read().where("key < 4"), [(0, "step 6"), (1, "step 4"), (2, "step 5"), (3, "old")])
+    assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) < 4
+    assert rows_written(tmp_path) < 50_020
+
+
+def test_a_failed_overwrite_leaves_the_old_rows_even_if_the_catalog_forgets_the_table(spark, table):
+    for value in ("replaced", "old"):
+        overwrite_table(frame(spark, [(1, value)], PAIRS), table)
+    failing = spark.range(9).selectExpr("int(id) AS key", "if(id = 8, raise_error('bad row'), 'new') AS value")
+    with pytest.raises(Exception, match="bad row"):
+        overwrite_table(failing, table)
+    assert_rows(read_table(spark, table), [(1, "old")])
+    spark.sql(f"DROP TABLE {table}")
+    ensure_table(spark, table, failing.schema)
+    assert_rows(read_table(spark, table), [(1, "old")])
+
+
+def test_a_partitioned_table_is_not_replaced(spark, table):
+    rows = frame(spark, [(1, "one")], PAIRS)
+    ensure_table(spark, table, rows.schema, ["value"])
+    with pytest.raises(ValueError, match="plain Parquet"):
+        overwrite_table(rows, table)
 
 
 def test_of_two_writers_the_slower_fails_instead_of_losing_rows(spark, tmp_path):
