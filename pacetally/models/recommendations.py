@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pacetally.operators.ranking import top_per_group
-from pacetally.operators.skew import join_salted, salted, salts_in_use, with_group_aggregates
+from pacetally.operators.ranking import top_per_group, with_row_numbers
+from pacetally.operators.skew import numbered_copies, with_group_aggregates
 from pacetally.operators.stints import find_transfers
 from pacetally.sources.scratch import cut_lineage
 
@@ -18,20 +18,9 @@ def recommend_teams(events: DataFrame, places: int = 3) -> DataFrame:
     A team's ``score`` is the share of the user's events that went to one of their teams, ``via_team``, times the
     ``team_affinity`` from there; the best such route counts. Places that remain go to the teams with the most
     players, with score 0 and no ``via_team``.
-
-    A user's best teams are always among the first ``places`` unplayed ones on some route, so no more than that is
-    listed per route, and neither users nor teams are ever compared in all pairs.
     """
-    played = events.groupBy("user_name", "team").agg(F.count_distinct("event_id").alias("events"))
-    totals = (F.sum("events").alias("all_events"), F.count("*").cast("int").alias("teams"))
-    played = cut_lineage(with_group_aggregates(played, ["user_name"], *totals, spread_by="team"))
-    length = places + (played.agg(F.max("teams")).first()[0] or 0)
-
-    routes = salted(_routes(played), "user_name")
-    shortlists = _shortlists(events, played, length).join(routes.groupBy("via").agg(salts_in_use()), "via")
-    candidates = join_salted(routes, shortlists, ["via"]).select(
-        "user_name", "via", "share", F.inline(F.slice("shortlist", 1, F.col("teams") + places))
-    )
+    played = teams_played(events)
+    candidates = candidate_teams(events, played, places)
     score = (F.col("share") * F.col("affinity")).alias("score")
     new_teams = (
         candidates.groupBy("user_name", F.col("target").alias("team"))
@@ -43,6 +32,24 @@ def recommend_teams(events: DataFrame, places: int = 3) -> DataFrame:
     return best.select("user_name", "place", "team", "score", "via_team")
 
 
+def teams_played(events: DataFrame) -> DataFrame:
+    """``(user_name, team, events)``, with the user's ``all_events`` and number of ``teams``."""
+    played = events.groupBy("user_name", "team").agg(F.count_distinct("event_id").alias("events"))
+    totals = (F.sum("events").alias("all_events"), F.count("*").alias("teams"))
+    return cut_lineage(with_group_aggregates(played, ["user_name"], *totals, spread_by="team"))
+
+
+def candidate_teams(events: DataFrame, played: DataFrame, places: int) -> DataFrame:
+    """One row for each ``target`` worth considering on each of a user's routes, with its ``place`` on the route.
+
+    A user's best teams are among the first ``places`` unplayed ones on some route. So each user follows a route only
+    that far plus their own number of teams, and neither users nor teams are ever compared in all pairs.
+    """
+    options = cut_lineage(_ranked_options(events, played))
+    routes = _routes(played).join(cut_lineage(options.groupBy("via").agg(F.count("*").alias("options"))), "via")
+    return numbered_copies(routes, F.least("options", F.col("teams") + places), "place").join(options, ["via", "place"])
+
+
 def team_affinity(events: DataFrame) -> DataFrame:
     """``(source, target, affinity)``: the share, below 1, of a team's exchanges of players that were with another.
 
@@ -66,11 +73,9 @@ def _routes(played: DataFrame) -> DataFrame:
     return routes.withColumn("via", F.struct(F.col("team").alias("via_team")))
 
 
-def _shortlists(events: DataFrame, played: DataFrame, length: int) -> DataFrame:
-    """Per route, the first ``length`` teams that it leads to. The route through no team leads to the largest."""
+def _ranked_options(events: DataFrame, played: DataFrame) -> DataFrame:
+    """Per route, the teams that it leads to, in order. The route through no team leads to all, the largest first."""
     sizes = played.groupBy(F.col("team").alias("target")).agg(F.count("*").alias("players"))
     options = team_affinity(events).unionByName(sizes.withColumn("affinity", F.lit(0.0)), allowMissingColumns=True)
-    ranked = top_per_group(options, ["source"], [F.desc("affinity"), F.desc("players"), "target"], length)
-    shortlist = F.sort_array(F.collect_list(F.struct("place", "target", "affinity"))).alias("shortlist")
-    lists = ranked.groupBy("source").agg(shortlist)
-    return lists.select(F.struct(F.col("source").alias("via_team")).alias("via"), "shortlist")
+    options = options.withColumn("via", F.struct(F.col("source").alias("via_team"))).drop("source")
+    return with_row_numbers(options, ["via"], [F.desc("affinity"), F.desc("players"), "target"]).drop("players")

@@ -1,5 +1,6 @@
 """Binary classification, shared by the robot and churn models."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from pacetally.session import cached
 
+log = logging.getLogger(__name__)
+
 PENALTY = 0.01
 MIN_EXAMPLES_PER_CLASS = 3
 
@@ -16,12 +19,14 @@ MIN_EXAMPLES_PER_CLASS = 3
 def fit_probability(examples: DataFrame, features: Sequence[str], label: str) -> Column | None:
     """Fit a logistic regression and return its probability as an expression over the ``features`` columns.
 
-    ``label`` is boolean, and features must not be null. Returns ``None`` if either class has too few examples.
+    ``label`` is boolean, and features must not be null. If either class has too few examples, this warns and returns
+    ``None``.
     """
     assembled = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
     with cached(assembled.select("features", F.col(label).cast("double").alias("label"))) as training:
         class_sizes = training.agg(*(F.count_if(F.col("label") == value) for value in (0, 1))).first()
         if min(class_sizes) < MIN_EXAMPLES_PER_CLASS:
+            log.warning("%s has only %d false and %d true examples; scoring by a fixed rule", label, *class_sizes)
             return None
         model = LogisticRegression(regParam=PENALTY, tol=1e-4).fit(training)
     weights = zip(features, model.coefficients.toArray().tolist(), strict=True)

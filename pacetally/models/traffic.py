@@ -6,46 +6,46 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacetally.functions.times import HOUR, elapsed, instant, micros
+from pacetally.sources.scratch import cut_lineage
 
 DAY_HOURS = 24
 WEEK_HOURS = 7 * DAY_HOURS
-HISTORY_HOURS = 8 * WEEK_HOURS
 HALF_LIFE_HOURS = WEEK_HOURS
 SAME_WEEKDAY_WEIGHT = 2.0
-# History starts once this share of its events has come, so a few trial events don't make weeks of silence count.
-LAUNCH_SHARE = 0.001
-# An hour counts for no more than this multiple of the median for its time of day, so a flood isn't expected again.
-SPIKE_LIMIT = 3
+SPIKE_LIMIT = 3.0
 
 
-def forecast_traffic(events: DataFrame, cutoff: datetime, hours: int = 2 * DAY_HOURS) -> DataFrame:
-    """``expected_events`` for each of the ``hours`` hours from ``cutoff``, learned from the events received before.
+def forecast_traffic(
+    events: DataFrame, cutoff: datetime, hours: int = 2 * DAY_HOURS, spike_limit: float | None = SPIKE_LIMIT
+) -> DataFrame:
+    """``expected_events`` for each of the ``hours`` hours from ``cutoff``, learned from all events received before.
 
-    An hour's forecast is a weighted mean of the same hour on earlier days, back to the launch.
-    Weights halve every week, which leaves nothing worth reading beyond eight, and the same weekday counts double.
+    An hour's forecast is a weighted mean of the same hour on every earlier day, back to the first event; hours without
+    events count as 0. Weights halve every week, and the same weekday counts double.
+
+    So that a flood isn't expected again, an hour counts for no more than ``spike_limit`` times the median of the hours
+    with traffic at that time of day. With ``None``, every hour counts in full.
     """
-    hour, ahead = F.col("hour"), F.col("ahead")
+    hour, ahead, count = F.col("hour"), F.col("ahead"), F.col("events")
     time_of_day = F.pmod(hour, F.lit(DAY_HOURS))
-    received = F.col("received_at")
-    recent = events.where((received < instant(cutoff)) & (received >= instant(cutoff, -HISTORY_HOURS * HOUR)))
-    counts = recent.groupBy(elapsed(instant(cutoff), received, HOUR).alias("hour")).agg(
-        F.count_distinct("event_id").alias("events")
-    )
-
-    # From here on there is one row per hour of the eight weeks, whatever the traffic.
-    quiet = events.sparkSession.range(-HISTORY_HOURS, 0, numPartitions=1).select("id", F.lit(0))
-    history = counts.union(quiet).groupBy(hour).agg(F.sum("events").alias("events"))
-    launched = F.sum("events").over(Window.orderBy(hour)) > LAUNCH_SHARE * F.sum("events").over(Window.partitionBy())
-    usual = F.median(F.when(F.col("launched"), F.col("events"))).over(Window.partitionBy(time_of_day))
-    history = history.withColumn("launched", launched)
-    history = history.withColumn("events", F.least("events", SPIKE_LIMIT * (usual + 1)))
+    past = events.where(F.col("received_at") < instant(cutoff))
+    hourly = past.groupBy(elapsed(instant(cutoff), "received_at", HOUR).alias("hour"))
+
+    # From here on there is one row per hour, whatever the traffic.
+    counts = cut_lineage(hourly.agg(F.count_distinct("event_id").alias("events")))
+    first_hour = min(counts.agg(F.min(hour)).first()[0] or 0, -DAY_HOURS)
+    if spike_limit is not None:
+        usual = F.median(count).over(Window.partitionBy(time_of_day))
+        counts = counts.withColumn("events", F.least(count, spike_limit * usual))
+    quiet = events.sparkSession.range(first_hour, 0).select("id", F.lit(0))
+    history = counts.union(quiet).groupBy(hour).agg(F.sum(count).alias("events"))
 
     weekday_weight = F.when(F.pmod(ahead - hour, F.lit(WEEK_HOURS)) == 0, SAME_WEEKDAY_WEIGHT).otherwise(1.0)
-    weight = F.when(F.col("launched"), F.pow(F.lit(2.0), hour / HALF_LIFE_HOURS) * weekday_weight)
+    weight = F.pow(F.lit(2.0), hour / HALF_LIFE_HOURS) * weekday_weight
     same_hours = F.sequence(time_of_day, F.lit(hours + DAY_HOURS), F.lit(DAY_HOURS))
     return (
         history.withColumn("ahead", F.explode(same_hours))
         .where(ahead < hours)
         .groupBy(F.timestamp_micros(F.unix_micros(instant(cutoff)) + ahead * micros(HOUR)).alias("window_start"))
-        .agg(F.coalesce(F.sum(weight * F.col("events")) / F.sum(weight), F.lit(0.0)).alias("expected_events"))
+        .agg((F.sum(weight * count) / F.sum(weight)).alias("expected_events"))
     )

@@ -1,6 +1,7 @@
 """The models: their accuracy on data that they haven't seen, and their behaviour with little or odd data."""
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -12,7 +13,7 @@ from pacetally.functions.times import HOUR
 from pacetally.models.churn import score_churn
 from pacetally.models.exercise import forecast_exercise
 from pacetally.models.intake import least_squares
-from pacetally.models.recommendations import recommend_teams, team_affinity
+from pacetally.models.recommendations import candidate_teams, recommend_teams, team_affinity, teams_played
 from pacetally.models.robots import score_robots
 from pacetally.models.traffic import forecast_traffic
 from pacetally.plans import predictions, sql
@@ -44,6 +45,12 @@ def test_every_user_gets_a_robot_score(spark, data_dir):
     assert_everyone_is_scored(predictions.robot_classifier(spark, data_dir), data_dir, sql.PLAYS)
 
 
+def test_scoring_without_a_model_is_logged(spark, caplog):
+    verdicts = frame(spark, [("ada", True)], "user_name string, is_robot boolean")
+    assert score_robots(frame(spark, numbered([("ada", "red", 1, at())])), verdicts).count() == 1
+    assert "is_robot has only 0 false and 1 true examples" in caplog.text
+
+
 def test_robot_scores_do_not_depend_on_names(spark, medium_dir):
     def renamed(rows):
         return rows.withColumn("user_name", F.reverse("user_name"))
@@ -92,6 +99,15 @@ def test_one_flood_hardly_moves_the_traffic_forecast(spark):
     plays = [("ada", "red", 1, at(days=-day)) for day in range(1, 11) for _ in range(2000 if day == 3 else 10)]
     ((_, expected),) = tuples(forecast_traffic(frame(spark, numbered(plays)), at(0), hours=1))
     assert 10 <= expected <= 13
+    ((_, unclipped),) = tuples(forecast_traffic(frame(spark, numbered(plays)), at(0), hours=1, spike_limit=None))
+    assert unclipped > 100
+
+
+def test_traffic_from_more_than_eight_weeks_ago_counts_with_its_decayed_weight(spark):
+    plays = [("ada", "red", 1, at(days=-day)) for day in range(58, 91) for _ in range(10)]
+    weights = {day: 2 ** (-day / 7) * (1 if day % 7 else 2) for day in range(1, 91)}
+    expected = 10 * sum(weights[day] for day in range(58, 91)) / sum(weights.values())
+    assert_rows(forecast_traffic(frame(spark, numbered(plays)), at(0), hours=1), [(at(0), expected)])
 
 
 def test_exercise_is_forecast_better_than_by_the_overall_mean(spark, large_dir):
@@ -182,6 +198,29 @@ def test_users_are_sent_where_their_teammates_went_rather_than_where_a_robot_did
     )
 
 
+def career_events(spark, careers):
+    plays = [(user, team, 1, at(step)) for user, teams in careers.items() for step, team in enumerate(teams)]
+    return frame(spark, numbered(plays))
+
+
+def test_a_user_with_thousands_of_teams_enlarges_no_other_list_of_candidates(spark):
+    events = career_events(spark, {"ada": ["red", "blue"], "bo": ["red"], "robot": [f"t{n}" for n in range(5000)]})
+    counts = dict(tuples(candidate_teams(events, teams_played(events), 3).groupBy("user_name").count()))
+    assert (counts["ada"], counts["bo"]) == (2 + 5, 1 + 4)
+    assert counts["robot"] <= 3 * 5000
+
+
+def test_held_out_moves_are_foreseen_better_than_by_suggesting_the_largest_teams(spark):
+    draw = random.Random(1)
+    leagues = [[f"{league}-{number}" for number in range(6)] for league in range(12)]
+    careers = {f"user{number}": draw.sample(draw.choice(leagues), 3) for number in range(400)}
+    known = {user: teams[:2] for user, teams in careers.items()}
+    largest = [team for team, _ in Counter(team for teams in known.values() for team in teams).most_common()]
+    by_size = sum(last in [team for team in largest if team not in earlier][:3] for *earlier, last in careers.values())
+    suggestions = tuples(recommend_teams(career_events(spark, known)))
+    assert sum(team == careers[user][-1] for user, _, team, *_ in suggestions) > max(200, 5 * by_size)
+
+
 def test_shortlists_give_the_same_scores_as_trying_every_team(spark, data_dir):
     links = tuples(team_affinity(complete_events(spark, data_dir)))
     affinity = defaultdict(float, {(source, target): value for source, target, value in links})
