@@ -69,7 +69,9 @@ def remove_recurring_lines(
         "text": F.when(is_cut, rewritten).otherwise(F.col("text")),
         count_column: F.when(is_cut, F.size(numbers)).otherwise(0).cast("bigint"),
     }
-    return docs.join(cuts, row_key() == F.col(key), "left").withColumns(changes).drop(key, numbers)
+    # The cuts grow with the corpus but are far smaller than the texts, so hashing them spares the texts a sort.
+    matched = docs.join(cuts.hint("shuffle_hash"), row_key() == F.col(key), "left")
+    return matched.withColumns(changes).drop(key, numbers)
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = DEFAULT_TREE) -> DataFrame:
