@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacetally.llm.corpus import private_name, row_key
+from pacetally.llm.corpus import private_name, row_key, without_rows
 from pacetally.llm.minhash import SKETCH_WORDS, MinHashScheme
 from pacetally.llm.workers import prepare_workers, spans
 from pacetally.operators.graphs import connected_components
@@ -48,10 +48,13 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, scheme: MinHashScheme = DEFAULT_SCHEME) -> DataFrame:
     """The kept row of each group, with all its columns. Of rows that are equal in id and text, one stays."""
-    own, kept = private_name(), private_name()
-    keys = cut_lineage(_groups(docs, scheme, BLOCK_SHINGLES).where(_is_kept()).select(F.col("key").alias(kept)))
-    staying = docs.withColumn(own, row_key()).join(keys, F.col(own) == F.col(kept), "left_semi")
-    return staying.dropDuplicates([own]).drop(own)
+    rows = _groups(docs, scheme, BLOCK_SHINGLES).groupBy("key", _is_kept().alias("kept")).count()
+    surplus = cut_lineage(rows.where("count > 1 OR NOT kept"))
+    singles, name = without_rows(docs, surplus), private_name()
+    repeated = surplus.where("kept").select(F.col("key").alias(name))
+    if repeated.isEmpty():
+        return singles
+    return singles.union(docs.join(repeated, row_key() == F.col(name)).dropDuplicates([name]).drop(name))
 
 
 def _is_kept() -> Column:

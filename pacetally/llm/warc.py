@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pacetally.llm import bundles
 from pacetally.llm.workers import prepare_workers
 from pacetally.operators.skew import collapse_copies, numbered_copies
-from pacetally.sources.filesystem import StoragePath
+from pacetally.sources.filesystem import StoragePath, arrow_uri
 from pacetally.sources.scratch import Workspace
 
 MIN_REVISIT_BYTES = 100
@@ -86,7 +86,7 @@ def fetch_records(folder: str, record_ids: DataFrame) -> DataFrame:
     """
     spark = record_ids.sparkSession
     prepare_workers(spark)
-    files, root = pyarrow.fs.FileSystem.from_uri((StoragePath(spark, folder) / "bundles").uri())
+    files, root = pyarrow.fs.FileSystem.from_uri(arrow_uri((StoragePath(spark, folder) / "bundles").uri()))
 
     def seek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, rows in itertools.groupby(_rows(batches), lambda row: row[0]):

@@ -8,11 +8,12 @@ from tests.support import assert_rows, tuples
 NAMES = ["ada", "bo", "cy", "di"]
 
 
-def boilerplate(number):
-    return [f"Posted by {NAMES[number]} in the garden forum", f"Page {number} of 1{number}", "Back to top"]
+def page(number):
+    boilerplate = [f"Posted by {NAMES[number]} in the garden forum", f"Page {number} of 1{number}", "Back to top"]
+    return number, "\n".join([prose(number, 20), *boilerplate, "", prose(-number - 1, 9)])
 
 
-PAGES = [(number, "\n".join([prose(number, 20), *boilerplate(number), "", prose(-number - 1, 9)])) for number in range(4)]
+PAGES = [page(number) for number in range(4)]
 
 
 def test_lines_that_differ_only_in_their_variables_are_removed(spark):

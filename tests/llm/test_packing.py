@@ -9,7 +9,7 @@ from pacetally.llm.queries import packed_pieces
 from tests.llm.corpora import ODD_TEXTS, documents, library_ids, stored_texts
 from tests.support import assert_rows, tuples
 
-TOPICS = ["apple pear plum cherry grape melon", "engine wheel brake clutch pedal motor", "violin piano drum flute harp song"]
+TOPICS = ["apple pear plum cherry grape melon", "engine wheel brake clutch pedal motor", "violin piano drum horn song"]
 
 
 def sequence_lengths(pieces):

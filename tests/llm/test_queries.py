@@ -8,13 +8,15 @@ import pytest
 
 import corpus_pipeline
 from pacetally.llm import queries
+from pacetally.llm.__main__ import main
 from pacetally.llm.corpus import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 from pacetally.sources.scratch import Workspace
 from tests.llm.corpora import ODD_TEXTS, document_rows, documents, library_ids, prose, with_substitutions
 from tests.support import arrow_table, assert_matches_sql, assert_rows, tuples
 
 NATIVE = [queries.benchmark_leaks, queries.texts_without_boilerplate, queries.license_report]
-PER_DOCUMENT = [*NATIVE, queries.token_counts, queries.duplicate_groups, queries.quality_scores, queries.toxicity_scores]
+CLASSIFIERS = [queries.quality_scores, queries.toxicity_scores]
+PER_DOCUMENT = [*NATIVE, *CLASSIFIERS, queries.token_counts, queries.duplicate_groups]
 OTHERS = [queries.nearest_embeddings, queries.packed_pieces, queries.archived_pages, corpus_pipeline.run]
 
 
@@ -39,6 +41,11 @@ def test_voting_finds_every_place_of_the_base_phrases(spark, medium_dir):
         assert set(base.split(",")) - {""} <= set(labels.split(",")) and bool(labels) == (0 < score <= 1)
 
 
+def test_the_command_line_writes_a_result(spark, tmp_path):
+    main(["token-counts", write_dataset(tmp_path, {DOCUMENTS: document_rows([(1, "a b c")])}), f"{tmp_path}/out"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), [(1, 5, 3, False)])
+
+
 @pytest.mark.parametrize("query", PER_DOCUMENT + OTHERS)
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_dataset(tmp_path, {})).collect() == []

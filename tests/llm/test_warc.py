@@ -45,7 +45,8 @@ def test_pages_survive_the_round_trip_and_shared_payloads_are_stored_once(spark,
 def test_a_plain_decoder_reads_the_bundles_as_well_formed_records(archive):
     identifiers = []
     for file in archive.glob("bundles/*.warc.zst"):
-        stream = io.BytesIO(zstandard.ZstdDecompressor().stream_reader(file.read_bytes(), read_across_frames=True).read())
+        decoder = zstandard.ZstdDecompressor().stream_reader(file.read_bytes(), read_across_frames=True)
+        stream = io.BytesIO(decoder.read())
         while version := stream.readline():
             fields = dict(line.decode().strip().split(": ", 1) for line in iter(stream.readline, b"\r\n"))
             assert (version, fields["WARC-Date"]) == (b"WARC/1.1\r\n", "2025-01-02T00:00:00Z")
