@@ -4,6 +4,8 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the d
 the benchmark. All but the last return the documents that they keep, with the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from pacetally.llm.near_duplicates import drop_near_duplicates
 from pacetally.llm.packing import pack_documents
 from pacetally.llm.queries import training_labels
 from pacetally.llm.toxicity import drop_toxic, fit_toxicity
+from pacetally.session import build_session
 from pacetally.sources.scratch import Workspace
 
 
@@ -78,3 +81,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         previous = current
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a dataset's documents and write the packed pieces as Parquet.")
+    parser.add_argument("data_dir")
+    parser.add_argument("output")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
