@@ -5,25 +5,23 @@ from pyspark.sql import functions as F
 
 from pacetally.jobs.counters import Counters
 from pacetally.operators import quoted_csv
-from pacetally.operators.csv_rows import CsvLayout, accepted, check_lines, rejected
+from pacetally.operators.csv_rows import CsvLayout, check_lines, rejected
 from pacetally.sources.blocks import BLOCK_BYTES, list_files, read_blocks, read_whole
 from pacetally.sources.scratch import cut_lineage
 from pacetally.sources.text_files import many_files, read_lines, write_lines
-from pacetally.sources.warehouse import overwrite_table
+from pacetally.sources.warehouse import overwrite_tables
 
 
 def load_csv(spark: SparkSession, pattern: str, table: str, layout: CsvLayout) -> dict[str, int]:
     """Replace a table, created if missing, with the valid lines of CSV files. The others go to <table>_rejects.
 
-    Returns the numbers of loaded and of rejected lines. A load that fails leaves the earlier rows in place. The files
-    are read once for each of the two tables, which is cheaper at scale than keeping all parsed lines in between.
+    Returns the numbers of loaded and of rejected lines. A load that fails leaves the earlier rows in place.
     """
-    checked = check_lines(read_lines(spark, pattern), layout)
+    checked, is_bad = check_lines(read_lines(spark, pattern), layout), F.col("fault").isNotNull()
+    tables = {table: layout.columns, f"{table}_rejects": rejected(checked, "source_file").columns}
+    counts = (F.count_if(~is_bad).alias("loaded_lines"), F.count_if(is_bad).alias("rejected_lines"))
     with many_files(spark), Counters(spark) as counters:
-        rows = counters.watch(accepted(checked).select(*layout.columns), F.count("*").alias("loaded_lines"))
-        overwrite_table(rows, table)
-        rejects = counters.watch(rejected(checked, "source_file"), F.count("*").alias("rejected_lines"))
-        overwrite_table(rejects.hint("rebalance"), f"{table}_rejects")
+        overwrite_tables(counters.watch(checked, *counts).select("*", "fault.*"), is_bad.cast("int"), tables)
     return counters.totals
 
 

@@ -6,7 +6,7 @@ step runs in Arrow. A pane can stand in for its events: fed back as a single eve
 the same panes as they would. That is how a stream continues from one batch to the next.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import reduce
@@ -30,6 +30,8 @@ BUSY_EVENTS = 100_000
 # How many of a busy key's events per delay reach one task. Spark cuts lists of up to 1000 before it shuffles.
 LOOK_AHEAD = 1000
 
+Save = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class PaneRules:
@@ -51,10 +53,11 @@ class PaneRules:
         return shifted("window_start", self.window + self.lateness)
 
 
-def gather_panes(events: DataFrame, keys: Sequence[str], delay: Column) -> DataFrame:
+def gather_panes(events: DataFrame, keys: Sequence[str], delay: Column, save: Save = cut_lineage) -> DataFrame:
     """Reduce ``(*keys, received_at, score)`` to one such row per pane: when it opened and what it gathered.
 
-    ``delay`` is positive, in microseconds, and follows from the keys, which aren't null.
+    ``delay`` is positive, in microseconds, and follows from the keys, which aren't null. ``save`` stores the openings
+    of busy keys, if there are any.
     """
     names = [*keys, "delay"]
     at = F.unix_micros("received_at").alias("at")
@@ -66,7 +69,7 @@ def gather_panes(events: DataFrame, keys: Sequence[str], delay: Column) -> DataF
     if len(busiest):
         busy = events.sparkSession.createDataFrame(busiest)
         calm = events.join(F.broadcast(busy), names, "left_anti")
-        panes = _panes_by_scan(calm, names).union(_panes_by_join(events, busy, names))
+        panes = _panes_by_scan(calm, names).union(_panes_by_join(events, busy, names, save))
     else:
         panes = _panes_by_scan(events, names)
     return panes.select(*keys, F.timestamp_micros("at").alias("received_at"), "score")
@@ -106,11 +109,11 @@ def _panes_by_scan(events: DataFrame, names: list[str]) -> DataFrame:
     return ordered.mapInArrow(reduce_partition, ordered.schema)
 
 
-def _panes_by_join(events: DataFrame, busy: DataFrame, names: list[str]) -> DataFrame:
+def _panes_by_join(events: DataFrame, busy: DataFrame, names: list[str], save: Save) -> DataFrame:
     """The panes of the ``busy`` keys: find their openings, then let every event look up its own and be summed."""
     at, opened, delay = F.col("at"), F.col("opened"), F.col("delay")
     periods = F.explode(F.array(floor_to(opened, delay), floor_to(opened, delay) + delay))
-    openings = _openings(events, busy, names).withColumn("period", periods)
+    openings = _openings(events, busy, names, save).withColumn("period", periods)
     events = events.join(F.broadcast(busy), names, "left_semi").withColumn("period", floor_to(at, delay))
     covered = events.join(openings, [*names, "period"]).where((opened <= at) & (at < opened + delay))
     return covered.groupBy(*names, opened).agg(F.sum("score"))
@@ -123,7 +126,7 @@ def leading_events(events: DataFrame, frontier: DataFrame, names: list[str]) ->
     return top_per_group(steps, [*names, "step"], ["at"], LOOK_AHEAD)
 
 
-def _openings(events: DataFrame, frontier: DataFrame, names: list[str]) -> DataFrame:
+def _openings(events: DataFrame, frontier: DataFrame, names: list[str], save: Save) -> DataFrame:
     """``(*names, opened)`` of all panes from those in ``frontier`` on, which has one row for each busy key at most.
 
     Where events are dense, panes open almost exactly one delay apart, so the ``leading_events`` are enough to follow
@@ -147,7 +150,7 @@ def _openings(events: DataFrame, frontier: DataFrame, names: list[str]) -> DataF
 
     schema, found = frontier.select(*names, "opened", F.lit(None).cast("boolean").alias("stalled")).schema, []
     while not frontier.isEmpty():
-        chains = cut_lineage(leading_events(events, frontier, names).groupBy(*names).applyInArrow(follow, schema))
+        chains = save(leading_events(events, frontier, names).groupBy(*names).applyInArrow(follow, schema))
         found.append(chains.where("NOT stalled").drop("stalled"))
         frontier = chains.where("stalled").drop("stalled")
     return reduce(DataFrame.union, found)
@@ -159,11 +162,11 @@ def team_arrivals(events: DataFrame, rules: PaneRules) -> DataFrame:
     return kept.select(window_start("event_time", rules.window), "team", "received_at", F.col("score").cast("bigint"))
 
 
-def gather_team_panes(arrivals: DataFrame, rules: PaneRules) -> DataFrame:
+def gather_team_panes(arrivals: DataFrame, rules: PaneRules, save: Save = cut_lineage) -> DataFrame:
     """``gather_panes`` with the early delay before a window's end and the late delay from then on."""
     sides = arrivals.withColumn("in_time", F.col("received_at") < rules.end())
     delay = F.when(F.col("in_time"), micros(rules.early_delay)).otherwise(micros(rules.late_delay))
-    return gather_panes(sides, ["window_start", "team", "in_time"], delay).drop("in_time")
+    return gather_panes(sides, ["window_start", "team", "in_time"], delay, save).drop("in_time")
 
 
 def open_team_panes(panes: DataFrame, rules: PaneRules, now: Column) -> DataFrame:

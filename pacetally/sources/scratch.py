@@ -49,8 +49,8 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 class Workspace(OwnFolder):
     """A scratch folder for the intermediate tables of one computation. Leaving a ``with`` block removes them."""
 
-    def __init__(self, spark: SparkSession, purpose: str):
-        super().__init__(spark, shared_folder(spark), purpose)
+    def __init__(self, spark: SparkSession, purpose: str, parent: str | None = None):
+        super().__init__(spark, parent or shared_folder(spark), purpose)
         self._numbers = itertools.count()
 
     def save(self, rows: DataFrame) -> DataFrame:

@@ -4,11 +4,15 @@ import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from pacetally.session import configured
 from pacetally.sources.filesystem import OwnFolder, StoragePath
 
 BATCH_COLUMN = "batch_key"
+DATE_COLUMN = "report_date"
+_TARGET_COLUMN = "table_no"
 
 
 def ensure_table(spark: SparkSession, table: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
@@ -58,20 +62,46 @@ def overwrite_table(rows: DataFrame, table: str) -> None:
     The rows go to a new folder under ``<table>.loads``, and then the table is pointed there. The folders of earlier
     loads are left for readers that are still at work, and for the storage's own retention rules.
     """
+    overwrite_tables(rows, F.lit(0), {table: rows.columns})
+
+
+def overwrite_tables(rows: DataFrame, target: Column, columns: Mapping[str, Sequence[str]]) -> None:
+    """``overwrite_table`` for several tables, each with its ``columns``, in one pass. ``target`` numbers a row's table.
+
+    All files lie with the first table, and have null columns for those of the others.
+    """
     spark = rows.sparkSession
-    ensure_table(spark, table, rows.schema)
-    details = json.loads(spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON", args={"table": table}).first()[0])
-    if details.get("provider", "").lower() != "parquet" or details.keys() & {"partition_columns", "bucket_columns"}:
-        raise ValueError(f"table {table} must be plain Parquet, without partitions or buckets, to be replaced")
-    load = OwnFolder(spark, f"{_home(spark, table)}.loads", "load")
+    for table, names in columns.items():
+        _ensure_replaceable(spark, table, rows.select(*names).schema)
+    users = {name: [no for no, names in enumerate(columns.values()) if name in names] for name in rows.columns}
+    values = (F.when(target.isin(numbers), rows[name]).alias(name) for name, numbers in users.items() if numbers)
+    writer = rows.select(*values, target.alias(_TARGET_COLUMN)).write.mode("append").partitionBy(_TARGET_COLUMN)
+
+    load = OwnFolder(spark, f"{_home(spark, next(iter(columns)))}.loads", "load")
     try:
-        rows.write.mode("append").parquet(str(load))
+        # With a file open for each table, a task needn't sort its rows.
+        with configured(spark, {"spark.sql.maxConcurrentOutputFileWriters": len(columns) + 1}):
+            writer.parquet(str(load))
     except Exception:
         load.remove()
         raise
+    for number, table in enumerate(columns):
+        _publish(spark, table, load / f"{_TARGET_COLUMN}={number}")
+
+
+def _ensure_replaceable(spark: SparkSession, table: str, schema: StructType) -> None:
+    ensure_table(spark, table, schema)
+    ((description,),) = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON", args={"table": table}).collect()
+    details = json.loads(description)
+    if details.get("provider", "").lower() != "parquet" or details.keys() & {"partition_columns", "bucket_columns"}:
+        raise ValueError(f"table {table} must be plain Parquet, without partitions or buckets, to be replaced")
+
+
+def _publish(spark: SparkSession, table: str, folder: StoragePath) -> None:
+    folder.make_folder()
     published = _published_loads(spark, table)
-    (published / f"{int(max(published.children(), default=0)) + 1:012d}").create(str(load))
-    spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :location", args={"table": table, "location": str(load)})
+    (published / f"{int(max(published.children(), default=0)) + 1:012d}").create(str(folder))
+    spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :location", args={"table": table, "location": str(folder)})
 
 
 def append_table(rows: DataFrame, table: str) -> None:
@@ -82,14 +112,18 @@ def append_table(rows: DataFrame, table: str) -> None:
 
 def ensure_batch_table(spark: SparkSession, table: str, schema: StructType) -> None:
     """``ensure_table`` for a table that is filled by ``append_batch``."""
-    ensure_table(spark, table, StructType([*schema, StructField(BATCH_COLUMN, StringType())]), [BATCH_COLUMN])
+    partitioning = StructType([StructField(BATCH_COLUMN, StringType()), StructField(DATE_COLUMN, DateType())])
+    ensure_table(spark, table, StructType([*schema, *partitioning]), partitioning.names)
 
 
 def append_batch(rows: DataFrame, table: str, batch_key: str) -> None:
-    """Add ``rows`` to ``table`` as the partition ``batch_key``. A repeated batch replaces its earlier attempt."""
-    ensure_batch_table(rows.sparkSession, table, rows.schema)
+    """Add ``rows`` to ``table``, partitioned by ``batch_key`` and by their last column, ``report_date``.
+
+    A repeated batch replaces its earlier attempt, and one without rows adds no partition.
+    """
+    ensure_batch_table(rows.sparkSession, table, rows.drop(DATE_COLUMN).schema)
     rows.sparkSession.sql(
-        f"INSERT OVERWRITE TABLE IDENTIFIER(:table) PARTITION ({BATCH_COLUMN} = :key) SELECT * FROM {{rows}}",
+        f"INSERT OVERWRITE TABLE IDENTIFIER(:table) PARTITION ({BATCH_COLUMN} = :key, {DATE_COLUMN}) TABLE {{rows}}",
         args={"table": table, "key": batch_key},
         rows=rows,
     )
@@ -98,4 +132,4 @@ def append_batch(rows: DataFrame, table: str, batch_key: str) -> None:
 def read_table(spark: SparkSession, table: str) -> DataFrame:
     """The current rows of ``table``, including those that a stream has added since it was last read."""
     spark.catalog.refreshTable(table)
-    return spark.table(table).drop(BATCH_COLUMN)
+    return spark.table(table).drop(BATCH_COLUMN, DATE_COLUMN)

@@ -28,7 +28,7 @@ def alert_on_totals(
     Totals never expire and no message is too late. An alert's ``event_id`` is the id of the message that caused it.
     """
     events = message_feed(runner, topic, "team", "event_id").rows
-    alerts = ReportTable(runner.spark, f"{table_prefix}_team_leader", TEAM_ALERTS)
+    alerts = ReportTable(runner.spark, f"{table_prefix}_team_leader", TEAM_ALERTS, "received_at")
     _alert_on_crossings(runner, with_closing_totals(events, total_scores(events, "team")), ["team"], threshold, alerts)
 
 
@@ -43,7 +43,7 @@ def alert_on_window_totals(
     events = feed.rows.select(window_start("event_time", window), "team", "received_at", "event_id", "score")
     totals = total_scores(feed.watermarked("event_time"), F.window("event_time", interval(window)), "team")
     stream = with_closing_totals(events, totals.withColumn("window_start", F.col("window.start")).drop("window"))
-    alerts = ReportTable(runner.spark, table, WINDOW_ALERTS)
+    alerts = ReportTable(runner.spark, table, WINDOW_ALERTS, "received_at")
     _alert_on_crossings(runner, stream, ["window_start", "team"], threshold, alerts)
 
 

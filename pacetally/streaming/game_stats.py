@@ -31,8 +31,8 @@ def report_game_stats(
 
     A window is written once, when it has closed. Messages that come too late for that are dropped.
     """
-    teams = ReportTable(runner.spark, f"{table_prefix}_team", TEAM_STATS)
-    sessions = ReportTable(runner.spark, f"{table_prefix}_sessions", SESSION_STATS)
+    teams = ReportTable(runner.spark, f"{table_prefix}_team", TEAM_STATS, "window_start")
+    sessions = ReportTable(runner.spark, f"{table_prefix}_sessions", SESSION_STATS, "window_start")
     is_mean = F.col("mean_duration").isNotNull()
 
     def report_teams(batch: Batch) -> None:

@@ -1,5 +1,7 @@
 """The live leaderboards: team totals per window, which accept late events, and all-time user totals."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +20,7 @@ from pacetally.operators.panes import (
 )
 from pacetally.operators.scores import total_scores
 from pacetally.session import cached
+from pacetally.sources.scratch import Workspace
 from pacetally.sources.snapshots import SnapshotTable
 from pacetally.streaming.feeds import Feed, event_deliveries, message_deliveries, with_closing_totals
 from pacetally.streaming.reports import ReportTable
@@ -65,6 +68,22 @@ def report_user_totals(runner: StreamRunner, topic: Topic, table: str, delay: ti
     runner.for_each_batch("user", stream, _user_board(runner, table, delay), mode="update")
 
 
+@dataclass(frozen=True)
+class _Step:
+    """A batch, the clock ``before`` it and ``now`` in epoch microseconds, and the panes that were ``waiting``."""
+
+    batch: Batch
+    before: int
+    now: int
+    waiting: DataFrame
+    work: Workspace
+
+    def events(self) -> DataFrame:
+        """One that was delivered out of order counts as received now, since past panes have fired."""
+        events = self.batch.rows.where(F.col("score").isNotNull())
+        return events.withColumn("received_at", F.greatest("received_at", _instant(self.before)))
+
+
 class _OpenPanes:
     """The panes that one batch hands to the next, and how far the clock had come.
 
@@ -74,79 +93,68 @@ class _OpenPanes:
 
     def __init__(self, runner: StreamRunner, name: str, schema: str):
         self._table = SnapshotTable(runner.spark, f"{runner.checkpoint}/{name}_open_panes", schema, retained=2)
+        self._checkpoint = runner.checkpoint
 
-    def rows(self) -> DataFrame:
-        return self._table.read()
+    def handler(self, fire: Callable[[_Step], None]) -> Handler:
+        """Have ``fire`` called for each batch that brings events or moves the clock, which never runs backwards."""
 
-    def clock_span(self, batch: Batch) -> tuple[int, int] | None:
-        """The clock before and after ``batch``, in epoch microseconds, unless it brings nothing new.
+        def handle(batch: Batch) -> None:
+            notes, clock = self._table.notes(), F.unix_micros("received_at")
+            if notes.get("batch", -1) >= batch.number:
+                return
+            first, last, events = batch.rows.agg(F.min(clock), F.max(clock), F.count("score")).first()
+            before = notes.get("clock", first)
+            if last is not None and (events or last > before):
+                with Workspace(batch.rows.sparkSession, "panes", self._checkpoint) as work:
+                    fire(_Step(batch, before, max(before, last), self._table.read(), work))
 
-        The clock never runs backwards.
-        """
-        notes = self._table.notes()
-        if notes.get("batch", -1) >= batch.number:
-            return None
-        clock = F.unix_micros("received_at")
-        first, last, events = batch.rows.agg(F.min(clock), F.max(clock), F.count("score")).first()
-        before = notes.get("clock", first)
-        return (before, max(before, last)) if last is not None and (events or last > before) else None
+        return handle
 
-    def save(self, batch: Batch, panes: DataFrame, clock: int) -> None:
-        self._table.replace(panes, batch=batch.number, clock=clock)
+    def save(self, step: _Step, panes: DataFrame) -> None:
+        self._table.replace(panes, batch=step.batch.number, clock=step.now)
 
 
 def _instant(epoch_micros: int) -> Column:
     return F.timestamp_micros(F.lit(epoch_micros))
 
 
-def _batch_events(batch: Batch, clock_before: int) -> DataFrame:
-    """A batch's events. One that was delivered out of order counts as received now, since past panes have fired."""
-    events = batch.rows.where(F.col("score").isNotNull())
-    return events.withColumn("received_at", F.greatest("received_at", _instant(clock_before)))
-
-
 def _with_user_totals(deliveries: Feed) -> DataFrame:
     all_time = total_scores(deliveries.rows.where(F.col("score").isNotNull()), "user_name")
     return with_closing_totals(deliveries.with_heartbeats(), all_time)
 
 
 def _team_board(runner: StreamRunner, table: str, rules: PaneRules) -> Handler:
-    board = ReportTable(runner.spark, table, TEAM_BOARD)
+    board = ReportTable(runner.spark, table, TEAM_BOARD, "fired_at")
     carried = _OpenPanes(runner, "team", "window_start timestamp, team string, received_at timestamp, score bigint")
 
-    def fire(batch: Batch) -> None:
-        if not (span := carried.clock_span(batch)):
-            return
-        before, now = span
-        arrivals = team_arrivals(_batch_events(batch, before), rules).unionByName(carried.rows())
-        with cached(gather_team_panes(arrivals, rules)) as panes:
-            due = (F.col("fired_at") > _instant(before)) & (F.col("fired_at") <= _instant(now))
-            board.append(team_firings(panes, rules).where(due), batch)
-            carried.save(batch, open_team_panes(panes, rules, _instant(now)), now)
+    def fire(step: _Step) -> None:
+        before, now = _instant(step.before), _instant(step.now)
+        arrivals = team_arrivals(step.events(), rules).unionByName(step.waiting)
+        with cached(gather_team_panes(arrivals, rules, step.work.save)) as panes:
+            due = (F.col("fired_at") > before) & (F.col("fired_at") <= now)
+            board.append(team_firings(panes, rules).where(due), step.batch)
+            carried.save(step, open_team_panes(panes, rules, now))
 
-    return fire
+    return carried.handler(fire)
 
 
 def _user_board(runner: StreamRunner, table: str, delay: timedelta) -> Handler:
     if delay <= timedelta(0):
         raise ValueError(f"the delay must be positive, not {delay}")
-    board = ReportTable(runner.spark, table, USER_BOARD)
+    board = ReportTable(runner.spark, table, USER_BOARD, "fired_at")
     carried = _OpenPanes(runner, "user", "user_name string, received_at timestamp, score bigint, total_score bigint")
 
-    def fire(batch: Batch) -> None:
-        if not (span := carried.clock_span(batch)):
-            return
-        before, now = span
-        waiting = carried.rows()
-        events = _batch_events(batch, before).select(*waiting.columns).union(waiting)
-        panes = gather_panes(events, ["user_name"], F.lit(micros(delay)))
-        totals = batch.rows.where(F.col("total_score").isNotNull())
-        updates = _totals_per_pane(panes, totals, waiting).withColumn("fired_at", shifted("received_at", delay))
+    def fire(step: _Step) -> None:
+        events = step.events().select(*step.waiting.columns).union(step.waiting)
+        panes = gather_panes(events, ["user_name"], F.lit(micros(delay)), step.work.save)
+        totals = step.batch.rows.where(F.col("total_score").isNotNull())
+        updates = _totals_per_pane(panes, totals, step.waiting).withColumn("fired_at", shifted("received_at", delay))
+        due = F.col("fired_at") <= _instant(step.now)
         with cached(updates):
-            board.append(updates.where(F.col("fired_at") <= _instant(now)), batch)
-            carried.save(batch, updates.where(F.col("fired_at") > _instant(now)), now)
+            board.append(updates.where(due), step.batch)
+            carried.save(step, updates.where(~due))
 
-    return fire
+    return carried.handler(fire)
 
 
 def _totals_per_pane(panes: DataFrame, new_totals: DataFrame, waiting: DataFrame) -> DataFrame:

@@ -4,33 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pacetally.functions.times import display_time
-from pacetally.sources.warehouse import append_batch, ensure_batch_table, typed_fields
+from pacetally.functions.times import display_time, utc_date
+from pacetally.sources.warehouse import DATE_COLUMN, append_batch, ensure_batch_table, typed_fields
 from pacetally.streaming.runner import Batch
 
 
-def report_rows(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Project rows onto a report's columns.
+class ReportTable:
+    """A catalog table, created if missing, to which each micro-batch is appended once.
 
     ``window_start`` and ``processing_time`` are written as local text, for people to read. Two windows share that
-    text when summer time ends, so ``window_start_utc`` keeps the instant.
+    text when summer time ends, so ``window_start_utc`` keeps the instant. Queries can prune partitions by
+    ``report_date``, the UTC date of the rows' column ``dated_by``.
     """
-    derived = {
-        "window_start": display_time("window_start"),
-        "window_start_utc": F.col("window_start"),
-        "processing_time": display_time(F.current_timestamp()),
-    }
-    values = {name: F.col(name) for name in schema.names} | derived
-    return typed_fields(rows, {field.name: (field.dataType.simpleString(), values[field.name]) for field in schema})
-
-
-class ReportTable:
-    """A catalog table, created if missing, to which each micro-batch is appended once."""
 
-    def __init__(self, spark: SparkSession, name: str, schema: str):
+    def __init__(self, spark: SparkSession, name: str, schema: str, dated_by: str):
         self._name = name
         self._schema = StructType.fromDDL(schema)
+        self._dated_by = dated_by
         ensure_batch_table(spark, name, self._schema)
 
     def append(self, rows: DataFrame, batch: Batch) -> None:
-        append_batch(report_rows(rows, self._schema), self._name, batch.key)
+        derived = {
+            "window_start": display_time("window_start"),
+            "window_start_utc": F.col("window_start"),
+            "processing_time": display_time(F.current_timestamp()),
+        }
+        values = {name: F.col(name) for name in self._schema.names} | derived
+        fields = {field.name: (field.dataType.simpleString(), values[field.name]) for field in self._schema}
+        dated = typed_fields(rows, fields | {DATE_COLUMN: ("date", utc_date(self._dated_by))})
+        append_batch(dated, self._name, batch.key)

@@ -99,11 +99,17 @@ def test_a_writer_removes_only_the_superseded_versions_that_it_wrote_itself(spar
 
 
 def test_a_repeated_batch_replaces_itself_even_if_the_catalog_forgot_the_table(spark, table):
-    append_batch(frame(spark, [(1, "first")], PAIRS), table, "stream-0")
-    append_batch(frame(spark, [(2, "failed attempt")], PAIRS), table, "stream-1")
+    def append(batch_key, *rows):
+        append_batch(frame(spark, rows, f"{PAIRS}, report_date date"), table, batch_key)
+
+    append("stream-0", (1, "first", date(2025, 1, 1)))
+    append("stream-1", (2, "failed attempt", date(2025, 1, 1)))
     spark.sql(f"DROP TABLE {table}")
-    append_batch(frame(spark, [(2, "retry")], PAIRS), table, "stream-1")
+    append("stream-1", (2, "retry", date(2025, 1, 2)))
+    append("stream-2")
     assert_rows(read_table(spark, table), [(1, "first"), (2, "retry")])
+    partitions = [(f"batch_key=stream-{number}/report_date=2025-01-0{number + 1}",) for number in (0, 1)]
+    assert_rows(spark.sql(f"SHOW PARTITIONS {table}"), partitions)
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():
