@@ -53,7 +53,7 @@ def remove_recurring_lines(
     key, numbers = private_name(), private_name()
     with Workspace(docs.sparkSession, "templates") as work:
         lines = _templated_lines(docs, tree, work)
-        doomed = lines.join(work.save(_recurring(lines, tree)), "template")
+        doomed = lines.join(_lookup(_recurring(lines, tree), work), "template")
         if keep_first:
             doomed = doomed.where(F.col("key.text_hash") != F.col("first.text_hash"))
         cuts = cut_lineage(doomed.groupBy(F.col("key").alias(key)).agg(F.collect_set("line_no").alias(numbers)))
@@ -69,7 +69,6 @@ def remove_recurring_lines(
         "text": F.when(is_cut, rewritten).otherwise(F.col("text")),
         count_column: F.when(is_cut, F.size(numbers)).otherwise(0).cast("bigint"),
     }
-    # The cuts grow with the corpus but are far smaller than the texts, so hashing them spares the texts a sort.
     matched = docs.join(cuts.hint("shuffle_hash"), row_key() == F.col(key), "left")
     return matched.withColumns(changes).drop(key, numbers)
 
@@ -78,7 +77,7 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = DEFAULT_TREE) -> D
     """What ``remove_recurring_lines`` would cut: each ``template``, with wildcards, and how many texts hold it."""
     with Workspace(docs.sparkSession, "templates") as work:
         lines = _templated_lines(docs, tree, work)
-        instances = lines.join(work.save(_recurring(lines, tree)), "template").groupBy("template", "documents")
+        instances = lines.join(_lookup(_recurring(lines, tree), work), "template").groupBy("template", "documents")
         summary = instances.agg(F.min(F.struct("key", "line_no")).alias("at"), F.bit_or("variables").alias("variables"))
         wanted = F.collect_list(F.struct("at.line_no", "variables", "documents")).alias("examples")
         examples = cut_lineage(summary.groupBy(F.col("at.key").alias("key")).agg(wanted))
@@ -93,6 +92,11 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = DEFAULT_TREE) -> D
     return _with_tokens(texts).select(F.array_join(F.transform("tokens", shown), " ").alias("template"), "documents")
 
 
+def _lookup(rows: DataFrame, work: Workspace) -> DataFrame:
+    """The smaller side of a join. It grows with the corpus, so it is shuffled and hashed, and nothing is sorted."""
+    return work.save(rows).hint("shuffle_hash")
+
+
 def _with_tokens(lines: DataFrame) -> DataFrame:
     line, masked = F.col("line"), F.col("masked")
     without_numbers = F.regexp_replace(line, r"(?<!\S)[^\s0-9]*+[0-9]\S*", WILDCARD)
@@ -131,14 +135,14 @@ def _parsed_lines(docs: DataFrame, depth: int) -> DataFrame:
 def _templated_lines(docs: DataFrame, tree: TemplateTree, work: Workspace) -> DataFrame:
     """``(key, line_no, template, variables)``. A template is named by the hash of its leading form."""
     lines = work.save(_parsed_lines(docs, tree.depth))
-    merged = lines.join(work.save(_merged_forms(lines, tree, work)), "form", "left")
-    return merged.select("key", "line_no", F.coalesce("leader", "form").alias("template"), "variables")
+    merged = lines.join(_lookup(_merged_forms(lines, tree, work), work), "form", "left")
+    return work.save(merged.select("key", "line_no", F.coalesce("leader", "form").alias("template"), "variables"))
 
 
 def _merged_forms(lines: DataFrame, tree: TemplateTree, work: Workspace) -> DataFrame:
     """``(form, leader, variables)`` for forms that join another. ``variables`` has a bit for each differing field."""
     is_fork = (F.count("*") >= tree.min_documents) & (F.min("form") != F.max("form"))
-    forks = work.save(lines.groupBy("leaf").agg(is_fork.alias("is_fork")).where("is_fork").select("leaf"))
+    forks = _lookup(lines.groupBy("leaf").agg(is_fork.alias("is_fork")).where("is_fork").select("leaf"), work)
     forms = work.save(lines.join(forks, "leaf", "left_semi").groupBy("leaf", "form", "size", "fields").count())
 
     rank = F.struct("count", "form").alias("rank")
@@ -147,7 +151,7 @@ def _merged_forms(lines: DataFrame, tree: TemplateTree, work: Workspace) -> Data
     fields = fields.where(width > 0).select(F.xxhash64("leaf", "field", "value").alias("node"), "size", "rank", "field")
     shared = fields.groupBy("node").agg(F.max("rank").alias("leader"), F.count("*").alias("forms")).where("forms > 1")
 
-    votes = fields.join(work.save(shared), "node").where(F.col("leader") != F.col("rank"))
+    votes = fields.join(_lookup(shared, work), "node").where(F.col("leader") != F.col("rank"))
     tally = votes.groupBy(F.col("rank.form").alias("form"), "size", "leader")
     tally = tally.agg(F.sum(width).alias("equal"), F.expr("~bit_or(shiftleft(1, field))").alias("variables"))
     similar = tally.where((tree.depth + F.col("equal")) / F.col("size") >= tree.similarity)
