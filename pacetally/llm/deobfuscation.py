@@ -21,6 +21,7 @@ ORDER = 4
 SYMBOL_BITS = 5
 SYMBOLS = 1 << SYMBOL_BITS
 BEAM_NATS = 12.0
+FIRST_CYRILLIC = 0x400
 
 # What each disguise may stand for: leetspeak, and then Cyrillic letters that look like Latin ones.
 LEETSPEAK = {
@@ -53,7 +54,7 @@ _DISGUISED = re.compile(
     """,
     re.VERBOSE,
 )
-_REPEATS = re.compile(r"(.)\1").search
+_DOUBLED = re.compile(r"(.)\1")
 _HAS_LETTER = re.compile(_LETTER).search
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 _STARTS_SYMBOL = np.array([byte >= 0xC0 or bytes([byte]).isalnum() for byte in range(256)])
@@ -69,11 +70,6 @@ def word_cuts(data: np.ndarray, starts_text: np.ndarray) -> np.ndarray:
     return cuts
 
 
-def _is_disguised(chunk: str) -> bool:
-    word = chunk.strip(" \n.,")
-    return not (word.isalpha() and word.isascii() and not _REPEATS(word)) and bool(_DISGUISED.search(chunk))
-
-
 @cache
 def _symbols() -> bytes:
     """The model's symbol for each character up to U+FFFF: 0 between words, 1 to 26 for Latin letters, or 27 to 31."""
@@ -85,19 +81,47 @@ def _symbols() -> bytes:
     return bytes(symbol(chr(point)) for point in range(0x10000))
 
 
+class Spellings:
+    """Chunks laid end to end as the model's ``symbols``, so that all can be screened at once.
+
+    ``grams`` has the 4-gram that ends at each symbol. History restarts with every word.
+    """
+
+    def __init__(self, chunks: list[str]):
+        self.lengths = np.fromiter(map(len, chunks), np.int64, len(chunks)) + 1
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self._points = np.frombuffer(" ".join([*chunks, ""]).encode("utf-32-le"), np.uint32)
+        self.symbols = np.frombuffer(_symbols(), np.uint8).take(self._points, mode="clip")
+        self.grams, in_word = self.symbols.astype(np.int32), np.ones(len(self.symbols), bool)
+        for back in range(1, ORDER):
+            earlier = np.roll(self.symbols, back)
+            in_word &= earlier > 0
+            self.grams |= (earlier * in_word).astype(np.int32) << (SYMBOL_BITS * back)
+        self.doubled = (self.symbols == np.roll(self.symbols, 1)) & (self.symbols > 0)
+
+    def having(self, marks: np.ndarray) -> np.ndarray:
+        """Which chunks have a marked symbol."""
+        return np.logical_or.reduceat(marks, self.starts)
+
+    def irregular(self) -> np.ndarray:
+        """Which chunks could be disguised: all but single Latin words, between white space and a stop, unstretched."""
+        marks = (self.symbols == 0) | (self._points >= FIRST_CYRILLIC)
+        gaps = self.starts + self.lengths - 1
+        marks[self.starts] &= self._points[self.starts] > ord(" ")
+        marks[gaps - 1] &= ~np.isin(self._points[gaps - 1], list(b".,"))
+        marks[gaps] = False
+        return self.having(marks | self.doubled & (np.roll(self.doubled, 1) | np.roll(self.doubled, 2)))
+
+
 def count_grams(texts: pa.Array) -> np.ndarray:
-    """How often each 4-gram of symbols occurs in the undisguised words. History restarts with every word."""
+    """How often each 4-gram of symbols occurs in the undisguised words."""
     chunks = Chunks(texts, word_cuts)
-    counts = chunks.counts() * [not _is_disguised(chunk.lower()) for chunk in chunks.distinct]
-    points = np.frombuffer(" ".join([*chunks.distinct, ""]).encode("utf-32-le"), np.uint32)
-    symbols = np.frombuffer(_symbols(), np.uint8)[np.minimum(points, 0xFFFF)].astype(np.int32)
-    grams, in_word = symbols.copy(), np.ones(len(symbols), bool)
-    for back in range(1, ORDER):
-        earlier = np.roll(symbols, back)
-        in_word &= earlier > 0
-        grams |= (earlier * in_word) << (SYMBOL_BITS * back)
-    lengths = np.fromiter(map(len, chunks.distinct), np.int64) + 1
-    return np.bincount(grams, np.repeat(counts, lengths) * (grams > 0), SYMBOLS**ORDER)
+    spellings, counts = Spellings(chunks.distinct), chunks.counts().astype(np.float64)
+    for number in np.flatnonzero(spellings.irregular()):
+        counts[number] *= not _DISGUISED.search(chunks.distinct[number].lower())
+    totals = np.bincount(spellings.grams, np.repeat(counts, spellings.lengths), SYMBOLS**ORDER)
+    totals[0] = 0
+    return totals
 
 
 class Deobfuscator:
@@ -123,10 +147,24 @@ class Deobfuscator:
         grams = docs.select("text").mapInArrow(count, "gram bigint, total double").groupBy("gram").sum("total")
         return cls(np.bincount(*map(np.asarray, grams.toArrow().columns), SYMBOLS**ORDER))
 
+    def suspects(self, spellings: Spellings) -> np.ndarray:
+        """Which chunks need decoding: the irregular ones, and those in which dropping a doubled letter would pay."""
+        costs, at = np.frombuffer(self._costs, np.float32), np.flatnonzero(spellings.doubled)
+        kept, dropped = spellings.grams[at], spellings.grams[at - 1]
+        gain, in_word = costs[kept], np.ones(len(at), bool)
+        for step in range(1, ORDER):
+            symbol = spellings.symbols.take(at + step, mode="clip")
+            kept, dropped = ((gram << SYMBOL_BITS | symbol) % SYMBOLS**ORDER for gram in (kept, dropped))
+            gain += (costs[kept] - costs[dropped]) * in_word
+            in_word &= symbol > 0
+        pays = np.zeros(len(spellings.symbols), bool)
+        pays[at] = gain > DOUBLING_COST
+        return spellings.irregular() | spellings.having(pays)
+
     def restore(self, chunk: str) -> str:
         """The likeliest original of a chunk from ``word_cuts``. Undisguised characters keep their case."""
         lowered = chunk.lower()
-        if not (_REPEATS(lowered) or _is_disguised(lowered)) or not _HAS_LETTER(chunk):
+        if not (_DOUBLED.search(lowered) or _DISGUISED.search(lowered)) or not _HAS_LETTER(chunk):
             return chunk
         folded = lowered if len(lowered) == len(chunk) else chunk
         # For each position that a path has reached: by the model's state, the least cost and the path, as a chain.

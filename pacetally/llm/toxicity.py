@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pacetally.llm.corpus import label_sample
-from pacetally.llm.deobfuscation import Deobfuscator, word_cuts
+from pacetally.llm.deobfuscation import ORDER, Deobfuscator, Spellings, word_cuts
 from pacetally.llm.logistic import fit_logistic, sigmoid
 from pacetally.llm.minhash import MinHashScheme
 from pacetally.llm.workers import Chunks, Memo, prepare_workers
@@ -55,7 +55,7 @@ class ToxicityModel:
 
     def words(self, spark: SparkSession, text: Column | str) -> Column:
         """The distinct words of the restored text, in lower case."""
-        return F.array_remove(F.array_distinct(F.split(self._column(spark, "list_words", "string", text), " ")), "")
+        return F.array_distinct(F.regexp_extract_all(F.lower(self.restored(spark, text)), F.lit(r"\p{L}+"), 0))
 
     def features(self, spark: SparkSession, text: Column | str) -> Column:
         """The values that ``curve`` weighs."""
@@ -67,11 +67,10 @@ class ToxicityModel:
 
     def restore_texts(self, texts: pa.Array) -> pa.Array:
         chunks = Chunks(texts, word_cuts)
-        return chunks.joined([self.deobfuscator.restore(chunk).encode() for chunk in chunks.distinct]).cast("string")
-
-    def list_words(self, texts: pa.Array) -> pa.Array:
-        chunks = Chunks(texts, word_cuts)
-        return chunks.joined(self._listed.of_all(chunks.distinct)).cast("string")
+        restored = list(chunks.distinct)
+        for number in np.flatnonzero(self.deobfuscator.suspects(Spellings(restored))):
+            restored[number] = self.deobfuscator.restore(restored[number])
+        return chunks.joined(list(map(str.encode, restored))).cast("string")
 
     def list_features(self, texts: pa.Array) -> pa.Array:
         return pa.array(self._features(texts).tolist(), pa.list_(pa.float64()))
@@ -95,25 +94,26 @@ class ToxicityModel:
     def _features(self, texts: pa.Array) -> np.ndarray:
         """A longer text has more chances of a bad passage by accident, so its length counts where it has one."""
         chunks = Chunks(texts, word_cuts)
-        worst = chunks.peaks(np.array(self._evidence.of_all(chunks.distinct), np.int64)) / _UNITS_PER_NAT
+        worst = chunks.peaks(self._evidence(chunks.distinct)) / _UNITS_PER_NAT
         return np.column_stack([np.ones(len(worst)), np.log1p(worst), np.log1p(chunks.lengths()) * (worst > 0)])
 
-    def _words_in(self, chunk: str) -> list[str]:
-        return _WORDS(self.deobfuscator.restore(chunk).lower())
+    def _evidence(self, chunks: list[str]) -> np.ndarray:
+        """Only a suspect chunk, or one that holds the opening of a cue, can be worth anything but the drift."""
+        spellings, openings = Spellings(chunks), Spellings([cue[:ORDER] for cue in self.cues])
+        has_opening = spellings.having(np.isin(spellings.grams, openings.grams[openings.starts + openings.lengths - 2]))
+        units = -round(_UNITS_PER_NAT * self.drift) * spellings.having(spellings.symbols > 0)
+        unclear = np.flatnonzero(has_opening | self.deobfuscator.suspects(spellings))
+        units[unclear] = self._decoded_evidence.of_all(chunks[number] for number in unclear)
+        return units
 
     @cached_property
-    def _listed(self) -> Memo:
-        return Memo(lambda chunk: " ".join([*self._words_in(chunk), ""]).encode())
-
-    @cached_property
-    def _evidence(self) -> Memo:
-        openings = {cue[: STEM_LENGTHS[0]] for cue in self.cues}
-
-        def of_word(word: str) -> float:
-            is_known = (word + WORD_END)[: STEM_LENGTHS[0]] in openings
-            return (max(self.cues.get(cue, 0) for cue in _cues(word)) if is_known else 0) - self.drift
+    def _decoded_evidence(self) -> Memo:
+        def evidence(chunk: str) -> int:
+            words = _WORDS(self.deobfuscator.restore(chunk).lower())
+            nats = sum(max(self.cues.get(cue, 0) for cue in _cues(word)) - self.drift for word in words)
+            return round(_UNITS_PER_NAT * nats)
 
-        return Memo(lambda chunk: round(_UNITS_PER_NAT * sum(map(of_word, self._words_in(chunk)))))
+        return Memo(evidence)
 
 
 def _cues(word: str) -> list[str]:

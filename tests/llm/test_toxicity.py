@@ -43,6 +43,12 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(model, disguised, res
     assert model.restore_texts(pa.array([disguised])).to_pylist() == [restored]
 
 
+def test_screening_hides_no_word_that_decoding_would_change(model):
+    draw = random.Random(2)
+    marred = [f" {word[:at]}{draw.choice([word[at], *'o0.é!'])}{word[at:]}" for word in INSULTS * 9 for at in range(5)]
+    assert model.restore_texts(pa.array(marred)).to_pylist() == list(map(model.deobfuscator.restore, marred))
+
+
 def test_disguised_abuse_scores_like_plain_abuse(spark, model):
     docs = documents(spark, [(1, f"{prose(1, 30)} stupid idiot"), (2, f"{prose(1, 30)} $7up1d i d i o t")])
     (plain,), (disguised,) = tuples(score_toxicity(docs, model).select("score"))
