@@ -10,6 +10,7 @@ A ``SnapshotTable`` rewrites the partitions that a merge touches, which suits ke
 
 import dataclasses
 import json
+import threading
 from abc import ABC, abstractmethod
 from collections import deque
 from collections.abc import Callable, Iterable, Sequence
@@ -28,6 +29,9 @@ MAX_LAYERS = 32
 
 Combine = Callable[[DataFrame], DataFrame]
 
+# Listing changes the session's settings for a moment, so threads take turns at it.
+_LISTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -87,7 +91,7 @@ class _MergedTable(ABC):
 
     def _scan(self, folders: Iterable[str], schema: str) -> DataFrame:
         paths = [f"{self._root}/data/{folder}" for folder in folders]
-        with many_files(self._spark):
+        with _LISTING, many_files(self._spark):
             rows = self._spark.read.schema(schema).parquet(*paths)
         # Unlike a scan of no files, this is known to be empty, so Catalyst drops the joins and unions with it.
         return rows if paths else rows.limit(0)
