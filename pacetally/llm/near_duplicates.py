@@ -54,7 +54,7 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinHashScheme = DEFAULT_SCHEME
     repeated = surplus.where("kept").select(F.col("key").alias(name))
     if repeated.isEmpty():
         return singles
-    return singles.union(docs.join(repeated, row_key() == F.col(name)).dropDuplicates([name]).drop(name))
+    return singles.union(cut_lineage(docs.join(repeated, row_key() == F.col(name)).dropDuplicates([name]).drop(name)))
 
 
 def _is_kept() -> Column:
@@ -71,10 +71,11 @@ def _groups(docs: DataFrame, scheme: MinHashScheme, block_shingles: int) -> Data
         nodes = work.save(sets.agg(F.min("key").alias("key")).withColumn("node", F.monotonically_increasing_id()))
 
         candidates = work.save(_candidates(nodes, texts, scheme, work))
-        roots = connected_components(_links_to_centres(candidates, scheme, work))
+        roots = _tree_roots(_links_to_centres(candidates, scheme, work), work)
         bridges = work.save(_links_between_components(candidates, roots, scheme, block_shingles, work))
         if not bridges.isEmpty():
-            roots = connected_components(roots.union(bridges))
+            merged = connected_components(bridges)
+            roots = work.save(_followed(roots, merged).drop("moved").union(merged))
 
         rooted = nodes.join(roots, "node", "left").select("digest", "key", F.coalesce("root", "node").alias("root"))
         names = work.save(rooted.groupBy("root").agg(F.min("key.doc_id").alias("component_id")))
@@ -151,6 +152,22 @@ def _links_to_centres(candidates: DataFrame, scheme: MinHashScheme, work: Worksp
     return both(nearest, "shingles").where(scheme.is_link(*sizes)).select("node", "centre")
 
 
+def _tree_roots(links: DataFrame, work: Workspace) -> DataFrame:
+    """``(node, root)``. Links to more central nodes form trees, whose depth each jump along them halves."""
+    pointers = work.save(links.toDF("node", "root"))
+    while True:
+        jumped = work.save(_followed(pointers, pointers))
+        pointers = jumped.drop("moved")
+        if jumped.where("moved").isEmpty():
+            return pointers
+
+
+def _followed(pointers: DataFrame, onward: DataFrame) -> DataFrame:
+    """``pointers`` with each ``root`` replaced by its own in ``onward``, and ``moved`` where it has one."""
+    joined = pointers.join(onward.toDF("root", "next"), "root", "left")
+    return joined.select("node", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved"))
+
+
 def _links_between_components(
     candidates: DataFrame, roots: DataFrame, scheme: MinHashScheme, block_shingles: int, work: Workspace
 ) -> DataFrame:
