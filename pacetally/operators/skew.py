@@ -33,8 +33,8 @@ def join_salted(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> Dat
     Adaptive execution can't split a skewed join whose other side is an aggregate on the join key, so the split is
     made here. A summary row is copied only for the salts its group uses, so the copies never outnumber ``rows``.
     """
-    copies = summary.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return rows.join(copies.where(F.bit_get("salts", "salt") == 1).drop("salts"), [*keys, "salt"]).drop("salt")
+    in_use = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda salt: F.bit_get("salts", salt) == 1)
+    return rows.join(summary.withColumn("salt", F.explode(in_use)).drop("salts"), [*keys, "salt"]).drop("salt")
 
 
 def with_group_aggregates(rows: DataFrame, keys: Sequence[str], *aggregates: Column, spread_by: str) -> DataFrame:
