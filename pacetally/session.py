@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# Otherwise Spark leaves a join's hot key in one task if the next step could reuse the join's partitioning.
+SPLIT_HOT_JOINS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": True}
 
 
 def build_session(name: str, master: str | None = None, settings: Settings | None = None) -> SparkSession:

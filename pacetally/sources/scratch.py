@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pacetally.session import SPLIT_HOT_JOINS, configured
 from pacetally.sources.filesystem import OwnFolder
 
 
@@ -56,5 +57,6 @@ class Workspace(OwnFolder):
     def save(self, rows: DataFrame) -> DataFrame:
         """Like ``cut_lineage``, but the copy lasts only as long as the workspace."""
         path = f"{self}/{next(self._numbers)}"
-        rows.write.parquet(path)
+        with configured(rows.sparkSession, SPLIT_HOT_JOINS):
+            rows.write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -122,6 +122,19 @@ def test_a_result_used_twice_is_scanned_once(spark, small_dir, query):
     assert not re.search("Broadcast|Cartesian|Python", plan)
 
 
+def test_a_stored_step_splits_a_hot_join_even_if_it_then_groups_by_the_same_key(spark):
+    rows = spark.range(60_000, numPartitions=6).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS load")
+    joined = cut_lineage(rows).join(cut_lineage(rows.select("key").distinct()).hint("shuffle_hash"), "key")
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.collect_set("task"), F.max("load"))
+    small_scale = {
+        "spark.sql.shuffle.partitions": 30,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    }
+    with configured(spark, small_scale):
+        assert len(cut_lineage(tasks).where("key = 0").first()[1]) == spark.sparkContext.defaultParallelism
+
+
 def test_size_estimates_do_not_compound_over_iterations(spark):
     rows = spark.range(1000)
     for _ in range(4):
