@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pacetally.llm import bundles
 from pacetally.llm.workers import prepare_workers
 from pacetally.operators.skew import collapse_copies, numbered_copies
+from pacetally.session import SPLIT_HOT_JOINS, configured
 from pacetally.sources.filesystem import StoragePath, arrow_uri
 from pacetally.sources.scratch import Workspace
 
@@ -45,7 +46,7 @@ def write_archive(
     prepare_workers(spark)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     captures = _captures(pages)
-    with Workspace(spark, "warc") as work:
+    with Workspace(spark, "warc") as work, configured(spark, SPLIT_HOT_JOINS):
         plan = work.save(_plan_records(captures, work))
         lacks_payload = F.col("payload").isNull() & F.col("original").isNull()
         responses = plan.where(lacks_payload).drop("payload").hint("shuffle_hash")
