@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from pacetally.sources.scratch import scratch_folder
 
-BATCH_BYTES = 8 * 1024**2
+BATCH_BYTES = 4 * 1024**2
 MEMO_ENTRIES = 600_000
 MEMO_KEY_LENGTH = 48
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
