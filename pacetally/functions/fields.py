@@ -21,6 +21,9 @@ def parse_date(text: Column) -> Column:
     return F.when(matches_whole(text, "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"), text.try_cast("date"))
 
 
+PARSERS = {"bigint": parse_integer, "date": parse_date}
+
+
 def computed_once(value: Column) -> Column:
     """Select ``value`` in such a way that a later filter on it doesn't compute it a second time.
 

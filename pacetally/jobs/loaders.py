@@ -1,15 +1,17 @@
 """CSV files into tables and into newline-delimited JSON."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacetally.jobs.counters import Counters
 from pacetally.operators import quoted_csv
 from pacetally.operators.csv_rows import CsvLayout, check_lines, rejected
+from pacetally.operators.inference import infer_columns, storable_names, typed_entries
 from pacetally.sources.blocks import BLOCK_BYTES, list_files, read_blocks, read_whole
-from pacetally.sources.scratch import cut_lineage
+from pacetally.sources.scratch import Workspace, cut_lineage
 from pacetally.sources.text_files import many_files, read_lines, write_lines
-from pacetally.sources.warehouse import overwrite_tables
+from pacetally.sources.warehouse import overwrite_table, overwrite_tables, redefine_table
 
 
 def load_csv(spark: SparkSession, pattern: str, table: str, layout: CsvLayout) -> dict[str, int]:
@@ -30,12 +32,16 @@ def convert_csv(spark: SparkSession, pattern: str, block_bytes: int = BLOCK_BYTE
 
     A file larger than ``block_bytes`` is read and converted by many tasks, with the same result.
     """
+    return quoted_csv.to_json_lines(_quoted_records(spark, pattern, block_bytes))
+
+
+def _quoted_records(spark: SparkSession, pattern: str, block_bytes: int) -> DataFrame:
     files, block_bytes = list_files(spark, pattern), min(block_bytes, quoted_csv.PART_CHARS)
     is_large = F.col("length") > block_bytes
     records = quoted_csv.file_records(read_whole(files.where(~is_large)))
     if files.where(is_large).count():
         records = records.union(quoted_csv.block_records(read_blocks(files.where(is_large), block_bytes)))
-    return quoted_csv.to_json_lines(records)
+    return records
 
 
 def write_ndjson(spark: SparkSession, pattern: str, output: str) -> DataFrame:
@@ -53,3 +59,25 @@ def write_ndjson(spark: SparkSession, pattern: str, output: str) -> DataFrame:
         rejects = counters.watch(rejects, F.count("*").alias("rejected_records")).hint("rebalance")
         write_lines(rejects, f"{output.rstrip('/')}_rejects")
     return lines
+
+
+def load_mixed_csv(spark: SparkSession, pattern: str, table: str, block_bytes: int = BLOCK_BYTES) -> None:
+    """Replace a table with the records of quoted CSV files whose headers differ, in types inferred from all values.
+
+    The table has source_file and a column for each name in any header. <table>_columns describes them, and gives the
+    table_column of a name that a catalog can't hold. Bad records go to <table>_rejects, as do all records of a file
+    whose header is bad. A load that fails leaves the earlier rows in place.
+    """
+    with many_files(spark), Workspace(spark, "exports") as work:
+        checked = work.save(quoted_csv.checked_records(_quoted_records(spark, pattern, block_bytes)))
+        is_good = F.col("reason").isNull()
+        columns = infer_columns(checked.where(is_good)).toArrow().sort_by("column_name")
+        types = dict(zip(columns["column_name"].to_pylist(), columns["column_type"].to_pylist(), strict=True))
+        names = storable_names(types, reserved=["source_file"])
+        records = checked.where(is_good & ~F.col("is_header"))
+        redefine_table(records.select("source_file", *typed_entries(types, names)), table)
+
+        overwrite_table(checked.where(~is_good).select("source_file", "reason", "record"), f"{table}_rejects")
+        columns = columns.append_column("table_column", pa.array([names[name] for name in types], pa.string()))
+        row_count = F.lit(records.count()).cast("bigint")
+        overwrite_table(spark.createDataFrame(columns).withColumn("row_count", row_count), f"{table}_columns")

@@ -5,9 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacetally.functions.fields import computed_once, parse_date, parse_integer, split_fields
+from pacetally.functions.fields import PARSERS, computed_once, split_fields
 
-_PARSERS = {"bigint": parse_integer, "date": parse_date}
 _REASONS = {"bigint": "bad_number", "date": "bad_date"}
 
 
@@ -24,7 +23,7 @@ class CsvLayout:
     def __post_init__(self) -> None:
         if len(self.headings) != len(self.types):
             raise ValueError("the header and the schema must have the same number of columns")
-        if unknown := set(self.types.values()) - {"string", *_PARSERS}:
+        if unknown := set(self.types.values()) - {"string", *PARSERS}:
             raise ValueError(f"unsupported column types: {sorted(unknown)}")
 
     @property
@@ -112,8 +111,8 @@ def _bind(lines: DataFrame, types: dict[str, str], width_fault: Column) -> DataF
     values, faults = {}, [width_fault]
     for position, (name, sql_type) in enumerate(types.items()):
         text = F.get("fields", position)
-        values[name] = _PARSERS[sql_type](text) if sql_type in _PARSERS else text
-        if sql_type in _PARSERS:
+        values[name] = PARSERS[sql_type](text) if sql_type in PARSERS else text
+        if sql_type in PARSERS:
             faults.append(F.when((text != "") & F.col(name).isNull(), _fault(_REASONS[sql_type], position + 1)))
     return (
         lines.where(F.col("line").rlike("[^,]"))

@@ -1,4 +1,4 @@
-"""Quoted CSV files, each with a header of its own, converted to JSON objects of strings.
+"""Quoted CSV files, each with a header of its own, read as maps or JSON objects of strings.
 
 Spark's CSV reader applies one header to all files, can't split a file whose quoted fields hold line ends, and
 repairs bad quoting silently. So records and fields are matched with regular expressions instead. All quantifiers
@@ -25,11 +25,11 @@ _RECORD = rf"(?![\r\n]|\z){_ANY_FIELD}(?:,{_ANY_FIELD})*+"
 
 
 def file_records(files: DataFrame) -> DataFrame:
-    """``(source_file, text)`` of whole files to ``(source_file, keys, record, never_closes)``, unshuffled."""
+    """Whole files, ``(source_file, text)``, to ``(source_file, keys, record, never_closes, is_header)``, unshuffled."""
     split = files.select("source_file", computed_once(_records(drop_byte_order_mark(F.col("text")))).alias("records"))
     headed = split.withColumn("keys", computed_once(_fields(F.get("records", 0))))
-    record = F.explode(F.slice("records", 2, F.size("records"))).alias("record")
-    return headed.select("source_file", "keys", record, F.lit(False).alias("never_closes"))
+    records = headed.select("source_file", "keys", F.posexplode("records").alias("position", "record"))
+    return records.withColumns({"never_closes": F.lit(False), "is_header": F.col("position") == 0}).drop("position")
 
 
 def block_records(blocks: DataFrame) -> DataFrame:
@@ -67,7 +67,8 @@ def block_records(blocks: DataFrame) -> DataFrame:
     first_record = F.min_by("record", F.struct("block_no", "position", "part"))
     header = (F.min(place).alias("header_place"), _fields(first_record).alias("keys"))
     headed = with_group_aggregates(records, ["source_file"], *header, spread_by="block_no")
-    return headed.where(place != F.col("header_place")).select("source_file", "keys", "record", "never_closes")
+    is_header = (place == F.col("header_place")).alias("is_header")
+    return headed.select("source_file", "keys", "record", "never_closes", is_header)
 
 
 def _joined_fragments(fragments: DataFrame) -> DataFrame:
@@ -88,7 +89,13 @@ def _joined_fragments(fragments: DataFrame) -> DataFrame:
 
 
 def to_json_lines(records: DataFrame) -> DataFrame:
-    """Each record's ``source_file``, with either its ``json_line`` or the rejected ``record`` and the ``reason``.
+    """Each data record's ``source_file``, with its ``json_line`` or else the rejected ``record`` and the ``reason``."""
+    checked = checked_records(records.where(~F.col("is_header")))
+    return checked.select("source_file", F.to_json("entries").alias("json_line"), "record", "reason")
+
+
+def checked_records(records: DataFrame) -> DataFrame:
+    """``source_file`` and ``is_header``, with either the map ``entries`` or the rejected ``record`` and the ``reason``.
 
     A short record omits the missing keys. A repeated key keeps its first place and its last value.
     """
@@ -108,8 +115,8 @@ def to_json_lines(records: DataFrame) -> DataFrame:
     )
     entries = F.map_from_arrays(distinct, F.when(F.size(distinct) == F.size(values), values).otherwise(last_values))
     is_good = F.col("reason").isNull()
-    json_line, bad_record = F.when(is_good, F.to_json(entries)), F.when(~is_good, record)
-    return checked.select("source_file", json_line.alias("json_line"), bad_record.alias("record"), "reason")
+    outcome = (F.when(is_good, entries).alias("entries"), F.when(~is_good, record).alias("record"), "reason")
+    return checked.select("source_file", "is_header", *outcome)
 
 
 def _records(text: Column) -> Column:

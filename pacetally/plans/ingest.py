@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacetally.jobs.loaders import load_csv, write_ndjson
+from pacetally.jobs.loaders import load_csv, load_mixed_csv, write_ndjson
 from pacetally.operators.csv_rows import (
     CALORIE_NEEDS,
     CODED_VALUES,
@@ -138,6 +138,14 @@ def csv_to_ndjson(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select(restored_id().alias("export_id"), F.col("line").alias("json_line"))
 
 
+def load_mixed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load CSV exports with differing headers into one typed table. Returns each column's inferred type and counts."""
+    table = scratch_table(spark, "exports")
+    with scratch_folder(spark, "exports") as folder:
+        load_mixed_csv(spark, restore_bodies(CSV_EXPORTS.read(spark, data_dir), "export_id", folder), table)
+    return read_table(spark, f"{table}_columns").drop("table_column")
+
+
 def fitness_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every uploaded line that can't be loaded, with its place and the reason, for its sender to repair."""
     table = scratch_table(spark, "fitness_rejects")

@@ -1,6 +1,8 @@
 """Small metadata operations on whichever Hadoop file system a path names."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -90,5 +92,14 @@ class OwnFolder(StoragePath):
     def __exit__(self, *exception: object) -> None:
         self.remove()
 
+    @contextmanager
+    def removed_on_failure(self) -> Iterator["OwnFolder"]:
+        """A block after which the folder stays, unless the block fails."""
+        try:
+            yield self
+        except Exception:
+            self.remove()
+            raise
+
     def remove(self) -> None:
         self._files.delete(self._path, True)

@@ -78,29 +78,54 @@ def overwrite_tables(rows: DataFrame, target: Column, columns: Mapping[str, Sequ
     writer = rows.select(*values, target.alias(_TARGET_COLUMN)).write.mode("append").partitionBy(_TARGET_COLUMN)
 
     load = OwnFolder(spark, f"{_home(spark, next(iter(columns)))}.loads", "load")
-    try:
-        # With a file open for each table, a task needn't sort its rows.
-        with configured(spark, {"spark.sql.maxConcurrentOutputFileWriters": len(columns) + 1}):
-            writer.parquet(str(load))
-    except Exception:
-        load.remove()
-        raise
+    # With a file open for each table, a task needn't sort its rows.
+    with load.removed_on_failure(), configured(spark, {"spark.sql.maxConcurrentOutputFileWriters": len(columns) + 1}):
+        writer.parquet(str(load))
     for number, table in enumerate(columns):
         _publish(spark, table, load / f"{_TARGET_COLUMN}={number}")
 
 
+def redefine_table(rows: DataFrame, table: str) -> None:
+    """``overwrite_table`` for rows whose columns may differ from the table's.
+
+    If they do, the table is declared anew once all rows are written, and is missing from the catalog for that moment.
+    """
+    spark = rows.sparkSession
+    earlier = spark.table(table).schema if spark.catalog.tableExists(table) else rows.schema
+    _ensure_replaceable(spark, table, earlier)
+    changes_columns = earlier.simpleString() != rows.schema.simpleString()
+    if changes_columns and _details(spark, table)["type"] != "EXTERNAL":
+        raise ValueError(f"table {table} is managed, so declaring it with other columns would delete its files")
+    load = OwnFolder(spark, f"{_home(spark, table)}.loads", "load")
+    with load.removed_on_failure():
+        rows.write.mode("append").parquet(str(load))
+    if changes_columns:
+        _record_load(spark, table, load)
+        spark.sql("DROP TABLE IDENTIFIER(:table)", args={"table": table})
+        ensure_table(spark, table, rows.schema)
+    else:
+        _publish(spark, table, load)
+
+
+def _details(spark: SparkSession, table: str) -> dict:
+    return json.loads(spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON", args={"table": table}).first()[0])
+
+
 def _ensure_replaceable(spark: SparkSession, table: str, schema: StructType) -> None:
     ensure_table(spark, table, schema)
-    ((description,),) = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON", args={"table": table}).collect()
-    details = json.loads(description)
+    details = _details(spark, table)
     if details.get("provider", "").lower() != "parquet" or details.keys() & {"partition_columns", "bucket_columns"}:
         raise ValueError(f"table {table} must be plain Parquet, without partitions or buckets, to be replaced")
 
 
-def _publish(spark: SparkSession, table: str, folder: StoragePath) -> None:
+def _record_load(spark: SparkSession, table: str, folder: StoragePath) -> None:
     folder.make_folder()
     published = _published_loads(spark, table)
     (published / f"{int(max(published.children(), default=0)) + 1:012d}").create(str(folder))
+
+
+def _publish(spark: SparkSession, table: str, folder: StoragePath) -> None:
+    _record_load(spark, table, folder)
     spark.sql("ALTER TABLE IDENTIFIER(:table) SET LOCATION :location", args={"table": table, "location": str(folder)})
 
 
