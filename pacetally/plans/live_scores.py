@@ -12,7 +12,12 @@ from pacetally.streaming import totals
 from pacetally.streaming.alerts import alert_on_totals, alert_on_window_totals
 from pacetally.streaming.events import separate_late_events
 from pacetally.streaming.game_stats import report_game_stats
-from pacetally.streaming.leaderboard import keep_leaderboards, report_team_panes, report_user_totals
+from pacetally.streaming.leaderboard import (
+    keep_leaderboards,
+    report_team_panes,
+    report_user_totals,
+    report_with_heartbeats,
+)
 from pacetally.streaming.replay import replay
 
 
@@ -126,10 +131,10 @@ def user_leaderboard_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table).select("user_name", "fired_at", "total_score")
 
 
-USER_LEADERBOARD_UPDATES_SQL = f"""
+_USER_UPDATES = """
 WITH RECURSIVE totals AS (
     SELECT user_name, received_at, sum(sum(score)) OVER (PARTITION BY user_name ORDER BY received_at) AS total
-    FROM {sql.PLAYS} GROUP BY user_name, received_at),
+    FROM {plays} GROUP BY user_name, received_at),
 successors AS MATERIALIZED (
     SELECT totals.user_name, totals.received_at AS opened_at, later.received_at AS next_opened_at
     FROM totals ASOF JOIN totals AS later
@@ -141,6 +146,31 @@ SELECT fired.user_name, fired_at, total::BIGINT AS total_score
 FROM (SELECT user_name, opened_at + INTERVAL 10 MINUTE AS fired_at FROM updates) AS fired
 ASOF JOIN totals ON fired.user_name = totals.user_name AND fired_at > received_at
 """
+USER_LEADERBOARD_UPDATES_SQL = _USER_UPDATES.format(plays=sql.PLAYS)
+
+
+def topic_heartbeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each heartbeat in the message topic's silences and for three hours after it, with the updates it released."""
+    prefix = scratch_table(spark, "paced")
+    replay(spark, data_dir, GAME_MESSAGES, lambda runner, topic: report_with_heartbeats(runner, topic, prefix))
+    return read_table(spark, f"{prefix}_heartbeats")
+
+
+TOPIC_HEARTBEATS_SQL = f"""
+WITH clock AS (SELECT DISTINCT {sql.utc("published_at")} AS tick FROM game_messages),
+beats AS (
+    SELECT unnest(generate_series(tick + INTERVAL 1 MINUTE, last_quiet, INTERVAL 1 MINUTE)) AS beat_at,
+           tick AS quiet_since
+    FROM (
+        SELECT tick, coalesce(lead(tick) OVER (ORDER BY tick) - INTERVAL 1 MICROSECOND, tick + INTERVAL 3 HOUR)
+                     AS last_quiet
+        FROM clock)),
+releases AS (
+    SELECT tick FROM ({_USER_UPDATES.format(plays=sql.LIVE_PLAYS)}) AS updates
+    ASOF JOIN (FROM clock UNION ALL SELECT beat_at FROM beats) AS ticks ON fired_at <= tick)
+SELECT beat_at, quiet_since, count(tick) AS released_updates FROM beats LEFT JOIN releases ON tick = beat_at
+GROUP BY beat_at, quiet_since
+"""
 
 
 def drop_late_events(spark: SparkSession, data_dir: str) -> DataFrame:

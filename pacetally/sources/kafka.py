@@ -8,6 +8,12 @@ from pacetally.sources.dataset import GAME_MESSAGES, StoredTable
 
 TIME_HEADER = "timestamp_ms"
 OFFSET_BITS = 47
+HEADERS = "array<struct<key string, value binary>>"
+BROKER_RECORDS = StoredTable(
+    "broker_records",
+    f"key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, headers {HEADERS}",
+    clock="timestamp",
+)
 
 
 def is_kafka(rows: DataFrame) -> bool:
@@ -19,8 +25,10 @@ def topic_rows(records: DataFrame, table: StoredTable) -> DataFrame:
 
     A record without a value is a heartbeat. A game message's value is its payload, its partition and offset make its
     id, and its event time is the header ``timestamp_ms``, for which the source needs the option ``includeHeaders``.
-    On other topics a value is a JSON object of the table's columns.
+    On other topics a value is a JSON object of the table's columns, but ``BROKER_RECORDS`` are left undecoded.
     """
+    if table == BROKER_RECORDS:
+        return records if "headers" in records.columns else records.withColumn("headers", F.lit(None))
     value = F.col("value").cast("string")
     if table != GAME_MESSAGES:
         rows = records.select("timestamp", computed_once(F.from_json(value, table.schema)).alias("row"))
@@ -36,6 +44,17 @@ def topic_rows(records: DataFrame, table: StoredTable) -> DataFrame:
     )
 
 
+def with_header(name: str, text: Column) -> Column:
+    """A record's ``headers``, and one more after them."""
+    added = F.struct(F.lit(name).alias("key"), text.cast("binary").alias("value"))
+    return F.array_append(F.coalesce("headers", F.array().cast(HEADERS)), added).alias("headers")
+
+
+def origin() -> list[Column]:
+    """Where a record was read, under names that a Kafka sink doesn't take for its destination."""
+    return [F.col(name).alias(f"source_{name}") for name in ("topic", "partition", "offset", "timestamp")]
+
+
 def _header(name: str) -> Column:
     """The text of the last header of that name."""
     named = F.filter("headers", lambda header: header["key"] == name)

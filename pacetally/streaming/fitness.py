@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from pacetally.operators.csv_rows import FITNESS, accepted, check_lines, check_messages, rejected
 from pacetally.operators.guidelines import short_nights, sleep_needs_by_age
+from pacetally.operators.json_rows import LOADED, REPEATED_KEYS, check_json
 from pacetally.operators.members import READINGS, dated
+from pacetally.session import configured
+from pacetally.sources import kafka
 from pacetally.sources.dataset import FITNESS_DAYS, lookup_lines
 from pacetally.sources.messages import to_messages
 from pacetally.sources.snapshots import KeyedTable
@@ -39,6 +42,22 @@ def append_uploads(runner: StreamRunner, pattern: str, table: str) -> None:
     runner.append("rejects", rejected(checked, "source_file"), f"{table}_rejects")
 
 
+def load_messages(runner: StreamRunner, topic: Topic, table: str, dead_letters: Sink) -> None:
+    """From a topic of broker records, append each valid JSON fitness message to a typed table, created if missing.
+
+    Every other message goes to ``dead_letters`` with its key and value unchanged, and with its outcome, bad_json or
+    bad_value, as a column and as a last header. Both say where each record was read. One without a value is a
+    heartbeat, and is skipped. A sink that can't commit a batch atomically may get it again after a failure.
+    """
+    records = runner.read_topic(topic, kafka.BROKER_RECORDS).where(F.col("value").isNotNull())
+    is_loaded, headers = F.col("outcome") == LOADED, kafka.with_header("outcome", F.col("outcome"))
+    with configured(runner.spark, REPEATED_KEYS):
+        checked = check_json(records, FITNESS)
+        runner.append("records", checked.where(is_loaded).select(*FITNESS.columns, "key", *kafka.origin()), table)
+        refused = checked.where(~is_loaded).select("key", "value", headers, "outcome", *kafka.origin())
+        runner.forward("dead_letters", refused, dead_letters)
+
+
 def member_status_table(spark: SparkSession, path: str) -> KeyedTable:
     """One row per member with their latest readings."""
     return KeyedTable(spark, path, MEMBER_STATUS, ["member_id"])

@@ -2,6 +2,7 @@
 
 import json
 import time
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from uuid import uuid4
 
@@ -9,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
+from pacetally.functions.times import micros
 from pacetally.sources.filesystem import StoragePath
 
 # A heartbeat sets the clock under each of these names, so it fits every kind of topic.
@@ -43,3 +45,29 @@ def keep_clock_running(
     while every:
         time.sleep(every.total_seconds())
         send_heartbeat(folder, datetime.now(UTC), topic_format)
+
+
+class Pacemaker:
+    """Has ``send`` publish a heartbeat whenever a topic has been quiet for another interval.
+
+    It counts on from the topic's own clock by the seconds that pass on ``timer``, so it doesn't run ahead of the
+    producers if this machine's calendar time is wrong. Of several heartbeats that are overdue, the last is enough.
+    """
+
+    def __init__(self, send: Callable[[int], None], every: timedelta, timer: Callable[[], float] = time.monotonic):
+        if every <= timedelta(0):
+            raise ValueError(f"the heartbeat interval must be positive, not {every}")
+        self._send, self._every, self._timer = send, every, timer
+        self._quiet_since: int | None = None
+        self._began, self._beats = 0.0, 0
+
+    def check(self, quiet_since: int, clock: int) -> None:
+        """Send what is due, given the times of the latest message and of the latest row, in epoch microseconds."""
+        step, seconds = micros(self._every), self._every.total_seconds()
+        if quiet_since != self._quiet_since:
+            self._quiet_since, self._beats = quiet_since, (clock - quiet_since) // step
+            self._began = self._timer() - self._beats * seconds
+        due = int((self._timer() - self._began) / seconds)
+        if due > self._beats and clock < END_OF_TIME:
+            self._send(quiet_since + due * step)
+            self._beats = due

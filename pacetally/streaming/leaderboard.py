@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacetally.functions.times import HOUR, micros, shifted
+from pacetally.functions.times import HOUR, MINUTE, micros, shifted
 from pacetally.operators.lateness import ALLOWED_LATENESS
 from pacetally.operators.panes import (
     USER_UPDATE_DELAY,
@@ -19,10 +19,12 @@ from pacetally.operators.panes import (
     team_firings,
 )
 from pacetally.operators.scores import total_scores
+from pacetally.operators.silences import heartbeats_between, with_releases
 from pacetally.session import cached
 from pacetally.sources.scratch import Workspace
 from pacetally.sources.snapshots import SnapshotTable
 from pacetally.streaming.feeds import Feed, event_deliveries, message_deliveries, with_closing_totals
+from pacetally.streaming.heartbeats import END_OF_TIME, Pacemaker
 from pacetally.streaming.reports import ReportTable
 from pacetally.streaming.runner import Batch, Handler, StreamRunner, Topic
 
@@ -31,6 +33,10 @@ TEAM_BOARD = (
     "window_start_utc timestamp, fired_at timestamp"
 )
 USER_BOARD = "user_name string, total_score bigint, processing_time string, fired_at timestamp"
+HEARTBEAT_LOG = "beat_at timestamp, quiet_since timestamp, released_updates bigint"
+RUN_ON = 3 * HOUR
+
+Notes = dict[str, int]
 
 
 def keep_leaderboards(
@@ -68,14 +74,56 @@ def report_user_totals(runner: StreamRunner, topic: Topic, table: str, delay: ti
     runner.for_each_batch("user", stream, _user_board(runner, table, delay), mode="update")
 
 
+def report_with_heartbeats(
+    runner: StreamRunner,
+    topic: Topic,
+    table_prefix: str = "paced",
+    every: timedelta = MINUTE,
+    run_on: timedelta = RUN_ON,
+) -> None:
+    """Keep a quiet topic of game messages running with heartbeats, and append user totals to <prefix>_user.
+
+    A heartbeat follows the latest message or heartbeat after ``every``, unless a message comes by then. While the
+    job is live they are published to the topic's folder, where they release the results of its other jobs too. At the
+    end of input they go on for ``run_on``. <prefix>_heartbeats lists each one with the number of updates that it
+    released, also for the silences within a backlog, where nothing needs to be published.
+    """
+    pacemaker, progress = Pacemaker(lambda clock: runner.beat(topic, clock), every), _user_panes(runner)
+    heartbeats = ReportTable(runner.spark, f"{table_prefix}_heartbeats", HEARTBEAT_LOG, "quiet_since")
+
+    def keep_pace() -> None:
+        if "quiet_since" in (notes := progress.notes()):
+            pacemaker.check(notes["quiet_since"], notes["clock"])
+
+    def log_heartbeats(step: _Step, released: DataFrame) -> Notes:
+        messages, earlier = step.batch.rows.where(F.col("event_id").isNotNull()), step.notes.get("quiet_since")
+        times = messages.select(F.greatest(F.unix_micros("received_at"), F.lit(step.before)).alias("at"))
+        latest = times.agg(F.coalesce(F.max("at"), F.lit(earlier))).first()[0]
+        if latest is None:
+            return {}
+        horizon = step.now if step.now < END_OF_TIME else latest + micros(run_on)
+        bounds = times.sparkSession.range(1).select(F.explode(F.array(F.lit(earlier), F.lit(horizon + 1)))).dropna()
+        beats = heartbeats_between(times.union(bounds), every).where(F.col("beat_at") > _instant(step.before))
+        heartbeats.append(with_releases(beats, released, every), step.batch)
+        if step.now >= END_OF_TIME:
+            runner.beat(topic, horizon)
+        return {"quiet_since": latest}
+
+    users = _user_board(runner, f"{table_prefix}_user", USER_UPDATE_DELAY, log_heartbeats)
+    deliveries = message_deliveries(runner, topic, "user_name", "event_id")
+    runner.for_each_batch("user", _with_user_totals(deliveries), users, mode="update")
+    runner.while_live(keep_pace)
+
+
 @dataclass(frozen=True)
 class _Step:
-    """A batch, the clock ``before`` it and ``now`` in epoch microseconds, and the panes that were ``waiting``."""
+    """A batch, the clock ``before`` it and ``now`` in epoch microseconds, and what the last one left behind."""
 
     batch: Batch
     before: int
     now: int
     waiting: DataFrame
+    notes: Notes
     work: Workspace
 
     def events(self) -> DataFrame:
@@ -104,14 +152,17 @@ class _OpenPanes:
                 return
             first, last, events = batch.rows.agg(F.min(clock), F.max(clock), F.count("score")).first()
             before = notes.get("clock", first)
-            if last is not None and (events or last > before):
+            if last is not None and (events or last > before or not notes):
                 with Workspace(batch.rows.sparkSession, "panes", self._checkpoint) as work:
-                    fire(_Step(batch, before, max(before, last), self._table.read(), work))
+                    fire(_Step(batch, before, max(before, last), self._table.read(), notes, work))
 
         return handle
 
-    def save(self, step: _Step, panes: DataFrame) -> None:
-        self._table.replace(panes, batch=step.batch.number, clock=step.now)
+    def notes(self) -> Notes:
+        return self._table.notes()
+
+    def save(self, step: _Step, panes: DataFrame, **notes: int) -> None:
+        self._table.replace(panes, batch=step.batch.number, clock=step.now, **notes)
 
 
 def _instant(epoch_micros: int) -> Column:
@@ -138,11 +189,18 @@ def _team_board(runner: StreamRunner, table: str, rules: PaneRules) -> Handler:
     return carried.handler(fire)
 
 
-def _user_board(runner: StreamRunner, table: str, delay: timedelta) -> Handler:
+def _user_panes(runner: StreamRunner) -> _OpenPanes:
+    return _OpenPanes(runner, "user", "user_name string, received_at timestamp, score bigint, total_score bigint")
+
+
+def _user_board(
+    runner: StreamRunner, table: str, delay: timedelta, on_release: Callable[[_Step, DataFrame], Notes] | None = None
+) -> Handler:
+    """``on_release`` sees the updates that each step writes. The notes that it returns are saved with the step."""
     if delay <= timedelta(0):
         raise ValueError(f"the delay must be positive, not {delay}")
     board = ReportTable(runner.spark, table, USER_BOARD, "fired_at")
-    carried = _OpenPanes(runner, "user", "user_name string, received_at timestamp, score bigint, total_score bigint")
+    carried = _user_panes(runner)
 
     def fire(step: _Step) -> None:
         events = step.events().select(*step.waiting.columns).union(step.waiting)
@@ -152,7 +210,8 @@ def _user_board(runner: StreamRunner, table: str, delay: timedelta) -> Handler:
         due = F.col("fired_at") <= _instant(step.now)
         with cached(updates):
             board.append(updates.where(due), step.batch)
-            carried.save(step, updates.where(~due))
+            notes = on_release(step, updates.where(due)) if on_release else {}
+            carried.save(step, updates.where(~due), **notes)
 
     return carried.handler(fire)
 

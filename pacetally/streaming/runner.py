@@ -105,6 +105,7 @@ class StreamRunner:
         self._settings = {**_STREAM_SETTINGS, **(settings or {})}
         self._heartbeat_folder = StoragePath(spark, checkpoint) / "heartbeats"
         self._counted_batches: dict[str, int] = {}
+        self._chores: list[Callable[[], None]] = []
 
     def read_topic(self, topic: Topic, table: StoredTable) -> DataFrame:
         """The topic's messages as a stream with the schema of ``table``."""
@@ -132,6 +133,23 @@ class StreamRunner:
         else:
             self._start(name, sink(writer))
 
+    def forward(self, name: str, records: DataFrame, sink: Sink) -> None:
+        """Send whole records to ``sink``. A folder has each once, as Parquet, for readers that go through Spark."""
+        writer = records.writeStream
+        self._start(name, writer.format("parquet").option("path", sink) if isinstance(sink, str) else sink(writer))
+
+    def beat(self, topic: Topic, clock: int) -> None:
+        """Send a heartbeat to all readers of a topic's folder. A caller's stream can't take one, so this job does."""
+        if isinstance(topic, str):
+            send_heartbeat(StoragePath(self.spark, topic), clock, self._topic_format)
+        else:
+            send_heartbeat(self._heartbeat_folder, clock)
+
+    def while_live(self, chore: Callable[[], None]) -> None:
+        """Have ``wait`` call ``chore`` again and again, unless the job is only draining its input."""
+        if not self._drain:
+            self._chores.append(chore)
+
     def append(self, name: str, rows: DataFrame, table: str) -> None:
         """Append rows to a catalog table, created if missing, exactly once. No one else may write to the table."""
         ensure_table(self.spark, table, rows.schema)
@@ -160,6 +178,8 @@ class StreamRunner:
         running = dict(self.queries)
         try:
             while running:
+                for chore in self._chores:
+                    chore()
                 for name, query in list(running.items()):
                     if query.awaitTermination(1):
                         del running[name]
