@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import SparkSession
 
 from pacetally.functions.times import MINUTE, SECOND, parse_bound
-from pacetally.jobs import loaders, merges, scores, words
+from pacetally.jobs import compaction, erasure, loaders, merges, scores, study, words
 from pacetally.operators.csv_rows import CALORIE_NEEDS, CODED_VALUES, FITNESS, SLEEP_NEEDS, CsvLayout
 from pacetally.plans.catalog import named_queries
 from pacetally.session import build_session
@@ -35,6 +35,7 @@ def run_query(spark: SparkSession, name: str, data_dir: str, output: str | None
 
 BATCH_JOBS: dict[str, Callable] = {
     "load-csv": loaders.load_csv,
+    "load-mixed-csv": loaders.load_mixed_csv,
     "csv-to-ndjson": loaders.write_ndjson,
     "word-count": words.write_word_counts,
     "filtered-word-count": words.write_filtered_word_counts,
@@ -46,6 +47,9 @@ BATCH_JOBS: dict[str, Callable] = {
     "merge-coded-values": merges.merge_coded_values,
     "merge-game-logs": merges.merge_game_logs,
     "restate-team-scores": merges.restate_team_scores,
+    "compact-table": compaction.compact_table,
+    "erase-users": erasure.erase_users,
+    "study-extract": study.export_study,
     "heartbeat": heartbeats.keep_clock_running,
     "query": run_query,
 }
@@ -53,6 +57,7 @@ STREAMING_JOBS: dict[str, Callable] = {
     "leaderboard": leaderboard.keep_leaderboards,
     "team-panes": leaderboard.report_team_panes,
     "user-updates": leaderboard.report_user_totals,
+    "paced-updates": leaderboard.report_with_heartbeats,
     "game-stats": game_stats.report_game_stats,
     "threshold-alerts": alerts.alert_on_totals,
     "window-threshold-alerts": alerts.alert_on_window_totals,
@@ -68,6 +73,7 @@ STREAMING_JOBS: dict[str, Callable] = {
     "feed-health": messages.monitor_feed,
     "publish-uploads": fitness.publish_uploads,
     "append-uploads": fitness.append_uploads,
+    "load-messages": fitness.load_messages,
     "member-status": fitness.keep_member_status,
     "sleep-alerts": fitness.alert_on_short_sleep,
     "land-lines": text.land_lines,

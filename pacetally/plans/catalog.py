@@ -12,6 +12,7 @@ from pacetally.plans import (
     ingest,
     live_monitoring,
     live_scores,
+    maintenance,
     members,
     merges,
     networks,
@@ -34,6 +35,7 @@ _MODULES = (
     live_scores,
     live_monitoring,
     merges,
+    maintenance,
     estimates,
     predictions,
     transport,
