@@ -11,7 +11,7 @@ from pacetally.functions.times import utc_date
 from pacetally.session import SPLIT_HOT_JOINS, configured
 from pacetally.sources.revisions import LogFolder
 from pacetally.sources.scratch import Workspace, cut_lineage
-from pacetally.sources.warehouse import DATE_COLUMN, append_batch, overwrite_table, read_table
+from pacetally.sources.warehouse import DATE_COLUMN, append_batch, ensure_replaceable, overwrite_table, read_table
 
 log = logging.getLogger(__name__)
 
@@ -21,6 +21,7 @@ def erase_users(spark: SparkSession, ban_list: str | DataFrame, events: str, log
 
     The ban list is a table or a DataFrame with the column user_name. A log line belongs to the user in its first
     field, trimmed, even if the rest is malformed. All other rows and lines stay, the lines in their order.
+    Both tables must be Parquet without partitions or buckets; otherwise nothing is changed or recorded.
 
     Each store changes in one step, and only if it has to, so the job can be repeated or rerun after a stop. The
     counts removed are recorded in <events>_erasures. The replaced files stay on storage until they are expired, so
@@ -29,6 +30,8 @@ def erase_users(spark: SparkSession, ban_list: str | DataFrame, events: str, log
     listed = read_table(spark, ban_list) if isinstance(ban_list, str) else ban_list
     if read_table(spark, totals).dtypes != [("team", "string"), ("total_score", "bigint")]:
         raise ValueError(f"table {totals} must have the columns team string, total_score bigint")
+    for table in (events, totals):
+        ensure_replaceable(spark, table, spark.table(table).schema)
     folder, record = LogFolder(spark, logs), f"{events}_erasures"
 
     def read_events() -> DataFrame:

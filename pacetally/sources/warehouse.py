@@ -72,7 +72,7 @@ def overwrite_tables(rows: DataFrame, target: Column, columns: Mapping[str, Sequ
     """
     spark = rows.sparkSession
     for table, names in columns.items():
-        _ensure_replaceable(spark, table, rows.select(*names).schema)
+        ensure_replaceable(spark, table, rows.select(*names).schema)
     users = {name: [no for no, names in enumerate(columns.values()) if name in names] for name in rows.columns}
     values = (F.when(target.isin(numbers), rows[name]).alias(name) for name, numbers in users.items() if numbers)
     writer = rows.select(*values, target.alias(_TARGET_COLUMN)).write.mode("append").partitionBy(_TARGET_COLUMN)
@@ -92,7 +92,7 @@ def redefine_table(rows: DataFrame, table: str) -> None:
     """
     spark = rows.sparkSession
     earlier = spark.table(table).schema if spark.catalog.tableExists(table) else rows.schema
-    _ensure_replaceable(spark, table, earlier)
+    ensure_replaceable(spark, table, earlier)
     changes_columns = earlier.simpleString() != rows.schema.simpleString()
     if changes_columns and _details(spark, table)["type"] != "EXTERNAL":
         raise ValueError(f"table {table} is managed, so declaring it with other columns would delete its files")
@@ -111,7 +111,8 @@ def _details(spark: SparkSession, table: str) -> dict:
     return json.loads(spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON", args={"table": table}).first()[0])
 
 
-def _ensure_replaceable(spark: SparkSession, table: str, schema: StructType) -> None:
+def ensure_replaceable(spark: SparkSession, table: str, schema: StructType) -> None:
+    """``ensure_table`` for a table that is filled by ``overwrite_table``."""
     ensure_table(spark, table, schema)
     details = _details(spark, table)
     if details.get("provider", "").lower() != "parquet" or details.keys() & {"partition_columns", "bucket_columns"}:

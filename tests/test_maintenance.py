@@ -106,6 +106,15 @@ def test_erasure_survives_a_stop_keeps_the_order_and_can_be_repeated(spark, tmp_
     assert everything() == before and stored_files(logs) == originals
 
 
+def test_erasure_records_nothing_for_a_table_that_it_cannot_replace(spark, tmp_path, table):
+    events = frame(spark, [("bot", 5, "red")], "user_name string, score int, team string")
+    events.write.partitionBy("team").saveAsTable(table)
+    overwrite_table(frame(spark, [("red", 5)], "team string, total_score bigint"), f"{table}_totals")
+    with pytest.raises(ValueError, match="without partitions"):
+        erasure.erase_users(spark, events, table, str(tmp_path), f"{table}_totals")
+    assert not spark.catalog.tableExists(f"{table}_erasures")
+
+
 def test_erasure_of_nothing(spark, empty_dir):
     assert maintenance.erase_banned_users(spark, empty_dir).isEmpty()
 
