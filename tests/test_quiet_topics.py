@@ -3,8 +3,10 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pyarrow.parquet as pq
+import pytest
 
 from pacetally.functions.times import MINUTE, SECOND, micros
+from pacetally.plans.live_scores import leaderboard, topic_heartbeats
 from pacetally.sources.dataset import GAME_MESSAGES
 from pacetally.sources.warehouse import read_table
 from pacetally.streaming.heartbeats import Pacemaker
@@ -57,3 +59,8 @@ def test_a_live_job_publishes_heartbeats_without_any_further_message(spark, tmp_
             time.sleep(0.1)
         runner.stop()
     assert at() < pq.read_table(beats[0])["published_at"][0].as_py() < at(1)
+
+
+@pytest.mark.parametrize("query", [topic_heartbeats, leaderboard])
+def test_a_topic_without_any_message_gives_no_rows(spark, empty_dir, query):
+    assert query(spark, empty_dir).isEmpty()
