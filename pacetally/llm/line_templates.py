@@ -4,10 +4,11 @@ Lines are parsed with the fixed-depth tree of He et al., "Drain: An Online Log P
 (2017). Tokens that hold a digit become wildcards, which leaves a line's *form*. The token count and the leading tokens
 lead to a leaf. Within a leaf, similar forms share a template, and the fields in which they differ are its variables.
 
-The paper inserts lines one by one. Here a leaf is never gathered, and the order of the rows plays no part: each field
-of a form votes for the most frequent form that has the same field, and the form joins the most frequent one that its
-votes prove similar. All counts combine before they shuffle, and both sides of every join are stored tables, so that
-adaptive execution can split a line or a leaf that holds much of the corpus. Texts are shuffled once, to be rewritten.
+The paper inserts lines one by one. Here a leaf is never gathered, and the order of the rows plays no part. A form is
+cut into one run more than the tokens in which it may differ, so similar forms always have a whole run in common. Shared
+runs only propose leaders; the form is compared with them token by token, and joins the most frequent similar one. All
+counts combine before they shuffle, and joins read stored tables, so that adaptive execution can split a line or a leaf
+that holds much of the corpus. Texts are shuffled twice: to fetch the tokens to compare, and to be rewritten.
 """
 
 from dataclasses import dataclass
@@ -19,16 +20,14 @@ from pacetally.llm.corpus import private_name, row_key
 from pacetally.sources.scratch import Workspace, cut_lineage
 
 WILDCARD = "<*>"
-FIELDS = 12
 
 
 @dataclass(frozen=True)
 class TemplateTree:
     """How lines are parsed, and when a template recurs.
 
-    ``depth`` leading tokens choose the leaf. The other tokens make up to twelve fields: one each in a short line,
-    and equal runs in a long one. Two forms are similar if the leading tokens and their equal fields hold the share
-    ``similarity`` of all tokens. A template recurs if ``min_documents`` different texts hold it; exact copies of a
+    ``depth`` leading tokens choose the leaf. Two forms of a leaf are similar if the share ``similarity`` of their
+    tokens are equal, place by place. A template recurs if ``min_documents`` different texts hold it; exact copies of a
     document count once, and are left to document-level deduplication.
     """
 
@@ -77,8 +76,10 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = DEFAULT_TREE) -> D
     """What ``remove_recurring_lines`` would cut: each ``template``, with wildcards, and how many texts hold it."""
     with Workspace(docs.sparkSession, "templates") as work:
         lines = _templated_lines(docs, tree, work)
-        instances = lines.join(_lookup(_recurring(lines, tree), work), "template").groupBy("template", "documents")
-        summary = instances.agg(F.min(F.struct("key", "line_no")).alias("at"), F.bit_or("variables").alias("variables"))
+        instances = lines.join(_lookup(_recurring(lines, tree), work), "template")
+        instances = instances.withColumn("variable", F.explode_outer("variables")).groupBy("template", "documents")
+        variables = F.collect_set("variable").alias("variables")
+        summary = instances.agg(F.min(F.struct("key", "line_no")).alias("at"), variables)
         wanted = F.collect_list(F.struct("at.line_no", "variables", "documents")).alias("examples")
         examples = cut_lineage(summary.groupBy(F.col("at.key").alias("key")).agg(wanted))
     texts = docs.select(row_key().alias("key"), F.split("text", "\n").alias("lines")).join(examples, "key")
@@ -86,8 +87,7 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = DEFAULT_TREE) -> D
     texts = texts.select(F.get("lines", F.col("line_no")).alias("line"), "variables", "documents")
 
     def shown(token: Column, index: Column) -> Column:
-        field = F.floor(((index - tree.depth + 1) * FIELDS - 1) / (F.size("tokens") - tree.depth)).cast("int")
-        return F.when(index < tree.depth, token).when(F.bit_get("variables", field) == 1, WILDCARD).otherwise(token)
+        return F.when(F.array_contains("variables", index), WILDCARD).otherwise(token)
 
     return _with_tokens(texts).select(F.array_join(F.transform("tokens", shown), " ").alias("template"), "documents")
 
@@ -105,58 +105,83 @@ def _with_tokens(lines: DataFrame) -> DataFrame:
     return lines.withColumn("tokens", F.regexp_extract_all(form, F.lit(r"\S+"), 0))
 
 
-def _field_start(field: Column | int, size: Column, depth: int) -> Column:
-    return (depth + F.floor(F.greatest(size - depth, F.lit(0)).cast("bigint") * field / FIELDS)).cast("int")
+def _allowed_variables(size: Column, tree: TemplateTree) -> Column:
+    """In how many tokens similar forms may differ. The margin keeps rounding from costing a token."""
+    return (size - F.ceil(size * tree.similarity - 1e-9)).cast("int")
 
 
-def _field_width(field: Column | int, size: Column, depth: int) -> Column:
-    return _field_start(field + 1, size, depth) - _field_start(field, size, depth)
-
-
-def _parsed_lines(docs: DataFrame, depth: int) -> DataFrame:
-    """Each line that isn't blank, as hashes: of its ``leaf``, its ``form`` and each of its ``fields``."""
+def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each line that isn't blank, as hashes: of its ``leaf``, its ``form`` and each of its ``runs``."""
     texts = docs.select(row_key().alias("key"), "text")
     lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     tokens, size = F.col("tokens"), F.size("tokens")
-    fields = (
-        F.hash(F.slice(tokens, _field_start(field, size, depth) + 1, _field_width(field, size, depth)))
-        for field in range(FIELDS)
-    )
-    return _with_tokens(lines.where(F.col("line").rlike(r"\S"))).select(
+    lines = _with_tokens(lines.where(F.col("line").rlike(r"\S")))
+    rest = F.greatest(size - tree.depth, F.lit(0)).cast("bigint")
+    lines = lines.withColumns({"rest": rest, "n_runs": _allowed_variables(size, tree) + 1})
+
+    def hashed(run: Column) -> Column:
+        start, end = ((F.col("rest") * edge / F.col("n_runs")).cast("int") for edge in (run, run + 1))
+        return F.hash(F.slice(tokens, start + (tree.depth + 1), end - start))
+
+    return lines.select(
         "key",
         "line_no",
-        F.xxhash64(size, F.slice(tokens, 1, depth)).alias("leaf"),
+        F.xxhash64(size, F.slice(tokens, 1, tree.depth)).alias("leaf"),
         F.xxhash64(tokens).alias("form"),
         size.alias("size"),
-        F.array(*fields).alias("fields"),
+        F.transform(F.sequence(F.lit(0), F.col("n_runs") - 1), hashed).alias("runs"),
     )
 
 
 def _templated_lines(docs: DataFrame, tree: TemplateTree, work: Workspace) -> DataFrame:
     """``(key, line_no, template, variables)``. A template is named by the hash of its leading form."""
-    lines = work.save(_parsed_lines(docs, tree.depth))
-    merged = lines.join(_lookup(_merged_forms(lines, tree, work), work), "form", "left")
+    lines = work.save(_parsed_lines(docs, tree))
+    runs = work.save(_shared_runs(lines, tree, work))
+    tokens = _lookup(_form_tokens(docs, lines, runs, work), work)
+    members = _links(runs, tokens, tree, work)
+    merged = lines.join(_lookup(members, work), "form", "left")
     return work.save(merged.select("key", "line_no", F.coalesce("leader", "form").alias("template"), "variables"))
 
 
-def _merged_forms(lines: DataFrame, tree: TemplateTree, work: Workspace) -> DataFrame:
-    """``(form, leader, variables)`` for forms that join another. ``variables`` has a bit for each differing field."""
+def _shared_runs(lines: DataFrame, tree: TemplateTree, work: Workspace) -> DataFrame:
+    """``(node, form, count)`` for each run of a form that another form of its leaf has in the same place."""
     is_fork = (F.count("*") >= tree.min_documents) & (F.min("form") != F.max("form"))
     forks = _lookup(lines.groupBy("leaf").agg(is_fork.alias("is_fork")).where("is_fork").select("leaf"), work)
-    forms = work.save(lines.join(forks, "leaf", "left_semi").groupBy("leaf", "form", "size", "fields").count())
-
-    rank = F.struct("count", "form").alias("rank")
-    fields = forms.select("leaf", "size", rank, F.posexplode("fields").alias("field", "value"))
-    width = _field_width(F.col("field"), F.col("size"), tree.depth)
-    fields = fields.where(width > 0).select(F.xxhash64("leaf", "field", "value").alias("node"), "size", "rank", "field")
-    shared = fields.groupBy("node").agg(F.max("rank").alias("leader"), F.count("*").alias("forms")).where("forms > 1")
-
-    votes = fields.join(_lookup(shared, work), "node").where(F.col("leader") != F.col("rank"))
-    tally = votes.groupBy(F.col("rank.form").alias("form"), "size", "leader")
-    tally = tally.agg(F.sum(width).alias("equal"), F.expr("~bit_or(shiftleft(1, field))").alias("variables"))
-    similar = tally.where((tree.depth + F.col("equal")) / F.col("size") >= tree.similarity)
-    best = similar.groupBy("form").agg(F.max(F.struct("leader", "variables")).alias("best"))
-    return best.select("form", F.col("best.leader.form").alias("leader"), "best.variables")
+    forms = work.save(lines.join(forks, "leaf", "left_semi").groupBy("leaf", "form", "runs").count())
+    runs = forms.select("leaf", "form", "count", F.posexplode("runs").alias("run", "value"))
+    runs = runs.select(F.xxhash64("leaf", "run", "value").alias("node"), "form", "count")
+    shared = runs.groupBy("node").count().where("count > 1").select("node")
+    return runs.join(_lookup(shared, work), "node", "left_semi")
+
+
+def _form_tokens(docs: DataFrame, lines: DataFrame, runs: DataFrame, work: Workspace) -> DataFrame:
+    """``(form, tokens)``, hashed, for the forms in ``runs``. Each is read from one line that has it."""
+    instances = lines.join(_lookup(runs.select("form").distinct(), work), "form", "left_semi")
+    examples = instances.groupBy("form").agg(F.min(F.struct("key", "line_no")).alias("at"))
+    wanted = examples.groupBy(F.col("at.key").alias("key"))
+    wanted = wanted.agg(F.collect_list(F.struct("form", "at.line_no")).alias("examples"))
+    texts = docs.select(row_key().alias("key"), "text").join(_lookup(wanted, work), "key")
+    texts = texts.select(F.split("text", "\n").alias("lines"), "examples").select("lines", F.inline("examples"))
+    found = _with_tokens(texts.select("form", F.get("lines", F.col("line_no")).alias("line")))
+    return found.select("form", F.transform("tokens", lambda token: F.hash(token)).alias("tokens")).distinct()
+
+
+def _similar(pairs: DataFrame, tokens: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The ``(form, rank)`` whose two forms are similar, with the places in which they differ as ``variables``."""
+    others = tokens.select(F.col("form").alias("other"), F.col("tokens").alias("other_tokens"))
+    compared = pairs.withColumn("other", F.col("rank.form")).join(tokens, "form").join(others, "other")
+    size = F.size("tokens")
+    variables = F.filter(F.sequence(F.lit(0), size - 1), lambda at: F.get("tokens", at) != F.get("other_tokens", at))
+    similar = compared.where(F.size(variables) <= _allowed_variables(size, tree))
+    return similar.select("form", "rank", variables.alias("variables"))
+
+
+def _links(runs: DataFrame, tokens: DataFrame, tree: TemplateTree, work: Workspace) -> DataFrame:
+    """``(form, leader, variables)`` for forms that join another."""
+    proposed = _lookup(runs.groupBy("node").agg(F.max(F.struct("count", "form")).alias("rank")), work)
+    pairs = runs.join(proposed, "node").where("form != rank.form").select("form", "rank").distinct()
+    best = _similar(pairs, tokens, tree).groupBy("form").agg(F.max(F.struct("rank", "variables")).alias("best"))
+    return best.select("form", F.col("best.rank.form").alias("leader"), "best.variables")
 
 
 def _recurring(lines: DataFrame, tree: TemplateTree) -> DataFrame:

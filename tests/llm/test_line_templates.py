@@ -55,3 +55,15 @@ def test_every_line_that_three_stored_texts_share_is_removed_and_few_others(spar
     assert not [line for line in remaining if len(holders[line]) >= 3]
     unique = {line for line, held in holders.items() if len(held) == 1}
     assert len(unique & remaining) >= 0.98 * len(unique)
+
+
+def removed_counts(spark, texts, **options):
+    cleaned = remove_recurring_lines(documents(spark, enumerate(texts)), **options)
+    return [count for _, count in sorted(tuples(cleaned.select("doc_id", "lines_removed")))]
+
+
+def test_long_lines_are_compared_token_by_token(spark):
+    scattered = [range(5, 100, 20), range(5, 100, 10), range(5, 95, 3), range(5, 98, 3)]
+    assert list(map(len, scattered)) == [5, 10, 30, 31]
+    texts = [with_substitutions(prose(places), places, copy) for places in scattered for copy in range(3)]
+    assert removed_counts(spark, texts) == [1] * 9 + [0] * 3
