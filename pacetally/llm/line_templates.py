@@ -13,13 +13,15 @@ that holds much of the corpus. Texts are shuffled twice: to fetch the tokens to
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacetally.llm.corpus import private_name, row_key
 from pacetally.sources.scratch import Workspace, cut_lineage
 
 WILDCARD = "<*>"
+# How many leaders a run proposes at first, and by what factor that grows. Neither changes the result.
+FIRST_PROPOSALS, PROPOSAL_GROWTH = 3, 16
 
 
 @dataclass(frozen=True)
@@ -53,9 +55,11 @@ def remove_recurring_lines(
     with Workspace(docs.sparkSession, "templates") as work:
         lines = _templated_lines(docs, tree, work)
         doomed = lines.join(_lookup(_recurring(lines, tree), work), "template")
+        cut = F.collect_set("line_no")
         if keep_first:
-            doomed = doomed.where(F.col("key.text_hash") != F.col("first.text_hash"))
-        cuts = cut_lineage(doomed.groupBy(F.col("key").alias(key)).agg(F.collect_set("line_no").alias(numbers)))
+            is_first = F.col("key.text_hash") == F.col("first.text_hash")
+            cut = F.array_except(cut, F.collect_set(F.when(is_first, F.col("line_no"))))
+        cuts = cut_lineage(doomed.groupBy(F.col("key").alias(key)).agg(cut.alias(numbers)).where(F.size(numbers) > 0))
 
     def rest(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
@@ -138,7 +142,7 @@ def _templated_lines(docs: DataFrame, tree: TemplateTree, work: Workspace) -> Da
     lines = work.save(_parsed_lines(docs, tree))
     runs = work.save(_shared_runs(lines, tree, work))
     tokens = _lookup(_form_tokens(docs, lines, runs, work), work)
-    members = _links(runs, tokens, tree, work)
+    members = _members(_links(runs, tokens, tree, work), work)
     merged = lines.join(_lookup(members, work), "form", "left")
     return work.save(merged.select("key", "line_no", F.coalesce("leader", "form").alias("template"), "variables"))
 
@@ -177,11 +181,43 @@ def _similar(pairs: DataFrame, tokens: DataFrame, tree: TemplateTree) -> DataFra
 
 
 def _links(runs: DataFrame, tokens: DataFrame, tree: TemplateTree, work: Workspace) -> DataFrame:
-    """``(form, leader, variables)`` for forms that join another."""
-    proposed = _lookup(runs.groupBy("node").agg(F.max(F.struct("count", "form")).alias("rank")), work)
-    pairs = runs.join(proposed, "node").where("form != rank.form").select("form", "rank").distinct()
-    best = _similar(pairs, tokens, tree).groupBy("form").agg(F.max(F.struct("rank", "variables")).alias("best"))
-    return best.select("form", F.col("best.rank.form").alias("leader"), "best.variables")
+    """``(form, leader, variables)``: for each form, the most frequent of all other forms that are similar to it.
+
+    A run proposes its forms in growing batches, the most frequent first. A form stops asking a run once that has no
+    form left that could outrank the leader found, so the forms of a large template aren't all paired.
+    """
+    ranked = runs.select("node", F.struct("count", "form").alias("rank"))
+    turn = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("rank")))
+    asking, best, done, limit = runs, None, 0, FIRST_PROPOSALS
+    while True:
+        proposed = _lookup(ranked.withColumn("turn", turn).where(f"turn <= {limit} AND turn > {done}"), work)
+        pairs = asking.join(proposed, "node").where("form != rank.form").select("form", "rank").distinct()
+        found = _similar(pairs, tokens, tree)
+        found = found if best is None else found.unionByName(best)
+        found = found.groupBy("form").agg(F.max(F.struct("rank", "variables")).alias("best"))
+        best = work.save(found.select("form", "best.*"))
+
+        last = proposed.where(F.col("turn") == limit).select("node", F.col("rank").alias("lowest"))
+        asking = asking.join(last, "node").join(best.hint("shuffle_hash"), "form", "left")
+        asking = work.save(asking.where("rank IS NULL OR rank < lowest").select("node", "form"))
+        if asking.isEmpty():
+            return best.select("form", F.col("rank.form").alias("leader"), "variables")
+        ranked = ranked.join(_lookup(asking.select("node").distinct(), work), "node", "left_semi")
+        done, limit = limit, limit * PROPOSAL_GROWTH
+
+
+def _members(links: DataFrame, work: Workspace) -> DataFrame:
+    """``(form, leader, variables)`` for each template: its leader, even if that follows another, and its followers.
+
+    Where two forms follow each other, a template of just those two is part of the other one, and is left out.
+    """
+    groups = links.groupBy("leader").agg(F.count("*").alias("followers"), F.min("form").alias("follower"))
+    own = links.select(F.col("form").alias("leader"), F.col("leader").alias("followed")).hint("shuffle_hash")
+    groups = work.save(groups.join(own, "leader").withColumn("weight", F.struct("followers", "leader")))
+    others = groups.select(F.col("leader").alias("followed"), F.col("weight").alias("other")).hint("shuffle_hash")
+    parts = groups.where("followers = 1 AND follower = followed").join(others, "followed").where("weight < other")
+    members = links.unionByName(groups.select(F.col("leader").alias("form"), "leader"), allowMissingColumns=True)
+    return members.join(_lookup(parts.select("leader"), work), "leader", "left_anti")
 
 
 def _recurring(lines: DataFrame, tree: TemplateTree) -> DataFrame:

@@ -1,3 +1,4 @@
+import itertools
 from collections import defaultdict
 
 from pacetally.llm.line_templates import recurring_templates, remove_recurring_lines
@@ -67,3 +68,25 @@ def test_long_lines_are_compared_token_by_token(spark):
     assert list(map(len, scattered)) == [5, 10, 30, 31]
     texts = [with_substitutions(prose(places), places, copy) for places in scattered for copy in range(3)]
     assert removed_counts(spark, texts) == [1] * 9 + [0] * 3
+
+
+def test_frequent_dissimilar_lines_hide_no_template(spark):
+    names = ["".join(letters) for letters in itertools.product("abcdefghij", repeat=3)]
+    posts = [f"Posted by {name} in the garden forum" for name in names]
+    assert removed_counts(spark, posts + [f"Posted by staff in the main office\n{name}" for name in NAMES[:2]]) == (
+        [1] * 1000 + [0] * 2
+    )
+
+
+def test_a_template_is_found_behind_many_lines_that_outrank_it_in_every_run(spark):
+    line = prose("hidden", 20)
+    kept = [range(2, 9), range(7, 14), range(12, 20)]
+    decoys = [with_substitutions(line, set(range(2, 20)) - set(kept[number % 3]), number) for number in range(180)]
+    texts = [with_substitutions(line, [9], name) for name in NAMES[:3]] + [f"{decoy}\n{decoy}" for decoy in decoys]
+    assert removed_counts(spark, texts) == [1] * 3 + [0] * 180
+
+
+def test_variants_that_resemble_only_their_original_share_its_template(spark):
+    lines = [prose(number, 10) for number in range(12)]
+    texts = [with_substitutions(line, places) for line in lines for places in ([], [2, 3, 4], [7, 8, 9])]
+    assert removed_counts(spark, texts) == [1] * 36
