@@ -29,13 +29,16 @@ class TemplateTree:
     """How lines are parsed, and when a template recurs.
 
     ``depth`` leading tokens choose the leaf. Two forms of a leaf are similar if the share ``similarity`` of their
-    tokens are equal, place by place. A template recurs if ``min_documents`` different texts hold it; exact copies of a
-    document count once, and are left to document-level deduplication.
+    tokens are equal, place by place. A template recurs if ``min_documents`` different texts hold it, or, as chance
+    doesn't repeat a passage of over ``passage_tokens`` tokens, if ``min_passage_documents`` hold one that long. Exact
+    copies of a document count once, and are left to document-level deduplication.
     """
 
     depth: int = 2
     similarity: float = 0.7
     min_documents: int = 3
+    passage_tokens: int = 50
+    min_passage_documents: int = 2
 
 
 DEFAULT_TREE = TemplateTree()
@@ -114,6 +117,11 @@ def _allowed_variables(size: Column, tree: TemplateTree) -> Column:
     return (size - F.ceil(size * tree.similarity - 1e-9)).cast("int")
 
 
+def _needed_documents(size: Column, tree: TemplateTree) -> Column:
+    for_passages = min(tree.min_passage_documents, tree.min_documents)
+    return F.when(size > tree.passage_tokens, for_passages).otherwise(tree.min_documents)
+
+
 def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each line that isn't blank, as hashes: of its ``leaf``, its ``form`` and each of its ``runs``."""
     texts = docs.select(row_key().alias("key"), "text")
@@ -138,18 +146,19 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _templated_lines(docs: DataFrame, tree: TemplateTree, work: Workspace) -> DataFrame:
-    """``(key, line_no, template, variables)``. A template is named by the hash of its leading form."""
+    """``(key, line_no, size, template, variables)``. A template is named by the hash of its leading form."""
     lines = work.save(_parsed_lines(docs, tree))
     runs = work.save(_shared_runs(lines, tree, work))
     tokens = _lookup(_form_tokens(docs, lines, runs, work), work)
     members = _members(_links(runs, tokens, tree, work), work)
     merged = lines.join(_lookup(members, work), "form", "left")
-    return work.save(merged.select("key", "line_no", F.coalesce("leader", "form").alias("template"), "variables"))
+    template = F.coalesce("leader", "form").alias("template")
+    return work.save(merged.select("key", "line_no", "size", template, "variables"))
 
 
 def _shared_runs(lines: DataFrame, tree: TemplateTree, work: Workspace) -> DataFrame:
     """``(node, form, count)`` for each run of a form that another form of its leaf has in the same place."""
-    is_fork = (F.count("*") >= tree.min_documents) & (F.min("form") != F.max("form"))
+    is_fork = (F.count("*") >= _needed_documents(F.max("size"), tree)) & (F.min("form") != F.max("form"))
     forks = _lookup(lines.groupBy("leaf").agg(is_fork.alias("is_fork")).where("is_fork").select("leaf"), work)
     forms = work.save(lines.join(forks, "leaf", "left_semi").groupBy("leaf", "form", "runs").count())
     runs = forms.select("leaf", "form", "count", F.posexplode("runs").alias("run", "value"))
@@ -222,7 +231,7 @@ def _members(links: DataFrame, work: Workspace) -> DataFrame:
 
 def _recurring(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """``(template, documents, first)``, where ``first`` is the key of the first document that holds it."""
-    holders = lines.groupBy("template", F.col("key.text_hash").alias("text_hash"))
-    holders = holders.agg(F.min("key.doc_id").alias("doc_id")).groupBy("template")
+    holders = lines.groupBy("template", "size", F.col("key.text_hash").alias("text_hash"))
+    holders = holders.agg(F.min("key.doc_id").alias("doc_id")).groupBy("template", "size")
     counted = holders.agg(F.count("*").alias("documents"), F.min(F.struct("doc_id", "text_hash")).alias("first"))
-    return counted.where(F.col("documents") >= tree.min_documents)
+    return counted.where(F.col("documents") >= _needed_documents(F.col("size"), tree)).drop("size")

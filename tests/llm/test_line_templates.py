@@ -41,6 +41,18 @@ def test_odd_rows_copies_and_lines_that_only_start_alike_stay_as_they_are(spark)
     assert_rows(remove_recurring_lines(docs), [(*row, 0) for row in tuples(docs)])
 
 
+def similar_pairs(lines):
+    """By brute force, the ordered pairs of lines that start alike and have 70% equal tokens, numbers aside."""
+    leaves = defaultdict(list)
+    for line in lines:
+        form = ["<*>" if any(map(str.isdigit, token)) else token for token in line.split()]
+        leaves[len(form), *form[:2]].append((line, form))
+    for leaf in leaves.values():
+        for (line, form), (other, other_form) in itertools.permutations(leaf, 2):
+            if 10 * sum(map(str.__eq__, form, other_form)) >= 7 * len(form):
+                yield line, other
+
+
 def test_every_line_that_three_stored_texts_share_is_removed_and_few_others(spark, medium_dir):
     texts, holders = dict(stored_texts(medium_dir)), defaultdict(set)
     for text in texts.values():
@@ -54,7 +66,13 @@ def test_every_line_that_three_stored_texts_share_is_removed_and_few_others(spar
         remaining.update(kept)
     assert not texts
     assert not [line for line in remaining if len(holders[line]) >= 3]
+    assert not [line for line in remaining if len(holders[line]) == 2 and len(line.split()) > 50]
     unique = {line for line, held in holders.items() if len(held) == 1}
+    twins = [(line, other) for line, other in similar_pairs(holders) if line in unique]
+    assert unique - remaining <= {line for line, _ in twins}
+    passages = {line for line, other in twins if len(line.split()) > 50 and holders[line] != holders[other]}
+    assert passages and not passages & remaining
+    unique -= passages
     assert len(unique & remaining) >= 0.98 * len(unique)
 
 
@@ -90,3 +108,11 @@ def test_variants_that_resemble_only_their_original_share_its_template(spark):
     lines = [prose(number, 10) for number in range(12)]
     texts = [with_substitutions(line, places) for line in lines for places in ([], [2, 3, 4], [7, 8, 9])]
     assert removed_counts(spark, texts) == [1] * 36
+
+
+def test_a_long_passage_recurs_from_two_different_texts_on(spark):
+    pairs = [[prose("long", 51)] * 2, [prose("varied"), with_substitutions(prose("varied"), range(5, 100, 10))]]
+    passages = itertools.chain(*pairs, [prose("short", 50)] * 2)
+    texts = [f"{prose(number)}\n{passage}" for number, passage in enumerate(passages)] + [prose("copied")] * 2
+    assert removed_counts(spark, texts) == [1, 1, 1, 1, 0, 0, 0, 0]
+    assert removed_counts(spark, texts, keep_first=True) == [0, 1, 0, 1, 0, 0, 0, 0]

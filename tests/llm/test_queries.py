@@ -79,10 +79,13 @@ def planted(spark, tmp_path_factory):
     toxic = {number: f"{prose(number)} {' '.join(draw.choices(['idiot', 'loser'], k=4))}" for number in range(200, 240)}
     texts |= toxic | {300: "Share this page with 300 friends"}
     texts |= {400: prose(1), 401: with_substitutions(prose(2), [50]), 500: f"{prose(500)} {item.title()}"}
+    # Copies with a line break of their own share no line with their originals.
+    texts |= {402: prose(3).replace(" ", "\n", 1), 403: with_substitutions(prose(4), [50]).replace(" ", "\n", 1)}
     labels = [(number, 1, int(number in toxic)) for number in texts if number % 4]
     rows = [*texts.items(), *ODD_TEXTS]
     tables = {DOCUMENTS: document_rows(rows), LABELS: labels, BENCHMARK: [(1, item)]}
-    return write_dataset(tmp_path_factory.mktemp("planted"), tables), rows, [set(toxic), {300}, {400, 401}, {500}]
+    doomed = [set(toxic), {300, 400, 401}, {402, 403}, {500}]
+    return write_dataset(tmp_path_factory.mktemp("planted"), tables), rows, doomed
 
 
 def test_each_stage_drops_its_own_cases_and_keeps_the_columns(spark, planted):
