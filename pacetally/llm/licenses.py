@@ -5,7 +5,7 @@ for a diagonal: its position in the document less that in the template. Inserted
 a diagonal nearby, so neighbouring diagonals are merged. The span that a band of diagonals covers is then verified by
 its edit distance, in words, from the template.
 
-Texts are read once and never shuffled. A vote carries the few words up to the next one, from which spans are rebuilt.
+Texts are read once and never shuffled. A vote carries the words up to the next one, from which spans are rebuilt.
 """
 
 import json
@@ -23,7 +23,6 @@ from pacetally.operators.skew import numbered_copies
 WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORDS_PER_EDIT = 5
 PHRASE_GRAM, NOTICE_GRAM, NOTICE_WORDS = 2, 3, 10
-VOTE_WORDS = 8
 MAX_TEMPLATE_CHARS, MAX_CATALOG_CHARS = 100_000, 5_000_000
 _DOCUMENT = ("key", "n_words", "copies")
 
@@ -141,9 +140,12 @@ def _votes(docs: DataFrame, catalog: DataFrame) -> DataFrame:
     """The hits of all grams. Each document's first gram stays even without a hit, to carry its word count."""
     position, is_hit = F.col("position"), F.col("template").isNotNull()
     index = _with_grams(catalog).where((F.col("gram_words") == F.col("k")) & (position + F.col("k") <= F.size("words")))
-    index = index.select("gram", "template", position.alias("template_position"))
+    next_word = F.get("words", position + F.col("k"))
+    index = index.select("gram", "template", "k", "edits", position.alias("template_position"), next_word.alias("next"))
     grams = _with_grams(docs.select(row_key().alias("key"), _words()))
-    vote = F.struct(position, F.slice("words", position + 1, VOTE_WORDS).alias("words"))
+    # Where the text goes on like the template, the next word votes too. Elsewhere, each edit spoils at most k grams.
+    reach = F.col("k") * F.when(next_word == F.col("next"), 1).otherwise(F.col("edits") + 1)
+    vote = F.struct(position, F.slice("words", position + 1, reach.cast("int")).alias("words"))
     is_first = (position == 0) & (F.col("gram_words") == PHRASE_GRAM)
     hits = grams.join(F.broadcast(index), "gram", "left").where(is_hit | is_first)
     return hits.select(
@@ -178,13 +180,17 @@ def _with_verified_span(bands: DataFrame) -> DataFrame:
 
     # An edit spoils at most k grams, so a band with fewer votes than this can't pass.
     has_quorum = F.size(votes) >= size - k + 1 - k * F.col("edits")
-    distance = F.levenshtein(spelled(F.flatten(F.transform(votes, up_to_next))), spelled(F.col("words")))
+    first_word, end_word = F.get(votes, 0)["position"], F.get(votes, F.size(votes) - 1)["position"] + k
+    covered = F.flatten(F.transform(votes, up_to_next))
+    # Words are missing only from a gap that is too long for the allowed edits.
+    is_whole = F.size(covered) == end_word - first_word
+    distance = F.levenshtein(spelled(covered), spelled(F.col("words")))
     span = F.struct(
-        F.get(votes, 0)["position"].cast("bigint").alias("first_word"),
-        (F.get(votes, F.size(votes) - 1)["position"] + k).cast("bigint").alias("end_word"),
+        first_word.cast("bigint").alias("first_word"),
+        end_word.cast("bigint").alias("end_word"),
         "template",
         "label",
         (1 - F.col("distance") / size).alias("identity"),
     )
-    measured = bands.withColumn("distance", F.when(has_quorum, distance))
+    measured = bands.withColumn("distance", F.when(has_quorum & is_whole, distance))
     return measured.withColumn("span", F.when(F.col("distance") <= F.col("edits"), span))

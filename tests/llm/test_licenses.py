@@ -48,3 +48,12 @@ def test_every_odd_or_repeated_row_has_its_result(spark):
 def test_templates_too_large_to_broadcast_are_refused(spark):
     with pytest.raises(ValueError, match="too long to broadcast"):
         scan_licenses(documents(spark, []), [Template("huge", "word " * 30_000)])
+
+
+def test_clustered_edits_are_counted_on_all_the_words_between_two_votes(spark):
+    notice = prose("notice", 29)
+    texts = [with_substitutions(notice, range(6, end, 3)) for end in (16, 19, 22)]
+    assert_rows(
+        spans(scan_licenses(documents(spark, enumerate(texts)), [Template("own", notice)])),
+        [(0, 0, 29, "own", 1 - 4 / 29), (1, 0, 29, "own", 1 - 5 / 29)],
+    )
