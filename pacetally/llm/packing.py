@@ -6,7 +6,7 @@ which are counted over the whole corpus, are no larger than the vocabulary.
 Each document is indexed in one shard, chosen by its most telling term, so that related documents meet; a term with
 more documents than a shard holds is spread over several. In each shard a seed document opens a window and queries the
 inverted index, and its unused neighbours fill the window, best first. The one that doesn't fit is cut, and seeds the
-next window with its remainder. Only the last window of a shard needs padding.
+next window with its remainder. Only the last window of a shard needs padding. Other shards aren't searched.
 """
 
 from collections.abc import Iterator
@@ -27,7 +27,8 @@ END_ID = 1
 SHARD_TOKENS = 2_500_000
 # What a document adds to its shard besides its tokens, so that tiny documents can't crowd one.
 DOCUMENT_LOAD = 128
-QUERY_TERMS = 24
+# A term that this share of a shard's documents hold is quicker to add as a whole row than posting by posting.
+DENSE_SHARE = 1 / 16
 K1, B = 1.2, 0.75
 PIECE_SCHEMA = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
@@ -68,19 +69,25 @@ class InvertedIndex:
     """One shard's posting lists."""
 
     def __init__(self, terms: TermCounts, statistics: CorpusStatistics):
-        self._terms, self._weights = terms, statistics.weights(terms)
-        self._postings = np.argsort(terms.term, kind="stable")
-        self._sizes = np.bincount(terms.term)
+        self._terms, self._sizes = terms, np.bincount(terms.term)
         self._starts = np.cumsum(self._sizes) - self._sizes
+        postings = np.argsort(terms.term, kind="stable")
+        self._docs, self._weights = terms.doc[postings], statistics.weights(terms)[postings]
+        common = np.flatnonzero(self._sizes > max(DENSE_SHARE * len(terms.lengths), 1))
+        self._rows = np.full(len(self._sizes), -1)
+        self._rows[common] = np.arange(len(common))
+        self._dense = np.zeros((len(common), len(terms.lengths)), np.float32)
+        for row, start, size in zip(self._dense, self._starts[common], self._sizes[common], strict=True):
+            row[self._docs[start : start + size]] = self._weights[start : start + size]
 
     def scores(self, seed: int) -> np.ndarray:
-        """Every document's BM25 score for the weightiest terms that ``seed`` shares with others in the shard."""
-        own = slice(*self._terms.doc_edges[seed : seed + 2])
-        query = self._terms.term[own]
-        if len(query) > QUERY_TERMS:
-            query = query[np.argpartition(self._weights[own] * (self._sizes[query] > 1), -QUERY_TERMS)[-QUERY_TERMS:]]
-        hits = self._postings[spans(self._starts[query], self._sizes[query])]
-        return np.bincount(self._terms.doc[hits], self._weights[hits], len(self._terms.lengths))
+        """Every document's BM25 score for all the terms of ``seed``."""
+        query = self._terms.term[slice(*self._terms.doc_edges[seed : seed + 2])]
+        rows = self._rows[query]
+        rare = query[rows < 0]
+        hits = spans(self._starts[rare], self._sizes[rare])
+        of_rare = np.bincount(self._docs[hits], self._weights[hits], len(self._terms.lengths))
+        return of_rare + self._dense[rows[rows >= 0]].sum(axis=0)
 
 
 def pack_documents(

@@ -6,7 +6,7 @@ import numpy as np
 
 from pacetally.llm.packing import pack_documents, training_sequences
 from pacetally.llm.queries import packed_pieces
-from tests.llm.corpora import ODD_TEXTS, documents, library_ids, stored_texts
+from tests.llm.corpora import ODD_TEXTS, documents, library_ids, prose, stored_texts
 from tests.support import assert_rows, tuples
 
 TOPICS = ["apple pear plum cherry grape melon", "engine wheel brake clutch pedal motor", "violin piano drum horn song"]
@@ -58,3 +58,10 @@ def test_sequences_are_padded_unless_their_length_is_a_power_of_two(spark):
     for text, padding in (("a b c", []), ("a b", [0] * 5)):
         (row,) = training_sequences(pack_documents(documents(spark, [(1, text)]), window=8), window=8).collect()
         assert np.frombuffer(row.ids, "<u4").tolist() == [*library_ids(text), 1, *padding]
+
+
+def test_a_neighbour_that_shares_only_a_light_term_of_the_seed_is_found(spark):
+    heavy = " " + prose("heavy", 40)
+    texts = [f"{heavy * 3} violin", " engine", heavy, " violin"]
+    pieces = pack_documents(documents(spark, enumerate(texts))).orderBy("offset").collect()
+    assert [piece.doc_id for piece in pieces] == [0, 2, 3, 1]
