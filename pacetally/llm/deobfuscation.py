@@ -42,6 +42,7 @@ STRETCH_COST = 0.5
 DOUBLING_COST = 7.0
 SIGN_COST = 4.0
 NEXT_SIGN_COST = 1.5
+JUMBLED_SIGN_COST = 8.0
 
 _LETTER = r"[^\W\d_]"
 _DISGUISED = re.compile(
@@ -56,6 +57,9 @@ _DISGUISED = re.compile(
 )
 _DOUBLED = re.compile(r"(.)\1")
 _HAS_LETTER = re.compile(_LETTER).search
+_HAS_SIGN = re.compile("|".join(re.escape(sign) for sign in LEETSPEAK if not sign.isalpha())).search
+# Signs as no price or punctuation has them: "@$$", but neither "$$$" nor "@$40".
+_IS_JUMBLED = re.compile(r"([0-9@$€!|+])(?!\1)[@$€]{2}(?![0-9])|([@$€])(?!\2)[@$€](?![0-9])").search
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
 _STARTS_SYMBOL = np.array([byte >= 0xC0 or bytes([byte]).isalnum() for byte in range(256)])
 
@@ -164,15 +168,16 @@ class Deobfuscator:
     def restore(self, chunk: str) -> str:
         """The likeliest original of a chunk from ``word_cuts``. Undisguised characters keep their case."""
         lowered = chunk.lower()
-        if not (_DOUBLED.search(lowered) or _DISGUISED.search(lowered)) or not _HAS_LETTER(chunk):
+        if not (_HAS_SIGN(chunk) or _HAS_LETTER(chunk) and (_DOUBLED.search(lowered) or _DISGUISED.search(lowered))):
             return chunk
+        sign_costs = _sign_costs(lowered)
         folded = lowered if len(lowered) == len(chunk) else chunk
         # For each position that a path has reached: by the model's state, the least cost and the path, as a chain.
         reached = {0: {0: (0.0, None)}}
         for position in range(len(chunk)):
             paths = reached.pop(position)
             limit = min(cost for cost, _ in paths.values()) + BEAM_NATS
-            for width, output, price in _readings(chunk, folded, position):
+            for width, output, price in _readings(chunk, folded, position, sign_costs):
                 ahead = reached.setdefault(position + width, {})
                 for state, (cost, path) in paths.items():
                     if cost <= limit:
@@ -185,7 +190,9 @@ class Deobfuscator:
         while path:
             path, output = path
             outputs.append(output)
-        return "".join(reversed(outputs))
+        restored = "".join(reversed(outputs))
+        # Where no word comes of it, the spacers and repeats were no disguise.
+        return restored if _HAS_LETTER(restored) else chunk
 
     def _advance(self, state: int, cost: float, output: str) -> tuple[int, float]:
         """The state, which is the word's last three symbols, and the cost once ``output`` is added."""
@@ -196,11 +203,21 @@ class Deobfuscator:
         return gram % SYMBOLS ** (ORDER - 1) if symbol else 0, cost + self._costs[gram] if gram else cost
 
 
-def _readings(chunk: str, folded: str, position: int) -> list[tuple[int, str, float]]:
+def _sign_costs(lowered: str) -> dict[str, float]:
+    """What keeping a character costs, where the rest of the chunk shows whether it is meant as itself."""
+    if _HAS_LETTER(lowered):
+        return {} if _DISGUISED.search(lowered) else {"!": 0.0}
+    if _IS_JUMBLED(lowered):
+        return dict.fromkeys("@$€", JUMBLED_SIGN_COST)
+    return dict.fromkeys("0123456789!", 0.0)
+
+
+def _readings(chunk: str, folded: str, position: int, sign_costs: dict[str, float]) -> list[tuple[int, str, float]]:
     """The lattice's arcs from ``position``: how many characters each reads, what it writes, and its cost."""
     character, previous = folded[position], folded[position - 1] if position else " "
     is_sign = character in LEETSPEAK and not character.isalpha()
-    arcs = [(1, chunk[position], 0.0 if not is_sign else NEXT_SIGN_COST if previous in LEETSPEAK else SIGN_COST)]
+    usual_cost = 0.0 if not is_sign else NEXT_SIGN_COST if previous in LEETSPEAK else SIGN_COST
+    arcs = [(1, chunk[position], sign_costs.get(character, usual_cost))]
     if character in SPACERS:
         arcs = _spacer_readings(folded, position) if 0 < position < len(chunk) - 1 else arcs
     elif character == previous and (character.isalpha() or is_sign):

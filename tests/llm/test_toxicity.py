@@ -6,8 +6,9 @@ import pyarrow as pa
 import pytest
 
 from pacetally.llm.corpus import LABELS
+from pacetally.llm.deobfuscation import Deobfuscator, count_grams
 from pacetally.llm.queries import toxicity_scores
-from pacetally.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from pacetally.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_substitutions, words
 from tests.support import assert_rows, frame, tuples
 
@@ -70,3 +71,11 @@ def test_held_out_documents_of_both_kinds_are_recognised(spark, large_dir):
     scored = toxicity_scores(spark, large_dir).where("held_out").join(LABELS.read(spark, large_dir), "doc_id")
     flagged = dict(tuples(scored.groupBy("toxic").avg("predicted")))
     assert flagged[1] >= 0.9 and flagged[0] <= 0.01
+
+
+def test_words_of_signs_alone_or_with_a_final_sign_are_restored_but_not_numbers_or_punctuation():
+    texts = [f"{prose(number, 60)} ass idiot fool maniac loser" for number in range(100)]
+    model = ToxicityModel(Deobfuscator(count_grams(pa.array(texts))))
+    restored = {"you @$$": "you ass", "4$$": "ass", "idio+": "idiot", "foo|": "fool", "mania(": "maniac"}
+    plain = ["loser!", "idiot!!!", "455", "1000", "$40.", "@$40", "$$$", "1 0 5 3", "1.2.3", "2025-01-07", "(1)", "+"]
+    assert model.restore_texts(pa.array([*restored, *plain])).to_pylist() == [*restored.values(), *plain]
