@@ -10,7 +10,7 @@ verifying all happen in the task that reads a document, and only verified overla
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -29,13 +29,16 @@ class SpacedSeeds:
     """What counts as an overlap, and the masks that find it. A mask hashes the positions marked 1.
 
     The default masks miss nothing: wherever 3 of 13 words are substituted, some mask fits between them. An item
-    shorter than the window must occur whole and unchanged. One below ``min_item_words`` is no evidence of a leak.
+    shorter than the window must occur whole, but for ``short_substitutions`` words; ``short_masks`` fit where no
+    other does in the shortest items. One below ``min_item_words`` is no evidence of a leak.
     """
 
     masks: tuple[str, ...] = ("1101111", "11100111", "110101011", "10110010011", "111000001011")
     window: int = 13
     substitutions: int = 3
     min_item_words: int = 8
+    short_substitutions: int = 1
+    short_masks: tuple[str, ...] = ("1011111", "1111101")
 
     def __post_init__(self) -> None:
         if not self.shortest <= self.min_item_words <= self.window <= 32:
@@ -59,10 +62,12 @@ def find_overlaps(
     smallest id, and items over 1,024 words in parts. Null, empty and too short texts overlap nothing.
     """
     texts = docs.select(row_key().alias("key"), _word_hashes().alias("words"))
-    training = _with_seeds(texts, "words", "position", seeds)
     with Workspace(docs.sparkSession, "benchmark") as work:
-        found = []
-        for block in _blocks(work.save(_passages(benchmark, seeds)), max(block_words, PASSAGE_WORDS)):
+        passages = work.save(_passages(benchmark, seeds))
+        if not passages.where(F.size("item_words") < seeds.window).isEmpty():
+            seeds = replace(seeds, masks=(*seeds.masks, *seeds.short_masks))
+        training, found = _with_seeds(texts, "words", "position", seeds), []
+        for block in _blocks(passages, max(block_words, PASSAGE_WORDS)):
             test = _with_seeds(block, "item_words", "item_position", seeds).select("seed", "passage", "item_position")
             hits = training.join(F.broadcast(test), "seed").join(F.broadcast(block), "passage")
             found.append(cut_lineage(_verified(hits, seeds)))
@@ -147,7 +152,8 @@ def _verified(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     start, item_start = at - F.col("shift"), item_at - F.col("shift")
     width = F.least(item_size, F.lit(seeds.window))
     equal = F.bit_count(F.expr(f"shiftright(agreement, {behind} - shift)").bitwiseAND((1 << seeds.window) - 1))
-    needed = F.when(width == seeds.window, seeds.window - seeds.substitutions).otherwise(width)
+    in_short_item = min(seeds.short_substitutions, seeds.substitutions)
+    needed = width - F.when(width == seeds.window, seeds.substitutions).otherwise(in_short_item)
     matching = windows.where((equal >= needed) & (start + width <= F.size("words")) & (item_start + width <= item_size))
     alignments = matching.groupBy("key", "item_id", "passage", (at - item_at).alias("diagonal"))
     merged = alignments.agg(F.min(start).alias("first_word"), F.max(start + width).alias("end_word"))

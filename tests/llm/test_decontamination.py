@@ -45,13 +45,14 @@ def test_leaks_are_found_anywhere_and_despite_case_punctuation_and_substitutions
         (2, ITEM.upper().replace(" ", ",\n")),
         (3, with_substitutions(ITEM, range(2, 40, 5))),
         (4, f"{prose(4)} {short}"),
-        (5, with_substitutions(ITEM, range(0, 40, 3))),
         (6, with_substitutions(short, [4])),
+        (5, with_substitutions(ITEM, range(0, 40, 3))),
+        (8, with_substitutions(short, [2, 4])),
         (7, f"too short {prose(7)}"),
     ]
     items = benchmark(spark, [(1, ITEM), (1, ITEM), (None, short), (3, "too short"), (4, None), (5, "")])
-    leaks = [(1, True, 1, 40), (2, True, 1, 40), (3, True, 1, 40), (4, True, 1, 8)]
-    clean = [(doc_id, False, 0, 0) for doc_id, _ in texts[4:] + ODD_TEXTS]
+    leaks = [(1, True, 1, 40), (2, True, 1, 40), (3, True, 1, 40), (4, True, 1, 8), (6, True, 1, 8)]
+    clean = [(doc_id, False, 0, 0) for doc_id, _ in texts[5:] + ODD_TEXTS]
     assert_rows(flag_contaminated(documents(spark, texts + ODD_TEXTS), items), leaks + clean)
 
 
@@ -71,3 +72,12 @@ def test_only_the_contaminated_rows_of_a_null_or_shared_id_are_dropped(spark, mo
 
 def test_an_empty_benchmark_flags_nothing(spark):
     assert_rows(flag_contaminated(documents(spark, [(1, ITEM)]), benchmark(spark, [])), [(1, False, 0, 0)])
+
+
+def test_a_short_item_is_found_with_any_one_word_substituted_but_not_with_two(spark):
+    items = [(size, prose(size, size)) for size in range(8, 13)]
+    cases = [(size, at) for size, _ in items for count in (1, 2) for at in itertools.combinations(range(size), count)]
+    texts = [with_substitutions(prose(size, size), at) for size, at in cases]
+    found = find_overlaps(documents(spark, enumerate(texts)), benchmark(spark, items))
+    expected = [(number, size, 0, size) for number, (size, at) in enumerate(cases) if len(at) == 1]
+    assert_rows(found.select("key.doc_id", "item_id", "first_word", "end_word"), expected)
